@@ -10,19 +10,33 @@ the longest common prefix, so the first gap lies where the text forks from some
 the same holds for Z from the end. A text has few forks, however long it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.joins import lookup
 from pricewatch.sources.workspace import materialize
 
 
-def edit_patterns(texts: DataFrame) -> DataFrame:
-    """Rows ``(id, pattern)`` for rows ``(id, block, text)`` with unique ids.
+def shared_patterns(texts: DataFrame) -> DataFrame:
+    """For rows ``(id, block, text)`` with unique ids, the patterns that each id has in common with another.
 
     Two texts share a pattern exactly if they have the same block and are at most two edits apart. An edit
-    inserts, deletes or replaces one code point.
+    inserts, deletes or replaces one code point. Rows are ``(id, pattern, first_id)``, the last being the
+    smallest id with that pattern.
     """
+    patterns = materialize(_patterns(texts))
+    shared = patterns.groupBy("low", "high").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    members = lookup(patterns, materialize(shared.where("first_id < last_id")), ["low", "high"], "inner")
+    return members.selectExpr("id", "struct(low, high) AS pattern", "first_id")
+
+
+def edit_links(texts: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` between ids that connect exactly what all links of at most two edits connect."""
+    return shared_patterns(texts).selectExpr("first_id AS a", "id AS b").where("a != b").distinct()
+
+
+def _patterns(texts: DataFrame) -> DataFrame:
+    """Each text's patterns as two hashes, since 64 bits would collide among the patterns of a billion texts."""
     size = F.length("text")
     cuts = lookup(texts, _forks(texts), ["id"])
     # A head of full length gives equal texts a common pattern although they never fork.
@@ -44,14 +58,7 @@ def edit_patterns(texts: DataFrame) -> DataFrame:
         F.expr("substring(text, head + first_gap + 1, middle)"),
         F.expr("right(text, tail)"),
     ]
-    return cuts.select("id", _fingerprint(pieces).alias("pattern"))
-
-
-def edit_links(texts: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` between ids that connect exactly what all links of at most two edits connect."""
-    patterns = materialize(edit_patterns(texts))
-    shared = patterns.groupBy("pattern").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    return lookup(patterns, shared, ["pattern"], "inner").selectExpr("a", "id AS b").where("a != b").distinct()
+    return cuts.select("id", *(F.xxhash64(F.lit(half), *pieces).alias(half) for half in ("low", "high")))
 
 
 def _forks(texts: DataFrame) -> DataFrame:
@@ -76,8 +83,3 @@ def _forks(texts: DataFrame) -> DataFrame:
             F.expr("collect_list(depth) FILTER (WHERE NOT forward) AS tails"),
         )
     )
-
-
-def _fingerprint(pieces: list[Column]) -> Column:
-    """128 bits, since 64 would collide among the patterns of a billion texts."""
-    return F.struct(*(F.xxhash64(F.lit(half), *pieces).alias(half) for half in ("low", "high")))

@@ -5,7 +5,7 @@ system in the group effects, solved by conjugate gradients with a diagonal preco
 stays a DataFrame, and only five numbers per step leave the cluster.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.joins import lookup
@@ -38,9 +38,8 @@ def group_effects(observations: DataFrame, tolerance: float = 1e-7, max_steps: i
     state = materialize(start).withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / weight")})
 
     for _ in range(max_steps):
-        measured = Observation()
-        state = materialize(_with_response(state, shared).observe(measured, *map(F.expr, _PRODUCTS)))
-        products = measured.get
+        state = materialize(_with_response(state, shared))
+        products = state.selectExpr(*_PRODUCTS).first().asDict()
         if (products["worst"] or 0.0) <= tolerance:
             return state.select("group", "effect")
         state = _advance(state, products)

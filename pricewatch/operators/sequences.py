@@ -32,7 +32,7 @@ class Measure(NamedTuple):
     over: Callable[[Column, WindowSpec], Column]
     # Reduces a slice to one value, given the value and the position of its rows.
     summarize: Callable[[Column, Column], Column]
-    # Combines the result within the slice with that of the other slices.
+    # Combines the result within the slice with that across slices, which is null in an uncut group.
     merge: Callable[[Column, Column], Column]
 
 
@@ -63,7 +63,7 @@ def count_before() -> Measure:
 
 def group_sum(value: Column) -> Measure:
     """The sum over the whole group."""
-    return _running(F.sum, value, Window.unboundedFollowing, _add)
+    return _running(F.sum, value, Window.unboundedFollowing, _whole)
 
 
 def _running(aggregate: Callable, value: Column, last_row: int, merge: Callable) -> Measure:
@@ -82,6 +82,11 @@ def _add(inside: Column, outside: Column) -> Column:
     return F.coalesce(inside, F.lit(0)) + F.coalesce(outside, F.lit(0))
 
 
+def _whole(inside: Column, outside: Column) -> Column:
+    """The sum over all slices includes the row's own slice already."""
+    return F.coalesce(outside, inside, F.lit(0))
+
+
 class GroupOrder:
     """The order of rows within their groups. The order columns must not tie within a group."""
 

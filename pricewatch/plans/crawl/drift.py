@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.status import fetch_succeeded
 from pricewatch.operators.joins import lacking_key, lookup
+from pricewatch.plans.crawl.pages import page_errors
+from pricewatch.plans.rates.extraction import read_quotes
+from pricewatch.plans.rates.layouts import BUILT_IN_LAYOUTS
 from pricewatch.sources.tables import read_documents, read_table
 from pricewatch.sources.workspace import materialize
 
@@ -35,7 +38,9 @@ def structure_markers(body: Column) -> Column:
         def markers(tag: Column) -> Column:
             name = F.lower(F.regexp_extract(tag, pattern, 1))
             values = found(F.regexp_extract(tag, pattern, 2), r"""[^\s"']+""", 0)
-            return F.transform(values, lambda value: F.concat(name, F.lit(mark), value))
+            # Some selectors match a whole class attribute, so the order of its words counts too.
+            with_whole = F.array_append(values, F.array_join(values, mark))
+            return F.transform(with_whole, lambda value: F.concat(name, F.lit(mark), value))
 
         return F.flatten(F.transform(found(markup, pattern, 0), markers))
 
@@ -91,13 +96,22 @@ def _departures(shapes: DataFrame, usual_share: float) -> DataFrame:
 
 
 def layout_drift_groups(spark: SparkSession, data_dir: str, usual_share: float = 0.85) -> DataFrame:
-    """Group the responses that depart from their source's usual structure, so one repair fixes each group."""
+    """Group the responses that depart from their source's usual structure, so one repair fixes each group.
+
+    ``is_unreadable`` tells whether extraction fails on a response, and so which groups to repair first.
+    """
     answered = fetch_succeeded() & F.col("body").isNotNull()
     response = ["payload_id", "fetched_at", "body"]
-    rates = read_documents(spark, data_dir, "fx_payloads").where(answered)
-    rates = rates.join(read_table(spark, data_dir, "fx_feeds"), "feed_id")
+    feeds = read_table(spark, data_dir, "fx_feeds").select("feed_id", "layout")
+    rates = read_documents(spark, data_dir, "fx_payloads").where(answered).join(feeds, "feed_id")
+    rates = rates.withColumns({"origin": F.lit("fx_payloads"), "source": F.col("layout")})
     portal = read_documents(spark, data_dir, "price_pages").where(answered)
-    responses = rates.selectExpr("'fx_payloads' AS origin", "layout AS source", *response).union(
-        portal.selectExpr("'price_pages' AS origin", "kind AS source", *response)
-    )
-    return drift_groups(responses, usual_share)
+    portal = portal.withColumns({"origin": F.lit("price_pages"), "source": F.col("kind")})
+    responses = rates.select(*SOURCE, *response).union(portal.select(*SOURCE, *response))
+    drifted = materialize(drift_groups(responses, usual_share))
+
+    key = ["origin", "payload_id"]
+    rate_errors = read_quotes(rates.join(drifted, key, "left_semi"), BUILT_IN_LAYOUTS).select(*key, "error")
+    errors = rate_errors.union(page_errors(materialize(portal.join(drifted, key, "left_semi")), key))
+    verdicts = errors.groupBy(key).agg(F.expr("bool_or(error <=> 'content') AS is_unreadable"))
+    return drifted.join(verdicts, key).select(*drifted.columns, "is_unreadable")

@@ -77,7 +77,8 @@ def page_changes(pages: DataFrame) -> DataFrame:
     compared = by_run.scan(kept, previous_run_id=previous("run_id"), before=previous("digest"))
     stretch_start = F.expr("if(change = 'same', NULL, run_id)")
     dated = by_run.scan(compared.withColumn("change", change), started=max_before(stretch_start))
-    return dated.select(*PAGE_RUN, "previous_run_id", "change", F.coalesce(stretch_start, "started").alias("same_since"))
+    same_since = F.coalesce(stretch_start, "started").alias("same_since")
+    return dated.select(*PAGE_RUN, "previous_run_id", "change", same_since)
 
 
 def page_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:

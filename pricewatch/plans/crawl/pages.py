@@ -6,6 +6,7 @@ where the pages are read, so bodies are never shuffled; copies and retries are s
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,12 @@ def parse_price_lists(pages: DataFrame) -> DataFrame:
     return judged.withColumn("prices", last_wins(F.col("prices"), "name"))
 
 
+def page_errors(pages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key and ``error`` of pages of all four kinds."""
+    parsed = [parse_home_pages(pages), parse_forms(pages, ["city_form"]), parse_trees(pages), parse_price_lists(pages)]
+    return reduce(DataFrame.union, (kind.select(*key, "error") for kind in parsed))
+
+
 def each_fetch_once(parsed: DataFrame) -> DataFrame:
     """Drop rows that were delivered twice."""
     return parsed.dropDuplicates(["payload_id"])

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pricewatch.operators.joins import having_key, lacking_key, lookup
 from pricewatch.plans.crawl.discovery import city_table, discover_cities, listed_cities
 from pricewatch.plans.crawl.pages import latest_fetch, parse_price_lists, parse_trees
-from pricewatch.schemas import CITY_RUN
+from pricewatch.schemas import CATEGORY_RUN, CITY_RUN
 from pricewatch.sources.snapshot_store import CSV_COLUMNS, SnapshotStore
 from pricewatch.sources.tables import read_documents, read_table
 from pricewatch.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-CATEGORY_RUN = (*CITY_RUN, "category_code")
+_MAX_BROADCAST_CITIES = 500_000
 
 
 def walk_cities(pages: DataFrame, cities: DataFrame) -> DataFrame:
@@ -59,13 +59,20 @@ def price_rows(walk: DataFrame) -> DataFrame:
 
 
 def write_snapshots(pages: DataFrame, cities: DataFrame, store: SnapshotStore) -> None:
-    """Write the complete ones of the cities that the store lacks. Only their pages are parsed."""
+    """Write the complete ones of the cities that the store lacks.
+
+    If those are few enough to broadcast, only their pages are parsed. Otherwise picking their pages would
+    shuffle every body, so all pages are parsed where they lie and the walk leaves the others out.
+    """
     store.recover()
     pending = materialize(lacking_key(cities, store.manifest(), CITY_RUN))
-    if pending.isEmpty():
-        log.info("No city is waiting to be written")
+    n_pending = pending.count()
+    log.info("%d cities are waiting to be written", n_pending)
+    if n_pending == 0:
         return
-    walk = materialize(walk_cities(having_key(pages, pending, CITY_RUN), pending))
+    if n_pending <= _MAX_BROADCAST_CITIES:
+        pages = pages.join(F.broadcast(pending.select(*CITY_RUN)), list(CITY_RUN), "left_semi")
+    walk = materialize(walk_cities(pages, pending))
     store.write(city_outcomes(walk), price_rows(walk))
 
 
@@ -108,5 +115,11 @@ def price_snapshot_resume(spark: SparkSession, data_dir: str, output_dir: str |
         .join(store.manifest().select(*CITY_RUN, "n_rows"), list(CITY_RUN), "left")
     )
     state = F.when(F.col("skipped"), "skipped").when(F.col("n_rows").isNotNull(), "written").otherwise("failed")
-    path = F.when(state != "failed", F.format_string("prices/%s/%s.csv", "run_id", "city"))
-    return report.select(*CITY_RUN, "city", state.alias("state"), "n_rows", path.alias("path"), "name_shared")
+    return report.withColumn("state", state).selectExpr(
+        *CITY_RUN,
+        "city",
+        "state",
+        "if(state = 'written', n_rows, NULL) AS n_rows",
+        "if(state = 'failed', NULL, format_string('prices/%s/%s.csv', run_id, city)) AS path",
+        "name_shared",
+    )

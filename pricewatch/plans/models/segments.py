@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators.joins import lookup
-from pricewatch.plans.prices.cleaning import read_clean_prices, typical_prices
-from pricewatch.schemas import CITY, PRODUCT
+from pricewatch.plans.prices.cleaning import daily_clean_prices, typical_prices
+from pricewatch.schemas import CITY, NATIONAL_PRODUCT
 from pricewatch.sources.versioned import publish
 from pricewatch.sources.workspace import materialize, new_folder
 
 
 def city_profiles(items: DataFrame) -> DataFrame:
     """Per city, ``gaps``: for each of its categories, how far its log prices lie above the national means."""
-    product = ["country", *PRODUCT]
-    means = items.groupBy(product).agg(F.avg(F.log("price")).alias("mean"))
-    shelves = lookup(items, means, product, "inner").groupBy(*CITY, "category_code")
+    means = items.groupBy(*NATIONAL_PRODUCT).agg(F.avg(F.log("price")).alias("mean"))
+    shelves = lookup(items, means, NATIONAL_PRODUCT, "inner").groupBy(*CITY, "category_code")
     shelves = shelves.agg(F.count("*").alias("n_items"), F.expr("avg(ln(price) - mean) AS gap"))
     return shelves.groupBy(*CITY).agg(
         F.sum("n_items").alias("n_items"),
@@ -41,7 +40,8 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("n_cities"))
     gaps = segmented.select("segment", F.explode("gaps").alias("category_code", "gap"))
     totals = gaps.groupBy("segment", "category_code").agg(F.sum("gap").alias("total"))
-    return totals.join(sizes, "segment").selectExpr("segment", "n_cities", "category_code", "total / n_cities AS mean_gap")
+    means = totals.join(sizes, "segment").withColumn("mean_gap", F.expr("total / n_cities"))
+    return means.select("segment", "n_cities", "category_code", "mean_gap")
 
 
 def city_price_segments(
@@ -49,7 +49,7 @@ def city_price_segments(
 ) -> DataFrame:
     """Group cities into pricing zones across countries, and store each zone's mean profile."""
     output_dir = output_dir or new_folder(spark, "city-segments")
-    items = materialize(typical_prices(read_clean_prices(spark, data_dir)))
+    items = materialize(typical_prices(daily_clean_prices(spark, data_dir)))
     segmented = assign_segments(materialize(city_profiles(items)), n_segments, seed)
     publish(segment_profiles(segmented), f"{output_dir}/segment_profiles")
     return segmented.drop("gaps")

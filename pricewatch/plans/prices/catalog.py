@@ -10,6 +10,8 @@ A slip is tied to its one best correction only, so it cannot bridge two real pro
 equivalent if they differ in nothing but the brand.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from pricewatch.functions.products import PACK_SIZE, fold_name, pack_size
 from pricewatch.functions.text import digits, words
 from pricewatch.operators.components import with_components
 from pricewatch.operators.conform import all_present
-from pricewatch.operators.edit_distance import edit_patterns
+from pricewatch.operators.edit_distance import shared_patterns
 from pricewatch.operators.joins import lookup
 from pricewatch.schemas import PRODUCT
 from pricewatch.sources.tables import read_table
@@ -26,6 +28,11 @@ from pricewatch.sources.workspace import materialize
 # Spanish words for packaging, and connectives; neither tells one product from another.
 FILLER_WORDS = "bolsa botella caja envase frasco granel lata paquete saco de del en la el y".split()
 
+# A name is taken for a slip of a near one if it differs by a word that at most this many wordings use, or by
+# words that are this many times rarer. Two established brands that look alike stay apart.
+_RARE_WORD_WORDINGS = 3
+_SLIP_RARITY = 3
+
 
 def wording(folded: Column) -> Column:
     """A key for folded text that ignores word order, filler words and the unit of the pack size."""
@@ -41,11 +48,12 @@ def match_products(products: DataFrame) -> DataFrame:
     most used one. ``matched_by`` says how a name relates to it: ``'exact'``, ``'wording'`` or ``'slip'``.
     """
     folded = products.withColumns({"folded": fold_name(F.col("name")), "node": F.monotonically_increasing_id()})
-    spellings = materialize(folded.withColumn("wording", wording(F.col("folded"))))
-    spellings = materialize(_with_strangeness(spellings))
+    text = F.col("folded")
+    worded = folded.withColumns({"wording": wording(text), "words": F.array_distinct(words(text))})
+    spellings = materialize(_with_familiarity(materialize(worded)))
     members = with_components(spellings, _same_wording(spellings).union(_corrections(spellings)))
 
-    best = "min_by(struct(name, folded, wording), struct(strangeness, -n_rows, name)) AS best"
+    best = "min_by(struct(name, folded, wording), struct(-familiarity, -n_rows, name)) AS best"
     entries = members.groupBy("component").agg(F.expr(best))
     unbranded = wording(F.regexp_replace("best.folded", ",.*,", " "))
     return lookup(members, entries, ["component"], "inner").select(
@@ -63,17 +71,21 @@ def _stable_id(key: Column) -> Column:
     return F.md5(F.concat_ws("/", "category_code", key))
 
 
-def _with_strangeness(spellings: DataFrame) -> DataFrame:
-    """Score how unfamiliar a name's words are: each adds more the fewer staged rows use it.
+def _with_familiarity(spellings: DataFrame) -> DataFrame:
+    """Add a name's ``rare_words`` and its ``familiarity``: the summed logarithms of how many wordings use each word.
 
-    Scores are whole numbers so that equal wordings tie exactly. ``is_suspect`` marks names with a word that
-    hardly any other wording has.
+    Between two near names, the difference says how much more common the words are in which they differ. It
+    is a decimal so that equal words give exactly equal sums.
     """
-    terms = spellings.select("node", "n_rows", "wording", F.explode(F.array_distinct(words(F.col("folded")))).alias("word"))
-    usage = terms.groupBy("word").agg(F.sum("n_rows").alias("uses"), F.count_distinct("wording").alias("n_wordings"))
+    terms = spellings.select("node", "wording", F.explode_outer("words").alias("word"))
+    usage = terms.groupBy("word").agg(F.count_distinct("wording").alias("n_wordings"))
+    rare_word = F.when(F.col("n_wordings") <= _RARE_WORD_WORDINGS, F.col("word"))
     scores = lookup(terms, usage, ["word"]).groupBy("node")
-    scores = scores.agg(F.expr("sum(1000000000000 div uses) AS strangeness"), F.expr("min(n_wordings) <= 3 AS is_suspect"))
-    return spellings.join(scores, "node", "left").fillna({"strangeness": 0, "is_suspect": False})
+    scores = scores.agg(
+        F.sum(F.log("n_wordings").cast("decimal(8, 4)")).alias("familiarity"),
+        F.collect_list(rare_word).alias("rare_words"),
+    )
+    return spellings.join(scores, "node")
 
 
 def _same_wording(spellings: DataFrame) -> DataFrame:
@@ -83,14 +95,19 @@ def _same_wording(spellings: DataFrame) -> DataFrame:
 
 
 def _corrections(spellings: DataFrame) -> DataFrame:
-    """Link each suspect name to the least strange name within two edits of it."""
+    """Link each slip to the most familiar name within two edits of it."""
     block = F.struct("category_code", digits(F.col("folded"))).alias("block")
-    patterns = edit_patterns(spellings.select(F.col("node").alias("id"), block, F.col("folded").alias("text")))
-    merits = spellings.selectExpr("node AS id", "is_suspect", "struct(strangeness, xxhash64(name) AS tie, node) AS merit")
-    rated = materialize(patterns.join(merits, "id"))
-    best = rated.groupBy("pattern").agg(F.min("merit").alias("best"), F.expr("min(id) < max(id) AS is_shared"))
-    neighbours = lookup(rated.where("is_suspect"), best.where("is_shared"), ["pattern"], "inner")
-    return neighbours.groupBy(F.col("id").alias("a")).agg(F.min("best")["node"].alias("b"))
+    patterns = shared_patterns(spellings.select(F.col("node").alias("id"), block, F.col("folded").alias("text")))
+    merits = spellings.selectExpr("node AS id", "struct(familiarity, n_rows, xxhash64(name), node) AS merit")
+    best = lookup(patterns, merits, ["id"]).groupBy("pattern").agg(F.max("merit").alias("best"))
+    nearest = lookup(patterns, best, ["pattern"]).groupBy(F.col("id").alias("node"))
+    nearest = nearest.agg(F.max("best")["node"].alias("b"))
+
+    corrections = spellings.selectExpr("node AS b", "struct(words, familiarity) AS correction")
+    has_own_rare_word = F.expr("size(array_except(rare_words, correction.words)) > 0")
+    is_much_rarer = F.expr("correction.familiarity - familiarity") >= math.log(_SLIP_RARITY)
+    slips = lookup(nearest.join(spellings, "node"), corrections, ["b"]).where(has_own_rare_word | is_much_rarer)
+    return slips.selectExpr("node AS a", "b")
 
 
 def product_catalog_matching(spark: SparkSession, data_dir: str) -> DataFrame:

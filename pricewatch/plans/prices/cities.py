@@ -9,8 +9,8 @@ from pricewatch.operators.fixed_effects import group_effects
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.set_similarity import similar_sets
 from pricewatch.operators.sync import is_live
-from pricewatch.plans.prices.cleaning import read_clean_prices, typical_prices
-from pricewatch.schemas import CITY, ITEM, PRODUCT
+from pricewatch.plans.prices.cleaning import daily_clean_prices, typical_prices
+from pricewatch.schemas import CITY, ITEM, NATIONAL_PRODUCT, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
 
@@ -22,13 +22,12 @@ def price_levels(items: DataFrame) -> DataFrame:
     cities with different assortments can be compared. The level is null for a city that no chain of shared
     products connects with the base city.
     """
-    product = ["country", *PRODUCT]
     cities = items.groupBy(*CITY).agg(F.count("*").alias("n_items"))
     cities = materialize(cities.withColumn("node", F.monotonically_increasing_id()))
     listings = lookup(items, cities, CITY, "inner")
-    products = listings.groupBy(product).agg(F.min("node").alias("first_city"))
+    products = listings.groupBy(*NATIONAL_PRODUCT).agg(F.min("node").alias("first_city"))
     products = materialize(products.withColumn("member", F.monotonically_increasing_id()))
-    listings = lookup(listings, products, product, "inner")
+    listings = lookup(listings, products, NATIONAL_PRODUCT, "inner")
     listings = materialize(listings.selectExpr("node AS group", "member", "ln(price) AS y", "first_city"))
 
     effects = group_effects(listings.drop("first_city")).withColumnRenamed("group", "node")
@@ -42,7 +41,7 @@ def price_levels(items: DataFrame) -> DataFrame:
 
 def city_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how dear each city is, although cities list different products."""
-    return price_levels(materialize(typical_prices(read_clean_prices(spark, data_dir))))
+    return price_levels(materialize(typical_prices(daily_clean_prices(spark, data_dir))))
 
 
 def similar_assortments(table: DataFrame, min_similarity: float, min_products: int) -> DataFrame:

@@ -27,7 +27,8 @@ def clean_prices(staging: DataFrame) -> DataFrame:
     return loads.agg(F.max_by("price", "row_id").alias("price"), F.max("row_id").alias("row_id"))
 
 
-def read_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the one price per item and day on which all price reports and models are built."""
     return clean_prices(read_table(spark, data_dir, "price_staging"))
 
 

@@ -7,13 +7,12 @@ from pricewatch.operators.dedup import top_by
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.quantiles import exact_quantiles
 from pricewatch.operators.sync import is_live
-from pricewatch.plans.prices.cleaning import has_usable_price, read_clean_prices
-from pricewatch.schemas import ITEM, PRODUCT
+from pricewatch.plans.prices.cleaning import has_usable_price, daily_clean_prices
+from pricewatch.schemas import ITEM, NATIONAL_PRODUCT, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
 
 COUNTRY_DAY = ("run_date", "country")
-NATIONAL_PRODUCT = ("country", *PRODUCT)
 
 
 def price_rollup(clean: DataFrame) -> DataFrame:
@@ -25,7 +24,10 @@ def price_rollup(clean: DataFrame) -> DataFrame:
 
     def summarize(*columns: str) -> DataFrame:
         return clean.groupBy(*COUNTRY_DAY, *columns).agg(
-            F.count("*").alias("n"), F.min("price").alias("low"), F.max("price").alias("high"), F.sum("price").alias("total")
+            F.count("*").alias("n"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+            F.sum("price").alias("total"),
         )
 
     def roll_up(summaries: DataFrame, level: str, subtotal_level: str) -> DataFrame:
@@ -48,7 +50,7 @@ def price_rollup(clean: DataFrame) -> DataFrame:
 
 def category_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each day's prices by city and category, with subtotals."""
-    return price_rollup(read_clean_prices(spark, data_dir))
+    return price_rollup(daily_clean_prices(spark, data_dir))
 
 
 def price_dispersion(clean: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def price_dispersion(clean: DataFrame) -> DataFrame:
 
 def product_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how widely the same product's price varies between cities on each day."""
-    return price_dispersion(read_clean_prices(spark, data_dir))
+    return price_dispersion(daily_clean_prices(spark, data_dir))
 
 
 def cheapest_offers(table: DataFrame, places: int) -> DataFrame:
@@ -105,4 +107,4 @@ def basket_costs(clean: DataFrame, basket_size: int) -> DataFrame:
 
 def city_basket_cost(spark: SparkSession, data_dir: str, basket_size: int = 20) -> DataFrame:
     """Price one common basket of staples in every city each day."""
-    return basket_costs(materialize(read_clean_prices(spark, data_dir).drop("row_id")), basket_size)
+    return basket_costs(materialize(daily_clean_prices(spark, data_dir).drop("row_id")), basket_size)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.operators.quantiles import exact_quantiles
-from pricewatch.plans.prices.cleaning import clean_prices, item_timeline, read_clean_prices
+from pricewatch.plans.prices.cleaning import clean_prices, item_timeline, daily_clean_prices
 from pricewatch.schemas import CATEGORY, ITEM
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import publish
@@ -46,7 +46,7 @@ def chained_index(clean: DataFrame) -> DataFrame:
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a daily chained price index per country and category."""
-    return chained_index(read_clean_prices(spark, data_dir))
+    return chained_index(daily_clean_prices(spark, data_dir))
 
 
 def change_frequency(clean: DataFrame) -> DataFrame:
@@ -71,12 +71,13 @@ def change_frequency(clean: DataFrame) -> DataFrame:
         F.expr("max(if(move = 'rise', median, NULL)) AS median_rise"),
         F.expr("max(if(move = 'cut', median, NULL)) AS median_cut"),
     )
-    return counts.withColumn("change_share", F.expr("(n_rises + n_cuts) / n_steps")).join(medians, list(CATEGORY), "left")
+    shares = counts.withColumn("change_share", F.expr("(n_rises + n_cuts) / n_steps"))
+    return shares.join(medians, list(CATEGORY), "left")
 
 
 def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per category how often prices change, in which direction and by how much."""
-    return change_frequency(read_clean_prices(spark, data_dir))
+    return change_frequency(daily_clean_prices(spark, data_dir))
 
 
 def temporary_offers(clean: DataFrame, max_days: int) -> DataFrame:
@@ -97,7 +98,7 @@ def temporary_offers(clean: DataFrame, max_days: int) -> DataFrame:
 
 def price_promotions(spark: SparkSession, data_dir: str, max_days: int = 14) -> DataFrame:
     """Detect temporary offers: a price drops and soon returns to exactly what it was."""
-    return temporary_offers(read_clean_prices(spark, data_dir), max_days)
+    return temporary_offers(daily_clean_prices(spark, data_dir), max_days)
 
 
 def outlying_prices(clean: DataFrame, factor: float, min_prices: int) -> DataFrame:
@@ -116,7 +117,7 @@ def price_outliers(
 ) -> DataFrame:
     """Find mis-scaled prices by comparing each with its item's usual price, and store them for checking."""
     output_dir = output_dir or new_folder(spark, "price-outliers")
-    return publish(outlying_prices(read_clean_prices(spark, data_dir), factor, min_prices), f"{output_dir}/flagged")
+    return publish(outlying_prices(daily_clean_prices(spark, data_dir), factor, min_prices), f"{output_dir}/flagged")
 
 
 def daily_panel(staging: DataFrame, max_age_days: int) -> DataFrame:

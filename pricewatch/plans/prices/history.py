@@ -27,7 +27,9 @@ def _in_city_runs(staging: DataFrame) -> DataFrame:
     """
     by_run = Window.partitionBy(*CITY).orderBy("run_date")
     runs = staging.where(has_usable_price()).select(*CITY, "run_date").distinct()
-    runs = runs.withColumns({"previous_run": F.lag("run_date").over(by_run), "next_run": F.lead("run_date").over(by_run)})
+    runs = runs.withColumns(
+        {"previous_run": F.lag("run_date").over(by_run), "next_run": F.lead("run_date").over(by_run)}
+    )
     timeline = item_timeline()
     was_listed = F.lag("run_date").over(timeline) == F.col("previous_run")
     stays_listed = F.lead("run_date").over(timeline) == F.col("next_run")
@@ -71,7 +73,7 @@ def snapshot_changes(staging: DataFrame) -> DataFrame:
         F.when(F.expr("next_run IS NOT NULL AND next_price IS NULL"), F.expr(on_leaving)),
     )
     changes = _in_city_runs(staging).select(*ITEM, F.explode(events).alias("event")).where("event IS NOT NULL")
-    return changes.select("event.run_date", *ITEM, "event.previous_run", "event.change", "event.old_price", "event.new_price")
+    return changes.select("*", "event.*").select("run_date", *ITEM, "previous_run", "change", "old_price", "new_price")
 
 
 def price_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +126,8 @@ def price_table_as_of(
 
 def label_versions(staging: DataFrame) -> DataFrame:
     """Versions of each city's and category's label, which on any day is the one most rows carry."""
-    labels = staging.selectExpr(
-        "country", "run_date", "stack(2, 'city', city_code, city, 'category', category_code, category) AS (kind, code, label)"
-    )
+    both_kinds = "stack(2, 'city', city_code, city, 'category', category_code, category) AS (kind, code, label)"
+    labels = staging.selectExpr("country", "run_date", both_kinds)
     key = ["kind", "country", "code"]
     daily = most_frequent(labels.where(all_present(["code", "label"])), [*key, "run_date"], "label")
     return collapse_days(daily, key, "run_date", "label")

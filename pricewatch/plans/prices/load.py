@@ -42,7 +42,7 @@ def snapshot_csv_load(
     """
     output_dir = output_dir or new_folder(spark, "snapshot-load")
     if loose_files:
-        files = read_whole_files(spark, data_dir, "*.csv")
+        files = read_whole_files(spark, data_dir, "*.csv", keep_empty=True)
     else:
         files = read_documents(spark, data_dir, "price_files")
     records = materialize(parse_snapshot_files(files.select("path", "content"), country))

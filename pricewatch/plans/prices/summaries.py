@@ -8,7 +8,7 @@ from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import top_by
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.sync import is_live
-from pricewatch.plans.prices.cleaning import read_clean_prices
+from pricewatch.plans.prices.cleaning import daily_clean_prices
 from pricewatch.schemas import CITY, ITEM, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import KeyedTable
@@ -54,7 +54,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str, output_dir: str
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the price distribution of every category over all cities and days."""
     estimates = F.percentile_approx("price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    categories = read_clean_prices(spark, data_dir).groupBy("country", "category_code")
+    categories = daily_clean_prices(spark, data_dir).groupBy("country", "category_code")
     return categories.agg(
         F.count("*").alias("n_prices"), *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES))
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
@@ -27,6 +27,18 @@ def price_table(spark: SparkSession, output_dir: str) -> LedgerTable:
     return LedgerTable(spark, f"{output_dir}/prices", STORED_PRICE, is_live())
 
 
+def sync_prices(
+    snapshot: DataFrame,
+    table: LedgerTable,
+    scope: Column | DataFrame,
+    now: datetime,
+    allow_empty: bool = False,
+    tag: str = "",
+) -> None:
+    """Commit the deletes and inserts that bring the table in line with a snapshot of one row per item."""
+    table.replace_open(sync_snapshot(table.open_rows(), snapshot, PRICE_RULES, scope, now, allow_empty), tag)
+
+
 def newest_snapshot(staging: DataFrame) -> DataFrame:
     """Each city's latest run, and there the row loaded last per item, whatever its price."""
     complete = staging.where(all_present(ITEM))
@@ -49,8 +61,7 @@ def price_snapshot_sync(
     staging = read_table(spark, data_dir, "price_staging")
     publish(staging.where(~all_present(ITEM)).withColumn("error", F.lit("item")), f"{output_dir}/quarantine")
     with temporary_folder(spark):
-        snapshot, scope = materialize(newest_snapshot(staging)), F.col("country") == country
-        table.replace_open(sync_snapshot(table.open_rows(), snapshot, PRICE_RULES, scope, now, allow_empty))
+        sync_prices(materialize(newest_snapshot(staging)), table, F.col("country") == country, now, allow_empty)
     return table.read()
 
 
@@ -75,7 +86,7 @@ def price_pages_to_table(
         write_snapshots(pages, listed_cities(discover_cities(pages)), store)
         snapshot, cities = _stage_newest_runs(spark, store, output_dir, country)
         # A complete crawl that found no prices is real, unlike an empty load.
-        table.replace_open(sync_snapshot(table.open_rows(), snapshot, PRICE_RULES, cities, now, allow_empty=True))
+        sync_prices(snapshot, table, cities, now, allow_empty=True)
     return table.read()
 
 

@@ -1,6 +1,6 @@
 """Valuing currencies in dollars through chains of quotes."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.defaults import DOLLAR, OFFICIAL_SOURCE
@@ -34,11 +34,9 @@ def dollar_chains(quotes: DataFrame) -> DataFrame:
     )
     has_arrived = F.col("target") == DOLLAR
     legs = legs.withColumns({"hops": F.when(has_arrived, 1), "per_usd": F.when(has_arrived, F.col("factor"))})
-    legs, n_improved = materialize(legs), None
-    while n_improved != 0:
-        progress = Observation()
-        counted = _follow_targets(legs).observe(progress, F.count_if("improved").alias("n_improved"))
-        legs, n_improved = materialize(counted.drop("improved")), progress.get["n_improved"]
+    legs = materialize(_follow_targets(legs))
+    while not legs.where("improved").isEmpty():
+        legs = materialize(_follow_targets(legs))
     return _best_routes(legs).select("unit", "route.*")
 
 

@@ -14,19 +14,18 @@ from pricewatch.sources.versioned import publish
 from pricewatch.sources.workspace import materialize, new_folder
 
 
-def read_quotes(payloads: DataFrame, feeds: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """One row per distinct payload with its feed, the quote that its layout reads, and ``error``.
+def read_quotes(fetched: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """For payloads joined to their feeds: each payload once, with the quote that its layout reads and ``error``.
 
     ``error`` is ``'status'``, ``'feed'`` (unknown feed or layout), ``'content'`` or null. All layouts are
     read in one pass, each seeing only its own bodies. Copies are dropped afterwards, when rows are small.
     """
-    fetched = payloads.drop("url").join(feeds.drop("url"), "feed_id", "left")
     quotes = []
     for name, layout in layouts.items():
         applies = fetch_succeeded() & (F.col("layout") == name)
         source_date, value = layout(F.when(applies, F.col("body")))
         quotes.append(F.when(applies, F.struct(source_date.alias("source_date"), value.alias("value"))))
-    read = fetched.withColumn("quote", F.coalesce(*quotes)).drop("body").dropDuplicates(["payload_id"])
+    read = fetched.withColumn("quote", F.coalesce(*quotes)).drop("url", "body").dropDuplicates(["payload_id"])
     error = (
         F.when(~fetch_succeeded(), "status")
         .when(F.col("layout").isNull() | ~F.col("layout").isin(*layouts), "feed")
@@ -42,7 +41,7 @@ def extract_rates(
 
     To the errors of ``read_quotes`` this adds ``'width'``, for codes that do not fit the warehouse.
     """
-    quotes = read_quotes(payloads, feeds, layouts)
+    quotes = read_quotes(payloads.join(feeds, "feed_id", "left"), layouts)
     checked = quotes.withColumn("error", F.coalesce("error", F.when(too_wide(RATE_WIDTHS), "width")))
     payload = ["payload_id", "feed_id", "run_date", "fetched_at"]
     series = ["unit", "reference_currency", "country", "source"]
@@ -88,9 +87,8 @@ def fx_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quotes_of_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     feeds = read_table(spark, data_dir, "fx_feeds").where(F.col("layout") == layout)
-    payloads = read_documents(spark, data_dir, "fx_payloads").join(feeds, "feed_id", "left_semi")
-    quotes = read_quotes(payloads, feeds, {layout: BUILT_IN_LAYOUTS[layout]})
-    return quotes.select("payload_id", *Quote._fields, "error")
+    fetched = read_documents(spark, data_dir, "fx_payloads").join(feeds, "feed_id")
+    return read_quotes(fetched, {layout: BUILT_IN_LAYOUTS[layout]}).select("payload_id", *Quote._fields, "error")
 
 
 def feed_health(payloads: DataFrame, feeds: DataFrame) -> DataFrame:

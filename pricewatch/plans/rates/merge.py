@@ -91,7 +91,7 @@ def _stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_merge(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """Judge each batch row ``'new'``, ``'changed'`` or ``'unchanged'`` against its series' current versions."""
+    """Mark each batch row ``'new'``, ``'changed'`` or ``'unchanged'`` against its series' current versions."""
     compared = compare_with_current(batch, history, SERIES, old_value=F.max_by("value", "version_id"))
     verdict = F.when(F.col("n_current") == 0, "new").when(F.col("differs"), "changed").otherwise("unchanged")
     return compared.select("obs_id", *SERIES, "value", "old_value", "n_current", verdict.alias("verdict"))

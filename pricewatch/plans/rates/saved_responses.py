@@ -19,7 +19,8 @@ def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.regexp_extract("path", _FILE_NAME, group).try_cast(kind), misnamed).alias(name)
         for name, kind, group in [("payload_id", "bigint", 3), ("run_date", "date", 1), ("feed_id", "bigint", 2)]
     ]
-    return read_whole_files(spark, folder, "*.txt").select(*from_path, F.col("content").alias("body"), "n_bytes")
+    n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
+    return read_whole_files(spark, folder, "*.txt").select(*from_path, F.col("content").alias("body"), n_bytes)
 
 
 def ingest_saved_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,12 @@ SERIES = (*PAIR, "source")
 CITY = ("country", "city_code")
 CATEGORY = ("country", "category_code")
 PRODUCT = ("category_code", "name")
+NATIONAL_PRODUCT = ("country", *PRODUCT)
 ITEM = (*CITY, *PRODUCT)
 
-# One city within one crawl of a portal.
+# One city, and one of its categories, within one crawl of a portal.
 CITY_RUN = ("run_id", "city_code")
+CATEGORY_RUN = (*CITY_RUN, "category_code")
 
 # Total orders in which responses were fetched and observations arrived.
 FETCH_ORDER = ("fetched_at", "payload_id")

@@ -1,6 +1,7 @@
 """Readers of the input tables, always with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewatch.schemas import INPUT_TABLES
 
@@ -35,7 +36,14 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row ``(path, content, n_bytes)`` per UTF-8 file below the folder, line ends untouched."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr("path", "cast(content as string) as content", "length as n_bytes")
+def read_whole_files(spark: SparkSession, folder: str, pattern: str, keep_empty: bool = False) -> DataFrame:
+    """One row ``(path, content)`` per UTF-8 file below the folder, line ends untouched.
+
+    Spark's scans pass over files of zero bytes; ``keep_empty`` brings them back from its file listing.
+    """
+    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = scan.selectExpr("input_file_name() AS url", "string(content) AS content")
+    if keep_empty:
+        listing = spark.createDataFrame([(url,) for url in scan.inputFiles()], "url string")
+        files = files.union(listing.join(files, "url", "left_anti").withColumn("content", F.lit("")))
+    return files.selectExpr("url_decode(replace(url, '+', '%2B')) AS path", "content")

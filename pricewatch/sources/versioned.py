@@ -176,8 +176,11 @@ class KeyedTable(_ParquetTable):
         commits = self.commits()
         last_full = (_next_number(commits) - 1) // self.full_every * self.full_every
         paths = [commit.path for commit in commits if commit.number >= last_full]
-        rows = self._read(paths)
+        rows = self._read(paths[:1])
         if len(paths) > 1:
-            newest = rows.groupBy(self._key).agg(F.max("_commit").alias("_commit"))
-            rows = lookup(rows, newest, [*self._key, "_commit"], "left_semi")
+            # Only the changes are grouped; while they are small the full commit is not even shuffled.
+            changes = self._read(paths[1:])
+            newest = changes.groupBy(self._key).agg(F.max("_commit").alias("_commit"))
+            changed = lookup(changes, newest, [*self._key, "_commit"], "left_semi")
+            rows = lacking_key(rows, changes, self._key).unionByName(changed)
         return rows.where(~F.col("_deleted")).drop("_deleted", "_commit")

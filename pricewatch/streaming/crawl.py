@@ -11,8 +11,8 @@ from pricewatch.operators.conform import all_present
 from pricewatch.operators.joins import having_key, lookup
 from pricewatch.plans.crawl.discovery import discover_cities, listed_cities
 from pricewatch.plans.crawl.pages import each_fetch_once, parse_trees
-from pricewatch.plans.crawl.snapshot import CATEGORY_RUN, write_snapshots
-from pricewatch.schemas import CITY_RUN
+from pricewatch.plans.crawl.snapshot import write_snapshots
+from pricewatch.schemas import CATEGORY_RUN, CITY_RUN
 from pricewatch.sources.snapshot_store import SnapshotStore
 from pricewatch.sources.tables import read_documents, spread, stream_table
 from pricewatch.sources.versioned import KeyedTable, LogTable, SnapshotTable
@@ -59,7 +59,7 @@ def fetch_counts(pages: DataFrame, window_minutes: int) -> DataFrame:
     only; bodies are reduced to their length first.
     """
     fetches = pages.select("payload_id", "kind", "status", "fetched_at", F.octet_length("body").alias("n_bytes"))
-    windows = fetches.dropDuplicates(["payload_id"]).groupBy(F.window("fetched_at", f"{window_minutes} minutes"), "kind")
+    windows = each_fetch_once(fetches).groupBy(F.window("fetched_at", f"{window_minutes} minutes"), "kind")
     counts = windows.agg(
         F.count("*").alias("n_fetches"),
         F.count_if(~fetch_succeeded()).alias("n_failed"),
@@ -81,9 +81,9 @@ def fetch_health_stream(
     table = KeyedTable(spark, f"{output_dir}/counts", ["window_start", "kind"], FETCH_COUNTS)
     counts = fetch_counts(stream_table(spark, data_dir, "price_pages", files_per_batch), window_minutes)
 
-    def apply_batch(totals: DataFrame, _: str) -> None:
-        # No tag: a redelivered batch must be computed for its state to advance, and totals can be stored twice.
-        table.upsert(materialize(totals))
+    def apply_batch(totals: DataFrame, tag: str) -> None:
+        # A replayed batch is not stored again, but it must still be computed for Spark's state to advance.
+        table.upsert(materialize(totals, spark), tag)
 
     process_arrivals(counts, output_dir, apply_batch, output_mode="update")
     return table.read()
@@ -115,8 +115,9 @@ def unmet_pages(expected: DataFrame, arrivals: DataFrame, patience: timedelta) -
     first of the other decide. Refetched trees and retried pages are therefore never paired up.
     """
     key = [*CATEGORY_RUN, "period"]
-    edges = arrivals.selectExpr(*CATEGORY_RUN, "stack(2, period, first, NULL, period + 1, NULL, last) AS (period, first, last)")
-    edges = edges.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last_before"))
+    own_and_next = "stack(2, period, first, NULL, period + 1, NULL, last) AS (period, first, last)"
+    periods = arrivals.selectExpr(*CATEGORY_RUN, own_and_next).groupBy(key)
+    edges = periods.agg(F.min("first").alias("first"), F.max("last").alias("last_before"))
     is_met = (F.col("first") <= F.col("deadline")) | (F.col("last_before") + patience >= F.col("deadline"))
     checked = lookup(expected.withColumn("period", _period(F.col("deadline"), patience)), edges, key)
     return checked.where(~is_met.eqNullSafe(True)).select(expected.columns)

@@ -9,10 +9,9 @@ from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.operators.conform import accepted, all_present, rejected
 from pricewatch.operators.dedup import latest_by
 from pricewatch.operators.joins import having_key
-from pricewatch.operators.sync import sync_snapshot
 from pricewatch.plans.prices.cleaning import clean_prices
 from pricewatch.plans.prices.load import PRICE_COLUMNS, parse_snapshot_files
-from pricewatch.plans.prices.sync import PRICE_RULES, price_table
+from pricewatch.plans.prices.sync import price_table, sync_prices
 from pricewatch.schemas import CITY, ITEM
 from pricewatch.sources.tables import read_table, spread, stream_table
 from pricewatch.sources.versioned import KeyedTable, LogTable, SnapshotTable
@@ -66,8 +65,7 @@ def price_files_sync_stream(
         winners = materialize(newest.join(judged, "path", "left_semi"))
         rows = having_key(records, winners, ["path"]).where(all_present(ITEM))
         snapshot = materialize(latest_by(rows.select("record_no", *PRICE_COLUMNS), ITEM, ["record_no"]))
-        synced = sync_snapshot(table.open_rows(), snapshot, PRICE_RULES, winners.select(*CITY), now, allow_empty=True)
-        table.replace_open(synced, tag)
+        sync_prices(snapshot, table, winners.select(*CITY), now, allow_empty=True, tag=tag)
 
     process_arrivals(stream_table(spark, data_dir, "price_files", files_per_batch), output_dir, apply_batch)
     return table.open_rows().where(all_present(ITEM)).select(*PRICE_COLUMNS).distinct()

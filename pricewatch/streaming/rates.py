@@ -1,7 +1,8 @@
 """Streams over rate responses and observations.
 
 A late row changes what its successors meant, and no row may be dropped for being late. So every observation
-is kept in a narrow log, and a batch derives anew the series that it touches, and only those.
+is kept in a narrow log, and a batch rewinds each series that it touches to its own earliest row and goes on
+from there. Rows that arrive in order rewind nothing, and what lies before that point is never written again.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pricewatch.defaults import AUDIT_TIME, PROTECTED_SOURCES
 from pricewatch.operators.conform import accepted, rejected
-from pricewatch.operators.history import extend_history, is_current
-from pricewatch.operators.joins import having_key
+from pricewatch.operators.dedup import latest_by
+from pricewatch.operators.history import HistoryRules, extend_history, is_current, open_versions
+from pricewatch.operators.joins import having_key, lacking_key, lookup
 from pricewatch.operators.sequences import GroupOrder, previous
 from pricewatch.plans.rates.extraction import extract_rates
 from pricewatch.plans.rates.observations import series_rules, valid_observations
-from pricewatch.schemas import ARRIVAL_ORDER, FETCH_ORDER, RATE_VERSION, SERIES
+from pricewatch.schemas import ARRIVAL_ORDER, FETCH_ORDER, RATE_ROW, RATE_VERSION, SERIES, column_types
 from pricewatch.sources.tables import read_table, spread, stream_table
 from pricewatch.sources.versioned import KeyedTable, LogTable, SnapshotTable
 from pricewatch.sources.workspace import materialize, new_folder
@@ -27,6 +29,54 @@ JUMP_ALERT = (
     "obs_id bigint, country string, unit string, reference_currency string, source string, "
     "staged_at timestamp_ntz, value double, previous_value double, ratio double"
 )
+_FETCH = "fetched_at timestamp_ntz, payload_id bigint"
+_STREAMED_VERSION = f"{RATE_VERSION}, {_FETCH}, may_change boolean"
+
+
+def _around_arrival(rows: DataFrame, arrived: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the series in a batch: those before the series' earliest row in it, and the rest."""
+    earliest = arrived.groupBy(*SERIES).agg(F.min(time).alias("earliest"))
+    touched, is_before = lookup(rows, earliest, SERIES, "inner"), F.col(time) < F.col("earliest")
+    return touched.where(is_before).drop("earliest"), touched.where(~is_before).drop("earliest")
+
+
+class StreamedHistory:
+    """A rate history that takes observations in any order and ends up as if they had come in order.
+
+    A version remembers the fetch that opened it, so that it can be undone. The versions that were current
+    before the first fetch are kept apart as the origin, for series that are rewound all the way.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, rules: HistoryRules):
+        self._rules = rules
+        self._observations = LogTable(spark, f"{output_dir}/observations", f"{RATE_ROW}, {_FETCH}")
+        self._origin = SnapshotTable(spark, f"{output_dir}/origin", _STREAMED_VERSION)
+        key = [*SERIES, "payload_id", "may_change"]
+        self._versions = KeyedTable(spark, f"{output_dir}/history", key, _STREAMED_VERSION)
+
+    def seed(self, stored: DataFrame) -> None:
+        """Give a new history its first versions; later calls change nothing."""
+        no_fetch = {name: F.lit(None).cast(kind) for name, kind in column_types(_FETCH).items()}
+        versions = stored.withColumns({**no_fetch, "may_change": is_current()})
+        self._origin.replace(versions.where("may_change"), "seed")
+        self._versions.upsert(versions, "seed")
+
+    def add(self, observations: DataFrame, now: datetime, tag: str) -> None:
+        """Log the observations, then commit all their effects at once."""
+        arrived = self._observations.append(observations, tag)
+        _, to_apply = _around_arrival(self._observations.read(), arrived, "fetched_at")
+        opened = self._versions.read().where("payload_id IS NOT NULL")
+        standing, undone = _around_arrival(opened, arrived, "fetched_at")
+        reopened = open_versions(latest_by(standing, SERIES, FETCH_ORDER).withColumnRenamed("since", "source_date"))
+        from_origin = lacking_key(having_key(self._origin.read(), arrived, SERIES), standing, SERIES)
+        rewound = materialize(from_origin.unionByName(reopened.drop("source_date")).drop("may_change"))
+
+        to_apply = materialize(to_apply.dropDuplicates(["payload_id"]))
+        extended = extend_history(rewound, to_apply, FETCH_ORDER, self._rules, now)
+        self._versions.upsert(extended.withColumn("may_change", F.lit(True)), tag, delete=undone)
+
+    def read(self) -> DataFrame:
+        return self._versions.read().select(*column_types(RATE_VERSION))
 
 
 def fx_history_stream(
@@ -37,30 +87,19 @@ def fx_history_stream(
     protected_sources: Sequence[str] = PROTECTED_SOURCES,
     now: datetime = AUDIT_TIME,
 ) -> DataFrame:
-    """Fold newly arrived rate responses into the history, as if each had been merged in order of fetching.
-
-    Versions that were closed before the stream began are written once. The rest of a series is its tail,
-    which a batch replaces in one commit.
-    """
+    """Fold newly arrived rate responses into the history, as if each had been merged in order of fetching."""
     output_dir = output_dir or new_folder(spark, "rate-stream")
-    rules, feeds = series_rules(protected_sources), read_table(spark, data_dir, "fx_feeds")
-    observations = LogTable(spark, f"{output_dir}/observations")
     quarantine = LogTable(spark, f"{output_dir}/quarantine")
-    history = KeyedTable(spark, f"{output_dir}/history", [*SERIES, "in_tail"], f"{RATE_VERSION}, in_tail boolean")
-    stored = read_table(spark, data_dir, "fx_history")
-    origin = SnapshotTable(spark, f"{output_dir}/origin", RATE_VERSION).replace(stored.where(is_current()), "seed")
-    history.upsert(stored.withColumn("in_tail", is_current()), "seed")
+    history = StreamedHistory(spark, output_dir, series_rules(protected_sources))
+    history.seed(read_table(spark, data_dir, "fx_history"))
 
     def apply_batch(payloads: DataFrame, tag: str) -> None:
-        extracted = materialize(extract_rates(spread(payloads), feeds))
+        extracted = materialize(extract_rates(spread(payloads), read_table(spark, data_dir, "fx_feeds")), spark)
         quarantine.append(rejected(extracted), tag)
-        arrived = observations.append(accepted(extracted), tag)
-        known = having_key(observations.read(), arrived, SERIES).dropDuplicates(["payload_id"])
-        tails = extend_history(having_key(origin, arrived, SERIES), materialize(known), FETCH_ORDER, rules, now)
-        history.upsert(tails.withColumn("in_tail", F.lit(True)), tag)
+        history.add(accepted(extracted), now, tag)
 
     process_arrivals(stream_table(spark, data_dir, "fx_payloads", files_per_batch), output_dir, apply_batch)
-    return history.read().drop("in_tail")
+    return history.read()
 
 
 def rate_jumps(observations: DataFrame, threshold: float) -> DataFrame:
@@ -81,13 +120,15 @@ def fx_jump_alert_stream(
     """Keep one alert per staged rate that jumps from the previous one; a late row can withdraw an alert."""
     output_dir = output_dir or new_folder(spark, "jump-stream")
     observations = LogTable(spark, f"{output_dir}/observations")
-    alerts = KeyedTable(spark, f"{output_dir}/alerts", SERIES, JUMP_ALERT)
+    alerts = KeyedTable(spark, f"{output_dir}/alerts", ["obs_id"], JUMP_ALERT)
 
     def apply_batch(staged: DataFrame, tag: str) -> None:
         positive = valid_observations(staged.where("value > 0"))
         arrived = observations.append(positive.select(*SERIES, *ARRIVAL_ORDER, "value"), tag)
-        known = materialize(having_key(observations.read(), arrived, SERIES).distinct())
-        alerts.upsert(rate_jumps(known, threshold), tag, delete=arrived)
+        earlier, to_judge = _around_arrival(observations.read(), arrived, "staged_at")
+        sequence = materialize(latest_by(earlier, SERIES, ARRIVAL_ORDER).unionByName(to_judge.distinct()))
+        _, withdrawn = _around_arrival(alerts.read(), arrived, "staged_at")
+        alerts.upsert(rate_jumps(sequence, threshold), tag, delete=withdrawn)
 
     process_arrivals(stream_table(spark, data_dir, "fx_observations", files_per_batch), output_dir, apply_batch)
     return alerts.read()
