@@ -102,7 +102,7 @@ class GroupOrder:
             return self._finish(rows, self._keys, measures, dict.fromkeys(measures, F.lit(None)))
 
         slice_keys = [*self._keys, "_slice"]
-        sliced = lookup(rows, self._cuts, self._keys).withColumn("_slice", self._slice()).drop("_cuts")
+        sliced = materialize(lookup(rows, self._cuts, self._keys).withColumn("_slice", self._slice()).drop("_cuts"))
         position = F.struct(*self._order)
         summaries = (
             sliced.where("_slice IS NOT NULL")

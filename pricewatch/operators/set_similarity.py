@@ -2,7 +2,7 @@
 
 With every set's members ordered from rarest to most common, two similar sets must share a member near the
 front of both. Only those members are joined, so a member that nearly every set has brings no candidates.
-Sets stay rows throughout and are never collected.
+Equal sets are searched for once, through one representative. Sets stay rows and are never collected.
 """
 
 from collections.abc import Sequence
@@ -26,31 +26,32 @@ def similar_sets(members: DataFrame, block: Sequence[str], threshold: float, min
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    ranked = materialize(_rank_members(materialize(members), block, min_size))
-
-    def side(name: str) -> DataFrame:
-        return ranked.select(*block, F.col("set_id").alias(name), "member")
-
-    of_smaller = _candidates(ranked, block, Fraction(str(threshold))).join(side("small"), [*block, "small"])
-    shared = of_smaller.join(side("large"), [*block, "large", "member"], "left_semi")
-    overlaps = shared.groupBy(*block, "small", "large", "both_sizes").agg(F.count("*").alias("n_shared"))
-    pairs = overlaps.selectExpr(
-        *block,
-        "least(small, large) AS set_a",
-        "greatest(small, large) AS set_b",
-        "n_shared",
-        "n_shared / (both_sizes - n_shared) AS similarity",
-    )
-    return pairs.where(F.col("similarity") >= threshold)
+    members, set_key = materialize(members), [*block, "set_id"]
+    sets = materialize(_with_representatives(members, block, min_size))
+    representatives = sets.where("set_id = representative").select(*set_key, "size")
+    ranked = materialize(_rank_members(lookup(members, representatives, set_key, "inner"), block))
+    similar = _overlaps(_candidates(ranked, block, Fraction(str(threshold))), ranked, block)
+    with_itself = ["set_id AS small", "set_id AS large", "size AS n_shared", "1D AS similarity"]
+    pairs = similar.where(F.col("similarity") >= threshold).union(representatives.selectExpr(*block, *with_itself))
+    return _pairs_of_sets(pairs, sets, block)
+
+
+def _with_representatives(members: DataFrame, block: Sequence[str], min_size: int) -> DataFrame:
+    """Each large enough set with its ``size`` and its ``representative``, the first set with the same members."""
+    content = [*block, "size", "low", "high"]
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("low", "high")]
+    sets = members.groupBy(*block, "set_id").agg(F.count("*").alias("size"), *fingerprint)
+    equal_sets = sets.where(F.col("size") >= min_size).groupBy(content)
+    firsts = equal_sets.agg(F.min("set_id").alias("representative"), F.count("*").alias("n_equal"))
+    return lookup(sets, firsts, content, "inner").drop("low", "high")
 
 
-def _rank_members(members: DataFrame, block: Sequence[str], min_size: int) -> DataFrame:
+def _rank_members(members: DataFrame, block: Sequence[str]) -> DataFrame:
     """The members found in several sets, with ``remaining``: how many of the set's are at least as common."""
-    set_key, member_key = [*block, "set_id"], [*block, "member"]
-    sizes = members.groupBy(set_key).agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    member_key = [*block, "member"]
     spread = members.groupBy(member_key).agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    shareable = lookup(lookup(members, sizes, set_key, "inner"), spread, member_key, "inner")
-    rarest_first = GroupOrder(shareable, set_key, ["n_sets", "member"])
+    shareable = lookup(members, spread, member_key, "inner")
+    rarest_first = GroupOrder(shareable, [*block, "set_id"], ["n_sets", "member"])
     placed = rarest_first.scan(shareable, place=count_before(), n_shareable=group_sum(F.lit(1)))
     return placed.withColumn("remaining", F.expr("n_shareable - place")).drop("place", "n_shareable")
 
@@ -76,3 +77,29 @@ def _candidates(ranked: DataFrame, block: Sequence[str], threshold: Fraction) ->
         .selectExpr(*block, "s.set_id AS small", "l.set_id AS large", "s.size + l.size AS both_sizes")
         .distinct()
     )
+
+
+def _overlaps(candidates: DataFrame, ranked: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The exact ``n_shared`` and ``similarity`` of each candidate, by looking up the smaller set's members."""
+
+    def members_of(side: str) -> DataFrame:
+        return ranked.select(*block, F.col("set_id").alias(side), "member")
+
+    of_smaller = candidates.join(members_of("small"), [*block, "small"])
+    shared = of_smaller.join(members_of("large"), [*block, "large", "member"], "left_semi")
+    counted = shared.groupBy(*block, "small", "large", "both_sizes").agg(F.count("*").alias("n_shared"))
+    return counted.withColumn("similarity", F.expr("n_shared / (both_sizes - n_shared)")).drop("both_sizes")
+
+
+def _pairs_of_sets(pairs: DataFrame, sets: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Turn pairs of representatives into the result. Salt spreads the pairs of a much repeated set over tasks."""
+    salt = f"pmod(xxhash64(set_id), ceil(n_equal / {_SETS_PER_SALT})) AS salt"
+    large = sets.selectExpr(*block, "representative AS large", "set_id AS b", salt)
+    small = sets.selectExpr(*block, "representative AS small", "set_id AS a")
+    return (
+        pairs.join(large.drop("b").distinct(), [*block, "large"])
+        .join(small, [*block, "small"])
+        .join(large, [*block, "large", "salt"])
+        .where("small != large OR a < b")
+        .selectExpr(*block, "least(a, b) AS set_a", "greatest(a, b) AS set_b", "n_shared", "similarity")
+    )

@@ -62,8 +62,8 @@ def soft_delete_stale(
     stale = stale_rows(live_in_scope(table, scope).where(all_present(rules.key)), snapshot, rules)
     doomed = materialize(stale.select(*rules.key).distinct()).withColumn("_now", utc_time(now))
     stamps = {"deleted_at": F.col("_now"), "updated_at": F.coalesce("_now", "updated_at")}
-    judged = lookup(table.where(is_live()), doomed, rules.key).withColumns(stamps).drop("_now")
-    return table.where(~is_live()).unionByName(judged)
+    checked = lookup(table.where(is_live()), doomed, rules.key).withColumns(stamps).drop("_now")
+    return table.where(~is_live()).unionByName(checked)
 
 
 def new_rows(table: DataFrame, snapshot: DataFrame, rules: SyncRules, now: datetime) -> DataFrame:

@@ -74,21 +74,21 @@ def drift_groups(responses: DataFrame, usual_share: float) -> DataFrame:
 
 
 def _departures(shapes: DataFrame, usual_share: float) -> DataFrame:
-    """The shapes that lack a usual marker. Responses of one shape are judged once, however many they are."""
+    """The shapes that lack a usual marker. Responses of one shape are checked once, however many they are."""
     by_marker = shapes.withColumn("marker", F.explode("markers"))
     totals = shapes.groupBy(*SOURCE).agg(F.sum("n").alias("total"))
     shares = lookup(by_marker.groupBy(*SOURCE, "marker").agg(F.sum("n").alias("n")), totals, SOURCE)
     # A source cannot have many more usual markers than one of its responses has markers.
     usual = shares.where(F.col("n") >= usual_share * F.col("total")).groupBy(*SOURCE)
     usual = usual.agg(F.sort_array(F.collect_list("marker")).alias("usual"))
-    judged = lookup(shapes, usual, SOURCE, "inner").withColumn("missing", F.array_except("usual", "markers"))
-    judged = materialize(judged.drop("usual"))
+    checked = lookup(shapes, usual, SOURCE, "inner").withColumn("missing", F.array_except("usual", "markers"))
+    checked = materialize(checked.drop("usual"))
 
-    drifted, judged_markers = F.size("missing") > 0, judged.withColumn("marker", F.explode("markers"))
-    unheard_of = lacking_key(judged_markers.where(drifted), judged_markers.where(~drifted), [*SOURCE, "marker"])
+    drifted, checked_markers = F.size("missing") > 0, checked.withColumn("marker", F.explode("markers"))
+    unheard_of = lacking_key(checked_markers.where(drifted), checked_markers.where(~drifted), [*SOURCE, "marker"])
     novel = unheard_of.groupBy(*SHAPE).agg(F.sort_array(F.collect_list("marker")).alias("novel"))
     described = (
-        judged.where(drifted)
+        checked.where(drifted)
         .join(novel, list(SHAPE), "left")
         .selectExpr(*SHAPE, "n", "seen", "concat_ws(' ', missing) AS missing", "concat_ws(' ', novel) AS novel")
     )

@@ -38,7 +38,7 @@ _FORM_INPUTS = {name: Select(f"input#{input_id}", ("value",)) for name, input_id
 def parse_forms(pages: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The hidden form fields of pages of the given kinds. The first input with each id counts."""
     forms = _select(pages, kinds, **_FORM_INPUTS).withColumns(_form_values())
-    return _judge(forms, list(FORM_FIELDS), all_present(FORM_FIELDS))
+    return _with_error(forms, list(FORM_FIELDS), all_present(FORM_FIELDS))
 
 
 def parse_home_pages(pages: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def parse_home_pages(pages: DataFrame) -> DataFrame:
     )
     homes = _select(pages, ["home"], options=CITY_OPTIONS, **_FORM_INPUTS)
     homes = homes.withColumns({**_form_values(), "cities": cities})
-    judged = _judge(homes, [*FORM_FIELDS, "cities"], all_present(FORM_FIELDS) & _all_have("cities", "city_code"))
-    return judged.withColumn("cities", last_wins(F.col("cities"), "city_code"))
+    checked = _with_error(homes, [*FORM_FIELDS, "cities"], all_present(FORM_FIELDS) & _all_have("cities", "city_code"))
+    return checked.withColumn("cities", last_wins(F.col("cities"), "city_code"))
 
 
 def parse_trees(pages: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def parse_trees(pages: DataFrame) -> DataFrame:
         ),
     )
     trees = _select(pages, ["tree"], nodes=CATEGORY_LINKS).withColumn("categories", categories)
-    judged = _judge(trees, ["categories"], _all_have("categories", "category_code"))
-    return judged.withColumn("categories", last_wins(F.col("categories"), "category_code"))
+    checked = _with_error(trees, ["categories"], _all_have("categories", "category_code"))
+    return checked.withColumn("categories", last_wins(F.col("categories"), "category_code"))
 
 
 def parse_price_lists(pages: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def parse_price_lists(pages: DataFrame) -> DataFrame:
         ),
     )
     lists = _select(pages, ["prices"], rows=PRICE_CELLS).withColumn("prices", prices)
-    judged = _judge(lists, ["prices"], _all_have("prices", "name") & _all_have("prices", "price"))
-    return judged.withColumn("prices", last_wins(F.col("prices"), "name"))
+    checked = _with_error(lists, ["prices"], _all_have("prices", "name") & _all_have("prices", "price"))
+    return checked.withColumn("prices", last_wins(F.col("prices"), "name"))
 
 
 def page_errors(pages: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -109,6 +109,6 @@ def _all_have(entries: str, field: str) -> Column:
     return F.forall(entries, lambda entry: entry[field].isNotNull())
 
 
-def _judge(parsed: DataFrame, content: Sequence[str], is_sound: Column) -> DataFrame:
+def _with_error(parsed: DataFrame, content: Sequence[str], is_sound: Column) -> DataFrame:
     error = F.when(~fetch_succeeded(), "status").when(~is_sound.eqNullSafe(True), "content")
     return blank_on_error(parsed.withColumn("error", error), content).drop("found")

@@ -22,7 +22,7 @@ from pricewatch.operators.conform import all_present
 from pricewatch.operators.edit_distance import shared_patterns
 from pricewatch.operators.joins import lookup
 from pricewatch.schemas import PRODUCT
-from pricewatch.sources.tables import read_table
+from pricewatch.sources.tables import read_table, spread
 from pricewatch.sources.workspace import materialize
 
 # Spanish words for packaging, and connectives; neither tells one product from another.
@@ -97,7 +97,8 @@ def _same_wording(spellings: DataFrame) -> DataFrame:
 def _corrections(spellings: DataFrame) -> DataFrame:
     """Link each slip to the most familiar name within two edits of it."""
     block = F.struct("category_code", digits(F.col("folded"))).alias("block")
-    patterns = shared_patterns(spellings.select(F.col("node").alias("id"), block, F.col("folded").alias("text")))
+    texts = spread(spellings).select(F.col("node").alias("id"), block, F.col("folded").alias("text"))
+    patterns = materialize(shared_patterns(texts))
     merits = spellings.selectExpr("node AS id", "struct(familiarity, n_rows, xxhash64(name), node) AS merit")
     best = lookup(patterns, merits, ["id"]).groupBy("pattern").agg(F.max("merit").alias("best"))
     nearest = lookup(patterns, best, ["pattern"]).groupBy(F.col("id").alias("node"))

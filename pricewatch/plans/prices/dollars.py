@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.dates import days_from
 from pricewatch.functions.numeric import is_finite_positive
-from pricewatch.operators.joins import lookup
+from pricewatch.operators.joins import having_key, lookup
 from pricewatch.plans.prices.cleaning import clean_prices
 from pricewatch.plans.rates.daily import latest_since, official_dollar_rates
 from pricewatch.schemas import ITEM
@@ -13,14 +13,18 @@ from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
 
 
+def _rates_for(needed: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``rate`` to those rows ``(country, day, ...)`` that have one. Only their countries are expanded."""
+    versions = having_key(history, needed, ["country"])
+    rates = official_dollar_rates(versions, "country", needed.agg(F.max("day")).scalar())
+    return needed.join(rates, ["country", "day"])
+
+
 def convert_prices(staging: DataFrame, history: DataFrame) -> DataFrame:
     """Every clean price with the rate in force on its day; no rate is carried over a gap."""
-    day_key = ["country", "run_date"]
-    # Cut down to the countries and days that have prices, the rates are small enough to broadcast.
-    needed = materialize(staging.select(day_key).distinct())
-    rates = official_dollar_rates(history, "country", needed.agg(F.max("run_date")).scalar())
-    rates = materialize(rates.withColumnRenamed("day", "run_date").join(needed, day_key, "left_semi"))
-    converted = lookup(clean_prices(staging), rates, day_key)
+    days = materialize(staging.selectExpr("country", "run_date AS day").distinct())
+    rates = materialize(_rates_for(days, history).withColumnRenamed("day", "run_date"))
+    converted = lookup(clean_prices(staging), rates, ["country", "run_date"])
     return converted.selectExpr("run_date", *ITEM, "price", "rate", "price / rate AS price_usd")
 
 
@@ -39,11 +43,9 @@ def value_versions(table: DataFrame, history: DataFrame) -> DataFrame:
     versions = table.where(is_finite_positive(F.col("price")))
     versions = versions.withColumns({"first_day": F.col("created_at").cast("date"), "last_day": last_day})
     days = F.explode(days_from(F.col("first_day"), F.col("last_day")))
-    spans = materialize(versions.select(span_key).distinct())
-    rates = official_dollar_rates(history, "country", spans.agg(F.max("last_day")).scalar())
+    span_days = materialize(versions.select(span_key).distinct()).withColumn("day", days)
     summaries = (
-        spans.withColumn("day", days)
-        .join(rates, ["country", "day"])
+        _rates_for(span_days, history)
         .groupBy(span_key)
         .agg(
             F.count("*").cast("int").alias("n_days"),

@@ -105,11 +105,11 @@ def outlying_prices(clean: DataFrame, factor: float, min_prices: int) -> DataFra
     """Prices more than ``factor`` times above or below their item's median, for items seen often enough."""
     item = Window.partitionBy(*ITEM)
     price, usual = F.col("price"), F.col("usual_price")
-    judged = clean.select(
+    checked = clean.select(
         "row_id", "price", F.median(price).over(item).alias("usual_price"), F.count("*").over(item).alias("n_prices")
     )
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
-    return judged.where(F.col("n_prices") >= min_prices).withColumn("direction", direction).dropna(subset="direction")
+    return checked.where(F.col("n_prices") >= min_prices).withColumn("direction", direction).dropna(subset="direction")
 
 
 def price_outliers(

@@ -12,7 +12,7 @@ from pricewatch.operators.edit_distance import edit_links
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.sync import is_live
 from pricewatch.schemas import PRODUCT
-from pricewatch.sources.tables import read_table
+from pricewatch.sources.tables import read_table, spread
 from pricewatch.sources.workspace import materialize
 
 
@@ -50,7 +50,7 @@ def name_clusters(products: DataFrame) -> DataFrame:
     """
     name = F.col("name")
     nodes = materialize(products.select(*PRODUCT, F.monotonically_increasing_id().alias("node")))
-    texts = nodes.select(
+    texts = spread(nodes).select(
         F.col("node").alias("id"), F.struct("category_code", digits(name)).alias("block"), F.lower(name).alias("text")
     )
     members = with_components(nodes, edit_links(texts))

@@ -5,6 +5,10 @@ from pricewatch.plans.rates.sql import OFFICIAL_DOLLAR_VERSIONS_SQL
 _ITEM = "country, city_code, category_code, name"
 _WHOLE_ITEM = "city_code IS NOT NULL AND category_code IS NOT NULL AND name IS NOT NULL"
 _POSITIVE = "isfinite(price) AND price > 0"
+_TOO_WIDE = (
+    "strlen(country) > 10 OR strlen(city_code) > 15 OR strlen(category_code) > 15 "
+    "OR strlen(city) > 50 OR strlen(category) > 100 OR strlen(name) > 500"
+)
 _NOW = "TIMESTAMP '2024-04-08'"
 _TIMELINE = f"WINDOW timeline AS (PARTITION BY {_ITEM} ORDER BY run_date)"
 
@@ -49,21 +53,16 @@ UNION ALL
 SELECT *, {_NOW}, {_NOW}, NULL FROM newest ANTI JOIN (FROM pruned WHERE deleted_at IS NULL) live USING ({_ITEM})
 """
 
-WAREHOUSE_COUNTS_SQL = """
-WITH judged AS (
+WAREHOUSE_COUNTS_SQL = f"""
+WITH checked AS (
     SELECT run_date, country, city_code,
-        CASE
-            WHEN strlen(country) > 10 OR strlen(city_code) > 15 OR strlen(category_code) > 15
-                OR strlen(city) > 50 OR strlen(category) > 100 OR strlen(name) > 500 THEN 'wide'
-            WHEN NOT isfinite(price) THEN 'bad'
-            ELSE 'loaded'
-        END AS fate
+        CASE WHEN {_TOO_WIDE} THEN 'wide' WHEN NOT isfinite(price) THEN 'bad' ELSE 'loaded' END AS fate
     FROM price_staging
 )
 SELECT run_date, country, count(*) FILTER (fate = 'loaded') AS n_loaded,
     count(DISTINCT city_code) FILTER (fate = 'loaded') AS n_cities,
     count(*) FILTER (fate = 'wide') AS n_too_wide, count(*) FILTER (fate = 'bad') AS n_bad_price
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 """
 
 DEDUPLICATED_PRICES_SQL = f"""
@@ -314,3 +313,20 @@ WHERE a.city_code < b.city_code
 GROUP BY country, a.city_code, b.city_code, a.size, b.size
 HAVING similarity >= 0.5
 """
+
+PRICE_PROBLEMS_SQL = f"""
+WITH live AS (FROM price_table WHERE deleted_at IS NULL)
+SELECT price_id, 'incomplete' AS problem FROM live WHERE NOT ({_WHOLE_ITEM})
+UNION ALL SELECT price_id, 'bad_price' FROM live WHERE ({_POSITIVE}) IS NOT true
+UNION ALL SELECT price_id, 'too_wide' FROM live WHERE {_TOO_WIDE}
+UNION ALL SELECT price_id, 'superseded' FROM live WHERE {_WHOLE_ITEM}
+    QUALIFY price_id < max(price_id) OVER (PARTITION BY {_ITEM})
+"""
+
+SYNC_EFFECTS_SQL = f"""
+SELECT country, city_code,
+    count(*) FILTER (created_at <> {_NOW}) AS n_live,
+    count(*) FILTER (deleted_at = {_NOW}) AS n_deleted,
+    count(*) FILTER (created_at = {_NOW}) AS n_inserted
+FROM ({SYNCED_PRICES_SQL}) WHERE coalesce(deleted_at, {_NOW}) = {_NOW} GROUP BY ALL
+"""

@@ -38,7 +38,7 @@ def late_observations(observations: DataFrame) -> DataFrame:
     seen = GroupOrder(valid, SERIES, ARRIVAL_ORDER).scan(
         valid, newest_before=max_before(F.col("source_date")), previous_value=previous("value")
     )
-    judged = seen.selectExpr(
+    checked = seen.selectExpr(
         "obs_id",
         "if(source_date < newest_before, 'late', 'correction') AS kind",
         "source_date",
@@ -46,7 +46,7 @@ def late_observations(observations: DataFrame) -> DataFrame:
         "datediff(newest_before, source_date) AS days_behind",
         "value != previous_value AS changes_value",
     )
-    return judged.where("days_behind > 0 OR (days_behind = 0 AND changes_value)")
+    return checked.where("days_behind > 0 OR (days_behind = 0 AND changes_value)")
 
 
 def fx_late_observations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

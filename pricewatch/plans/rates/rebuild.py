@@ -1,4 +1,4 @@
-"""Building a rate history anew: from observations, or by compacting the stored one."""
+"""Building a rate history anew: from observations, or by compacting or repairing the stored one."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.numeric import is_finite
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.history import build_versions, collapse_days, end_day
+from pricewatch.plans.rates.daily import daily_rates, latest_since, usable_versions
 from pricewatch.plans.rates.observations import invalid_observations, last_valid_per, valid_observations
 from pricewatch.schemas import ARRIVAL_ORDER, SERIES
 from pricewatch.sources.tables import read_table
@@ -57,3 +58,15 @@ def fx_history_compact(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write a compacted history in which copies and touching versions of one value are a single row."""
     output_dir = output_dir or new_folder(spark, "rate-compact")
     return publish(compact_versions(read_table(spark, data_dir, "fx_history")), f"{output_dir}/history")
+
+
+def fx_history_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a history that passes the audit and gives every day the rate that the daily calendar shows.
+
+    Overlaps go to the later version, gaps are bridged with the last rate, and each series ends in one current
+    version. Broken and deleted versions are left out.
+    """
+    output_dir = output_dir or new_folder(spark, "rate-repair")
+    versions = usable_versions(read_table(spark, data_dir, "fx_history"), SERIES)
+    repaired = collapse_days(daily_rates(versions, SERIES, latest_since(versions)), SERIES, "day", "value")
+    return publish(repaired, f"{output_dir}/history")

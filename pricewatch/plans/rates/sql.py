@@ -220,3 +220,28 @@ SELECT *, if(count(log_return) OVER recent = 20, sqrt(avg(log_return * log_retur
 FROM returned
 WINDOW recent AS (PARTITION BY {_SERIES} ORDER BY source_date ROWS 19 PRECEDING)
 """
+
+REPAIRED_HISTORY_SQL = f"""
+WITH opening AS (
+    FROM ({RATE_CALENDAR_SQL}) QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY {_SERIES} ORDER BY day)
+)
+SELECT {_SERIES}, day AS since, lead(day) OVER (PARTITION BY {_SERIES} ORDER BY day) AS until, value FROM opening
+"""
+
+SUSPECT_QUOTES_SQL = f"""
+WITH suspects AS (
+    SELECT *, quantile_disc(value, 0.5) OVER around AS usual_value
+    FROM ({_GOOD_QUOTES})
+    WINDOW around AS (PARTITION BY {_SERIES} ORDER BY source_date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+    QUALIFY count(*) OVER around > 2 AND value / usual_value NOT BETWEEN 0.8 AND 1.25
+),
+attempts AS (
+    SELECT *, unnest(['inverted', 'hundredfold', 'hundredth']) AS tried,
+        unnest([1 / value, value / 100, value * 100]) AS fixed
+    FROM suspects
+)
+SELECT * EXCLUDE (tried, fixed), if(fixed / usual_value BETWEEN 0.8 AND 1.25, tried, 'unexplained') AS slip,
+    if(slip = 'unexplained', NULL, fixed) AS repaired_value
+FROM attempts
+QUALIFY row_number() OVER (PARTITION BY {_SERIES}, source_date ORDER BY abs(ln(fixed / usual_value)), tried) = 1
+"""

@@ -52,3 +52,13 @@ SELECT *, {_STAMPS}
 FROM transfer_staging
 ANTI JOIN (FROM transfer_table WHERE deleted_at IS NULL) live USING ("no", country, shipment_date)
 """
+
+REPEATED_TRANSFERS_SQL = """
+SELECT transfer_id, "no", country, min(transfer_id) OVER copies AS original_id, count(*) OVER copies AS n_copies
+FROM transfer_table WHERE deleted_at IS NULL
+WINDOW copies AS (
+    PARTITION BY "no", country, shipment_date, receipt_date, completely_received,
+        transfer_from_code, transfer_to_code, shortcut_dimension, status, shipping_advice
+)
+QUALIFY transfer_id > original_id
+"""

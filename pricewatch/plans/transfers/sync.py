@@ -55,9 +55,9 @@ def transfer_insert_new(
     """Append the snapshot rows that have no live stored row, delete nothing, and return what was appended."""
     table = transfer_table(spark, output_dir or new_folder(spark, "transfer-insert"))
     table.seed(read_table(spark, data_dir, "transfer_table"))
-    live = table.open_rows()
-    appended = materialize(new_rows(live, read_table(spark, data_dir, "transfer_staging"), TRANSFER_RULES, now))
-    table.replace_open(live.unionByName(appended))
+    snapshot = read_table(spark, data_dir, "transfer_staging")
+    appended = materialize(new_rows(table.open_rows(), snapshot, TRANSFER_RULES, now))
+    table.append(appended)
     return appended
 
 
@@ -82,3 +82,16 @@ def transfer_stale_rows(spark: SparkSession, data_dir: str, country: str = HOME_
     """Show what the soft delete would do, without writing anything."""
     table, snapshot = read_table(spark, data_dir, "transfer_table"), read_table(spark, data_dir, "transfer_staging")
     return explain_stale_rows(table, snapshot, country)
+
+
+def repeated_rows(table: DataFrame) -> DataFrame:
+    """Live rows that equal an earlier live row in all snapshot columns, with that ``original_id``."""
+    live, content = table.where(is_live()), list(column_types(TRANSFER_ROW))
+    copies = live.groupBy(content).agg(F.min("transfer_id").alias("original_id"), F.count("*").alias("n_copies"))
+    repeats = lookup(live, copies.where("n_copies > 1"), content, "inner").where("transfer_id > original_id")
+    return repeats.select("transfer_id", *ORDER, "original_id", "n_copies")
+
+
+def transfer_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List live rows that are stored more than once; each sync adds a shipment without a date again."""
+    return repeated_rows(read_table(spark, data_dir, "transfer_table"))

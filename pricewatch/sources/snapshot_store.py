@@ -19,6 +19,7 @@ from pricewatch.operators.joins import lacking_key, lookup
 from pricewatch.schemas import CITY_RUN
 from pricewatch.sources.tables import read_whole_files
 from pricewatch.sources.versioned import CommitFolder, LogTable
+from pricewatch.sources.workspace import materialize
 
 CSV_COLUMNS = ("city_code", "city", "name", "price", "category_code", "category")
 
@@ -68,32 +69,40 @@ class SnapshotStore:
 
     def read_files(self) -> DataFrame:
         """Rows ``(run_id, city_code, path, content)`` for the files of the manifest."""
-        files = read_whole_files(self._spark, self._files.path, "*.csv")
+        files = read_whole_files(self._spark, [commit.path for commit in self._files.commits()], "*.csv")
         located = files.withColumn("location", F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)/[^/]+\z", 1))
         return located.join(self.manifest(), "location").select(*CITY_RUN, "path", "content")
 
     def _csv_writer(self, complete: DataFrame, prices: DataFrame) -> DataFrameWriter:
-        """Headers are written as rows, so that a city without prices gets its file too."""
+        """Headers are written as rows, so that a city without prices gets its file too.
+
+        Neighbouring cities go to the same task, which then creates a run's folder only once. The files of one
+        city go to consecutive tasks, because two in one task would end up as one file.
+        """
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         n_files = f"greatest(1, least({tasks}, ceil(n_rows / {self._rows_per_file}))) AS n_files"
-        cities = complete.selectExpr(*CITY_RUN, n_files)
-        folders = [_folder_name("run_id").alias("run"), _folder_name("city_code").alias("code")]
+        ranged = complete.repartitionByRange(tasks, *CITY_RUN)
+        cities = materialize(ranged.selectExpr(*CITY_RUN, n_files, "spark_partition_id() AS first_task"))
+        place = [_folder_name("run_id").alias("run"), _folder_name("city_code").alias("code"), "first_task"]
         headers = cities.select(
-            *folders,
+            *place,
             F.expr("explode(sequence(0, n_files - 1)) AS file_no"),
             F.lit(-1).alias("line"),
             *(F.lit(column).alias(column) for column in CSV_COLUMNS),
         )
         records = lookup(prices, cities, CITY_RUN, "inner").select(
-            *folders,
+            *place,
             F.expr("pmod(xxhash64(line), n_files) AS file_no"),
             "line",
             *(F.col(column).cast("string") for column in CSV_COLUMNS),
         )
-        # The files of one city go to consecutive tasks; two in one task would end up as one file.
-        task = F.expr(f"cast(pmod(hash(run, code) + file_no, {tasks}) AS int)")
-        lines = headers.unionByName(records).repartitionById(tasks, task).sortWithinPartitions("run", "code", "line")
-        return lines.drop("file_no", "line").write.format("csv").options(**_CSV_OPTIONS).partitionBy("run", "code")
+        lines = (
+            headers.unionByName(records)
+            .repartitionById(tasks, F.expr(f"int((first_task + file_no) % {tasks})"))
+            .sortWithinPartitions("run", "code", "line")
+            .select("run", "code", *CSV_COLUMNS)
+        )
+        return lines.write.format("csv").options(**_CSV_OPTIONS).partitionBy("run", "code")
 
 
 def _folder_name(column: str) -> Column:

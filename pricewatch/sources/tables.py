@@ -19,7 +19,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for a scan with few splits; a scan with enough of them is not shuffled.
 
-    Markup compresses so well that one small file can hold minutes of parsing.
+    Text compresses so well that one small file can hold minutes of work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
@@ -36,12 +36,14 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str, keep_empty: bool = False) -> DataFrame:
-    """One row ``(path, content)`` per UTF-8 file below the folder, line ends untouched.
+def read_whole_files(
+    spark: SparkSession, folders: str | list[str], pattern: str, keep_empty: bool = False
+) -> DataFrame:
+    """One row ``(path, content)`` per UTF-8 file below the folders, line ends untouched.
 
     Spark's scans pass over files of zero bytes; ``keep_empty`` brings them back from its file listing.
     """
-    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    scan = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True, pathGlobFilter=pattern)
     files = scan.selectExpr("input_file_name() AS url", "string(content) AS content")
     if keep_empty:
         listing = spark.createDataFrame([(url,) for url in scan.inputFiles()], "url string")

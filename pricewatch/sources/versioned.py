@@ -22,6 +22,7 @@ from pricewatch.schemas import column_types
 from pricewatch.sources.workspace import exists, list_names
 
 _COMMIT_NAME = re.compile(r"(?P<number>\d{8})-[0-9a-f]{8}-(?P<tag>[\w.-]*)")
+_APPENDED = "appended-"
 
 
 class Commit(NamedTuple):
@@ -128,15 +129,27 @@ class LedgerTable(_ParquetTable):
 
     def replace_open(self, rows: DataFrame, tag: str = "") -> None:
         """Commit what became of the open rows, together with any new ones."""
-        part = F.when(self._is_open, "open").otherwise("settled").alias("part")
-        self.write(rows.select(*self._columns, part).write.format("parquet").partitionBy("part"), tag)
+        self._commit(rows, tag)
+
+    def append(self, rows: DataFrame) -> None:
+        """Commit new rows without writing any stored row again."""
+        self._commit(rows, f"{_APPENDED}{uuid4().hex}")
 
     def open_rows(self) -> DataFrame:
-        return self._read(self._parts(self.commits()[-1:], "open"))
+        return self._read(self._open_parts(self.commits()))
 
     def read(self) -> DataFrame:
         commits = self.commits()
-        return self._read(self._parts(commits, "settled") + self._parts(commits[-1:], "open"))
+        return self._read(self._parts(commits, "settled") + self._open_parts(commits))
+
+    def _open_parts(self, commits: Sequence[Commit]) -> list[str]:
+        """Open rows lie in the last commit that replaced them and in the appends after it."""
+        replacements = [at for at, commit in enumerate(commits) if not commit.tag.startswith(_APPENDED)]
+        return self._parts(commits[max(replacements, default=0) :], "open")
+
+    def _commit(self, rows: DataFrame, tag: str) -> None:
+        part = F.when(self._is_open, "open").otherwise("settled").alias("part")
+        self.write(rows.select(*self._columns, part).write.format("parquet").partitionBy("part"), tag)
 
     def _parts(self, commits: Sequence[Commit], part: str) -> list[str]:
         paths = (f"{commit.path}/part={part}" for commit in commits)

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.operators.conform import accepted, all_present, rejected
 from pricewatch.operators.dedup import latest_by
 from pricewatch.operators.joins import having_key
-from pricewatch.plans.prices.cleaning import clean_prices
+from pricewatch.plans.prices.cleaning import clean_prices, item_timeline
 from pricewatch.plans.prices.load import PRICE_COLUMNS, parse_snapshot_files
 from pricewatch.plans.prices.sync import price_table, sync_prices
 from pricewatch.schemas import CITY, ITEM
@@ -19,13 +19,13 @@ from pricewatch.sources.workspace import materialize, new_folder
 from pricewatch.streaming.runner import process_arrivals
 
 CITY_FILE = "country string, city_code string, run_id string, path string"
-PRICE_MARK = (
-    "run_date date, country string, city_code string, category_code string, name string, "
-    "price double, row_id bigint"
+LATEST_PRICE = (
+    "country string, city_code string, category_code string, name string, run_date date, price double, "
+    "row_id bigint, previous_run_date date, previous_price double, previous_row_id bigint, first_seen date"
 )
 
 
-def judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each file's city, or an ``error``: that of a record, ``'empty'``, or ``'city'`` unless it has exactly one."""
     summaries = records.groupBy("path").agg(
         F.min("country").alias("country"),
@@ -57,12 +57,12 @@ def price_files_sync_stream(
 
     def apply_batch(files: DataFrame, tag: str) -> None:
         records = materialize(parse_snapshot_files(spread(files).select("path", "content"), country), spark)
-        judged = materialize(judge_files(files, records), spark)
-        quarantine.append(rejected(judged), tag)
-        contenders = newest_files.read().unionByName(accepted(judged))
+        checked = materialize(check_files(files, records), spark)
+        quarantine.append(rejected(checked), tag)
+        contenders = newest_files.read().unionByName(accepted(checked))
         newest = newest_files.replace(latest_by(contenders, CITY, ["run_id", "path"]), tag)
 
-        winners = materialize(newest.join(judged, "path", "left_semi"))
+        winners = materialize(newest.join(checked, "path", "left_semi"))
         rows = having_key(records, winners, ["path"]).where(all_present(ITEM))
         snapshot = materialize(latest_by(rows.select("record_no", *PRICE_COLUMNS), ITEM, ["record_no"]))
         sync_prices(snapshot, table, winners.select(*CITY), now, allow_empty=True, tag=tag)
@@ -71,27 +71,25 @@ def price_files_sync_stream(
     return table.open_rows().where(all_present(ITEM)).select(*PRICE_COLUMNS).distinct()
 
 
-def price_marks(rows: DataFrame) -> DataFrame:
-    """Each item's clean prices of its first and its two latest days.
+def latest_prices(staged: DataFrame) -> DataFrame:
+    """One row per item with its clean prices of the two latest days, and the day it was first seen."""
+    timeline = item_timeline()
+    before = {f"previous_{column}": F.lag(column).over(timeline) for column in ("run_date", "price", "row_id")}
+    ends = {"first_seen": F.min("run_date").over(timeline), "next_date": F.lead("run_date").over(timeline)}
+    return clean_prices(staged).withColumns({**before, **ends}).where("next_date IS NULL").drop("next_date")
 
-    The marks of any two sets of rows together give the marks of their union, so they are all the state needed.
+
+def combine_latest_prices(latest: DataFrame) -> DataFrame:
+    """Reduce the ``latest_prices`` of several sets of rows to those of their union.
+
+    No other row of a set can matter, so each is turned back into its two prices and a stand-in for its first
+    day. The stand-in has no id and loses against any real row of that day.
     """
-    newest_first = Window.partitionBy(*ITEM).orderBy(F.desc("run_date"))
-    is_mark = (F.row_number().over(newest_first) <= 2) | F.lead("run_date").over(newest_first).isNull()
-    return clean_prices(rows).withColumn("is_mark", is_mark).where("is_mark").drop("is_mark")
-
-
-def latest_prices(marks: DataFrame) -> DataFrame:
-    """One row per item with its latest and previous price and the day it was first seen."""
-    days = F.sort_array(F.collect_list(F.struct("run_date", "price")), asc=False).alias("days")
-    return marks.groupBy(*ITEM).agg(days, F.min("run_date").alias("first_seen")).selectExpr(
-        *ITEM,
-        "days[0].run_date AS run_date",
-        "days[0].price AS price",
-        "get(days, 1).run_date AS previous_run_date",
-        "get(days, 1).price AS previous_price",
-        "first_seen",
+    rows = (
+        "stack(3, run_date, price, row_id, previous_run_date, previous_price, previous_row_id, "
+        "first_seen, price, NULL) AS (run_date, price, row_id)"
     )
+    return latest_prices(latest.selectExpr(*ITEM, rows))
 
 
 def latest_price_stream(
@@ -99,11 +97,11 @@ def latest_price_stream(
 ) -> DataFrame:
     """Maintain each item's latest and previous price from staged rows that may be late or loaded again."""
     output_dir = output_dir or new_folder(spark, "latest-prices")
-    table = KeyedTable(spark, f"{output_dir}/latest_prices", ITEM, PRICE_MARK)
+    table = KeyedTable(spark, f"{output_dir}/latest_prices", ITEM, LATEST_PRICE)
 
     def apply_batch(staged: DataFrame, tag: str) -> None:
-        arrived = materialize(price_marks(staged), spark)
-        table.upsert(price_marks(having_key(table.read(), arrived, ITEM).unionByName(arrived)), tag)
+        arrived = materialize(latest_prices(staged), spark)
+        table.upsert(combine_latest_prices(having_key(table.read(), arrived, ITEM).unionByName(arrived)), tag)
 
     process_arrivals(stream_table(spark, data_dir, "price_staging", files_per_batch), output_dir, apply_batch)
-    return latest_prices(table.read())
+    return table.read().drop("row_id", "previous_row_id")

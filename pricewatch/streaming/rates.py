@@ -125,8 +125,8 @@ def fx_jump_alert_stream(
     def apply_batch(staged: DataFrame, tag: str) -> None:
         positive = valid_observations(staged.where("value > 0"))
         arrived = observations.append(positive.select(*SERIES, *ARRIVAL_ORDER, "value"), tag)
-        earlier, to_judge = _around_arrival(observations.read(), arrived, "staged_at")
-        sequence = materialize(latest_by(earlier, SERIES, ARRIVAL_ORDER).unionByName(to_judge.distinct()))
+        earlier, to_check = _around_arrival(observations.read(), arrived, "staged_at")
+        sequence = materialize(latest_by(earlier, SERIES, ARRIVAL_ORDER).unionByName(to_check.distinct()))
         _, withdrawn = _around_arrival(alerts.read(), arrived, "staged_at")
         alerts.upsert(rate_jumps(sequence, threshold), tag, delete=withdrawn)
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from pricewatch.sources.workspace import temporary_folder
 
+# Set this to an interval such as "1 minute" to keep streams running until they are stopped.
+TRIGGER_INTERVAL_SETTING = "spark.pricewatch.triggerInterval"
+
 
 def process_arrivals(
     stream: DataFrame, output_dir: str, apply_batch: Callable[[DataFrame, str], None], output_mode: str = "append"
@@ -23,5 +26,7 @@ def process_arrivals(
         with temporary_folder(stream.sparkSession):
             apply_batch(batch, f"batch-{batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch).trigger(availableNow=True)
+    interval = stream.sparkSession.conf.get(TRIGGER_INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch).trigger(**trigger)
     writer.option("checkpointLocation", f"{output_dir}/progress").start().awaitTermination()

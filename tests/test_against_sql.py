@@ -56,6 +56,11 @@ STATEMENTS = {
     "frequent_price_points": prices_sql.PRICE_POINTS_SQL,
     "similar_city_assortments": prices_sql.SIMILAR_ASSORTMENTS_SQL,
     "daily_clean_prices": prices_sql.CLEAN_PRICES_SQL,
+    "fx_suspect_quotes": rates_sql.SUSPECT_QUOTES_SQL,
+    "fx_history_repair": rates_sql.REPAIRED_HISTORY_SQL,
+    "price_table_audit": prices_sql.PRICE_PROBLEMS_SQL,
+    "price_sync_preview": prices_sql.SYNC_EFFECTS_SQL,
+    "transfer_repeated_rows": transfers_sql.REPEATED_TRANSFERS_SQL,
 }
 JOBS_THAT_SLICE_GROUPS = [
     "fx_history_backfill",

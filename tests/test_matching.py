@@ -46,9 +46,11 @@ def test_texts_share_a_pattern_exactly_if_they_are_within_two_edits(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_similar_sets_misses_no_pair(spark, threshold):
+def test_similar_sets_misses_no_pair(spark, threshold, monkeypatch):
+    monkeypatch.setattr("pricewatch.operators.set_similarity._SETS_PER_SALT", 2)
     rng = random.Random(4)
     sets = [(at % 2, at, {0, *rng.choices(range(9), k=rng.randrange(9)), rng.choice([0, -at])}) for at in range(90)]
+    sets += [(block, at + 100 * copy, own) for block, at, own in sets[:6] for copy in range(1, 6)]
     members = [(block, at, member) for block, at, own in sets for member in own]
     found = similar_sets(spark.createDataFrame(members, "block int, set_id int, member int"), ["block"], threshold, 3)
     expected = [

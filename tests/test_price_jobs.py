@@ -65,6 +65,12 @@ def test_chain_gives_the_same_table_when_restarted_at_each_stage(spark, tables,
     assert_rows(SnapshotTable(spark, f"{output}/left_out").read().drop("error"), crawl.cities().keys() - usable)
 
 
+def test_chain_without_any_page_deletes_nothing(spark, inbox):
+    inbox.add("price_table", ODD_ROWS["price_table"])
+    inbox.add("price_pages", [])
+    assert_rows(price_pages_to_table(spark, inbox.path), ODD_ROWS["price_table"])
+
+
 def test_name_clusters_equal_comparing_all_pairs(spark, tables):
     assert_rows(product_name_clusters(spark, tables.path), prices.name_clusters(tables))
 

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pricewatch.operators.conform import RejectedRowsError
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
 from pricewatch.plans.rates import extraction
-from pricewatch.plans.rates.audit import fx_late_observations
+from pricewatch.plans.rates.audit import audit_history, fx_late_observations
 from pricewatch.plans.rates.layouts import BUILT_IN_LAYOUTS
 from pricewatch.plans.rates.merge import fx_history_extend, fx_history_replay
 from pricewatch.plans.rates.observations import history_table
+from pricewatch.plans.rates.rebuild import fx_history_repair
 from pricewatch.plans.rates.refresh import fx_daily_refresh
 from pricewatch.plans.rates.saved_responses import ingest_saved_responses
 from pricewatch.plans.rates.text_lines import fx_extract_added_layout
@@ -84,6 +85,11 @@ def test_extend_equals_merging_row_by_row(spark, tables, output, rows_per_slice)
     assert_rows(SnapshotTable(spark, f"{output}/quarantine").read().select("obs_id"), invalid)
 
 
+def test_repaired_history_passes_the_audit(spark, tables):
+    repaired = fx_history_repair(spark, tables.path)
+    assert_rows(audit_history(repaired.selectExpr("*", "xxhash64(*) AS version_id", "NULL AS deleted_at")), [])
+
+
 def test_saved_responses_come_back_exactly_and_once(spark, tmp_path, output):
     bodies = {1: " línea\r\n\r\nfin\n", 2: "\N{ZERO WIDTH NO-BREAK SPACE}[]", 3: "same", 4: "same"}
     folder = tmp_path / "saved responses" / "2024-04-01"

@@ -58,6 +58,16 @@ def test_ledger_writes_settled_rows_once(spark, entries, output):
     assert spark.read.parquet(*map(str, Path(output).glob("*/part=settled"))).count() == 3
 
 
+def test_ledger_appends_beside_its_open_rows(spark, entries, output):
+    ledger = LedgerTable(spark, output, ENTRY, F.col("n") > 0)
+    ledger.seed(entries(("a", 1)))
+    ledger.append(entries(("b", 2), ("c", 0)))
+    ledger.append(entries())
+    assert_rows(ledger.open_rows(), [("a", 1), ("b", 2)])
+    ledger.replace_open(ledger.open_rows().withColumn("n", F.col("n") - 1))
+    assert_rows(ledger.read(), [("a", 0), ("b", 1), ("c", 0)])
+
+
 def test_keyed_table_replaces_and_deletes_keys_across_a_full_commit(spark, entries, output):
     table = KeyedTable(spark, output, ["key"], ENTRY)
     table.full_every = 3

@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricewatch.schemas import FETCH_ORDER
+from pricewatch.sources.tables import stream_table
 from pricewatch.sources.versioned import LogTable
 from pricewatch.streaming import sql
 from pricewatch.streaming.crawl import fetch_health_stream, overdue_pages_stream, price_snapshot_stream
 from pricewatch.streaming.prices import latest_price_stream, price_files_sync_stream
 from pricewatch.streaming.rates import fx_history_stream, fx_jump_alert_stream
+from pricewatch.streaming.runner import TRIGGER_INTERVAL_SETTING, process_arrivals
 from tests.brute_force import prices, rates
-from tests.support import assert_rows, rows_of, stop_at_commit, written_snapshots
+from tests.support import Stopped, assert_rows, rows_of, settings, stop_at_commit, written_snapshots
 
 
 @pytest.fixture
@@ -83,3 +85,18 @@ def test_overdue_pages(spark, rough_ride, crawl, inbox, output):
     due = [page for page in crawl.overdue() if page["deadline"] < as_of]
     assert 0 < len(due) < len(crawl.overdue())
     assert_rows(overdue_pages_stream(spark, inbox.path, output, as_of=as_of), due)
+
+
+def test_stream_keeps_running_with_a_trigger_interval(spark, tables, inbox, output):
+    sizes = []
+
+    def deliver_more_then_stop(batch, tag):
+        sizes.append(batch.count())
+        if tag == "batch-1":
+            raise Stopped(tag)
+        inbox.add("crawl_log", tables["crawl_log"][:3])
+
+    inbox.add("crawl_log", tables["crawl_log"][:2])
+    with settings(spark, {TRIGGER_INTERVAL_SETTING: "1 second"}), pytest.raises(StreamingQueryException):
+        process_arrivals(stream_table(spark, inbox.path, "crawl_log"), output, deliver_more_then_stop)
+    assert sizes == [2, 3]
