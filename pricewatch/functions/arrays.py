@@ -15,8 +15,8 @@ def after_first(values: Column) -> Column:
     return F.filter(values, lambda _, index: index > 0)
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a variable; an expression inside a lambda is otherwise redone for every element."""
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a variable; in a lambda or a condition Spark would otherwise redo it for every use."""
     return F.transform(F.array(value), use)[0]
 
 
@@ -37,4 +37,4 @@ def last_wins(entries: Column, key: str) -> Column:
     placed = F.transform(
         entries, lambda entry, at: F.struct(entry[key].alias("key"), at.alias("place"), entry.alias("entry"))
     )
-    return _evaluated_once(F.sort_array(placed), collapse)
+    return evaluated_once(F.sort_array(placed), collapse)

@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricewatch.functions.arrays import evaluated_once
 from pricewatch.functions.text import squeeze
 
 # An optional count, an amount and a unit at the end of a name, as in ' 6 x 355 ml'.
@@ -25,9 +26,13 @@ def fold_name(name: Column) -> Column:
 
 def pack_size(name: Column) -> Column:
     """``struct<base_unit, quantity>`` in kilograms, litres or pieces; null without a size above zero."""
-    count = F.coalesce(F.regexp_extract(name, PACK_SIZE, 1).try_cast("double"), F.lit(1.0))
-    amount = F.regexp_extract(name, PACK_SIZE, 2).try_cast("double")
-    unit = F.lower(F.regexp_extract(name, PACK_SIZE, 3))
+    return evaluated_once(F.regexp_extract(name, PACK_SIZE, 0), _read_size)
+
+
+def _read_size(size: Column) -> Column:
+    count = F.coalesce(F.regexp_extract(size, PACK_SIZE, 1).try_cast("double"), F.lit(1.0))
+    amount = F.regexp_extract(size, PACK_SIZE, 2).try_cast("double")
+    unit = F.lower(F.regexp_extract(size, PACK_SIZE, 3))
     base_unit = F.when(unit.isin("g", "kg"), "kg").when(unit.isin("ml", "l"), "l").otherwise("piece")
     quantity = count * amount / F.when(unit.isin("g", "ml"), 1000).otherwise(1)
     return F.when(quantity > 0, F.struct(base_unit.alias("base_unit"), quantity.alias("quantity")))

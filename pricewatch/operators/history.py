@@ -124,7 +124,7 @@ def merge_batch(history: DataFrame, batch: DataFrame, rules: HistoryRules, now:
 
     Changes close versions first; then every observation whose key has no current version opens one.
     """
-    compared = compare_with_current(batch, history, rules.key)
+    compared = materialize(compare_with_current(batch, history, rules.key))
     ends = closings(compared, rules)
     was_closed = F.col("new_until").isNotNull() & ~rules.is_protected()
     opening = lookup(compared, ends, rules.closing_key).where((F.col("n_current") == 0) | was_closed)

@@ -41,6 +41,7 @@ class Page:
     def __init__(self, body: str):
         pieces = _TOKEN.split(body)
         self._attributes, self._text_after = pieces[4::5], pieces[5::5]
+        self._decoded: dict[str, dict[str, str]] = {}
         self._starts: dict[str, list[int]] = defaultdict(list)
         self._ends: dict[int, int] = {}
         self._stack: list[tuple[int, str]] = []
@@ -64,13 +65,17 @@ class Page:
 
     def attributes(self, element: int) -> dict[str, str]:
         """Decoded attributes by lower-case name; of two with one name the first counts."""
-        found = reversed(_ATTRIBUTE.findall(self._attributes[element]))
-        return {name.lower(): unescape("".join(value)) for name, *value in found}
+        written = self._attributes[element]
+        if written not in self._decoded:
+            found = reversed(_ATTRIBUTE.findall(written))
+            self._decoded[written] = {name.lower(): unescape("".join(value)) for name, *value in found}
+        return self._decoded[written]
 
     def _start(self, tag: str, at: int) -> None:
         ended, shields = _IMPLIED_ENDS.get(tag, ((), ()))
         for other in ended:
-            self._close(other, shields, at)
+            if self._open[other]:
+                self._close(other, shields, at)
         self._starts[tag].append(at)
         if tag in _VOID:
             self._ends[at] = at

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.operators.conform import accepted, require_none
 from pricewatch.operators.joins import having_key, lacking_key, lookup
 from pricewatch.plans.crawl.discovery import city_table, discover_cities, listed_cities
 from pricewatch.plans.crawl.pages import latest_fetch, parse_price_lists, parse_trees
@@ -77,12 +78,17 @@ def write_snapshots(pages: DataFrame, cities: DataFrame, store: SnapshotStore) -
 
 
 def city_price_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, discovery_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    discovery_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write one CSV snapshot per run and complete city, and return the prices of those cities.
 
     Cities come from the home pages, or from what ``city_discovery`` stored in ``discovery_dir``. Cities that
-    the output folder already holds are not written again.
+    the output folder already holds are not written again. In strict mode an incomplete city fails the job, but
+    only after the complete ones are written.
     """
     store = SnapshotStore(spark, output_dir or new_folder(spark, "price-snapshots"))
     pages = read_documents(spark, data_dir, "price_pages")
@@ -91,7 +97,9 @@ def city_price_snapshot(
     outcomes = city_outcomes(walk)
     store.recover()
     store.write(lacking_key(outcomes, store.manifest(), CITY_RUN), price_rows(walk))
-    return price_rows(having_key(walk, outcomes.where("error IS NULL"), CITY_RUN)).drop("line")
+    if strict:
+        require_none(store.failures(), "Some cities are incomplete")
+    return price_rows(having_key(walk, accepted(outcomes), CITY_RUN)).drop("line")
 
 
 def price_snapshot_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

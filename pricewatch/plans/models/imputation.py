@@ -16,8 +16,9 @@ from pricewatch.functions.numeric import bounded_exp
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.quantiles import exact_quantiles
 from pricewatch.plans.models.artifacts import report_scores
-from pricewatch.plans.prices.cleaning import daily_clean_prices, typical_prices
+from pricewatch.plans.prices.cleaning import typical_prices
 from pricewatch.schemas import CATEGORY, CITY, ITEM, PRODUCT
+from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import SnapshotTable, publish
 from pricewatch.sources.workspace import materialize, new_folder
 
@@ -82,7 +83,7 @@ def _median_error(estimate: str) -> Column:
 def price_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to estimate unobserved prices, and predict a held-out tenth of the items beside a baseline."""
     output_dir = output_dir or new_folder(spark, "price-model")
-    items = materialize(typical_prices(daily_clean_prices(spark, data_dir)))
+    items = materialize(typical_prices(read_table(spark, data_dir, "price_staging")))
     is_held_out = F.crc32(F.concat("city_code", "name")) % _HELD_OUT_ONE_IN == 0
     model = fit_price_model(items.where(~is_held_out))
     save_price_model(model, output_dir)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.plans.models.artifacts import report_scores, save_model
-from pricewatch.plans.prices.cleaning import item_timeline, daily_clean_prices
+from pricewatch.plans.prices.cleaning import clean_timelines, item_timeline
 from pricewatch.plans.prices.dynamics import with_previous_price
 from pricewatch.schemas import ITEM
+from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize, new_folder
 
 FEATURES = ("category_code", "change_rate", "last_move", "stance")
@@ -79,7 +80,7 @@ def price_change_propensity(spark: SparkSession, data_dir: str, output_dir: str
     """Learn from earlier days which prices change overnight, and predict the changes of the latest day."""
     output_dir = output_dir or new_folder(spark, "change-model")
     timeline = item_timeline()
-    described = with_features(daily_clean_prices(spark, data_dir).drop("row_id"))
+    described = with_features(clean_timelines(read_table(spark, data_dir, "price_staging")).drop("row_id"))
     seen_next_day = F.lead("run_date").over(timeline) == F.date_add("run_date", 1)
     changed = F.when(seen_next_day, F.lead("price").over(timeline) != F.col("price"))
     days = materialize(described.withColumn("changed", changed).drop("price"))

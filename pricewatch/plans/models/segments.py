@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators.joins import lookup
-from pricewatch.plans.prices.cleaning import daily_clean_prices, typical_prices
+from pricewatch.plans.prices.cleaning import typical_prices
 from pricewatch.schemas import CITY, NATIONAL_PRODUCT
+from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import publish
 from pricewatch.sources.workspace import materialize, new_folder
 
@@ -49,7 +50,7 @@ def city_price_segments(
 ) -> DataFrame:
     """Group cities into pricing zones across countries, and store each zone's mean profile."""
     output_dir = output_dir or new_folder(spark, "city-segments")
-    items = materialize(typical_prices(daily_clean_prices(spark, data_dir)))
+    items = materialize(typical_prices(read_table(spark, data_dir, "price_staging")))
     segmented = assign_segments(materialize(city_profiles(items)), n_segments, seed)
     publish(segment_profiles(segmented), f"{output_dir}/segment_profiles")
     return segmented.drop("gaps")

@@ -9,7 +9,7 @@ from pricewatch.operators.fixed_effects import group_effects
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.set_similarity import similar_sets
 from pricewatch.operators.sync import is_live
-from pricewatch.plans.prices.cleaning import daily_clean_prices, typical_prices
+from pricewatch.plans.prices.cleaning import typical_prices
 from pricewatch.schemas import CITY, ITEM, NATIONAL_PRODUCT, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
@@ -41,7 +41,7 @@ def price_levels(items: DataFrame) -> DataFrame:
 
 def city_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how dear each city is, although cities list different products."""
-    return price_levels(materialize(typical_prices(daily_clean_prices(spark, data_dir))))
+    return price_levels(materialize(typical_prices(read_table(spark, data_dir, "price_staging"))))
 
 
 def similar_assortments(table: DataFrame, min_similarity: float, min_products: int) -> DataFrame:

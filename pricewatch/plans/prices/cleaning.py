@@ -11,7 +11,7 @@ from pricewatch.functions.numeric import is_finite_positive
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by
 from pricewatch.operators.sequences import GroupOrder, count_before
-from pricewatch.schemas import CITY, ITEM
+from pricewatch.schemas import CITY, ITEM, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
 
@@ -21,25 +21,59 @@ def has_usable_price() -> Column:
     return all_present(ITEM) & is_finite_positive(F.col("price"))
 
 
+def week_of_run() -> Column:
+    return F.trunc("run_date", "week").alias("week")
+
+
+def price_weeks(staging: DataFrame) -> DataFrame:
+    """The clean prices as one row per item and ``week``, with arrays of its seven ``prices`` and ``row_ids``.
+
+    An item's key is far longer than its price, so this form is several times cheaper to group and to shuffle.
+    """
+    ids_on = [f"if(weekday = {weekday}, row_id, NULL)" for weekday in range(7)]
+    usable = staging.where(has_usable_price()).withColumn("weekday", F.weekday("run_date"))
+    return usable.groupBy(*ITEM, week_of_run()).agg(
+        F.array(*(F.expr(f"max_by(price, {row_id})") for row_id in ids_on)).alias("prices"),
+        F.array(*(F.expr(f"max({row_id})") for row_id in ids_on)).alias("row_ids"),
+    )
+
+
+def unpack_days(weeks: DataFrame) -> DataFrame:
+    """Turn ``price_weeks`` into one row per day with a price; columns added to the weeks are kept."""
+    kept = [column for column in weeks.columns if column not in ("week", "prices", "row_ids")]
+    days = weeks.select("*", F.posexplode("prices").alias("weekday", "price")).where("price IS NOT NULL")
+    return days.selectExpr("date_add(week, weekday) AS run_date", *kept, "price", "row_ids[weekday] AS row_id")
+
+
 def clean_prices(staging: DataFrame) -> DataFrame:
     """The usable ``price`` that was loaded last, with its ``row_id``, per ``run_date`` and item."""
-    loads = staging.where(has_usable_price()).groupBy("run_date", *ITEM)
-    return loads.agg(F.max_by("price", "row_id").alias("price"), F.max("row_id").alias("row_id"))
+    return unpack_days(price_weeks(staging))
 
 
-def daily_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the one price per item and day on which all price reports and models are built."""
-    return clean_prices(read_table(spark, data_dir, "price_staging"))
+def clean_timelines(staging: DataFrame) -> DataFrame:
+    """``clean_prices`` with each item's rows brought together, so that ``item_timeline`` needs no shuffle."""
+    return unpack_days(price_weeks(staging).repartition(*ITEM))
+
+
+def per_item() -> WindowSpec:
+    """All of one item's clean prices. Spark sorts fastest when the first column tells rows apart."""
+    return Window.partitionBy("city_code", *PRODUCT, "country")
 
 
 def item_timeline() -> WindowSpec:
-    """One item's clean prices from day to day."""
-    return Window.partitionBy(*ITEM).orderBy("run_date")
+    return per_item().orderBy("run_date")
+
+
+def daily_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the one price per item and day on which all price reports and models are built."""
+    return clean_prices(read_table(spark, data_dir, "price_staging"))
 
 
-def typical_prices(clean: DataFrame) -> DataFrame:
-    """Each item's median ``price``, which short offers and mis-scaled days do not move."""
-    return clean.groupBy(*ITEM).agg(F.median("price").alias("price"))
+def typical_prices(staging: DataFrame) -> DataFrame:
+    """Each item's median clean ``price``, which short offers and mis-scaled days do not move."""
+    ranked = F.sort_array(F.flatten(F.collect_list(F.array_compact("prices")))).alias("ranked")
+    median = "ranked[(size(ranked) - 1) div 2] / 2 + ranked[size(ranked) div 2] / 2 AS price"
+    return price_weeks(staging).groupBy(*ITEM).agg(ranked).selectExpr(*ITEM, median)
 
 
 def dedup_last_wins(staging: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pricewatch.operators.dedup import top_by
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.quantiles import exact_quantiles
 from pricewatch.operators.sync import is_live
-from pricewatch.plans.prices.cleaning import has_usable_price, daily_clean_prices
+from pricewatch.plans.prices.cleaning import daily_clean_prices, has_usable_price, price_weeks, unpack_days
 from pricewatch.schemas import ITEM, NATIONAL_PRODUCT, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
@@ -107,4 +107,5 @@ def basket_costs(clean: DataFrame, basket_size: int) -> DataFrame:
 
 def city_basket_cost(spark: SparkSession, data_dir: str, basket_size: int = 20) -> DataFrame:
     """Price one common basket of staples in every city each day."""
-    return basket_costs(materialize(daily_clean_prices(spark, data_dir).drop("row_id")), basket_size)
+    weeks = materialize(price_weeks(read_table(spark, data_dir, "price_staging")))
+    return basket_costs(unpack_days(weeks), basket_size)

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.operators.quantiles import exact_quantiles
-from pricewatch.plans.prices.cleaning import clean_prices, item_timeline, daily_clean_prices
+from pricewatch.plans.prices.cleaning import clean_timelines, item_timeline, per_item
 from pricewatch.schemas import CATEGORY, ITEM
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import publish
 from pricewatch.sources.workspace import materialize, new_folder
 
 
+def _read_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_timelines(read_table(spark, data_dir, "price_staging"))
+
+
 def with_previous_price(clean: DataFrame) -> DataFrame:
     """Add the ``previous_date`` on which the item was seen and its ``previous_price`` then."""
     timeline = item_timeline()
@@ -46,7 +50,7 @@ def chained_index(clean: DataFrame) -> DataFrame:
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a daily chained price index per country and category."""
-    return chained_index(daily_clean_prices(spark, data_dir))
+    return chained_index(_read_timelines(spark, data_dir))
 
 
 def change_frequency(clean: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def change_frequency(clean: DataFrame) -> DataFrame:
 
 def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per category how often prices change, in which direction and by how much."""
-    return change_frequency(daily_clean_prices(spark, data_dir))
+    return change_frequency(_read_timelines(spark, data_dir))
 
 
 def temporary_offers(clean: DataFrame, max_days: int) -> DataFrame:
@@ -98,12 +102,12 @@ def temporary_offers(clean: DataFrame, max_days: int) -> DataFrame:
 
 def price_promotions(spark: SparkSession, data_dir: str, max_days: int = 14) -> DataFrame:
     """Detect temporary offers: a price drops and soon returns to exactly what it was."""
-    return temporary_offers(daily_clean_prices(spark, data_dir), max_days)
+    return temporary_offers(_read_timelines(spark, data_dir), max_days)
 
 
 def outlying_prices(clean: DataFrame, factor: float, min_prices: int) -> DataFrame:
     """Prices more than ``factor`` times above or below their item's median, for items seen often enough."""
-    item = Window.partitionBy(*ITEM)
+    item = per_item()
     price, usual = F.col("price"), F.col("usual_price")
     checked = clean.select(
         "row_id", "price", F.median(price).over(item).alias("usual_price"), F.count("*").over(item).alias("n_prices")
@@ -117,12 +121,12 @@ def price_outliers(
 ) -> DataFrame:
     """Find mis-scaled prices by comparing each with its item's usual price, and store them for checking."""
     output_dir = output_dir or new_folder(spark, "price-outliers")
-    return publish(outlying_prices(daily_clean_prices(spark, data_dir), factor, min_prices), f"{output_dir}/flagged")
+    return publish(outlying_prices(_read_timelines(spark, data_dir), factor, min_prices), f"{output_dir}/flagged")
 
 
 def daily_panel(staging: DataFrame, max_age_days: int) -> DataFrame:
     """Each item's price on every day on which it was seen at most ``max_age_days`` earlier."""
-    prices = clean_prices(staging).withColumn("next_date", F.lead("run_date").over(item_timeline()))
+    prices = clean_timelines(staging).withColumn("next_date", F.lead("run_date").over(item_timeline()))
     last_day = F.coalesce(F.date_sub("next_date", 1), staging.agg(F.max("run_date")).scalar())
     spans = prices.withColumn("oldest", F.least(F.datediff(last_day, "run_date"), F.lit(max_age_days)))
     days = spans.withColumn("age_days", F.expr("explode(sequence(0, oldest))"))

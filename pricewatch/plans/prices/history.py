@@ -11,7 +11,7 @@ from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by, most_frequent
 from pricewatch.operators.history import collapse_days
 from pricewatch.operators.joins import lookup
-from pricewatch.plans.prices.cleaning import clean_prices, has_usable_price, item_timeline
+from pricewatch.plans.prices.cleaning import has_usable_price, item_timeline, price_weeks, unpack_days, week_of_run
 from pricewatch.schemas import CITY, ITEM, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import publish
@@ -26,14 +26,22 @@ def _in_city_runs(staging: DataFrame) -> DataFrame:
     A day on which the whole city is absent is no run of it, so it ends nothing.
     """
     by_run = Window.partitionBy(*CITY).orderBy("run_date")
-    runs = staging.where(has_usable_price()).select(*CITY, "run_date").distinct()
-    runs = runs.withColumns(
-        {"previous_run": F.lag("run_date").over(by_run), "next_run": F.lead("run_date").over(by_run)}
+    previous_run, next_run = F.lag("run_date").over(by_run), F.lead("run_date").over(by_run)
+    city_weeks = (
+        staging.where(has_usable_price())
+        .select(*CITY, "run_date")
+        .distinct()
+        .withColumn("around", F.struct(previous_run.alias("previous_run"), next_run.alias("next_run")))
+        .groupBy(*CITY, week_of_run())
+        .agg(F.expr("map_from_entries(collect_list(struct(run_date, around))) AS runs"))
     )
+    weeks = lookup(price_weeks(staging), materialize(city_weeks), [*CITY, "week"]).repartition(*ITEM)
+    days = unpack_days(weeks).withColumn("around", F.expr("runs[run_date]"))
+
     timeline = item_timeline()
     was_listed = F.lag("run_date").over(timeline) == F.col("previous_run")
     stays_listed = F.lead("run_date").over(timeline) == F.col("next_run")
-    return lookup(clean_prices(staging), materialize(runs), [*CITY, "run_date"], "inner").withColumns(
+    return days.select("run_date", *ITEM, "price", "around.*").withColumns(
         {
             "previous_price": F.when(was_listed, F.lag("price").over(timeline)),
             "next_price": F.when(stays_listed, F.lead("price").over(timeline)),

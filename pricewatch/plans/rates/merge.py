@@ -52,7 +52,7 @@ def fx_history_merge(
     observations = read_table(spark, data_dir, "fx_observations")
     undated = observations.where("source_date IS NULL").dropDuplicates(["obs_id"])
     publish(undated.withColumn("error", F.lit("date")), f"{output_dir}/quarantine")
-    merged = merge_batch(_stored_versions(spark, data_dir), materialize(latest_batch(observations, key)), rules, now)
+    merged = merge_batch(_stored_versions(spark, data_dir), latest_batch(observations, key), rules, now)
     return publish(merged, f"{output_dir}/history")
 
 

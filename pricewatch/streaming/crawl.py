@@ -91,7 +91,8 @@ def fetch_health_stream(
 
 def _period(moment: Column, patience: timedelta) -> Column:
     """The number of the period, as long as the patience, in which a moment lies."""
-    return F.floor(F.timestamp_diff("SECOND", utc_time(datetime.min), moment) / int(patience.total_seconds()))
+    seconds = (moment - utc_time(datetime.min)).cast("bigint")
+    return F.floor(seconds / patience.total_seconds())
 
 
 def expected_pages(pages: DataFrame, patience: timedelta) -> DataFrame:

@@ -9,7 +9,7 @@ from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.operators.conform import accepted, all_present, rejected
 from pricewatch.operators.dedup import latest_by
 from pricewatch.operators.joins import having_key
-from pricewatch.plans.prices.cleaning import clean_prices, item_timeline
+from pricewatch.plans.prices.cleaning import clean_timelines, item_timeline
 from pricewatch.plans.prices.load import PRICE_COLUMNS, parse_snapshot_files
 from pricewatch.plans.prices.sync import price_table, sync_prices
 from pricewatch.schemas import CITY, ITEM
@@ -76,18 +76,18 @@ def latest_prices(staged: DataFrame) -> DataFrame:
     timeline = item_timeline()
     before = {f"previous_{column}": F.lag(column).over(timeline) for column in ("run_date", "price", "row_id")}
     ends = {"first_seen": F.min("run_date").over(timeline), "next_date": F.lead("run_date").over(timeline)}
-    return clean_prices(staged).withColumns({**before, **ends}).where("next_date IS NULL").drop("next_date")
+    return clean_timelines(staged).withColumns({**before, **ends}).where("next_date IS NULL").drop("next_date")
 
 
 def combine_latest_prices(latest: DataFrame) -> DataFrame:
     """Reduce the ``latest_prices`` of several sets of rows to those of their union.
 
     No other row of a set can matter, so each is turned back into its two prices and a stand-in for its first
-    day. The stand-in has no id and loses against any real row of that day.
+    day. The stand-in has the lowest id and loses against any real row of that day.
     """
     rows = (
         "stack(3, run_date, price, row_id, previous_run_date, previous_price, previous_row_id, "
-        "first_seen, price, NULL) AS (run_date, price, row_id)"
+        f"first_seen, price, {-(2**63) + 1}) AS (run_date, price, row_id)"
     )
     return latest_prices(latest.selectExpr(*ITEM, rows))
 

@@ -2,6 +2,9 @@
 
 from datetime import date, datetime
 
+import pytest
+
+from pricewatch.operators.conform import RejectedRowsError
 from pricewatch.plans.crawl import extraction, snapshot
 from pricewatch.plans.crawl.discovery import build_requests, city_discovery
 from pricewatch.plans.crawl.drift import layout_drift_groups
@@ -61,6 +64,12 @@ def test_snapshot_job_writes_one_file_per_complete_discovered_city(spark, tables
     assert {"tree: missing", "tree: content", "category 012: missing", "category 007: content"} <= {*failures.values()}
 
 
+def test_strict_snapshot_job_fails_after_writing_the_complete_cities(spark, tables, crawl, output):
+    with pytest.raises(RejectedRowsError, match="incomplete"):
+        city_price_snapshot(spark, tables.path, output, strict=True)
+    assert len(written_snapshots(output)) == len(crawl.snapshots())
+
+
 def test_restart_skips_written_cities_and_a_second_one_writes_nothing(spark, tables, crawl, output):
     expected = crawl.resumed()
     assert_rows(price_snapshot_resume(spark, tables.path, output), expected)
