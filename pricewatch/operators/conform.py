@@ -35,6 +35,12 @@ def conform(rows: DataFrame, schema: str, widths: Mapping[str, int]) -> DataFram
     return typed.withColumn("error", error).drop("_mistyped")
 
 
+def insert_by_name(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The table with the rows added. Columns that it lacks are dropped, and those that they lack are null."""
+    shared = [column for column in table.columns if column in rows.columns]
+    return table.unionByName(rows.select(shared), allowMissingColumns=True)
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     return rows.where("error IS NULL").drop("error")
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.dates import utc_time
-from pricewatch.operators.conform import all_present
+from pricewatch.operators.conform import all_present, insert_by_name
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.sequences import GroupOrder, count_before, following, group_sum, previous
 from pricewatch.sources.workspace import materialize
@@ -115,8 +115,7 @@ def apply_changes(
     """
     current = lookup(history.where(is_current()), ends, rules.closing_key)
     closed = close_versions(current, F.when(~rules.is_protected(), F.col("new_until")), now)
-    columns = history.columns
-    return history.where(~is_current()).union(closed.select(columns)).union(opened.select(columns))
+    return insert_by_name(history.where(~is_current()).union(closed.select(history.columns)), opened)
 
 
 def merge_batch(history: DataFrame, batch: DataFrame, rules: HistoryRules, now: datetime) -> DataFrame:

@@ -63,16 +63,19 @@ def _candidates(ranked: DataFrame, block: Sequence[str], threshold: Fraction) ->
     2t / (1 + t) of the smaller. The bounds are compared in whole numbers so that rounding loses no pair.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    salts = f"ceil(n_sets / {_SETS_PER_SALT})"
-    small = ranked.where(f"remaining * {top + bottom} >= size * {2 * top}").selectExpr(
-        *block, "member", f"pmod(xxhash64(set_id), {salts}) AS salt", "struct(size, set_id, remaining) AS s"
+    member_key = [*block, "member"]
+    as_smaller = ranked.where(f"remaining * {top + bottom} >= size * {2 * top}")
+    as_larger = ranked.where(f"remaining * {bottom} >= size * {top}")
+    salts = as_smaller.groupBy(member_key).agg(F.ceil(F.count("*") / _SETS_PER_SALT).alias("n_salts"))
+    small = lookup(as_smaller, salts, member_key, "inner").selectExpr(
+        *member_key, "pmod(xxhash64(set_id), n_salts) AS salt", "struct(size, set_id, remaining) AS s"
     )
-    large = ranked.where(f"remaining * {bottom} >= size * {top}").selectExpr(
-        *block, "member", f"explode(sequence(0, {salts} - 1)) AS salt", "struct(size, set_id, remaining) AS l"
+    large = lookup(as_larger, salts, member_key, "inner").selectExpr(
+        *member_key, "explode(sequence(0, n_salts - 1)) AS salt", "struct(size, set_id, remaining) AS l"
     )
     can_reach = f"least(s.remaining, l.remaining) * {top + bottom} >= (s.size + l.size) * {top}"
     return (
-        small.join(large, [*block, "member", "salt"])
+        small.join(large, [*member_key, "salt"])
         .where(f"s < l AND {can_reach}")
         .selectExpr(*block, "s.set_id AS small", "l.set_id AS large", "s.size + l.size AS both_sizes")
         .distinct()

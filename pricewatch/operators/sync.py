@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.dates import utc_time
-from pricewatch.operators.conform import all_present
+from pricewatch.operators.conform import all_present, insert_by_name
 from pricewatch.operators.joins import having_key, lacking_key, lookup
 from pricewatch.sources.workspace import materialize
 
@@ -90,4 +90,4 @@ def sync_snapshot(
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("The snapshot has no rows; pass allow_empty to delete everything in scope.")
     pruned = soft_delete_stale(table, snapshot, rules, scope, now)
-    return pruned.union(new_rows(pruned, snapshot, rules, now).select(table.columns))
+    return insert_by_name(pruned, new_rows(pruned, snapshot, rules, now))

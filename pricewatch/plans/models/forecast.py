@@ -41,7 +41,8 @@ def fit_rate_model(steps: DataFrame, coverage: float) -> DataFrame:
     slope = "try_divide(sum(move * outcome), sum(move * move))"
     momentum = steps.where("outcome IS NOT NULL").selectExpr(slope).first()[0] or 0.0
     errors = steps.withColumn("miss", F.abs(F.col("outcome") - momentum * F.col("move")))
-    pooled = errors.agg(F.percentile_approx("miss", coverage)).first()[0] or 0.0
+    # On a grid of five decimals the errors take few distinct values, so their quantile can be exact.
+    pooled = errors.agg(F.percentile(F.bround("miss", 5), coverage)).first()[0] or 0.0
 
     n_errors, own = F.count("miss"), F.coalesce(F.percentile("miss", coverage), F.lit(0.0))
     half_width = (n_errors * own + _POOLED_WEIGHT * pooled) / (n_errors + _POOLED_WEIGHT)

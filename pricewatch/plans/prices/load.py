@@ -9,7 +9,7 @@ from pricewatch.operators.conform import accepted, blank_on_error, conform, reje
 from pricewatch.schemas import PRICE_ROW, PRICE_WIDTHS, column_types
 from pricewatch.sources.csv_records import read_csv_records
 from pricewatch.sources.snapshot_store import CSV_COLUMNS
-from pricewatch.sources.tables import read_documents, read_table, read_whole_files
+from pricewatch.sources.tables import read_table, read_whole_files
 from pricewatch.sources.versioned import KeyedTable, SnapshotTable, publish
 from pricewatch.sources.workspace import materialize, new_folder
 
@@ -44,7 +44,7 @@ def snapshot_csv_load(
     if loose_files:
         files = read_whole_files(spark, data_dir, "*.csv", keep_empty=True)
     else:
-        files = read_documents(spark, data_dir, "price_files")
+        files = read_table(spark, data_dir, "price_files")
     records = materialize(parse_snapshot_files(files.select("path", "content"), country))
     publish(rejected(records).select("path", "record_no", "error"), f"{output_dir}/quarantine")
     SnapshotTable(spark, f"{output_dir}/staging", PRICE_ROW).replace(accepted(records))

@@ -2,7 +2,8 @@
 
 Spark's CSV source binds columns by position, cannot number records and needs files on storage. Snapshot
 files vary in column order, also arrive as table rows, and their bad records must be traceable. They are
-therefore split with regular expressions, inside the JVM and without a shuffle.
+therefore split with regular expressions inside the JVM. Finding the records is cheap and reading their fields
+is not, so records are dealt out evenly in between and one huge file does not hold up the job.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.functions.arrays import after_first
+from pricewatch.functions.arrays import after_first, pick
 from pricewatch.functions.text import empty_to_null
+from pricewatch.sources.tables import spread, task_count
 
 # The quantifiers are possessive, so matching is linear and needs no stack however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -19,7 +21,7 @@ _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # An unclosed quote takes the rest of the file.
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+{_PLAIN_TEXT}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -32,7 +34,7 @@ def read_csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kept = [column for column in files.columns if column != "content"]
     content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    split = files.select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("_records"))
+    split = spread(files).select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("_records"))
     headed = split.withColumn("_header", F.transform(_fields(F.get("_records", 0)), _unquote))
     places = F.array(*(F.array_position("_header", column).cast("int") - 1 for column in columns))
     bound = headed.select(*kept, "_records", places.alias("_places"), F.size("_header").alias("_n_fields"))
@@ -40,8 +42,8 @@ def read_csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     has_header = F.array_min("_places") >= 0
     data = F.when(has_header, after_first(F.col("_records"))).otherwise(F.array(F.lit(None)))
     records = bound.select(*kept, "_places", "_n_fields", F.posexplode(data).alias("_index", "_record"))
-    records = records.withColumn("_fields", _fields(F.col("_record")))
-    is_broken = (F.size("_fields") != F.col("_n_fields")) | F.col("_record").rlike(_ENDS_INSIDE_QUOTES)
+    records = records.repartition(task_count(files)).withColumn("_fields", _fields(F.col("_record")))
+    is_broken = (F.size("_fields") != F.col("_n_fields")) | pick(F.col("_fields"), -1).rlike(_UNCLOSED_FIELD)
     return records.select(
         *kept,
         F.when(has_header, F.col("_index") + 1).otherwise(0).cast("bigint").alias("record_no"),

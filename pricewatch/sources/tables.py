@@ -17,13 +17,18 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks the work on a scan deserves: one per split, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for a scan with few splits; a scan with enough of them is not shuffled.
 
     Text compresses so well that one small file can hold minutes of work.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    tasks = task_count(scan)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan
 
 
 def stream_table(

@@ -6,6 +6,9 @@ old rows until then, a failed write leaves nothing that counts, and nothing is e
 
 A change may carry a tag, such as a run date or a batch number. A tag that is already committed is not
 written again, which makes restarts safe. Each table has one writer at a time.
+
+``superseded_files`` gives patterns for the data that a table no longer reads, for a retention job to expire.
+They leave the ``_SUCCESS`` markers alone, since those remember the tags.
 """
 
 import re
@@ -105,6 +108,9 @@ class SnapshotTable(_ParquetTable):
     def read(self) -> DataFrame:
         return self._read([commit.path for commit in self.commits()[-1:]])
 
+    def superseded_files(self) -> list[str]:
+        return [f"{commit.path}/part-*" for commit in self.commits()[:-1]]
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at the path and return its new rows."""
@@ -142,6 +148,11 @@ class LedgerTable(_ParquetTable):
         commits = self.commits()
         return self._read(self._parts(commits, "settled") + self._open_parts(commits))
 
+    def superseded_files(self) -> list[str]:
+        commits = self.commits()
+        in_use = self._open_parts(commits)
+        return [f"{path}/part-*" for path in self._parts(commits, "open") if path not in in_use]
+
     def _open_parts(self, commits: Sequence[Commit]) -> list[str]:
         """Open rows lie in the last commit that replaced them and in the appends after it."""
         replacements = [at for at, commit in enumerate(commits) if not commit.tag.startswith(_APPENDED)]
@@ -186,9 +197,7 @@ class KeyedTable(_ParquetTable):
         self.upsert(self.read().where(F.lit(False)), delete=keys)
 
     def read(self) -> DataFrame:
-        commits = self.commits()
-        last_full = (_next_number(commits) - 1) // self.full_every * self.full_every
-        paths = [commit.path for commit in commits if commit.number >= last_full]
+        _, paths = self._split_at_last_full_commit()
         rows = self._read(paths[:1])
         if len(paths) > 1:
             # Only the changes are grouped; while they are small the full commit is not even shuffled.
@@ -197,3 +206,13 @@ class KeyedTable(_ParquetTable):
             changed = lookup(changes, newest, [*self._key, "_commit"], "left_semi")
             rows = lacking_key(rows, changes, self._key).unionByName(changed)
         return rows.where(~F.col("_deleted")).drop("_deleted", "_commit")
+
+    def superseded_files(self) -> list[str]:
+        paths, _ = self._split_at_last_full_commit()
+        return [f"{path}/part-*" for path in paths]
+
+    def _split_at_last_full_commit(self) -> tuple[list[str], list[str]]:
+        commits = self.commits()
+        start = max((at for at, commit in enumerate(commits) if commit.number % self.full_every == 0), default=0)
+        paths = [commit.path for commit in commits]
+        return paths[:start], paths[start:]

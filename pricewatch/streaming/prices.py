@@ -13,7 +13,7 @@ from pricewatch.plans.prices.cleaning import clean_timelines, item_timeline
 from pricewatch.plans.prices.load import PRICE_COLUMNS, parse_snapshot_files
 from pricewatch.plans.prices.sync import price_table, sync_prices
 from pricewatch.schemas import CITY, ITEM
-from pricewatch.sources.tables import read_table, spread, stream_table
+from pricewatch.sources.tables import read_table, stream_table
 from pricewatch.sources.versioned import KeyedTable, LogTable, SnapshotTable
 from pricewatch.sources.workspace import materialize, new_folder
 from pricewatch.streaming.runner import process_arrivals
@@ -56,7 +56,7 @@ def price_files_sync_stream(
     newest_files = SnapshotTable(spark, f"{output_dir}/newest_files", CITY_FILE)
 
     def apply_batch(files: DataFrame, tag: str) -> None:
-        records = materialize(parse_snapshot_files(spread(files).select("path", "content"), country), spark)
+        records = materialize(parse_snapshot_files(files.select("path", "content"), country), spark)
         checked = materialize(check_files(files, records), spark)
         quarantine.append(rejected(checked), tag)
         contenders = newest_files.read().unionByName(accepted(checked))

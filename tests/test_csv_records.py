@@ -22,6 +22,11 @@ def test_reads_back_whatever_the_standard_library_writes(spark):
     assert_rows(records_of(spark, content.getvalue()), expected)
 
 
+def test_records_of_one_huge_file_are_shared_between_all_cores(spark):
+    records = records_of(spark, "a,b\n" + "1,2\n" * 1000)
+    assert records.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_flags_broken_records_and_headers(spark):
     records = records_of(spark, 'a,b\n1\n\n1,2,3\n""\n1,2\n1,"never ""closed""\n1,2\n', "a,B\n1,2", "", "a,b\r\n")
     errors = [(0, 1, "fields"), (0, 2, "fields"), (0, 3, "fields"), (0, 4, None), (0, 5, "fields")]

@@ -1,6 +1,7 @@
 """Versioned tables, staging, the snapshot folder and temporary folders."""
 
 import csv
+from glob import glob
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
@@ -80,6 +81,19 @@ def test_keyed_table_replaces_and_deletes_keys_across_a_full_commit(spark, entri
     assert_rows(table.read(), [("a", 3), (None, 3), ("b", 5), ("kept", 1)])
 
 
+def test_superseded_files_are_exactly_those_that_no_read_needs(spark, entries, tmp_path):
+    snapshot = SnapshotTable(spark, f"{tmp_path}/snapshot", ENTRY)
+    ledger = LedgerTable(spark, f"{tmp_path}/ledger", ENTRY, F.col("n") > 0)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", ["key"], ENTRY)
+    keyed.full_every = 2
+    for table, write in [(snapshot, snapshot.replace), (ledger, ledger.replace_open), (keyed, keyed.upsert)]:
+        for key in "abc":
+            write(entries((key, 0), (key, 1)))
+        superseded = {file for pattern in table.superseded_files() for file in glob(pattern)}
+        needed = {url.removeprefix("file://") for url in table.read().inputFiles()}
+        assert superseded and superseded == set(map(str, Path(table.path).rglob("part-*"))) - needed
+
+
 def test_staging_replaces_and_drops_one_country_at_a_time(spark, output):
     def load(*rows):
         staging.load(spark.createDataFrame([{"obs_id": n, "country": code} for code, n in rows], STAGED_RATE))

@@ -79,6 +79,12 @@ def test_merge_cases(spark):
     assert_rows(merge_batch(history, batch, pair_rules(["P"]), NOW).drop("updated_at", "deleted_at"), after)
 
 
+def test_further_stored_columns_are_kept_and_null_in_new_versions(spark):
+    history = spark.createDataFrame([rate("MEX", "A", 10, 3)], RATE_VERSION).withColumn("version_id", F.lit(7))
+    merged = merge_batch(history, spark.createDataFrame([rate("MEX", "A", 11, 5)], RATE_ROW), pair_rules(), NOW)
+    assert_rows(merged.select("version_id", "value", "updated_at"), [(7, 10.0, NOW), (None, 11.0, None)])
+
+
 def test_rules_that_cannot_work_are_refused(spark):
     with pytest.raises(ValueError, match="part of the key"):
         HistoryRules(key=("unit",), closing_key=("country",))
