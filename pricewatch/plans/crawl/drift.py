@@ -79,8 +79,11 @@ def _departures(shapes: DataFrame, usual_share: float) -> DataFrame:
     totals = shapes.groupBy(*SOURCE).agg(F.sum("n").alias("total"))
     shares = lookup(by_marker.groupBy(*SOURCE, "marker").agg(F.sum("n").alias("n")), totals, SOURCE)
     # A source cannot have many more usual markers than one of its responses has markers.
-    usual = shares.where(F.col("n") >= usual_share * F.col("total")).groupBy(*SOURCE)
-    usual = usual.agg(F.sort_array(F.collect_list("marker")).alias("usual"))
+    usual = (
+        shares.where(F.col("n") >= usual_share * F.col("total"))
+        .groupBy(*SOURCE)
+        .agg(F.sort_array(F.collect_list("marker")).alias("usual"))
+    )
     checked = lookup(shapes, usual, SOURCE, "inner").withColumn("missing", F.array_except("usual", "markers"))
     checked = materialize(checked.drop("usual"))
 
@@ -113,5 +116,5 @@ def layout_drift_groups(spark: SparkSession, data_dir: str, usual_share: float =
     key = ["origin", "payload_id"]
     rate_errors = read_quotes(rates.join(drifted, key, "left_semi"), BUILT_IN_LAYOUTS).select(*key, "error")
     errors = rate_errors.union(page_errors(materialize(portal.join(drifted, key, "left_semi")), key))
-    verdicts = errors.groupBy(key).agg(F.expr("bool_or(error <=> 'content') AS is_unreadable"))
+    verdicts = errors.groupBy(key).agg(F.expr("count(error) > 0 AS is_unreadable"))
     return drifted.join(verdicts, key).select(*drifted.columns, "is_unreadable")

@@ -16,8 +16,11 @@ from pricewatch.sources.workspace import materialize, new_folder
 def city_profiles(items: DataFrame) -> DataFrame:
     """Per city, ``gaps``: for each of its categories, how far its log prices lie above the national means."""
     means = items.groupBy(*NATIONAL_PRODUCT).agg(F.avg(F.log("price")).alias("mean"))
-    shelves = lookup(items, means, NATIONAL_PRODUCT, "inner").groupBy(*CITY, "category_code")
-    shelves = shelves.agg(F.count("*").alias("n_items"), F.expr("avg(ln(price) - mean) AS gap"))
+    shelves = (
+        lookup(items, means, NATIONAL_PRODUCT, "inner")
+        .groupBy(*CITY, "category_code")
+        .agg(F.count("*").alias("n_items"), F.expr("avg(ln(price) - mean) AS gap"))
+    )
     return shelves.groupBy(*CITY).agg(
         F.sum("n_items").alias("n_items"),
         F.map_from_entries(F.collect_list(F.struct("category_code", "gap"))).alias("gaps"),

@@ -21,7 +21,7 @@ from pricewatch.operators.components import with_components
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.edit_distance import shared_patterns
 from pricewatch.operators.joins import lookup
-from pricewatch.schemas import PRODUCT
+from pricewatch.schemas import NATIONAL_PRODUCT, PRODUCT
 from pricewatch.sources.tables import read_table, spread
 from pricewatch.sources.workspace import materialize
 
@@ -80,10 +80,11 @@ def _with_familiarity(spellings: DataFrame) -> DataFrame:
     terms = spellings.select("node", "wording", F.explode_outer("words").alias("word"))
     usage = terms.groupBy("word").agg(F.count_distinct("wording").alias("n_wordings"))
     rare_word = F.when(F.col("n_wordings") <= _RARE_WORD_WORDINGS, F.col("word"))
-    scores = lookup(terms, usage, ["word"]).groupBy("node")
-    scores = scores.agg(
-        F.sum(F.log("n_wordings").cast("decimal(8, 4)")).alias("familiarity"),
-        F.collect_list(rare_word).alias("rare_words"),
+    familiarity = F.sum(F.log("n_wordings").cast("decimal(8, 4)"))
+    scores = (
+        lookup(terms, usage, ["word"])
+        .groupBy("node")
+        .agg(familiarity.alias("familiarity"), F.collect_list(rare_word).alias("rare_words"))
     )
     return spellings.join(scores, "node")
 
@@ -101,8 +102,11 @@ def _corrections(spellings: DataFrame) -> DataFrame:
     patterns = materialize(shared_patterns(texts))
     merits = spellings.selectExpr("node AS id", "struct(familiarity, n_rows, xxhash64(name), node) AS merit")
     best = lookup(patterns, merits, ["id"]).groupBy("pattern").agg(F.max("merit").alias("best"))
-    nearest = lookup(patterns, best, ["pattern"]).groupBy(F.col("id").alias("node"))
-    nearest = nearest.agg(F.max("best")["node"].alias("b"))
+    nearest = (
+        lookup(patterns, best, ["pattern"])
+        .groupBy(F.col("id").alias("node"))
+        .agg(F.max("best")["node"].alias("b"))
+    )
 
     corrections = spellings.selectExpr("node AS b", "struct(words, familiarity) AS correction")
     has_own_rare_word = F.expr("size(array_except(rare_words, correction.words)) > 0")
@@ -114,7 +118,7 @@ def _corrections(spellings: DataFrame) -> DataFrame:
 def product_catalog_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match differently worded listings into one catalogue: one row per country and spelling of a product."""
     staging = read_table(spark, data_dir, "price_staging").where(all_present(PRODUCT))
-    listings = staging.groupBy("country", *PRODUCT)
-    listings = materialize(listings.agg(F.count_distinct("city_code").alias("n_cities"), F.count("*").alias("n_rows")))
+    usage = [F.count_distinct("city_code").alias("n_cities"), F.count("*").alias("n_rows")]
+    listings = materialize(staging.groupBy(*NATIONAL_PRODUCT).agg(*usage))
     catalog = match_products(listings.groupBy(*PRODUCT).agg(F.sum("n_rows").alias("n_rows")))
     return lookup(listings, catalog, PRODUCT, "inner")

@@ -92,8 +92,11 @@ def basket_costs(clean: DataFrame, basket_size: int) -> DataFrame:
     local = F.expr("map_from_entries(collect_list(struct(slot, price)) FILTER (WHERE slot IS NOT NULL)) AS local")
     cities = materialize(slotted.groupBy(*COUNTRY_DAY, "city_code").agg(local))
     prices = cities.select(*COUNTRY_DAY, F.explode("local").alias("slot", "price"))
-    medians = exact_quantiles(prices, [*COUNTRY_DAY, "slot"], "price", {"median": 0.5}).groupBy(*COUNTRY_DAY)
-    medians = medians.agg(F.expr("map_from_entries(sort_array(collect_list(struct(slot, median)))) AS national"))
+    medians = (
+        exact_quantiles(prices, [*COUNTRY_DAY, "slot"], "price", {"median": 0.5})
+        .groupBy(*COUNTRY_DAY)
+        .agg(F.expr("map_from_entries(sort_array(collect_list(struct(slot, median)))) AS national"))
+    )
 
     costs = "map_values(transform_values(national, (slot, median) -> coalesce(local[slot], median)))"
     return lookup(cities, medians, COUNTRY_DAY).selectExpr(

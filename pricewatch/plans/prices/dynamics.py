@@ -62,8 +62,9 @@ def change_frequency(clean: DataFrame) -> DataFrame:
         F.expr("price / previous_price AS ratio"),
         (F.row_number().over(item_timeline()) == 1).alias("is_first"),
     )
-    ratios = steps.groupBy(*CATEGORY, "move", "ratio")
-    ratios = materialize(ratios.agg(F.count("*").alias("n"), F.count_if("is_first").alias("n_first")))
+    ratios = materialize(
+        steps.groupBy(*CATEGORY, "move", "ratio").agg(F.count("*").alias("n"), F.count_if("is_first").alias("n_first"))
+    )
     counts = ratios.groupBy(*CATEGORY).agg(
         F.expr("sum(n_first) AS n_items"),
         F.expr("sum(n) AS n_steps"),

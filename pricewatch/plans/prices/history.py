@@ -18,6 +18,7 @@ from pricewatch.sources.versioned import publish
 from pricewatch.sources.workspace import materialize, new_folder
 
 AUDITED_INSTANTS = (datetime(2023, 12, 15), datetime(2023, 12, 25), datetime(2024, 1, 5))
+LOOKBACK_RUNS = 7
 
 
 def _in_city_runs(staging: DataFrame) -> DataFrame:
@@ -89,10 +90,13 @@ def price_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_changes(read_table(spark, data_dir, "price_staging"))
 
 
-def snapshot_volumes(staging: DataFrame, lookback_runs: int) -> DataFrame:
+def snapshot_volumes(staging: DataFrame, lookback_runs: int = LOOKBACK_RUNS) -> DataFrame:
     """Per city and run since its first: ``'missing'``, ``'short'`` (under half its recent peak) or ``'ok'``."""
-    sizes = staging.where("city_code IS NOT NULL").groupBy(*CITY, "run_date")
-    sizes = sizes.agg(F.count_distinct(*PRODUCT).alias("n_items"))
+    sizes = (
+        staging.where("city_code IS NOT NULL")
+        .groupBy(*CITY, "run_date")
+        .agg(F.count_distinct(*PRODUCT).alias("n_items"))
+    )
     # Both the map of a city and the set of runs have at most one entry per calendar day.
     cities = sizes.groupBy(*CITY).agg(
         F.min("run_date").alias("first_run"),
@@ -107,7 +111,7 @@ def snapshot_volumes(staging: DataFrame, lookback_runs: int) -> DataFrame:
     return volumes.withColumn("baseline", F.max("n_items").over(recent)).withColumn("verdict", verdict)
 
 
-def snapshot_volume_guard(spark: SparkSession, data_dir: str, lookback_runs: int = 7) -> DataFrame:
+def snapshot_volume_guard(spark: SparkSession, data_dir: str, lookback_runs: int = LOOKBACK_RUNS) -> DataFrame:
     """Flag missing and cut-short city snapshots before a sync would wrongly delete their prices."""
     return snapshot_volumes(read_table(spark, data_dir, "price_staging"), lookback_runs)
 

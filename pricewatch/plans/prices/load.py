@@ -67,11 +67,14 @@ def price_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | N
     checked = conformed.withColumn("error", F.coalesce("error", F.when(~is_finite(F.col("price")), "price")))
     quarantine.upsert(rejected(checked), delete=loads)
     warehouse.upsert(accepted(checked), delete=loads)
+    return _reconcile(loads, warehouse.read(), quarantine.read())
 
-    loaded = warehouse.read().groupBy(load_key)
-    loaded = loaded.agg(F.count("*").alias("n_loaded"), F.count_distinct("city_code").alias("n_cities"))
-    refused = quarantine.read().groupBy(load_key)
-    refused = refused.agg(
+
+def _reconcile(loads: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Count for each load what the two tables really hold."""
+    key = loads.columns
+    loaded = stored.groupBy(key).agg(F.count("*").alias("n_loaded"), F.count_distinct("city_code").alias("n_cities"))
+    refused = quarantined.groupBy(key).agg(
         F.expr("count_if(error = 'width') AS n_too_wide"), F.expr("count_if(error = 'price') AS n_bad_price")
     )
-    return loads.join(loaded, load_key, "left").join(refused, load_key, "left").fillna(0)
+    return loads.join(loaded, key, "left").join(refused, key, "left").fillna(0)

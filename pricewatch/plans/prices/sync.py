@@ -6,17 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
-from pricewatch.operators.conform import accepted, all_present, rejected
+from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.sync import SyncRules, is_live, sync_snapshot
-from pricewatch.plans.crawl.discovery import discover_cities, listed_cities
-from pricewatch.plans.crawl.snapshot import write_snapshots
-from pricewatch.plans.prices.load import parse_snapshot_files
-from pricewatch.schemas import CITY, CITY_RUN, ITEM, PRICE_ROW, STORED_PRICE
-from pricewatch.sources.snapshot_store import SnapshotStore
-from pricewatch.sources.tables import read_documents, read_table
-from pricewatch.sources.versioned import LedgerTable, SnapshotTable, publish
+from pricewatch.plans.prices.history import snapshot_volumes
+from pricewatch.schemas import CITY, ITEM, STORED_PRICE
+from pricewatch.sources.tables import read_table
+from pricewatch.sources.versioned import LedgerTable, publish
 from pricewatch.sources.workspace import materialize, new_folder, temporary_folder
 
 PRICE_RULES = SyncRules(key=ITEM, compared=("city", "category", "price"), insert_key=ITEM)
@@ -46,6 +43,11 @@ def newest_snapshot(staging: DataFrame) -> DataFrame:
     return latest_by(lookup(complete, last_runs, [*CITY, "run_date"], "left_semi"), ITEM, ["row_id"])
 
 
+def fully_loaded_cities(staging: DataFrame) -> DataFrame:
+    """The cities whose snapshot of the last run passes the volume guard."""
+    return latest_by(snapshot_volumes(staging), CITY, ["run_date"]).where("verdict = 'ok'").select(*CITY)
+
+
 def price_snapshot_sync(
     spark: SparkSession,
     data_dir: str,
@@ -53,56 +55,19 @@ def price_snapshot_sync(
     country: str = HOME_COUNTRY,
     now: datetime = AUDIT_TIME,
     allow_empty: bool = False,
+    guarded: bool = False,
 ) -> DataFrame:
-    """Soft-delete the country's changed and missing prices, then insert the new prices of all countries."""
+    """Soft-delete the country's changed and missing prices, then insert the new prices of all countries.
+
+    A guarded sync deletes nothing in a city whose snapshot of the last run is missing or cut short.
+    """
     output_dir = output_dir or new_folder(spark, "price-sync")
     table = price_table(spark, output_dir)
     table.seed(read_table(spark, data_dir, "price_table"))
     staging = read_table(spark, data_dir, "price_staging")
     publish(staging.where(~all_present(ITEM)).withColumn("error", F.lit("item")), f"{output_dir}/quarantine")
     with temporary_folder(spark):
-        sync_prices(materialize(newest_snapshot(staging)), table, F.col("country") == country, now, allow_empty)
-    return table.read()
-
-
-def price_pages_to_table(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    country: str = HOME_COUNTRY,
-    now: datetime = AUDIT_TIME,
-) -> DataFrame:
-    """Run the price work end to end: fetched pages to CSV snapshots, to staging, to the soft-delete table.
-
-    Only cities with a complete run that fits the staging are synced, so a failed city keeps its prices;
-    ``left_out`` reports every other run of a city and why. Each stage can be repeated without effect, so
-    the job may be restarted at any point.
-    """
-    output_dir = output_dir or new_folder(spark, "price-chain")
-    store, table = SnapshotStore(spark, f"{output_dir}/snapshots"), price_table(spark, output_dir)
-    table.seed(read_table(spark, data_dir, "price_table"))
-    with temporary_folder(spark):
-        pages = read_documents(spark, data_dir, "price_pages")
-        write_snapshots(pages, listed_cities(discover_cities(pages)), store)
-        snapshot, cities = _stage_newest_runs(spark, store, output_dir, country)
-        # A complete crawl that found no prices is real, unlike an empty load.
-        sync_prices(snapshot, table, cities, now, allow_empty=True)
+        in_country = F.col("country") == country
+        scope = fully_loaded_cities(staging).where(in_country) if guarded else in_country
+        sync_prices(materialize(newest_snapshot(staging)), table, scope, now, allow_empty)
     return table.read()
-
-
-def _stage_newest_runs(
-    spark: SparkSession, store: SnapshotStore, output_dir: str, country: str
-) -> tuple[DataFrame, DataFrame]:
-    """Load each city's newest written run in which every record fits; return the rows and those cities."""
-    file_key = ["run_id", "file_city"]
-    records = materialize(parse_snapshot_files(store.read_files().withColumnRenamed("city_code", "file_city"), country))
-    misfits = rejected(records).groupBy("run_id", F.col("file_city").alias("city_code"))
-    misfits = misfits.agg(F.format_string("staging: %s", F.min("error")).alias("error"))
-    runs = store.manifest().select(*CITY_RUN).join(misfits, list(CITY_RUN), "left")
-    publish(store.failures().unionByName(rejected(runs)), f"{output_dir}/left_out")
-
-    newest = accepted(runs).groupBy(F.col("city_code").alias("file_city")).agg(F.max("run_id").alias("run_id"))
-    newest = materialize(newest)
-    rows = lookup(records, newest, file_key, "left_semi").where(all_present(ITEM))
-    staged = SnapshotTable(spark, f"{output_dir}/staging", PRICE_ROW).replace(rows)
-    return staged, newest.select(F.lit(country).alias("country"), F.col("file_city").alias("city_code"))

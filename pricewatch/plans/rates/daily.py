@@ -82,8 +82,11 @@ def cross_rates(history: DataFrame, home_currencies: Sequence[str]) -> DataFrame
     """Units of each dollar-quoted currency per unit of each home currency, on days when both have a rate."""
     rates = official_dollar_rates(history, "unit", latest_since(history))
     # One entry per home currency and day.
-    homes = rates.where(F.col("unit").isin(*home_currencies)).groupBy("day")
-    homes = homes.agg(F.expr("collect_list(struct(unit AS home_unit, rate AS home_rate)) AS homes"))
+    homes = (
+        rates.where(F.col("unit").isin(*home_currencies))
+        .groupBy("day")
+        .agg(F.expr("collect_list(struct(unit AS home_unit, rate AS home_rate)) AS homes"))
+    )
     crossed = lookup(rates, homes, ["day"], "inner").select("day", "unit", "rate", F.inline("homes"))
     return crossed.where("unit != home_unit").selectExpr("day", "unit", "home_unit", "rate / home_rate AS rate")
 

@@ -67,11 +67,15 @@ class SnapshotStore:
         unwritten = lacking_key(rejected(self._outcomes.read()), self.manifest(), CITY_RUN)
         return unwritten.groupBy(*CITY_RUN).agg(F.min("error").alias("error"))
 
-    def read_files(self) -> DataFrame:
-        """Rows ``(run_id, city_code, path, content)`` for the files of the manifest."""
-        files = read_whole_files(self._spark, [commit.path for commit in self._files.commits()], "*.csv")
+    def read_files(self, entries: DataFrame) -> DataFrame:
+        """Rows ``(run_id, city_code, path, content)`` for the files of some rows of the manifest.
+
+        Only the attempts that wrote them are listed and read.
+        """
+        attempts = entries.agg(F.collect_set(F.substring_index("location", "/", 1))).first()[0]
+        files = read_whole_files(self._spark, [f"{self._files.path}/{attempt}" for attempt in attempts], "*.csv")
         located = files.withColumn("location", F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)/[^/]+\z", 1))
-        return located.join(self.manifest(), "location").select(*CITY_RUN, "path", "content")
+        return located.join(entries, "location").select(*CITY_RUN, "path", "content")
 
     def _csv_writer(self, complete: DataFrame, prices: DataFrame) -> DataFrameWriter:
         """Headers are written as rows, so that a city without prices gets its file too.

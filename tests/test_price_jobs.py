@@ -9,14 +9,15 @@ import pytest
 from pricewatch.operators.sync import EmptySnapshotError
 from pricewatch.plans.prices import sql, summaries
 from pricewatch.plans.prices.cities import city_price_levels
+from pricewatch.plans.prices.end_to_end import price_pages_to_table
 from pricewatch.plans.prices.load import price_warehouse_load, snapshot_csv_load
 from pricewatch.plans.prices.names import product_name_clusters
-from pricewatch.plans.prices.sync import price_pages_to_table, price_snapshot_sync
+from pricewatch.plans.prices.sync import price_snapshot_sync
 from pricewatch.schemas import CATEGORY, CITY, ITEM, PRODUCT
 from pricewatch.sources.versioned import SnapshotTable
 from tests.brute_force import prices
 from tests.brute_force.common import grouped, key_of
-from tests.samples import ODD_ROWS
+from tests.samples import ODD_ROWS, home_page, january, page, price_page, tree_page
 from tests.support import Stopped, assert_rows, rows_of, stop_at_commit, typical_prices, written_snapshots
 
 
@@ -48,6 +49,20 @@ def test_syncing_the_same_snapshot_again_changes_nothing(spark, tables, output):
     assert_rows(SnapshotTable(spark, f"{output}/quarantine").read(), incomplete)
 
 
+def test_guarded_sync_spares_cities_whose_snapshot_is_short_or_missing(spark, inbox):
+    def item(city, name):
+        return {"country": "MEX", "city_code": city, "category_code": "007", "name": name, "price": 1.0, "row_id": 1}
+
+    names_on_second_day = {"whole": "abcd", "short": "a", "missing": ""}
+    stored = [item(city, name) for city in names_on_second_day for name in "abcde"]
+    listed_again = [row for row in stored if row["name"] in names_on_second_day[row["city_code"]]]
+    inbox.add("price_table", stored)
+    for day, rows in [(1, stored), (2, listed_again)]:
+        inbox.add("price_staging", [{**row, "run_date": january(day)} for row in rows])
+    synced = price_snapshot_sync(spark, inbox.path, guarded=True)
+    assert_rows(synced.where("deleted_at IS NOT NULL").select("city_code", "name"), [("whole", "e")])
+
+
 def test_price_sync_refuses_an_empty_snapshot(spark, inbox):
     inbox.add("price_table", ODD_ROWS["price_table"])
     inbox.add("price_staging", [])
@@ -56,7 +71,7 @@ def test_price_sync_refuses_an_empty_snapshot(spark, inbox):
 
 
 def test_chain_gives_the_same_table_when_restarted_at_each_stage(spark, tables, crawl, output):
-    for stage in ("manifest", "staging"):
+    for stage in ("manifest", "loaded"):
         with stop_at_commit(stage), pytest.raises(Stopped):
             price_pages_to_table(spark, tables.path, output)
     assert_rows(price_pages_to_table(spark, tables.path, output), prices.table_after_pages(tables))
@@ -65,6 +80,15 @@ def test_chain_gives_the_same_table_when_restarted_at_each_stage(spark, tables,
     assert_rows(SnapshotTable(spark, f"{output}/left_out").read().drop("error"), crawl.cities().keys() - usable)
 
 
+def test_chain_takes_new_runs_day_by_day_and_ignores_a_late_older_one(spark, inbox, output):
+    inbox.add("price_table", [])
+    for run, price in [("day 1", "3"), ("day 3", "4"), ("day 2", "9")]:
+        home, tree = page(run, "home", home_page(("01", "Sur"))), page(run, "tree", tree_page(("007", "A")), "01")
+        inbox.add("price_pages", [home, tree, page(run, "prices", price_page(("Sal", price)), "01", "007")])
+        table = price_pages_to_table(spark, inbox.path, output)
+    assert_rows(table.selectExpr("price", "deleted_at IS NULL"), [(3.0, False), (4.0, True)])
+
+
 def test_chain_without_any_page_deletes_nothing(spark, inbox):
     inbox.add("price_table", ODD_ROWS["price_table"])
     inbox.add("price_pages", [])

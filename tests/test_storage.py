@@ -139,10 +139,10 @@ def test_files_without_a_manifest_row_count_only_after_recovery(spark, large_cit
     store = SnapshotStore(spark, output)
     with mock.patch.object(SnapshotStore, "recover"):
         store.write(*large_city)
-    assert store.read_files().count() == 0
+    assert store.read_files(store.manifest()).count() == 0
     store.recover()
     store.recover()
-    assert_rows(store.read_files().select("run_id", "city_code"), [("r", "01")])
+    assert_rows(store.read_files(store.manifest()).select("run_id", "city_code"), [("r", "01")])
 
 
 def test_temporary_folder_takes_only_its_own_tables_with_it(spark):

@@ -7,15 +7,17 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricewatch.schemas import FETCH_ORDER
-from pricewatch.sources.tables import stream_table
+from pricewatch.plans.rates.observations import series_rules
+from pricewatch.schemas import FETCH_ORDER, RATE_ROW
+from pricewatch.sources.tables import read_table, stream_table
 from pricewatch.sources.versioned import LogTable
 from pricewatch.streaming import sql
 from pricewatch.streaming.crawl import fetch_health_stream, overdue_pages_stream, price_snapshot_stream
 from pricewatch.streaming.prices import latest_price_stream, price_files_sync_stream
-from pricewatch.streaming.rates import fx_history_stream, fx_jump_alert_stream
+from pricewatch.streaming.rates import StreamedHistory, fx_history_stream, fx_jump_alert_stream
 from pricewatch.streaming.runner import TRIGGER_INTERVAL_SETTING, process_arrivals
 from tests.brute_force import prices, rates
+from tests.brute_force.common import NOW
 from tests.support import Stopped, assert_rows, rows_of, settings, stop_at_commit, written_snapshots
 
 
@@ -52,6 +54,20 @@ def test_rate_history(spark, rough_ride, tables, output):
     assert_rows(LogTable(spark, f"{output}/quarantine").read().distinct(), failures)
 
 
+@pytest.mark.parametrize("in_order", [True, False])
+def test_rewinding_copes_with_ties_repeats_and_stored_versions_without_a_value(spark, tables, output, in_order):
+    rows = [
+        {**row, "fetched_at": row["staged_at"], "payload_id": row["obs_id"]} for row in rates.valid_observations(tables)
+    ]
+    rows.sort(key=lambda row: row["fetched_at"] if in_order else row["payload_id"] % 7)
+    schema = f"{RATE_ROW}, fetched_at timestamp_ntz, payload_id bigint"
+    history = StreamedHistory(spark, output, series_rules())
+    history.seed(read_table(spark, tables.path, "fx_history"))
+    for start in range(0, len(rows), 500):
+        history.add(spark.createDataFrame(rows[start : start + 520], schema), NOW, f"from-{start}")
+    assert_rows(history.read(), rates.merge_row_by_row(tables["fx_history"], rows, FETCH_ORDER))
+
+
 def test_jump_alerts(rough_ride, tables):
     assert_rows(rough_ride(fx_jump_alert_stream, "fx_observations", "alerts"), tables.sql(sql.RATE_JUMPS_SQL))
 
