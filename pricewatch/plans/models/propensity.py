@@ -63,8 +63,23 @@ def predict_changes(described: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(described).select(*described.columns, vector_to_array("chances")[1].alias("probability"))
 
 
+def _count_days(clean: DataFrame) -> DataFrame:
+    """Count clean prices by day, features and whether they ``changed`` overnight (null if unseen the next day).
+
+    Only an item's last step can be predicted later, so only that one keeps its item.
+    """
+    timeline = item_timeline()
+    seen_next_day = F.lead("run_date").over(timeline) == F.date_add("run_date", 1)
+    outcomes = {
+        "changed": F.when(seen_next_day, F.lead("price").over(timeline) != F.col("price")),
+        "is_last_step": seen_next_day & F.lead("run_date", 2).over(timeline).isNull(),
+    }
+    item = [F.when(F.col("is_last_step"), F.col(column)).alias(column) for column in ITEM if column not in FEATURES]
+    return with_features(clean).withColumns(outcomes).groupBy("run_date", *FEATURES, "changed", *item).count()
+
+
 def _scores(predictions: DataFrame) -> DataFrame:
-    """The exact area under the ROC curve, ties counting half, from one row per distinct probability."""
+    """The exact area under the ROC curve, ties counting half, from one row per combination of features."""
     levels = predictions.groupBy("probability").agg(
         F.expr("double(count_if(changed)) AS hits"), F.expr("double(count_if(NOT changed)) AS misses")
     )
@@ -79,16 +94,11 @@ def _scores(predictions: DataFrame) -> DataFrame:
 def price_change_propensity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from earlier days which prices change overnight, and predict the changes of the latest day."""
     output_dir = output_dir or new_folder(spark, "change-model")
-    timeline = item_timeline()
-    described = with_features(clean_timelines(read_table(spark, data_dir, "price_staging")).drop("row_id"))
-    seen_next_day = F.lead("run_date").over(timeline) == F.date_add("run_date", 1)
-    changed = F.when(seen_next_day, F.lead("price").over(timeline) != F.col("price"))
-    days = materialize(described.withColumn("changed", changed).drop("price"))
-
+    days = materialize(_count_days(clean_timelines(read_table(spark, data_dir, "price_staging"))))
     eve = F.date_sub(F.lit(days.agg(F.max("run_date")).first()[0]), 1)
     steps = days.where("changed IS NOT NULL")
-    training = materialize(steps.where(F.col("run_date") < eve).groupBy(*FEATURES, "changed").count())
-    tested = steps.where(F.col("run_date") == eve)
+    earlier, tested = steps.where(F.col("run_date") < eve), steps.where(F.col("run_date") == eve)
+    training = materialize(earlier.groupBy(*FEATURES, "changed").agg(F.sum("count").alias("count")))
     outcomes = dict(training.groupBy("changed").sum("count").collect())
     if len(outcomes) == 2:
         model = fit_change_model(training)

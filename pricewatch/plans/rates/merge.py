@@ -19,6 +19,7 @@ from pricewatch.operators.history import (
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.replay import replay_runs
 from pricewatch.plans.rates.observations import (
+    history_table,
     invalid_observations,
     last_valid_per,
     pair_rules,
@@ -52,8 +53,10 @@ def fx_history_merge(
     observations = read_table(spark, data_dir, "fx_observations")
     undated = observations.where("source_date IS NULL").dropDuplicates(["obs_id"])
     publish(undated.withColumn("error", F.lit("date")), f"{output_dir}/quarantine")
-    merged = merge_batch(_stored_versions(spark, data_dir), latest_batch(observations, key), rules, now)
-    return publish(merged, f"{output_dir}/history")
+    history = history_table(spark, output_dir)
+    history.seed(read_table(spark, data_dir, "fx_history"))
+    history.replace_open(merge_batch(history.open_rows(), latest_batch(observations, key), rules, now))
+    return history.read()
 
 
 def fx_history_extend(
@@ -63,7 +66,10 @@ def fx_history_extend(
     protected_sources: Sequence[str] = PROTECTED_SOURCES,
     now: datetime = AUDIT_TIME,
 ) -> DataFrame:
-    """Catch the history up with all staged observations in arrival order, each series on its own."""
+    """Catch the history up with all staged observations in arrival order, each series on its own.
+
+    The result is a new table made from the input tables alone, so a rerun applies nothing twice.
+    """
     output_dir = output_dir or new_folder(spark, "rate-extend")
     observations = read_table(spark, data_dir, "fx_observations")
     publish(invalid_observations(observations), f"{output_dir}/quarantine")
@@ -79,7 +85,10 @@ def fx_history_replay(
     protected_sources: Sequence[str] = PROTECTED_SOURCES,
     now: datetime = AUDIT_TIME,
 ) -> DataFrame:
-    """Replay every missed daily run at once, each change also closing the other sources of its pair."""
+    """Replay every missed daily run at once, each change also closing the other sources of its pair.
+
+    The result is a new table made from the input tables alone, so a rerun applies nothing twice.
+    """
     output_dir = output_dir or new_folder(spark, "rate-replay")
     batches = last_valid_per(read_table(spark, data_dir, "fx_observations"), "run_date")
     replayed = replay_runs(_stored_versions(spark, data_dir), batches, pair_rules(protected_sources), now)

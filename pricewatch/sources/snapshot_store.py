@@ -25,6 +25,7 @@ CSV_COLUMNS = ("city_code", "city", "name", "price", "category_code", "category"
 
 # RFC 4180 quoting; by default Spark trims values and escapes with backslashes.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MAX_FOLDER_NAME = 200
 _CITY_SUMMARY = "run_id string, city_code string, city string, n_rows bigint, price_sum double"
 
 
@@ -110,6 +111,10 @@ class SnapshotStore:
 
 
 def _folder_name(column: str) -> Column:
-    """URL-encode with ``~`` for ``%``, so that neither Spark nor a file system changes the name further."""
+    """URL-encode with ``~`` for ``%``, so that neither Spark nor a file system changes the name further.
+
+    A value that is empty or too long for a folder name is replaced by its digest.
+    """
     encoded = F.translate(F.replace(F.url_encode(column), F.lit("*"), F.lit("%2A")), "%", "~")
-    return F.when(encoded == "", "~").otherwise(encoded)
+    digest = F.concat(F.lit("~~"), F.sha2(column, 256))
+    return F.when(F.length(encoded).between(1, _MAX_FOLDER_NAME), encoded).otherwise(digest)

@@ -24,7 +24,7 @@ from pricewatch.operators.joins import lacking_key, lookup
 from pricewatch.schemas import column_types
 from pricewatch.sources.workspace import exists, list_names
 
-_COMMIT_NAME = re.compile(r"(?P<number>\d{8})-[0-9a-f]{8}-(?P<tag>[\w.-]*)")
+_COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)-[0-9a-f]{8}-(?P<tag>[\w.-]*)")
 _APPENDED = "appended-"
 
 
@@ -35,14 +35,21 @@ class Commit(NamedTuple):
 
 
 class CommitFolder:
-    """The completed writes below one path, in order."""
+    """The completed writes below one path, in order.
+
+    Their names carry the ``kind`` of table, because one kind read as another would silently give wrong rows.
+    """
+
+    kind = "files"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def commits(self) -> list[Commit]:
-        names = filter(None, map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.path)))
+        names = list(filter(None, map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.path))))
+        if names and names[0]["kind"] != self.kind:
+            raise TypeError(f"{self.path} holds a {names[0]['kind']} table, not a {self.kind} table.")
         attempts = [Commit(int(name["number"]), name["tag"], f"{self.path}/{name[0]}") for name in names]
         return [attempt for attempt in attempts if exists(self.spark, f"{attempt.path}/_SUCCESS")]
 
@@ -56,7 +63,7 @@ class CommitFolder:
             if tag and commit.tag == tag:
                 return commit
         number = _next_number(commits)
-        name = f"{number:08d}-{uuid4().hex[:8]}-{tag}"
+        name = f"{number:08d}-{self.kind}-{uuid4().hex[:8]}-{tag}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/{name}")
@@ -90,6 +97,8 @@ class _ParquetTable(CommitFolder):
 class LogTable(_ParquetTable):
     """A table that only grows."""
 
+    kind = "log"
+
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add the rows and return them as stored."""
         return self._write_rows(rows.select(self._columns), tag)
@@ -101,6 +110,8 @@ class LogTable(_ParquetTable):
 class SnapshotTable(_ParquetTable):
     """A table that each write replaces whole."""
 
+    kind = "snapshot"
+
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make the rows the table's content and return them as stored."""
         return self._write_rows(rows.select(self._columns), tag)
@@ -124,6 +135,8 @@ class LedgerTable(_ParquetTable):
     of open rows, however long the settled past has grown.
     """
 
+    kind = "ledger"
+
     def __init__(self, spark: SparkSession, path: str, schema: str, is_open: Column):
         super().__init__(spark, path, schema)
         self._is_open = is_open
@@ -174,6 +187,7 @@ class KeyedTable(_ParquetTable):
     ``full_every``-th commit stores the whole table, which bounds how many commits a read combines.
     """
 
+    kind = "keyed"
     full_every = 16
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):

@@ -184,7 +184,9 @@ def _crawl() -> tuple[list[dict], list[dict]]:
         page(first, "prices", price_page(("Sal", "3")), "0 8/é", "007"),
         page(first, "tree", tree_page(("007", "No city"))),
         page(first, "prices", price_page(("Sal", "NaN")), None, "007"),
-        page(second, "home", home_page(("03", "León"))),
+        page(second, "home", home_page(("03", "León"), ("", "No code"), ("9" * 300, "Long code"))),
+        page(second, "tree", tree_page(), ""),
+        page(second, "tree", tree_page(), "9" * 300),
         page(second, "tree", tree_page(("007", "")), "03"),
         page(second, "prices", price_page(("ñ" * 251, "3")), "03", "007"),
         page("no answer", "home", home_page(("01", "Centro")), status=None),

@@ -38,6 +38,12 @@ def test_log_grows_by_name_and_commits_a_tag_once(spark, entries, output):
         log.append(entries(), "../elsewhere")
 
 
+def test_table_cannot_be_opened_as_another_kind(spark, entries, output):
+    LogTable(spark, output).append(entries(("a", 1)))
+    with pytest.raises(TypeError, match="holds a log table"):
+        SnapshotTable(spark, output).read()
+
+
 def test_failed_write_leaves_the_old_rows(spark, entries, output):
     table = SnapshotTable(spark, output, ENTRY)
     before = table.replace(entries(("a", 1)))
