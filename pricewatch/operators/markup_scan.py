@@ -6,7 +6,9 @@ It depends on the standard library alone, so it travels with the task and execut
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 from html import unescape
+from html.entities import html5
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # Splitting by this gives text, then per token: raw-text tag, closing slash, tag, attributes, text after it.
@@ -17,6 +19,7 @@ _TOKEN = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 
 # Elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,18 +38,27 @@ _IMPLIED_ENDS = {
 }
 
 
+def unescape_attribute(value: str) -> str:
+    """Decode references by HTML's rule for attributes, which keeps query strings such as ``?a=1&copy=3`` whole.
+
+    A name without its semicolon is no reference there if a letter, a digit or ``=`` follows it.
+    """
+    return _REFERENCE.sub(lambda found: html5.get(found[1], found[0]) if found[1] else unescape(found[0]), value)
+
+
 class Page:
     """One page's elements, each named by the number of its start tag."""
 
     def __init__(self, body: str):
         pieces = _TOKEN.split(body)
+        self._first_text, self._tags = pieces[0], pieces[3::5]
         self._attributes, self._text_after = pieces[4::5], pieces[5::5]
         self._decoded: dict[str, dict[str, str]] = {}
         self._starts: dict[str, list[int]] = defaultdict(list)
         self._ends: dict[int, int] = {}
         self._stack: list[tuple[int, str]] = []
         self._open: dict[str, list[int]] = defaultdict(list)
-        for at, (slash, tag) in enumerate(zip(pieces[2::5], pieces[3::5])):
+        for at, (slash, tag) in enumerate(zip(pieces[2::5], self._tags)):
             if slash:
                 self._close(tag.lower(), ("table",), at)
             elif tag:
@@ -60,6 +72,15 @@ class Page:
             return starts
         return starts[bisect_right(starts, inside) : bisect_left(starts, self._ends[inside])]
 
+    def walk(self) -> Iterator[tuple[int, str, int | None, str]]:
+        """Every tag in order: its number, its name, where its element ends if it starts one, and the text after it.
+
+        Comments and scripts have an empty name, as has the start of the page.
+        """
+        yield -1, "", None, unescape(self._first_text)
+        for at, (tag, text) in enumerate(zip(self._tags, self._text_after)):
+            yield at, tag.lower() if tag else "", self._ends.get(at), unescape(text)
+
     def text(self, element: int) -> str:
         return "".join(map(unescape, self._text_after[element : self._ends[element]]))
 
@@ -68,7 +89,7 @@ class Page:
         written = self._attributes[element]
         if written not in self._decoded:
             found = reversed(_ATTRIBUTE.findall(written))
-            self._decoded[written] = {name.lower(): unescape("".join(value)) for name, *value in found}
+            self._decoded[written] = {name.lower(): unescape_attribute("".join(value)) for name, *value in found}
         return self._decoded[written]
 
     def _start(self, tag: str, at: int) -> None:
