@@ -1,5 +1,7 @@
 """Text clean-up. White space always means Unicode white space, the no-break space included."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,8 @@ def squeeze(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The runs of letters and digits in the text."""
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.joins import lookup
-from pricewatch.sources.workspace import materialize
+from pricewatch.sources.workspace import materialize, self_cleaning
 
 
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component``, the smallest ``node`` connected to each row's by the undirected edges ``(a, b)``."""
+    labelled = lookup(nodes, _stars(edges), ["node"])
+    return labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
+
+
+@self_cleaning
+def _stars(edges: DataFrame) -> DataFrame:
+    """Link every ``node`` but the smallest of its component to that one, its ``parent``."""
     downhill = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     links = materialize(downhill.distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    return lookup(nodes, links, ["node"]).withColumn("component", F.coalesce("parent", "node")).drop("parent")
+    return links
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

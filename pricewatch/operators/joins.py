@@ -27,3 +27,17 @@ def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataF
 def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def salted_lookup(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` that deals each key's rows over all tasks by their ``spread_by`` columns, on any session.
+
+    A value is copied only for the salts that its key has, so rare keys cost no more than in a plain join.
+    ``rows`` is read twice and should be a scan or a materialized table.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(values, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -5,15 +5,18 @@ The only folders that the library removes are the temporary ones made here.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+# Once rows are stored, nothing reads the shuffles that made them, so these need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,14 +56,41 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     joins broadcast them only when they are small, and later scans read only the columns they need.
     Outside a ``temporary_folder`` block the table lasts until the application ends.
     """
-    spark = spark or rows.sparkSession
-    parent = _temporary_folder.get()
-    folder = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "temporary")
-    rows.write.parquet(folder)
-    if parent is None:
-        file_system, path = _locate(spark, folder)
-        file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, spark or rows.sparkSession, _temporary_folder.get())
+
+
+def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame materialize its result and remove the tables that it made on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark, outer = rows.sparkSession, _temporary_folder.get()
+        with temporary_folder(spark):
+            return _store(operator(rows, *arguments, **options), spark, outer)
+
+    return run
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and authority of the file system on which Spark would look for it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -81,6 +111,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def _store(rows: DataFrame, spark: SparkSession, parent: str | None) -> DataFrame:
+    folder = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "temporary")
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    if parent is None:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location, so that any storage that Spark can read works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
