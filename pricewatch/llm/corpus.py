@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -63,9 +63,13 @@ def map_texts(
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``applyInArrow`` for groups of bounded size whose work is so much larger than their bytes that adaptive
-    execution must not merge their partitions."""
-    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys).applyInArrow(work, schema)
+    """Apply ``work`` to each group. A group is held in memory, so the caller must bound its size."""
+    return grouped(rows, *keys).applyInArrow(lambda group: work(group), schema)
+
+
+def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups whose work is so much larger than their bytes that adaptive execution must not merge their partitions."""
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def cut_by_weight(weights: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:

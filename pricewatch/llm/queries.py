@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.llm.exact_copies import exact_copy_groups
+from pricewatch.llm.importance import select_by_quality
+from pricewatch.llm.leaks import find_leaks, flag_contaminated
 from pricewatch.llm.licenses import scan_licenses
 from pricewatch.llm.main_text import extract_main_text
+from pricewatch.llm.minhash import Similarity
+from pricewatch.llm.near_copies import near_copy_classes
+from pricewatch.llm.packing import cut_documents, pack_pieces
+from pricewatch.llm.repeats import remove_repeats
+from pricewatch.llm.token_store import ids_crc32, read_tokens, with_starts, write_tokens
+from pricewatch.llm.tokens import default_tokenizer
 from pricewatch.llm.url_filter import Rule, filter_urls
 from pricewatch.operators.joins import lookup
 from pricewatch.sources.tables import spread
+from pricewatch.sources.workspace import new_folder
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -28,6 +37,52 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(spread(read(spark, data_dir, "pages")))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of texts that are linked by a similarity of 0.85 or more."""
+    return near_copy_classes(read(spark, data_dir, "documents"), Similarity(threshold=0.85))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing_plan(read(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Pack documents with a checksum in place of each piece's ids, which then need not be shuffled."""
+    pieces = cut_documents(docs, default_tokenizer())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes of an earlier one, with a digest of what is left."""
+    return remove_repeats(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its importance weight against the well-labelled ones, and whether it is drawn."""
+    return select_by_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    docs = read(spark, data_dir, "documents")
+    return flag_contaminated(docs, find_leaks(docs, read(spark, data_dir, "benchmark")))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to ORC, and give each document's place and checksum from the files."""
+    folder = output_dir or new_folder(spark, "tokens")
+    write_tokens(read(spark, data_dir, "documents"), folder, default_tokenizer())
+    checked = read_tokens(spark, folder).select("doc_id", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return with_starts(checked).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of identical texts and the one that stays."""
     return exact_copy_groups(read(spark, data_dir, "documents"))
