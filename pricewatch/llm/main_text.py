@@ -24,7 +24,7 @@ STOP_WORDS = frozenset(
     "al como con del el las lo los más no para pero por su sus una y".split()
 )
 
-GOOD, NEAR_GOOD, SHORT, BAD = "good", "near-good", "short", "bad"
+GOOD, NEAR_GOOD, SHORT, BAD, INSET = "good", "near-good", "short", "bad", "inset"
 
 
 class BlockRules(NamedTuple):
@@ -98,7 +98,10 @@ def _classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
 
 
 def _classify_unmarked(blocks: list[Block], rules: BlockRules) -> list[str]:
-    """The first pass where no article is marked: it is taken to lie where the good paragraphs do."""
+    """The first pass where no article is marked: it is taken to lie where the good paragraphs do.
+
+    Furniture that interrupts it there is no neighbour to inherit from.
+    """
     labels = [_classify(block, rules) for block in blocks]
     near_good = [at for at, label in enumerate(labels) if label == NEAR_GOOD]
     if near_good and GOOD not in labels:
@@ -106,7 +109,9 @@ def _classify_unmarked(blocks: list[Block], rules: BlockRules) -> list[str]:
     homes = {block.place.parent for block, label in zip(blocks, labels) if label == GOOD and block.place.tag == "p"}
     for at, block in enumerate(blocks):
         is_sibling = block.place.parent in homes and (block.place.tag == "p" or block.is_heading)
-        if labels[at] != GOOD and (is_sibling or block.place.tag == "h1"):
+        if block.place.furniture and block.place.parent in homes:
+            labels[at] = INSET
+        elif labels[at] != GOOD and (is_sibling or block.place.tag == "h1"):
             labels[at] = _classify(block, rules, in_article=True)
     return labels
 
