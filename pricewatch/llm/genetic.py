@@ -11,6 +11,7 @@ _FREE = -1
 _BIN_BITS = 32
 _INJECTED_BINS = 4
 _MUTATED_BINS = 4
+_TRADED_ITEMS = 48
 
 
 class Island:
@@ -59,18 +60,24 @@ class Island:
         return self._best_fit(child, displaced[np.argsort(-self._sizes[displaced], kind="stable")])
 
     def _trade_up(self, packing: np.ndarray) -> None:
-        """Let free items take the places of smaller ones that have room beside them and are easier to fit."""
+        """Let one or two free items take the place of a smaller one, each time where that leaves the least room."""
         sizes, rooms = self._sizes, np.append(self._capacity - self._loads(packing), 0)
-        placed = np.flatnonzero(rooms[packing] > 0)
-        bins, held = packing[placed], sizes[placed]
-        for item in np.flatnonzero(packing == _FREE) if len(placed) else ():
-            gains = sizes[item] - held
-            gains[gains > rooms[bins]] = 0
-            slot = gains.argmax()
-            if gains[slot] > 0:
-                rooms[bins[slot]] -= gains[slot]
-                packing[placed[slot]], packing[item] = _FREE, bins[slot]
-                placed[slot], held[slot] = item, sizes[item]
+        placed, free = np.flatnonzero(rooms[packing] > 0), np.flatnonzero(packing == _FREE)[:_TRADED_ITEMS]
+        for _ in range(len(free)):
+            # An item paired with itself stands for that item alone.
+            first, second = (free[side] for side in np.triu_indices(len(free)))
+            offers = sizes[first] + sizes[second] * (first != second)
+            order = np.argsort(offers)
+            space = sizes[placed] + rooms[packing[placed]]
+            best = order[np.searchsorted(offers[order], space, "right") - 1]
+            gainful = np.flatnonzero((offers[best] > sizes[placed]) & (offers[best] <= space))
+            if not len(gainful):
+                return
+            slot = gainful[(space - offers[best])[gainful].argmin()]
+            leaving, entering = placed[slot], [first[best[slot]], second[best[slot]]]
+            rooms[packing[leaving]] = space[slot] - offers[best[slot]]
+            packing[entering], packing[leaving], placed[slot] = packing[leaving], _FREE, entering[0]
+            free = np.append(free[packing[free] == _FREE], leaving)
 
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each item into the bin with the least room that takes it, or a new one; number the bins without gaps."""
