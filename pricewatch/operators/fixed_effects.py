@@ -8,8 +8,8 @@ stays a DataFrame, and only five numbers per step leave the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.operators.joins import lookup
-from pricewatch.sources.workspace import materialize
+from pricewatch.operators.joins import lookup, salted_lookup
+from pricewatch.sources.workspace import materialize, self_cleaning
 
 # What one pass measures: enough to derive both step lengths without a second pass.
 _PRODUCTS = (
@@ -21,6 +21,7 @@ _PRODUCTS = (
 )
 
 
+@self_cleaning
 def group_effects(observations: DataFrame, tolerance: float = 1e-7, max_steps: int = 10_000) -> DataFrame:
     """Rows ``(group, effect)`` for observations ``(group, member, y)`` with one row per group and member.
 
@@ -29,7 +30,7 @@ def group_effects(observations: DataFrame, tolerance: float = 1e-7, max_steps: i
     effect would move by more than ``tolerance`` on its own.
     """
     spread = observations.groupBy("member").agg(F.count("*").alias("n_groups"), F.avg("y").alias("mean"))
-    shared = materialize(lookup(observations, spread.where("n_groups > 1"), ["member"], "inner"))
+    shared = materialize(salted_lookup(observations, spread.where("n_groups > 1"), ["member"], ["group"], "inner"))
     start = shared.groupBy("group").agg(
         F.count("*").alias("n_members"),
         F.expr("sum(1 - 1 / n_groups) AS weight"),
@@ -49,7 +50,7 @@ def group_effects(observations: DataFrame, tolerance: float = 1e-7, max_steps: i
 def _with_response(state: DataFrame, shared: DataFrame) -> DataFrame:
     """Multiply the search direction by the system's matrix."""
     links = shared.select("group", "member")
-    directed = lookup(links, state.select("group", "direction"), ["group"], "inner")
+    directed = salted_lookup(links, state.select("group", "direction"), ["group"], ["member"], "inner")
     means = directed.groupBy("member").agg(F.avg("direction").alias("mean"))
     pulls = lookup(links, means, ["member"], "inner").groupBy("group").agg(F.sum("mean").alias("pull"))
     return state.join(pulls, "group").withColumn("response", F.expr("n_members * direction - pull")).drop("pull")

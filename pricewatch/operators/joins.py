@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_LISTED_VALUES = 1000
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a summary that has at most one row per key. Null keys match each other.
@@ -32,12 +34,33 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 def salted_lookup(
     rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A ``lookup`` that deals each key's rows over all tasks by their ``spread_by`` columns, on any session.
+    """Join rows to at most one value per key, in a way that no hot key unbalances, whatever the session's settings.
 
-    A value is copied only for the salts that its key has, so rare keys cost no more than in a plain join.
-    ``rows`` is read twice and should be a scan or a materialized table.
+    Values that Spark knows to be small are broadcast. Otherwise each key's rows are dealt over all tasks by their
+    ``spread_by`` columns, and a value is copied for just the salts that its key has. ``rows`` is then read twice, so
+    it should be a scan or a materialized table. Null keys match nothing.
     """
+    if _is_small(values):
+        return rows.join(F.broadcast(values), list(keys), how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(values, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def rows_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``having_key`` with a filter on the first key that reaches the scan, so that other files are not read.
+
+    The filter lists the wanted values or, if they are many, gives their range. They must not be null.
+    """
+    column = F.col(keys[0])
+    values = [value for (value,) in wanted.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
+    if len(values) <= _MAX_LISTED_VALUES:
+        return having_key(table.where(column.isin(values)), wanted, keys)
+    return having_key(table.where(column.between(*wanted.agg(F.min(column), F.max(column)).first())), wanted, keys)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size, which for a stored table is that of its files, allows a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -8,7 +8,6 @@ the plain window, and the plain window is all that runs when no group is long.
 Groups with at most one row per calendar day are short by construction and need none of this.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -21,7 +20,8 @@ from pricewatch.sources.workspace import materialize
 ROWS_PER_SLICE_SETTING = "spark.pricewatch.rowsPerSlice"
 _ROWS_PER_SLICE = 100_000
 _PROBES_PER_SLICE = 16
-_MAX_CUTS = 4096
+# Cuts are searched in a tree with this many branches per node, so a row never meets more cuts at once.
+_BRANCHES = 64
 
 
 class Measure(NamedTuple):
@@ -94,7 +94,7 @@ class GroupOrder:
         """Look over ``rows`` for long groups; ``scan`` then takes these rows or any part of them."""
         self._keys = list(keys)
         self._order = list(order)
-        self._cuts = self._choose_cuts(rows)
+        self._cuts, self._most_cuts = self._choose_cuts(rows)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to every row."""
@@ -102,7 +102,7 @@ class GroupOrder:
             return self._finish(rows, self._keys, measures, dict.fromkeys(measures, F.lit(None)))
 
         slice_keys = [*self._keys, "_slice"]
-        sliced = materialize(lookup(rows, self._cuts, self._keys).withColumn("_slice", self._slice()).drop("_cuts"))
+        sliced = materialize(self._with_slices(rows))
         position = F.struct(*self._order)
         summaries = (
             sliced.where("_slice IS NOT NULL")
@@ -125,8 +125,8 @@ class GroupOrder:
             {name: one.merge(one.over(one.value, within), carried[name]) for name, one in measures.items()}
         )
 
-    def _choose_cuts(self, rows: DataFrame) -> DataFrame | None:
-        """The positions at which long groups are cut, or None if no group is long.
+    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+        """The numbered positions at which long groups are cut, or None if none is long, and the most in one group.
 
         Like Spark's range partitioner this probes the rows at random. The probes decide only how evenly
         the work is spread: any cuts give the same result.
@@ -136,16 +136,38 @@ class GroupOrder:
         positions = rows.select(*self._keys, F.struct(*self._order).alias("_position"))
         probes = positions.sample(probes_per_slice / rows_per_slice, seed=0)
         sizes = probes.groupBy(self._keys).agg(F.count("*").alias("_size"))
-        largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
-        stride = max(probes_per_slice, math.ceil((total or 0) / _MAX_CUTS))
-        if (largest or 0) <= stride:
-            return None
-        place = F.row_number().over(Window.partitionBy(self._keys).orderBy("_position"))
-        cuts = probes.withColumn("_is_cut", place % stride == 0).where("_is_cut")
-        return materialize(cuts.groupBy(self._keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts")))
-
-    def _slice(self) -> Column:
-        """How many of its group's cuts lie before a row, by binary search; null in an uncut group."""
+        largest = sizes.agg(F.max("_size")).first()[0] or 0
+        if largest <= probes_per_slice:
+            return None, 0
+        placed = probes.withColumn("_place", F.row_number().over(Window.partitionBy(self._keys).orderBy("_position")))
+        cuts = placed.where(F.col("_place") % probes_per_slice == 0)
+        numbered = cuts.select(*self._keys, "_position", F.expr(f"_place DIV {probes_per_slice} AS _number"))
+        return materialize(numbered), largest // probes_per_slice
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: how many of its group's cuts lie before a row, found from the coarsest cuts to the finest.
+
+        It is null in an uncut group.
+        """
+        steps = [1]
+        while steps[0] * _BRANCHES <= self._most_cuts:
+            steps.insert(0, steps[0] * _BRANCHES)
+        rows = rows.withColumn("_slice", F.lit(None).cast("bigint"))
+        for step in steps:
+            span = step * _BRANCHES
+            nodes = (
+                self._cuts.where(f"_number % {step} = 0 AND _number % {span} != 0")
+                .groupBy(*self._keys, F.expr(f"_number DIV {span} AS _node"))
+                .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+            )
+            at_node = rows.withColumn("_node", F.expr(f"coalesce(_slice, 0) DIV {span}"))
+            further = F.coalesce("_slice", F.lit(0)) + step * self._cuts_before()
+            rows = lookup(at_node, nodes, [*self._keys, "_node"]).withColumn("_slice", F.coalesce(further, "_slice"))
+            rows = rows.drop("_node", "_cuts")
+        return rows
+
+    def _cuts_before(self) -> Column:
+        """How many of the ``_cuts`` lie before a row, by binary search; null without any."""
         position = F.struct(*self._order)
 
         def advance(passed: Column, exponent: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewatch.operators.components import with_components
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.fixed_effects import group_effects
-from pricewatch.operators.joins import lookup
+from pricewatch.operators.joins import lookup, salted_lookup
 from pricewatch.operators.set_similarity import similar_sets
 from pricewatch.operators.sync import is_live
 from pricewatch.plans.prices.cleaning import typical_prices
@@ -24,10 +24,10 @@ def price_levels(items: DataFrame) -> DataFrame:
     """
     cities = items.groupBy(*CITY).agg(F.count("*").alias("n_items"))
     cities = materialize(cities.withColumn("node", F.monotonically_increasing_id()))
-    listings = lookup(items, cities, CITY, "inner")
+    listings = salted_lookup(items, cities, CITY, PRODUCT, "inner")
     products = listings.groupBy(*NATIONAL_PRODUCT).agg(F.min("node").alias("first_city"))
     products = materialize(products.withColumn("member", F.monotonically_increasing_id()))
-    listings = lookup(listings, products, NATIONAL_PRODUCT, "inner")
+    listings = salted_lookup(listings, products, NATIONAL_PRODUCT, ["node"], "inner")
     listings = materialize(listings.selectExpr("node AS group", "member", "ln(price) AS y", "first_city"))
 
     effects = group_effects(listings.drop("first_city")).withColumnRenamed("group", "node")

@@ -10,7 +10,7 @@ from pricewatch.functions.dates import utc_time
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by, most_frequent
 from pricewatch.operators.history import collapse_days
-from pricewatch.operators.joins import lookup
+from pricewatch.operators.joins import salted_lookup
 from pricewatch.plans.prices.cleaning import has_usable_price, item_timeline, price_weeks, unpack_days, week_of_run
 from pricewatch.schemas import CITY, ITEM, PRODUCT
 from pricewatch.sources.tables import read_table
@@ -36,7 +36,7 @@ def _in_city_runs(staging: DataFrame) -> DataFrame:
         .groupBy(*CITY, week_of_run())
         .agg(F.expr("map_from_entries(collect_list(struct(run_date, around))) AS runs"))
     )
-    weeks = lookup(price_weeks(staging), materialize(city_weeks), [*CITY, "week"]).repartition(*ITEM)
+    weeks = salted_lookup(price_weeks(staging), materialize(city_weeks), [*CITY, "week"], PRODUCT).repartition(*ITEM)
     days = unpack_days(weeks).withColumn("around", F.expr("runs[run_date]"))
 
     timeline = item_timeline()

@@ -9,7 +9,7 @@ from pricewatch.operators.conform import all_present
 from pricewatch.operators.history import is_current
 from pricewatch.operators.joins import lookup
 from pricewatch.sources.tables import read_table
-from pricewatch.sources.workspace import materialize
+from pricewatch.sources.workspace import materialize, self_cleaning
 
 
 def current_official_quotes(history: DataFrame) -> DataFrame:
@@ -20,6 +20,7 @@ def current_official_quotes(history: DataFrame) -> DataFrame:
     return usable.groupBy(link).agg(F.max_by("value", "version_id").alias("value"))
 
 
+@self_cleaning
 def dollar_chains(quotes: DataFrame) -> DataFrame:
     """Per quoted unit, the shortest chain to the dollar: ``hops``, the next currency ``via`` and ``per_usd``.
 

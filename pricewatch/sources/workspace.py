@@ -15,8 +15,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
-# Once rows are stored, nothing reads the shuffles that made them, so these need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For a plan that runs only once: its shuffle files go when it ends, and do not wait for a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +59,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, spark or rows.sparkSession, _temporary_folder.get())
 
 
+def materialize_by(rows: DataFrame, column: str, *order: str) -> DataFrame:
+    """``materialize`` with one folder per value of a column, so that a filter on it reads just that part."""
+    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *order)
+    return _store(arranged, rows.sparkSession, _temporary_folder.get(), column)
+
+
 def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator on a DataFrame materialize its result and remove the tables that it made on the way."""
 
@@ -88,9 +94,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """A location with the scheme and authority of the file system on which Spark would look for it."""
+    """The URI of a location, with the scheme and authority of the file system on which Spark would look for it."""
     file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toString()
+    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -111,10 +117,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def _store(rows: DataFrame, spark: SparkSession, parent: str | None) -> DataFrame:
+def _store(rows: DataFrame, spark: SparkSession, parent: str | None, folder_by: str | None = None) -> DataFrame:
     folder = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "temporary")
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.parquet(folder)
+    with settings(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.parquet(folder, partitionBy=folder_by)
     if parent is None:
         file_system, path = _locate(spark, folder)
         file_system.deleteOnExit(path)
