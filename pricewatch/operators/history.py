@@ -123,11 +123,22 @@ def merge_batch(history: DataFrame, batch: DataFrame, rules: HistoryRules, now:
 
     Changes close versions first; then every observation whose key has no current version opens one.
     """
-    compared = materialize(compare_with_current(batch, history, rules.key))
+    return apply_changes(history, *_ends_and_openings(history, batch, rules), rules, now)
+
+
+def merge_changes(history: DataFrame, batch: DataFrame, rules: HistoryRules, now: datetime) -> DataFrame:
+    """Only the versions that ``merge_batch`` closes or opens. The batch is read several times."""
+    ends, opened = _ends_and_openings(history, batch, rules)
+    closing = lookup(history.where(is_current() & ~rules.is_protected()), ends, rules.closing_key, "inner")
+    return insert_by_name(close_versions(closing, F.col("new_until"), now).select(history.columns), opened)
+
+
+def _ends_and_openings(history: DataFrame, batch: DataFrame, rules: HistoryRules) -> tuple[DataFrame, DataFrame]:
+    compared = compare_with_current(batch, history, rules.key)
     ends = closings(compared, rules)
     was_closed = F.col("new_until").isNotNull() & ~rules.is_protected()
     opening = lookup(compared, ends, rules.closing_key).where((F.col("n_current") == 0) | was_closed)
-    return apply_changes(history, ends, open_versions(opening), rules, now)
+    return ends, open_versions(opening)
 
 
 def extend_history(

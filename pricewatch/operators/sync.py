@@ -55,30 +55,27 @@ def stale_rows(live: DataFrame, snapshot: DataFrame, rules: SyncRules) -> DataFr
     return lacking_key(live.withColumns(content), wanted, [*rules.key, *content]).drop(*content)
 
 
-def soft_delete_stale(
-    table: DataFrame, snapshot: DataFrame, rules: SyncRules, scope: Column | DataFrame, now: datetime
-) -> DataFrame:
-    """The table with every live row deleted that shares its key with a stale row in scope."""
+def stale_keys(table: DataFrame, snapshot: DataFrame, rules: SyncRules, scope: Column | DataFrame) -> DataFrame:
+    """The keys that have a stale row in scope; all their live rows fall."""
     stale = stale_rows(live_in_scope(table, scope).where(all_present(rules.key)), snapshot, rules)
-    doomed = materialize(stale.select(*rules.key).distinct()).withColumn("_now", utc_time(now))
-    stamps = {"deleted_at": F.col("_now"), "updated_at": F.coalesce("_now", "updated_at")}
-    checked = lookup(table.where(is_live()), doomed, rules.key).withColumns(stamps).drop("_now")
-    return table.where(~is_live()).unionByName(checked)
+    return stale.select(*rules.key).distinct()
+
+
+def mark_deleted(rows: DataFrame, when: Column) -> DataFrame:
+    return rows.withColumns({"updated_at": when, "deleted_at": when})
+
+
+def mark_created(rows: DataFrame, when: Column) -> DataFrame:
+    return rows.withColumns({"created_at": when, "updated_at": when, "deleted_at": F.lit(None).cast("timestamp_ntz")})
 
 
 def new_rows(table: DataFrame, snapshot: DataFrame, rules: SyncRules, now: datetime) -> DataFrame:
     """The snapshot rows without a live stored row, repeats included, stamped for insertion."""
     live = table.where(is_live() & all_present(rules.insert_key))
-    return lacking_key(snapshot, live, rules.insert_key).withColumns(
-        {
-            "created_at": utc_time(now),
-            "updated_at": utc_time(now),
-            "deleted_at": F.lit(None).cast("timestamp_ntz"),
-        }
-    )
+    return mark_created(lacking_key(snapshot, live, rules.insert_key), utc_time(now))
 
 
-def sync_snapshot(
+def sync_changes(
     table: DataFrame,
     snapshot: DataFrame,
     rules: SyncRules,
@@ -86,8 +83,23 @@ def sync_snapshot(
     now: datetime,
     allow_empty: bool = False,
 ) -> DataFrame:
-    """The table after deleting what is stale in scope and then inserting what is new, in scope or not."""
+    """The rows that a sync deletes because they are stale in scope, and those that it then inserts, in scope or not."""
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("The snapshot has no rows; pass allow_empty to delete everything in scope.")
-    pruned = soft_delete_stale(table, snapshot, rules, scope, now)
-    return insert_by_name(pruned, new_rows(pruned, snapshot, rules, now))
+    live, doomed = table.where(is_live()), materialize(stale_keys(table, snapshot, rules, scope))
+    deleted = mark_deleted(lookup(live, doomed, rules.key, "left_semi"), utc_time(now))
+    return insert_by_name(deleted, new_rows(lookup(live, doomed, rules.key, "left_anti"), snapshot, rules, now))
+
+
+def sync_snapshot(
+    table: DataFrame,
+    snapshot: DataFrame,
+    rules: SyncRules,
+    scope: Column | DataFrame,
+    now: datetime,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """The whole table after its ``sync_changes``."""
+    changes = sync_changes(table, snapshot, rules, scope, now, allow_empty)
+    spared = lacking_key(table.where(is_live()), changes.where(~is_live()), rules.key)
+    return table.where(~is_live()).unionByName(spared).unionByName(changes)

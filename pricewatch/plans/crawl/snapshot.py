@@ -2,6 +2,9 @@
 
 A city is written only when its tree and the page of every category listed there are good. A partial
 snapshot would later be read as "these prices are gone".
+
+What is new is found by counting fetches, which reads no body. Only the bodies of the runs with new fetches are
+scanned, and only the pages of the cities that still need them are parsed.
 """
 
 import logging
@@ -9,19 +12,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.operators.conform import accepted, require_none
-from pricewatch.operators.joins import having_key, lacking_key, lookup
-from pricewatch.plans.crawl.discovery import city_table, discover_cities, listed_cities
+from pricewatch.operators.conform import require_none
+from pricewatch.operators.joins import lacking_key, lookup, rows_for
+from pricewatch.plans.crawl.discovery import city_table, discover_cities
 from pricewatch.plans.crawl.pages import latest_fetch, parse_price_lists, parse_trees
 from pricewatch.schemas import CATEGORY_RUN, CITY_RUN
 from pricewatch.sources.snapshot_store import CSV_COLUMNS, SnapshotStore
 from pricewatch.sources.tables import read_documents, read_table
-from pricewatch.sources.workspace import materialize, new_folder
+from pricewatch.sources.workspace import materialize, new_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
-_MAX_BROADCAST_CITIES = 500_000
-
 
 def walk_cities(pages: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per city and listed category, with the ``prices`` on its latest page.
@@ -59,22 +60,36 @@ def price_rows(walk: DataFrame) -> DataFrame:
     return listed.select("*", "entry.*").selectExpr("run_id", *CSV_COLUMNS, line)
 
 
-def write_snapshots(pages: DataFrame, cities: DataFrame, store: SnapshotStore) -> None:
-    """Write the complete ones of the cities that the store lacks.
+def home_outcomes(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to runs ``(run_id, n_pages)`` their cities, or one row without a city that has the home page's error."""
+    discovered = discover_cities(rows_for(pages.where("kind = 'home'"), runs, ["run_id"]))
+    return runs.join(discovered, "run_id", "left").withColumn("error", F.expr("if(n_pages = 0, 'missing', error)"))
 
-    If those are few enough to broadcast, only their pages are parsed. Otherwise picking their pages would
-    shuffle every body, so all pages are parsed where they lie and the walk leaves the others out.
-    """
+
+def count_home_pages(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("run_id").agg(F.expr("count_if(kind = 'home') AS n_pages"))
+
+
+def read_new_homes(pages: DataFrame, store: SnapshotStore) -> None:
+    """Record in the store what the home pages say, for the runs that are new or have a new one."""
+    with temporary_folder(pages.sparkSession):
+        runs = materialize(lacking_key(count_home_pages(pages), store.homes.read(), ["run_id", "n_pages"]))
+        if not runs.isEmpty():
+            store.homes.upsert(home_outcomes(pages, runs))
+
+
+def write_snapshots(pages: DataFrame, cities: DataFrame, store: SnapshotStore) -> None:
+    """Write the complete ones of the cities that the store lacks. One that failed is tried again on a new fetch."""
     store.recover()
-    pending = materialize(lacking_key(cities, store.manifest(), CITY_RUN))
-    n_pending = pending.count()
-    log.info("%d cities are waiting to be written", n_pending)
-    if n_pending == 0:
-        return
-    if n_pending <= _MAX_BROADCAST_CITIES:
-        pages = pages.join(F.broadcast(pending.select(*CITY_RUN)), list(CITY_RUN), "left_semi")
-    walk = materialize(walk_cities(pages, pending))
-    store.write(city_outcomes(walk), price_rows(walk))
+    with temporary_folder(pages.sparkSession):
+        fetches = pages.groupBy(*CITY_RUN).agg(F.count("*").alias("n_pages"))
+        unwritten = lacking_key(cities, store.manifest(), CITY_RUN).join(fetches, list(CITY_RUN), "left").fillna(0)
+        pending = materialize(lacking_key(unwritten, store.failed_attempts(), [*CITY_RUN, "n_pages"]))
+        n_pending = pending.count()
+        log.info("%d cities are waiting to be written", n_pending)
+        if n_pending:
+            walk = materialize(walk_cities(rows_for(pages, pending, CITY_RUN), pending))
+            store.write(city_outcomes(walk).join(pending.drop("city"), list(CITY_RUN)), price_rows(walk))
 
 
 def city_price_snapshot(
@@ -87,19 +102,19 @@ def city_price_snapshot(
     """Write one CSV snapshot per run and complete city, and return the prices of those cities.
 
     Cities come from the home pages, or from what ``city_discovery`` stored in ``discovery_dir``. Cities that
-    the output folder already holds are not written again. In strict mode an incomplete city fails the job, but
-    only after the complete ones are written.
+    the output folder already holds are neither parsed nor written again. In strict mode an incomplete city or a
+    failed or missing home page fails the job, but only after the complete cities are written.
     """
     store = SnapshotStore(spark, output_dir or new_folder(spark, "price-snapshots"))
     pages = read_documents(spark, data_dir, "price_pages")
-    discovered = city_table(spark, discovery_dir).read() if discovery_dir else discover_cities(pages)
-    walk = materialize(walk_cities(pages, listed_cities(discovered)))
-    outcomes = city_outcomes(walk)
-    store.recover()
-    store.write(lacking_key(outcomes, store.manifest(), CITY_RUN), price_rows(walk))
+    if discovery_dir:
+        store.homes.upsert(city_table(spark, discovery_dir).read().withColumn("n_pages", F.lit(None).cast("bigint")))
+    else:
+        read_new_homes(pages, store)
+    write_snapshots(pages, store.cities(), store)
     if strict:
-        require_none(store.failures(), "Some cities are incomplete")
-    return price_rows(having_key(walk, accepted(outcomes), CITY_RUN)).drop("line")
+        require_none(store.failures(), "Some runs or cities are incomplete")
+    return store.prices()
 
 
 def price_snapshot_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +126,8 @@ def price_snapshot_resume(spark: SparkSession, data_dir: str, output_dir: str |
     store = SnapshotStore(spark, output_dir or new_folder(spark, "price-snapshots"))
     store.recover()
     pages = read_documents(spark, data_dir, "price_pages")
-    cities = materialize(listed_cities(discover_cities(pages)))
+    read_new_homes(pages, store)
+    cities = store.cities()
     logged = read_table(spark, data_dir, "crawl_log").where("state = 'written'")
     done = logged.select(*CITY_RUN).union(store.manifest().select(*CITY_RUN)).distinct()
     write_snapshots(pages, lacking_key(cities, done, CITY_RUN), store)

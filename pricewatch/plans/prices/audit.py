@@ -7,7 +7,7 @@ from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.functions.numeric import is_finite_positive
 from pricewatch.operators.conform import all_present, too_wide
 from pricewatch.operators.joins import lookup
-from pricewatch.operators.sync import is_live, new_rows, soft_delete_stale
+from pricewatch.operators.sync import is_live, sync_changes
 from pricewatch.plans.prices.sync import PRICE_RULES, newest_snapshot
 from pricewatch.schemas import CITY, ITEM, PRICE_WIDTHS
 from pricewatch.sources.tables import read_table
@@ -39,12 +39,11 @@ def price_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_effects(table: DataFrame, snapshot: DataFrame, country: str) -> DataFrame:
     """Per city, its live rows and how many rows a sync with the snapshot would delete and insert."""
-    pruned = soft_delete_stale(table.where(is_live()), snapshot, PRICE_RULES, F.col("country") == country, AUDIT_TIME)
-    stored = pruned.select(*CITY, F.when(is_live(), "kept").otherwise("deleted").alias("fate"))
-    inserted = new_rows(pruned, snapshot, PRICE_RULES, AUDIT_TIME).selectExpr(*CITY, "'inserted' AS fate")
-    cities = stored.union(inserted).groupBy(*CITY)
+    changes = sync_changes(table, snapshot, PRICE_RULES, F.col("country") == country, AUDIT_TIME, allow_empty=True)
+    changed = changes.select(*CITY, F.when(is_live(), "inserted").otherwise("deleted").alias("fate"))
+    cities = changed.union(table.where(is_live()).select(*CITY, F.lit("live"))).groupBy(*CITY)
     return cities.agg(
-        F.expr("count_if(fate != 'inserted') AS n_live"),
+        F.expr("count_if(fate = 'live') AS n_live"),
         F.expr("count_if(fate = 'deleted') AS n_deleted"),
         F.expr("count_if(fate = 'inserted') AS n_inserted"),
     )

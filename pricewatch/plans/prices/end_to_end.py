@@ -1,7 +1,7 @@
 """The price work in one call: fetched pages to CSV snapshots, to staging, to the soft-delete table.
 
 Each stage takes only what the one before has finished and it has not, so the job can be restarted at any
-point, and a daily call costs what is new that day.
+point. A daily call reads the bodies of new fetches only; of the past it scans the keys and the live prices.
 """
 
 from datetime import datetime
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.operators.conform import accepted, all_present, rejected
 from pricewatch.operators.joins import having_key, lacking_key
-from pricewatch.plans.crawl.discovery import discover_cities, listed_cities
-from pricewatch.plans.crawl.snapshot import write_snapshots
+from pricewatch.plans.crawl.snapshot import read_new_homes, write_snapshots
 from pricewatch.plans.prices.load import parse_snapshot_files
 from pricewatch.plans.prices.sync import price_table, sync_prices
 from pricewatch.schemas import CITY_RUN, ITEM, PRICE_ROW
@@ -52,7 +51,7 @@ def price_pages_to_table(
     """Run the price work end to end: fetched pages to CSV snapshots, to staging, to the soft-delete table.
 
     Only cities with a complete run that fits the staging are synced, so a failed city keeps its prices. The
-    table ``left_out`` lists the runs that failed, and why.
+    table ``left_out`` lists the cities and whole runs that failed, and why.
     """
     output_dir = output_dir or new_folder(spark, "price-chain")
     store, table = SnapshotStore(spark, f"{output_dir}/snapshots"), price_table(spark, output_dir)
@@ -61,7 +60,8 @@ def price_pages_to_table(
     table.seed(read_table(spark, data_dir, "price_table"))
     with temporary_folder(spark):
         pages = read_documents(spark, data_dir, "price_pages")
-        write_snapshots(pages, listed_cities(discover_cities(pages)), store)
+        read_new_homes(pages, store)
+        write_snapshots(pages, store.cities(), store)
 
         waiting = materialize(lacking_key(store.manifest(), loaded.read(), CITY_RUN))
         if not waiting.isEmpty():

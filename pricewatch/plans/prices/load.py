@@ -8,8 +8,9 @@ from pricewatch.functions.numeric import is_finite, parse_number
 from pricewatch.operators.conform import accepted, blank_on_error, conform, rejected, too_wide
 from pricewatch.schemas import PRICE_ROW, PRICE_WIDTHS, column_types
 from pricewatch.sources.csv_records import read_csv_records
+from pricewatch.sources.loose_files import FileTree
 from pricewatch.sources.snapshot_store import CSV_COLUMNS
-from pricewatch.sources.tables import read_table, read_whole_files
+from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import KeyedTable, SnapshotTable, publish
 from pricewatch.sources.workspace import materialize, new_folder
 
@@ -42,7 +43,8 @@ def snapshot_csv_load(
     """
     output_dir = output_dir or new_folder(spark, "snapshot-load")
     if loose_files:
-        files = read_whole_files(spark, data_dir, "*.csv", keep_empty=True)
+        tree = FileTree(spark, data_dir)
+        files = materialize(tree.with_content(tree.files(".csv")))
     else:
         files = read_table(spark, data_dir, "price_files")
     records = materialize(parse_snapshot_files(files.select("path", "content"), country))

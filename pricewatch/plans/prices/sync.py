@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by
-from pricewatch.operators.joins import lookup
-from pricewatch.operators.sync import SyncRules, is_live, sync_snapshot
+from pricewatch.operators.joins import having_key, salted_lookup
+from pricewatch.operators.sync import SyncRules, is_live, sync_changes
 from pricewatch.plans.prices.history import snapshot_volumes
-from pricewatch.schemas import CITY, ITEM, STORED_PRICE
+from pricewatch.schemas import CITY, ITEM, PRODUCT, STORED_PRICE
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import LedgerTable, publish
 from pricewatch.sources.workspace import materialize, new_folder, temporary_folder
@@ -21,31 +21,28 @@ PRICE_RULES = SyncRules(key=ITEM, compared=("city", "category", "price"), insert
 
 def price_table(spark: SparkSession, output_dir: str) -> LedgerTable:
     """The stored soft-delete price table of a job."""
-    return LedgerTable(spark, f"{output_dir}/prices", STORED_PRICE, is_live())
+    return LedgerTable(spark, f"{output_dir}/prices", STORED_PRICE, ITEM, is_live())
 
 
 def sync_prices(
-    snapshot: DataFrame,
-    table: LedgerTable,
-    scope: Column | DataFrame,
-    now: datetime,
-    allow_empty: bool = False,
-    tag: str = "",
+    snapshot: DataFrame, table: LedgerTable, scope: Column | DataFrame, now: datetime, allow_empty: bool = False
 ) -> None:
     """Commit the deletes and inserts that bring the table in line with a snapshot of one row per item."""
-    table.replace_open(sync_snapshot(table.open_rows(), snapshot, PRICE_RULES, scope, now, allow_empty), tag)
+    table.apply(sync_changes(table.open_rows(), snapshot, PRICE_RULES, scope, now, allow_empty))
 
 
 def newest_snapshot(staging: DataFrame) -> DataFrame:
     """Each city's latest run, and there the row loaded last per item, whatever its price."""
     complete = staging.where(all_present(ITEM))
     last_runs = materialize(complete.groupBy(*CITY).agg(F.max("run_date").alias("run_date")))
-    return latest_by(lookup(complete, last_runs, [*CITY, "run_date"], "left_semi"), ITEM, ["row_id"])
+    return latest_by(salted_lookup(complete, last_runs, [*CITY, "run_date"], PRODUCT, "left_semi"), ITEM, ["row_id"])
 
 
-def fully_loaded_cities(staging: DataFrame) -> DataFrame:
-    """The cities whose snapshot of the last run passes the volume guard."""
-    return latest_by(snapshot_volumes(staging), CITY, ["run_date"]).where("verdict = 'ok'").select(*CITY)
+def guard_verdicts(staging: DataFrame, snapshot: DataFrame, live: DataFrame) -> DataFrame:
+    """Per city with a snapshot or live rows, what the volume guard says of that snapshot; ``'missing'`` without one."""
+    judged = having_key(snapshot_volumes(staging), snapshot, [*CITY, "run_date"])
+    stored = live.where(all_present(CITY)).select(*CITY).distinct()
+    return judged.join(stored, list(CITY), "full").fillna({"verdict": "missing"})
 
 
 def price_snapshot_sync(
@@ -55,19 +52,39 @@ def price_snapshot_sync(
     country: str = HOME_COUNTRY,
     now: datetime = AUDIT_TIME,
     allow_empty: bool = False,
-    guarded: bool = False,
 ) -> DataFrame:
-    """Soft-delete the country's changed and missing prices, then insert the new prices of all countries.
+    """Soft-delete the country's changed and missing prices, then insert the new prices of all countries."""
+    staging, table = open_sync(spark, data_dir, output_dir or new_folder(spark, "price-sync"))
+    with temporary_folder(spark):
+        sync_prices(materialize(newest_snapshot(staging)), table, F.col("country") == country, now, allow_empty)
+    return table.read()
 
-    A guarded sync deletes nothing in a city whose snapshot of the last run is missing or cut short.
+
+def price_guarded_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    country: str = HOME_COUNTRY,
+    now: datetime = AUDIT_TIME,
+) -> DataFrame:
+    """Sync the price table, but delete only in cities whose newest snapshot passes the volume guard.
+
+    The table ``held_back`` lists the country's other cities, with the guard's verdict and figures.
     """
-    output_dir = output_dir or new_folder(spark, "price-sync")
+    output_dir = output_dir or new_folder(spark, "guarded-sync")
+    staging, table = open_sync(spark, data_dir, output_dir)
+    with temporary_folder(spark):
+        snapshot = materialize(newest_snapshot(staging))
+        verdicts = materialize(guard_verdicts(staging, snapshot, table.open_rows()).where(F.col("country") == country))
+        publish(verdicts.where("verdict != 'ok'"), f"{output_dir}/held_back")
+        sync_prices(snapshot, table, verdicts.where("verdict = 'ok'").select(*CITY), now, allow_empty=True)
+    return table.read()
+
+
+def open_sync(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, LedgerTable]:
+    """The staging and the price table, which a first call seeds. Staged rows without a whole item are quarantined."""
     table = price_table(spark, output_dir)
     table.seed(read_table(spark, data_dir, "price_table"))
     staging = read_table(spark, data_dir, "price_staging")
     publish(staging.where(~all_present(ITEM)).withColumn("error", F.lit("item")), f"{output_dir}/quarantine")
-    with temporary_folder(spark):
-        in_country = F.col("country") == country
-        scope = fully_loaded_cities(staging).where(in_country) if guarded else in_country
-        sync_prices(materialize(newest_snapshot(staging)), table, scope, now, allow_empty)
-    return table.read()
+    return staging, table

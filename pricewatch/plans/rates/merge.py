@@ -14,7 +14,7 @@ from pricewatch.operators.history import (
     compare_with_current,
     extend_history,
     is_current,
-    merge_batch,
+    merge_changes,
 )
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.replay import replay_runs
@@ -46,8 +46,12 @@ def fx_history_merge(
     closing_key: Sequence[str] = PAIR,
     protected_sources: Sequence[str] = PROTECTED_SOURCES,
     now: datetime = AUDIT_TIME,
+    run_tag: str = "",
 ) -> DataFrame:
-    """Merge the latest staged rates into the history: close what changed, then open what is missing."""
+    """Merge the latest staged rates into the history: close what changed, then open what is missing.
+
+    A run with a ``run_tag`` is applied once, however often a scheduler retries it.
+    """
     output_dir = output_dir or new_folder(spark, "rate-merge")
     rules = HistoryRules(tuple(key), tuple(closing_key), tuple(protected_sources))
     observations = read_table(spark, data_dir, "fx_observations")
@@ -55,7 +59,7 @@ def fx_history_merge(
     publish(undated.withColumn("error", F.lit("date")), f"{output_dir}/quarantine")
     history = history_table(spark, output_dir)
     history.seed(read_table(spark, data_dir, "fx_history"))
-    history.replace_open(merge_batch(history.open_rows(), latest_batch(observations, key), rules, now))
+    history.apply(merge_changes(history.open_rows(), materialize(latest_batch(observations, key)), rules, now), run_tag)
     return history.read()
 
 

@@ -26,7 +26,7 @@ def series_rules(protected_sources: Sequence[str] = PROTECTED_SOURCES) -> Histor
 
 def history_table(spark: SparkSession, output_dir: str) -> LedgerTable:
     """The stored rate history of a job."""
-    return LedgerTable(spark, f"{output_dir}/history", RATE_VERSION, is_current())
+    return LedgerTable(spark, f"{output_dir}/history", RATE_VERSION, SERIES, is_current())
 
 
 def check_observations(observations: DataFrame) -> DataFrame:

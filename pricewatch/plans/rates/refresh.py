@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from pricewatch.defaults import AUDIT_TIME, PROTECTED_SOURCES
 from pricewatch.operators.conform import accepted, rejected
 from pricewatch.operators.dedup import latest_by
-from pricewatch.operators.history import HistoryRules, merge_batch
+from pricewatch.operators.history import HistoryRules, merge_changes
 from pricewatch.plans.rates.extraction import extract_rates
 from pricewatch.plans.rates.layouts import BUILT_IN_LAYOUTS, Layout
 from pricewatch.plans.rates.observations import history_table, pair_rules
 from pricewatch.schemas import FETCH_ORDER
-from pricewatch.sources.staging import CountryStaging
 from pricewatch.sources.tables import read_documents, read_table
-from pricewatch.sources.versioned import KeyedTable, LedgerTable
-from pricewatch.sources.workspace import materialize, new_folder, temporary_folder
+from pricewatch.sources.versioned import KeyedTable
+from pricewatch.sources.workspace import materialize, materialize_by, new_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +32,9 @@ def refresh_history(
 ) -> list[date]:
     """Apply the runs that the stored history lacks, oldest first, and return their dates.
 
-    Each run is one commit that is tagged with its date, so a restart goes on where the job stopped.
+    Each run is one commit that is tagged with its date, so a restart goes on where the job stopped. The last
+    observation of each series is staged once, in a folder per run that is ordered by country, and each merge reads
+    only its own. The staging is dropped when the merges are done.
     """
     spark = payloads.sparkSession
     history = history_table(spark, output_dir)
@@ -44,20 +45,15 @@ def refresh_history(
         runs = sorted(extracted.agg(F.collect_set("run_date")).first()[0])
         if runs:
             KeyedTable(spark, f"{output_dir}/quarantine", ["run_date"]).upsert(rejected(extracted))
+        batches = latest_by(accepted(extracted), ["run_date", *rules.key], FETCH_ORDER)
+        staging = materialize_by(batches, "run_date", "country")
         for run in runs:
-            _apply_run(history, accepted(extracted).where(F.col("run_date") == run), run, rules, now)
+            batch = staging.where(F.col("run_date") == run)
+            history.apply(merge_changes(materialize(history.open_rows()), batch, rules, now), run.isoformat())
+            log.info("Merged the rates of %s", run)
     return runs
 
 
-def _apply_run(history: LedgerTable, observations: DataFrame, run: date, rules: HistoryRules, now: datetime) -> None:
-    """Stage the last observation of each series and merge it; the staging goes with its temporary folder."""
-    with temporary_folder(history.spark) as folder:
-        staging = CountryStaging(history.spark, f"{folder}/staging")
-        staging.load(latest_by(observations, rules.key, FETCH_ORDER).withColumnRenamed("payload_id", "obs_id"))
-        history.replace_open(merge_batch(history.open_rows(), staging.read(), rules, now), run.isoformat())
-    log.info("Merged the rates of %s", run)
-
-
 def fx_daily_refresh(
     spark: SparkSession,
     data_dir: str,

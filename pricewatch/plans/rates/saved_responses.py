@@ -3,29 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.sources.tables import read_whole_files
+from pricewatch.operators.joins import lacking_key
+from pricewatch.sources.loose_files import FileTree
 from pricewatch.sources.versioned import KeyedTable
-from pricewatch.sources.workspace import new_folder
+from pricewatch.sources.workspace import materialize, new_folder, temporary_folder
 
 SAVED_PAYLOAD = "payload_id bigint, run_date date, feed_id bigint, body string, n_bytes bigint"
 
 _FILE_NAME = r"/([^/]+)/(-?[0-9]+)_(-?[0-9]+)\.txt\z"
 
 
-def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+def list_saved_responses(tree: FileTree) -> DataFrame:
     """One row per file ``<run_date>/<feed_id>_<payload_id>.txt``; any other ``.txt`` name fails the job."""
     misnamed = F.raise_error(F.concat(F.lit("Not the name of a saved response: "), "path"))
     from_path = [
         F.coalesce(F.regexp_extract("path", _FILE_NAME, group).try_cast(kind), misnamed).alias(name)
         for name, kind, group in [("payload_id", "bigint", 3), ("run_date", "date", 1), ("feed_id", "bigint", 2)]
     ]
-    n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
-    return read_whole_files(spark, folder, "*.txt").select(*from_path, F.col("content").alias("body"), n_bytes)
+    return tree.files(".txt").select(*from_path, "path", "n_bytes")
 
 
 def ingest_saved_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the responses saved below ``data_dir`` to the payload table; a second ingest changes nothing."""
+    """Add the responses saved below ``data_dir`` to the payload table; an empty file gives an empty body.
+
+    Only files that are new, or whose size has changed, are read.
+    """
     output_dir = output_dir or new_folder(spark, "saved-responses")
-    table = KeyedTable(spark, f"{output_dir}/payloads", ["payload_id"], SAVED_PAYLOAD)
-    table.upsert(read_saved_responses(spark, data_dir))
+    table = KeyedTable(spark, f"{output_dir}/payloads", ["payload_id"], SAVED_PAYLOAD, full_every=1024)
+    tree = FileTree(spark, data_dir)
+    with temporary_folder(spark):
+        unread = materialize(lacking_key(list_saved_responses(tree), table.read(), ["payload_id", "n_bytes"]))
+        if not unread.isEmpty():
+            table.upsert(tree.with_content(unread).withColumnRenamed("content", "body"))
     return table.read()

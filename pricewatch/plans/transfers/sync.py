@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.operators.joins import lookup
-from pricewatch.operators.sync import SyncRules, is_live, live_in_scope, new_rows, stale_rows, sync_snapshot
+from pricewatch.operators.sync import SyncRules, is_live, live_in_scope, new_rows, stale_rows, sync_changes
 from pricewatch.schemas import STORED_TRANSFER, TRANSFER_ROW, column_types
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import LedgerTable
@@ -27,9 +27,9 @@ TRANSFER_RULES = SyncRules(
 )
 
 
-def transfer_table(spark: SparkSession, output_dir: str) -> LedgerTable:
-    """The stored transfer orders of a job."""
-    return LedgerTable(spark, f"{output_dir}/transfers", STORED_TRANSFER, is_live())
+def transfer_table(spark: SparkSession, output_dir: str, rules: SyncRules = TRANSFER_RULES) -> LedgerTable:
+    """The stored transfer orders of a job that syncs them by these rules."""
+    return LedgerTable(spark, f"{output_dir}/transfers", STORED_TRANSFER, rules.key, is_live())
 
 
 def transfer_snapshot_sync(
@@ -40,12 +40,16 @@ def transfer_snapshot_sync(
     country: str = HOME_COUNTRY,
     now: datetime = AUDIT_TIME,
     allow_empty: bool = False,
+    run_tag: str = "",
 ) -> DataFrame:
-    """Soft-delete whole stale orders in one country, then insert the new rows of all countries."""
-    table = transfer_table(spark, output_dir or new_folder(spark, "transfer-sync"))
+    """Soft-delete whole stale orders in one country, then insert the new rows of all countries.
+
+    Every sync inserts the rows with a null key again, so give a run that may be retried a ``run_tag``.
+    """
+    table = transfer_table(spark, output_dir or new_folder(spark, "transfer-sync"), rules)
     table.seed(read_table(spark, data_dir, "transfer_table"))
     snapshot, scope = read_table(spark, data_dir, "transfer_staging"), F.col("country") == country
-    table.replace_open(sync_snapshot(table.open_rows(), snapshot, rules, scope, now, allow_empty))
+    table.apply(sync_changes(table.open_rows(), snapshot, rules, scope, now, allow_empty), run_tag)
     return table.read()
 
 
@@ -57,7 +61,7 @@ def transfer_insert_new(
     table.seed(read_table(spark, data_dir, "transfer_table"))
     snapshot = read_table(spark, data_dir, "transfer_staging")
     appended = materialize(new_rows(table.open_rows(), snapshot, TRANSFER_RULES, now))
-    table.append(appended)
+    table.apply(appended)
     return appended
 
 

@@ -42,6 +42,10 @@ TRANSFER_ROW = (
 AUDIT_COLUMNS = "created_at timestamp_ntz, updated_at timestamp_ntz, deleted_at timestamp_ntz"
 STORED_PRICE = f"{PRICE_ROW}, {AUDIT_COLUMNS}"
 STORED_TRANSFER = f"{TRANSFER_ROW}, {AUDIT_COLUMNS}"
+PORTAL_PAGE = (
+    "payload_id bigint, run_id string, kind string, url string, status int, body string, "
+    "fetched_at timestamp_ntz, city_code string, category_code string"
+)
 
 INPUT_TABLES = {
     "fx_feeds": (
@@ -54,16 +58,17 @@ INPUT_TABLES = {
     ),
     "fx_observations": f"obs_id bigint, run_date date, staged_at timestamp_ntz, {RATE_ROW}",
     "fx_history": f"version_id bigint, {RATE_VERSION}",
-    "price_pages": (
-        "payload_id bigint, run_id string, kind string, url string, status int, body string, "
-        "fetched_at timestamp_ntz, city_code string, category_code string"
-    ),
+    "price_pages": PORTAL_PAGE,
+    "probe_pages": PORTAL_PAGE,
     "crawl_log": "run_id string, city_code string, state string, logged_at timestamp_ntz",
     "price_files": "path string, run_id string, written_at timestamp_ntz, content string",
     "price_staging": f"row_id bigint, run_date date, loaded_at timestamp_ntz, {PRICE_ROW}",
     "price_table": f"price_id bigint, {STORED_PRICE}",
     "transfer_staging": TRANSFER_ROW,
     "transfer_table": f"transfer_id bigint, {STORED_TRANSFER}",
+    "shop_listings": (
+        "listing_id bigint, country string, shop string, category_code string, name string, barcode string"
+    ),
     "pages": "page_id bigint, url string, html string",
 }
 

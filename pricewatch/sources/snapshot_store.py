@@ -1,12 +1,15 @@
 """The folder of CSV price snapshots, one per run and city.
 
-Three things are written for each attempt, in this order and under one tag::
+These things are written for each attempt, in this order and under one tag::
 
     outcomes/<attempt>/                                  every city looked at, with its error if it failed
-    files/<attempt>/run=<run_id>/code=<city>/part-*.csv  the complete cities
+    prices/<attempt>/                                    the prices of the complete cities, as Parquet
+    files/<attempt>/run=<run_id>/code=<city>/part-*.csv  the same prices, as exactly one file per city
     manifest/<attempt>/                                  the complete cities and where their files are
 
-A city counts as written once it is in the manifest, which never happens before its data is complete.
+A city counts as written once it is in the manifest, which never happens before its data is complete. ``homes``
+holds what each run's home page said. Like the outcomes it records in ``n_pages`` how many fetches it had seen,
+so that nothing is parsed again until a new one arrives.
 """
 
 from uuid import uuid4
@@ -15,11 +18,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators.conform import accepted, rejected
-from pricewatch.operators.joins import lacking_key, lookup
+from pricewatch.operators.joins import lacking_key, salted_lookup
 from pricewatch.schemas import CITY_RUN
 from pricewatch.sources.tables import read_whole_files
-from pricewatch.sources.versioned import CommitFolder, LogTable
-from pricewatch.sources.workspace import materialize
+from pricewatch.sources.versioned import CommitFolder, KeyedTable, LogTable
 
 CSV_COLUMNS = ("city_code", "city", "name", "price", "category_code", "category")
 
@@ -27,16 +29,20 @@ CSV_COLUMNS = ("city_code", "city", "name", "price", "category_code", "category"
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MAX_FOLDER_NAME = 200
 _CITY_SUMMARY = "run_id string, city_code string, city string, n_rows bigint, price_sum double"
+_PRICE = (
+    "run_id string, city_code string, city string, name string, price double, category_code string, "
+    "category string, line bigint"
+)
+_LISTED_CITY = "run_id string, city_code string, city string, error string, n_pages bigint"
 
 
 class SnapshotStore:
-    """A city with more than ``rows_per_file`` rows is written as several files, each with the header."""
-
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 250_000):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._rows_per_file = rows_per_file
+        self.homes = KeyedTable(spark, f"{path}/homes", ["run_id"], _LISTED_CITY)
+        self._outcomes = LogTable(spark, f"{path}/outcomes", f"{_CITY_SUMMARY}, error string, n_pages bigint")
+        self._prices = LogTable(spark, f"{path}/prices", _PRICE)
         self._files = CommitFolder(spark, f"{path}/files")
-        self._outcomes = LogTable(spark, f"{path}/outcomes", f"{_CITY_SUMMARY}, error string")
         self._manifest = LogTable(spark, f"{path}/manifest", f"{_CITY_SUMMARY}, location string")
 
     def write(self, outcomes: DataFrame, prices: DataFrame) -> None:
@@ -46,7 +52,8 @@ class SnapshotStore:
         """
         attempt = uuid4().hex[:12]
         complete = accepted(self._outcomes.append(outcomes, attempt))
-        self._files.write(self._csv_writer(complete, prices), attempt)
+        prices = self._prices.append(salted_lookup(prices, complete, CITY_RUN, ["line"], "left_semi"), attempt)
+        self._files.write(_csv_writer(complete, prices), attempt)
         self.recover()
 
     def recover(self) -> None:
@@ -56,17 +63,29 @@ class SnapshotStore:
             if commit.tag not in listed:
                 folder = F.lit(commit.path.rpartition("/")[2])
                 location = F.format_string("%s/run=%s/code=%s", folder, *map(_folder_name, CITY_RUN))
-                complete = accepted(self._outcomes.read(commit.tag))
+                complete = accepted(self._outcomes.read([commit.tag]))
                 self._manifest.append(complete.withColumn("location", location), commit.tag)
 
     def manifest(self) -> DataFrame:
-        """One row per written city; ``location`` is the folder of its files, below ``files/``."""
+        """One row per written city; ``location`` is the folder of its file, below ``files/``."""
         return self._manifest.read()
 
+    def cities(self) -> DataFrame:
+        """Rows ``(run_id, city_code, city)`` for the cities on all good home pages."""
+        return self.homes.read().where("city_code IS NOT NULL").select(*CITY_RUN, "city")
+
+    def prices(self) -> DataFrame:
+        """The rows of all written files, with their ``run_id``."""
+        return self._prices.read(self._manifest.tags()).drop("line")
+
+    def failed_attempts(self) -> DataFrame:
+        return rejected(self._outcomes.read())
+
     def failures(self) -> DataFrame:
-        """The cities that were tried and are not written, each with an error that it met."""
-        unwritten = lacking_key(rejected(self._outcomes.read()), self.manifest(), CITY_RUN)
-        return unwritten.groupBy(*CITY_RUN).agg(F.min("error").alias("error"))
+        """The unwritten cities with their latest error; a run whose home page failed has a null ``city_code``."""
+        unwritten = lacking_key(self.failed_attempts(), self.manifest(), CITY_RUN)
+        cities = unwritten.groupBy(*CITY_RUN).agg(F.max_by("error", "n_pages").alias("error"))
+        return cities.union(rejected(self.homes.read()).select(*CITY_RUN, F.format_string("home: %s", "error")))
 
     def read_files(self, entries: DataFrame) -> DataFrame:
         """Rows ``(run_id, city_code, path, content)`` for the files of some rows of the manifest.
@@ -78,36 +97,24 @@ class SnapshotStore:
         located = files.withColumn("location", F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)/[^/]+\z", 1))
         return located.join(entries, "location").select(*CITY_RUN, "path", "content")
 
-    def _csv_writer(self, complete: DataFrame, prices: DataFrame) -> DataFrameWriter:
-        """Headers are written as rows, so that a city without prices gets its file too.
 
-        Neighbouring cities go to the same task, which then creates a run's folder only once. The files of one
-        city go to consecutive tasks, because two in one task would end up as one file.
-        """
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        n_files = f"greatest(1, least({tasks}, ceil(n_rows / {self._rows_per_file}))) AS n_files"
-        ranged = complete.repartitionByRange(tasks, *CITY_RUN)
-        cities = materialize(ranged.selectExpr(*CITY_RUN, n_files, "spark_partition_id() AS first_task"))
-        place = [_folder_name("run_id").alias("run"), _folder_name("city_code").alias("code"), "first_task"]
-        headers = cities.select(
-            *place,
-            F.expr("explode(sequence(0, n_files - 1)) AS file_no"),
-            F.lit(-1).alias("line"),
-            *(F.lit(column).alias(column) for column in CSV_COLUMNS),
-        )
-        records = lookup(prices, cities, CITY_RUN, "inner").select(
-            *place,
-            F.expr("pmod(xxhash64(line), n_files) AS file_no"),
-            "line",
-            *(F.col(column).cast("string") for column in CSV_COLUMNS),
-        )
-        lines = (
-            headers.unionByName(records)
-            .repartitionById(tasks, F.expr(f"int((first_task + file_no) % {tasks})"))
-            .sortWithinPartitions("run", "code", "line")
-            .select("run", "code", *CSV_COLUMNS)
-        )
-        return lines.write.format("csv").options(**_CSV_OPTIONS).partitionBy("run", "code")
+def _csv_writer(cities: DataFrame, prices: DataFrame) -> DataFrameWriter:
+    """Headers are written as rows, so that a city without prices gets its file too.
+
+    One task streams a whole city into its file, whatever its size. Neighbouring cities go to the same task, which
+    then creates a run's folder only once.
+    """
+    headers = cities.select(F.struct(*CITY_RUN).alias("place"), F.lit(-1).alias("line"), *map(F.lit, CSV_COLUMNS))
+    records = prices.select(F.struct(*CITY_RUN), "line", *(F.col(column).cast("string") for column in CSV_COLUMNS))
+    tasks = int(cities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (
+        headers.union(records)
+        .repartitionByRange(tasks, "place")
+        .withColumns({"run": _folder_name("place.run_id"), "code": _folder_name("place.city_code")})
+        .sortWithinPartitions("run", "code", "line")
+        .drop("place", "line")
+    )
+    return lines.write.format("csv").options(**_CSV_OPTIONS, maxRecordsPerFile=0).partitionBy("run", "code")
 
 
 def _folder_name(column: str) -> Column:

@@ -1,7 +1,6 @@
 """Readers of the input tables, always with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewatch.schemas import INPUT_TABLES
 from pricewatch.sources.workspace import is_file
@@ -43,16 +42,10 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if is_file(spark, path) else path)
 
 
-def read_whole_files(
-    spark: SparkSession, folders: str | list[str], pattern: str, keep_empty: bool = False
-) -> DataFrame:
-    """One row ``(path, content)`` per UTF-8 file below the folders, line ends untouched.
+def read_whole_files(spark: SparkSession, folders: str | list[str], pattern: str) -> DataFrame:
+    """One row ``(path, content)`` per UTF-8 file that a job wrote below the folders, line ends untouched.
 
-    Spark's scans pass over files of zero bytes; ``keep_empty`` brings them back from its file listing.
+    Spark passes over files of zero bytes; ``loose_files`` reads folders that may hold such.
     """
     scan = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = scan.selectExpr("input_file_name() AS url", "string(content) AS content")
-    if keep_empty:
-        listing = spark.createDataFrame([(url,) for url in scan.inputFiles()], "url string")
-        files = files.union(listing.join(files, "url", "left_anti").withColumn("content", F.lit("")))
-    return files.selectExpr("url_decode(replace(url, '+', '%2B')) AS path", "content")
+    return scan.selectExpr("url_decode(replace(input_file_name(), '+', '%2B')) AS path", "string(content) AS content")

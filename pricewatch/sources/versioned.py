@@ -12,7 +12,8 @@ They leave the ``_SUCCESS`` markers alone, since those remember the tags.
 """
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,7 +26,6 @@ from pricewatch.schemas import column_types
 from pricewatch.sources.workspace import exists, list_names
 
 _COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)-[0-9a-f]{8}-(?P<tag>[\w.-]*)")
-_APPENDED = "appended-"
 
 
 class Commit(NamedTuple):
@@ -51,7 +51,9 @@ class CommitFolder:
         if names and names[0]["kind"] != self.kind:
             raise TypeError(f"{self.path} holds a {names[0]['kind']} table, not a {self.kind} table.")
         attempts = [Commit(int(name["number"]), name["tag"], f"{self.path}/{name[0]}") for name in names]
-        return [attempt for attempt in attempts if exists(self.spark, f"{attempt.path}/_SUCCESS")]
+        # A failed attempt leaves its number to the next, so only repeated numbers and the last are in doubt.
+        uses = Counter(attempt.number for attempt in [*attempts, *attempts[-1:]])
+        return [one for one in attempts if uses[one.number] == 1 or exists(self.spark, f"{one.path}/_SUCCESS")]
 
     def tags(self) -> set[str]:
         return {commit.tag for commit in self.commits() if commit.tag}
@@ -74,6 +76,12 @@ def _next_number(commits: Sequence[Commit]) -> int:
     return commits[-1].number + 1 if commits else 0
 
 
+def _split_at_full_commit(commits: list[Commit], full_every: int) -> tuple[list[Commit], list[Commit]]:
+    """The commits before the last full one, and the rest."""
+    start = max((at for at, commit in enumerate(commits) if commit.number % full_every == 0), default=0)
+    return commits[:start], commits[start:]
+
+
 class _ParquetTable(CommitFolder):
     """With a declared schema, rows are bound by column name and the table is readable while empty."""
 
@@ -103,8 +111,8 @@ class LogTable(_ParquetTable):
         """Add the rows and return them as stored."""
         return self._write_rows(rows.select(self._columns), tag)
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        return self._read([commit.path for commit in self.commits() if tag in (None, commit.tag)])
+    def read(self, tags: Collection[str] | None = None) -> DataFrame:
+        return self._read([commit.path for commit in self.commits() if tags is None or commit.tag in tags])
 
 
 class SnapshotTable(_ParquetTable):
@@ -131,49 +139,54 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 class LedgerTable(_ParquetTable):
     """A table whose rows are open until they settle for good, as closed versions and deleted prices do.
 
-    A commit stores the rows that are open after it and those that it settled. Its cost follows the number
-    of open rows, however long the settled past has grown.
+    A commit stores only the rows that it opens and, in their final form, those that it settles. The open rows of
+    a ``key`` always settle together. Every ``full_every``-th commit changes nothing and gathers the open rows,
+    so that reading them combines few commits however long the settled past has grown.
     """
 
     kind = "ledger"
+    full_every = 64
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, is_open: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], is_open: Column):
         super().__init__(spark, path, schema)
-        self._is_open = is_open
+        self._key, self._is_open = list(key), is_open
+        self._stored_schema = f"{schema}, _commit int"
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that already has a commit is left alone."""
         if not self.commits():
-            self.replace_open(rows)
-
-    def replace_open(self, rows: DataFrame, tag: str = "") -> None:
-        """Commit what became of the open rows, together with any new ones."""
-        self._commit(rows, tag)
+            self._commit(rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Commit new rows without writing any stored row again."""
-        self._commit(rows, f"{_APPENDED}{uuid4().hex}")
+    def apply(self, changes: DataFrame, tag: str = "") -> None:
+        """Commit settled and newly opened rows together."""
+        if _next_number(self.commits()) % self.full_every == 0:
+            self._commit(self.open_rows())
+        self._commit(changes, tag)
 
     def open_rows(self) -> DataFrame:
-        return self._read(self._open_parts(self.commits()))
+        _, recent = _split_at_full_commit(self.commits(), self.full_every)
+        rows, settled = self._read(self._parts(recent, "open")), self._parts(recent[1:], "settled")
+        if settled:
+            last = self._read(settled).groupBy(self._key).agg(F.max("_commit").alias("_settled"))
+            rows = lookup(rows, last, self._key).where("_settled IS NULL OR _settled <= _commit")
+        return rows.select(self._columns)
 
     def read(self) -> DataFrame:
-        commits = self.commits()
-        return self._read(self._parts(commits, "settled") + self._open_parts(commits))
+        return self._read(self._parts(self.commits(), "settled")).select(self._columns).union(self.open_rows())
 
-    def superseded_files(self) -> list[str]:
-        commits = self.commits()
-        in_use = self._open_parts(commits)
-        return [f"{path}/part-*" for path in self._parts(commits, "open") if path not in in_use]
+    def changes(self) -> DataFrame:
+        """The rows of all changes since the seed, as they were committed."""
+        commits = [commit for commit in self.commits() if commit.number % self.full_every]
+        return self._read(self._parts(commits, "settled") + self._parts(commits, "open")).select(self._columns)
 
-    def _open_parts(self, commits: Sequence[Commit]) -> list[str]:
-        """Open rows lie in the last commit that replaced them and in the appends after it."""
-        replacements = [at for at, commit in enumerate(commits) if not commit.tag.startswith(_APPENDED)]
-        return self._parts(commits[max(replacements, default=0) :], "open")
+    def superseded_files(self) -> list[str]:
+        older, _ = _split_at_full_commit(self.commits(), self.full_every)
+        return [f"{path}/part-*" for path in self._parts(older, "open")]
 
-    def _commit(self, rows: DataFrame, tag: str) -> None:
+    def _commit(self, rows: DataFrame, tag: str = "") -> None:
+        number = F.lit(_next_number(self.commits())).alias("_commit")
         part = F.when(self._is_open, "open").otherwise("settled").alias("part")
-        self.write(rows.select(*self._columns, part).write.format("parquet").partitionBy("part"), tag)
+        self.write(rows.select(*self._columns, number, part).write.format("parquet").partitionBy("part"), tag)
 
     def _parts(self, commits: Sequence[Commit], part: str) -> list[str]:
         paths = (f"{commit.path}/part={part}" for commit in commits)
@@ -188,11 +201,12 @@ class KeyedTable(_ParquetTable):
     """
 
     kind = "keyed"
-    full_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, full_every: int = 16
+    ):
         super().__init__(spark, path, schema)
-        self._key = list(key)
+        self._key, self.full_every = list(key), full_every
         self._stored_schema = schema and f"{schema}, _deleted boolean, _commit int"
 
     def upsert(self, rows: DataFrame, tag: str = "", delete: DataFrame | None = None) -> None:
@@ -211,7 +225,7 @@ class KeyedTable(_ParquetTable):
         self.upsert(self.read().where(F.lit(False)), delete=keys)
 
     def read(self) -> DataFrame:
-        _, paths = self._split_at_last_full_commit()
+        paths = [commit.path for commit in _split_at_full_commit(self.commits(), self.full_every)[1]]
         rows = self._read(paths[:1])
         if len(paths) > 1:
             # Only the changes are grouped; while they are small the full commit is not even shuffled.
@@ -222,11 +236,4 @@ class KeyedTable(_ParquetTable):
         return rows.where(~F.col("_deleted")).drop("_deleted", "_commit")
 
     def superseded_files(self) -> list[str]:
-        paths, _ = self._split_at_last_full_commit()
-        return [f"{path}/part-*" for path in paths]
-
-    def _split_at_last_full_commit(self) -> tuple[list[str], list[str]]:
-        commits = self.commits()
-        start = max((at for at, commit in enumerate(commits) if commit.number % self.full_every == 0), default=0)
-        paths = [commit.path for commit in commits]
-        return paths[:start], paths[start:]
+        return [f"{commit.path}/part-*" for commit in _split_at_full_commit(self.commits(), self.full_every)[0]]

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pricewatch.functions.dates import utc_time
 from pricewatch.functions.status import fetch_succeeded, fetch_throttled
 from pricewatch.operators.conform import all_present
-from pricewatch.operators.joins import having_key, lookup
-from pricewatch.plans.crawl.discovery import discover_cities, listed_cities
+from pricewatch.operators.joins import having_key, lacking_key, lookup, rows_for
 from pricewatch.plans.crawl.pages import each_fetch_once, parse_trees
-from pricewatch.plans.crawl.snapshot import write_snapshots
+from pricewatch.plans.crawl.snapshot import read_new_homes, write_snapshots
 from pricewatch.schemas import CATEGORY_RUN, CITY_RUN
 from pricewatch.sources.snapshot_store import SnapshotStore
 from pricewatch.sources.tables import read_documents, spread, stream_table
-from pricewatch.sources.versioned import KeyedTable, LogTable, SnapshotTable
+from pricewatch.sources.versioned import KeyedTable, LogTable
 from pricewatch.sources.workspace import materialize, new_folder
+from pricewatch.streaming.logs import TimedLog, growing_table, in_seconds
 from pricewatch.streaming.runner import process_arrivals
 
 FETCH_COUNTS = (
@@ -24,6 +24,9 @@ FETCH_COUNTS = (
     "body_bytes bigint"
 )
 EXPECTED_PAGE = "payload_id bigint, category_code string, run_id string, city_code string, deadline timestamp_ntz"
+_ARRIVAL = (
+    "run_id string, city_code string, category_code string, period bigint, first timestamp_ntz, last timestamp_ntz"
+)
 
 
 def price_snapshot_stream(
@@ -31,7 +34,8 @@ def price_snapshot_stream(
 ) -> DataFrame:
     """Write each city's snapshot once, as soon as the crawl log reports it fetched, and list those cities.
 
-    A city is ``'written'``, ``'failed'`` (tried again on its next note) or ``'unlisted'`` on its home page.
+    A city is ``'written'``, ``'failed'`` (tried again on a note after a new fetch) or ``'unlisted'`` on its
+    home page.
     """
     output_dir = output_dir or new_folder(spark, "snapshot-stream")
     store = SnapshotStore(spark, output_dir)
@@ -39,9 +43,9 @@ def price_snapshot_stream(
 
     def apply_batch(notes: DataFrame, tag: str) -> None:
         reported = finished.append(notes.select(*CITY_RUN).distinct(), tag)
-        pages = read_documents(spark, data_dir, "price_pages")
-        cities = listed_cities(discover_cities(having_key(pages, reported, ["run_id"])))
-        write_snapshots(pages, having_key(cities, reported, CITY_RUN), store)
+        pages = rows_for(read_documents(spark, data_dir, "price_pages"), reported, ["run_id"])
+        read_new_homes(pages, store)
+        write_snapshots(pages, having_key(store.cities(), reported, CITY_RUN), store)
 
     notes = stream_table(spark, data_dir, "crawl_log", files_per_batch).where("state = 'fetched'")
     process_arrivals(notes, output_dir, apply_batch)
@@ -91,8 +95,7 @@ def fetch_health_stream(
 
 def _period(moment: Column, patience: timedelta) -> Column:
     """The number of the period, as long as the patience, in which a moment lies."""
-    seconds = (moment - utc_time(datetime.min)).cast("bigint")
-    return F.floor(seconds / patience.total_seconds())
+    return F.floor(in_seconds(moment) / patience.total_seconds())
 
 
 def expected_pages(pages: DataFrame, patience: timedelta) -> DataFrame:
@@ -135,17 +138,23 @@ def overdue_pages_stream(
     """Report the listed categories whose price page was not fetched soon enough after their tree.
 
     Only fetch times decide: a page that is delivered late still withdraws its report. While the crawl is
-    running, pass ``as_of`` to leave out the pages whose deadline is yet to come.
+    running, pass ``as_of`` to leave out the pages whose deadline is yet to come. A batch reads only the logs
+    that reach its own earliest fetch, and stores only the reports that it adds or withdraws.
     """
     output_dir = output_dir or new_folder(spark, "overdue-pages")
     patience = timedelta(minutes=patience_minutes)
-    arrivals = LogTable(spark, f"{output_dir}/arrivals")
-    awaited = SnapshotTable(spark, f"{output_dir}/awaited", EXPECTED_PAGE)
+    key = ["payload_id", "category_code"]
+    arrivals = TimedLog(spark, f"{output_dir}/arrivals", _ARRIVAL, "last")
+    reports = TimedLog(spark, f"{output_dir}/reports", EXPECTED_PAGE, "deadline")
+    awaited = growing_table(spark, f"{output_dir}/awaited", key, EXPECTED_PAGE)
 
     def apply_batch(pages: DataFrame, tag: str) -> None:
-        arrivals.append(price_list_arrivals(pages, patience), tag)
-        expected = awaited.read().unionByName(expected_pages(spread(pages), patience)).distinct()
-        awaited.replace(unmet_pages(expected, arrivals.read(), patience), tag)
+        arrived = arrivals.append(price_list_arrivals(pages, patience), tag)
+        expected = materialize(expected_pages(spread(pages), patience), spark)
+        in_time = arrivals.reaching(expected, F.col("deadline") - patience)
+        unmet = reports.append(unmet_pages(expected, in_time, patience), tag)
+        affected = having_key(reports.reaching(arrived, F.col("first")), arrived, CATEGORY_RUN)
+        awaited.upsert(unmet, tag, delete=lacking_key(affected, unmet_pages(affected, arrived, patience), key))
 
     process_arrivals(stream_table(spark, data_dir, "price_pages", files_per_batch), output_dir, apply_batch)
     return awaited.read() if as_of is None else awaited.read().where(F.col("deadline") < utc_time(as_of))

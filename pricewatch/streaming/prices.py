@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pricewatch.defaults import AUDIT_TIME, HOME_COUNTRY
 from pricewatch.operators.conform import accepted, all_present, rejected
 from pricewatch.operators.dedup import latest_by
-from pricewatch.operators.joins import having_key
+from pricewatch.operators.joins import having_key, rows_for
+from pricewatch.operators.sync import sync_changes
 from pricewatch.plans.prices.cleaning import clean_timelines, item_timeline
 from pricewatch.plans.prices.load import PRICE_COLUMNS, parse_snapshot_files
-from pricewatch.plans.prices.sync import price_table, sync_prices
+from pricewatch.plans.prices.sync import PRICE_RULES, price_table
 from pricewatch.schemas import CITY, ITEM
 from pricewatch.sources.tables import read_table, stream_table
-from pricewatch.sources.versioned import KeyedTable, LogTable, SnapshotTable
+from pricewatch.sources.versioned import KeyedTable, LogTable
 from pricewatch.sources.workspace import materialize, new_folder
 from pricewatch.streaming.runner import process_arrivals
 
@@ -47,25 +48,29 @@ def price_files_sync_stream(
 ) -> DataFrame:
     """Sync the price table with CSV snapshots as they land, and return its distinct live prices.
 
-    A file with any fault is quarantined whole, and one older than its city's newest file changes nothing.
+    A file with any fault is quarantined whole, and one older than its city's newest file changes nothing. A batch
+    compares only the cities that it brings and stores only the prices that it deletes or inserts.
     """
     output_dir = output_dir or new_folder(spark, "price-file-stream")
     table = price_table(spark, output_dir)
     table.seed(read_table(spark, data_dir, "price_table"))
     quarantine = LogTable(spark, f"{output_dir}/quarantine", "run_id string, path string, error string")
-    newest_files = SnapshotTable(spark, f"{output_dir}/newest_files", CITY_FILE)
+    newest_files = KeyedTable(spark, f"{output_dir}/newest_files", CITY, CITY_FILE)
 
     def apply_batch(files: DataFrame, tag: str) -> None:
         records = materialize(parse_snapshot_files(files.select("path", "content"), country), spark)
         checked = materialize(check_files(files, records), spark)
         quarantine.append(rejected(checked), tag)
-        contenders = newest_files.read().unionByName(accepted(checked))
-        newest = newest_files.replace(latest_by(contenders, CITY, ["run_id", "path"]), tag)
+        contenders = having_key(newest_files.read(), checked, CITY).unionByName(accepted(checked))
+        winners = materialize(latest_by(contenders, CITY, ["run_id", "path"]).join(checked, "path", "left_semi"))
+        if winners.isEmpty():
+            return
+        newest_files.upsert(winners, tag)
 
-        winners = materialize(newest.join(checked, "path", "left_semi"))
         rows = having_key(records, winners, ["path"]).where(all_present(ITEM))
         snapshot = materialize(latest_by(rows.select("record_no", *PRICE_COLUMNS), ITEM, ["record_no"]))
-        sync_prices(snapshot, table, winners.select(*CITY), now, allow_empty=True, tag=tag)
+        stored = rows_for(table.open_rows(), winners, ["city_code", "country"])
+        table.apply(sync_changes(stored, snapshot, PRICE_RULES, F.lit(True), now, allow_empty=True), tag)
 
     process_arrivals(stream_table(spark, data_dir, "price_files", files_per_batch), output_dir, apply_batch)
     return table.open_rows().where(all_present(ITEM)).select(*PRICE_COLUMNS).distinct()

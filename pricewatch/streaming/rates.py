@@ -1,8 +1,8 @@
 """Streams over rate responses and observations.
 
 A late row changes what its successors meant, and no row may be dropped for being late. So every observation
-is kept in a narrow log, and a batch rewinds each series that it touches to its own earliest row and goes on
-from there. Rows that arrive in order rewind nothing, and what lies before that point is never written again.
+is kept in a narrow log. A series whose rows arrive in order goes on from its small current state. Only a series
+with a late row is rewound to that row, and only then is the past read.
 """
 
 from collections.abc import Sequence
@@ -21,8 +21,9 @@ from pricewatch.plans.rates.extraction import extract_rates
 from pricewatch.plans.rates.observations import series_rules, valid_observations
 from pricewatch.schemas import ARRIVAL_ORDER, FETCH_ORDER, RATE_ROW, RATE_VERSION, SERIES, column_types
 from pricewatch.sources.tables import read_table, spread, stream_table
-from pricewatch.sources.versioned import KeyedTable, LogTable, SnapshotTable
+from pricewatch.sources.versioned import KeyedTable, SnapshotTable
 from pricewatch.sources.workspace import materialize, new_folder
+from pricewatch.streaming.logs import SeriesLog, growing_table
 from pricewatch.streaming.runner import process_arrivals
 
 JUMP_ALERT = (
@@ -31,28 +32,26 @@ JUMP_ALERT = (
 )
 _FETCH = "fetched_at timestamp_ntz, payload_id bigint"
 _STREAMED_VERSION = f"{RATE_VERSION}, {_FETCH}, may_change boolean"
-
-
-def _around_arrival(rows: DataFrame, arrived: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the series in a batch: those before the series' earliest row in it, and the rest."""
-    earliest = arrived.groupBy(*SERIES).agg(F.min(time).alias("earliest"))
-    touched, is_before = lookup(rows, earliest, SERIES, "inner"), F.col(time) < F.col("earliest")
-    return touched.where(is_before).drop("earliest"), touched.where(~is_before).drop("earliest")
+_STAGED_VALUE = (
+    "country string, unit string, reference_currency string, source string, staged_at timestamp_ntz, obs_id bigint, "
+    "value double"
+)
 
 
 class StreamedHistory:
     """A rate history that takes observations in any order and ends up as if they had come in order.
 
     A version remembers the fetch that opened it, so that it can be undone. The versions that were current
-    before the first fetch are kept apart as the origin, for series that are rewound all the way.
+    before the first fetch are kept apart as the origin, for series that are new to the stream or rewound all the way.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: HistoryRules):
         self._rules = rules
-        self._observations = LogTable(spark, f"{output_dir}/observations", f"{RATE_ROW}, {_FETCH}")
+        self._observations = SeriesLog(spark, output_dir, f"{RATE_ROW}, {_FETCH}", FETCH_ORDER)
         self._origin = SnapshotTable(spark, f"{output_dir}/origin", _STREAMED_VERSION)
+        self._current = KeyedTable(spark, f"{output_dir}/current", SERIES, _STREAMED_VERSION)
         key = [*SERIES, "payload_id", "may_change"]
-        self._versions = KeyedTable(spark, f"{output_dir}/history", key, _STREAMED_VERSION)
+        self._versions = growing_table(spark, f"{output_dir}/history", key, _STREAMED_VERSION)
 
     def seed(self, stored: DataFrame) -> None:
         """Give a new history its first versions; later calls change nothing."""
@@ -63,17 +62,26 @@ class StreamedHistory:
 
     def add(self, observations: DataFrame, now: datetime, tag: str) -> None:
         """Log the observations, then commit all their effects at once."""
-        arrived = self._observations.append(observations, tag)
-        _, to_apply = _around_arrival(self._observations.read(), arrived, "fetched_at")
-        opened = self._versions.read().where("payload_id IS NOT NULL")
-        standing, undone = _around_arrival(opened, arrived, "fetched_at")
-        reopened = open_versions(latest_by(standing, SERIES, FETCH_ORDER).withColumnRenamed("since", "source_date"))
-        from_origin = lacking_key(having_key(self._origin.read(), arrived, SERIES), standing, SERIES)
-        rewound = materialize(from_origin.unionByName(reopened.drop("source_date")).drop("may_change"))
-
-        to_apply = materialize(to_apply.dropDuplicates(["payload_id"]))
-        extended = extend_history(rewound, to_apply, FETCH_ORDER, self._rules, now)
-        self._versions.upsert(extended.withColumn("may_change", F.lit(True)), tag, delete=undone)
+        batch = self._observations.append(observations, tag)
+        standing, undone = having_key(self._current.read(), batch.arrived, SERIES), None
+        if batch.late is not None:
+            reopened, undone = self._rewind(batch.late)
+            standing = lacking_key(standing, batch.late, SERIES).unionByName(reopened)
+        from_origin = lacking_key(having_key(self._origin.read(), batch.arrived, SERIES), standing, SERIES)
+        start = materialize(from_origin.unionByName(standing).drop("may_change"))
+
+        extended = extend_history(start, batch.arrived.unionByName(batch.overtaken), FETCH_ORDER, self._rules, now)
+        extended = materialize(extended.withColumn("may_change", F.lit(True)))
+        self._versions.upsert(extended, tag, delete=undone)
+        self._current.upsert(extended.where(is_current()), tag)
+        self._observations.finish(batch, tag)
+
+    def _rewind(self, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For each late series, the last version from before its late row, open again, and all later versions."""
+        opened = materialize(lookup(self._versions.read().where("payload_id IS NOT NULL"), late, SERIES, "inner"))
+        last = latest_by(opened.where("fetched_at < earliest").drop("earliest"), SERIES, FETCH_ORDER)
+        reopened = open_versions(last.withColumnRenamed("since", "source_date")).drop("source_date")
+        return reopened, opened.where("fetched_at >= earliest")
 
     def read(self) -> DataFrame:
         return self._versions.read().select(*column_types(RATE_VERSION))
@@ -89,13 +97,13 @@ def fx_history_stream(
 ) -> DataFrame:
     """Fold newly arrived rate responses into the history, as if each had been merged in order of fetching."""
     output_dir = output_dir or new_folder(spark, "rate-stream")
-    quarantine = LogTable(spark, f"{output_dir}/quarantine")
+    quarantine = growing_table(spark, f"{output_dir}/quarantine", ["payload_id"])
     history = StreamedHistory(spark, output_dir, series_rules(protected_sources))
     history.seed(read_table(spark, data_dir, "fx_history"))
 
     def apply_batch(payloads: DataFrame, tag: str) -> None:
         extracted = materialize(extract_rates(spread(payloads), read_table(spark, data_dir, "fx_feeds")), spark)
-        quarantine.append(rejected(extracted), tag)
+        quarantine.upsert(rejected(extracted), tag)
         history.add(accepted(extracted), now, tag)
 
     process_arrivals(stream_table(spark, data_dir, "fx_payloads", files_per_batch), output_dir, apply_batch)
@@ -119,16 +127,14 @@ def fx_jump_alert_stream(
 ) -> DataFrame:
     """Keep one alert per staged rate that jumps from the previous one; a late row can withdraw an alert."""
     output_dir = output_dir or new_folder(spark, "jump-stream")
-    observations = LogTable(spark, f"{output_dir}/observations")
-    alerts = KeyedTable(spark, f"{output_dir}/alerts", ["obs_id"], JUMP_ALERT)
+    observations = SeriesLog(spark, output_dir, _STAGED_VALUE, ARRIVAL_ORDER)
+    alerts = growing_table(spark, f"{output_dir}/alerts", ["obs_id"], JUMP_ALERT)
 
     def apply_batch(staged: DataFrame, tag: str) -> None:
-        positive = valid_observations(staged.where("value > 0"))
-        arrived = observations.append(positive.select(*SERIES, *ARRIVAL_ORDER, "value"), tag)
-        earlier, to_check = _around_arrival(observations.read(), arrived, "staged_at")
-        sequence = materialize(latest_by(earlier, SERIES, ARRIVAL_ORDER).unionByName(to_check.distinct()))
-        _, withdrawn = _around_arrival(alerts.read(), arrived, "staged_at")
-        alerts.upsert(rate_jumps(sequence, threshold), tag, delete=withdrawn)
+        batch = observations.append(valid_observations(staged.where("value > 0")), tag)
+        sequence = materialize(observations.last_before(batch).unionByName(batch.arrived).unionByName(batch.overtaken))
+        alerts.upsert(rate_jumps(sequence, threshold), tag, delete=batch.overtaken)
+        observations.finish(batch, tag)
 
     process_arrivals(stream_table(spark, data_dir, "fx_observations", files_per_batch), output_dir, apply_batch)
     return alerts.read()
