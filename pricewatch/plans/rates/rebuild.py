@@ -1,9 +1,13 @@
 """Building a rate history anew: from observations, or by compacting or repairing the stored one."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewatch.functions.numeric import is_finite
+from pricewatch.defaults import AUDIT_TIME
+from pricewatch.functions.dates import utc_time
+from pricewatch.functions.numeric import is_finite, is_finite_positive
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.history import build_versions, collapse_days, end_day
 from pricewatch.plans.rates.daily import daily_rates, latest_since, usable_versions
@@ -11,7 +15,7 @@ from pricewatch.plans.rates.observations import invalid_observations, last_valid
 from pricewatch.schemas import ARRIVAL_ORDER, SERIES
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.versioned import publish
-from pricewatch.sources.workspace import new_folder
+from pricewatch.sources.workspace import materialize, new_folder, temporary_folder
 
 
 def fx_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,13 +64,41 @@ def fx_history_compact(spark: SparkSession, data_dir: str, output_dir: str | Non
     return publish(compact_versions(read_table(spark, data_dir, "fx_history")), f"{output_dir}/history")
 
 
-def fx_history_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_history(history: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """The repaired versions in the columns of the history, and the stored versions that decide no day of it.
+
+    A repaired version's id is a hash of its series and start. The others have an ``error``: ``'deleted'``,
+    ``'incomplete'``, ``'value'`` (not finite and positive), ``'interval'`` (covers no day) or ``'overruled'``.
+    """
+    versions = usable_versions(history, SERIES).withColumn("value", F.struct("value", "version_id"))
+    days = materialize(daily_rates(versions, SERIES, latest_since(versions)).select(*SERIES, "day", "value.*"))
+    stamps = {
+        "version_id": F.xxhash64(*SERIES, "since"),
+        "updated_at": F.when(F.col("until").isNotNull(), utc_time(now)),
+        "deleted_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    error = (
+        F.when(F.col("deleted_at").isNotNull(), "deleted")
+        .when(~all_present([*SERIES, "since", "value"]), "incomplete")
+        .when(~is_finite_positive(F.col("value")), "value")
+        .when(F.expr("until <= since"), "interval")
+        .otherwise("overruled")
+    )
+    repaired = collapse_days(days, SERIES, "day", "value").withColumns(stamps).select(history.columns)
+    left_out = history.join(days.select("version_id").distinct(), "version_id", "left_anti")
+    return repaired, left_out.withColumn("error", error)
+
+
+def fx_history_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AUDIT_TIME
+) -> DataFrame:
     """Write a history that passes the audit and gives every day the rate that the daily calendar shows.
 
     Overlaps go to the later version, gaps are bridged with the last rate, and each series ends in one current
-    version. Broken and deleted versions are left out.
+    version. Every stored version that is left out is quarantined with the reason.
     """
     output_dir = output_dir or new_folder(spark, "rate-repair")
-    versions = usable_versions(read_table(spark, data_dir, "fx_history"), SERIES)
-    repaired = collapse_days(daily_rates(versions, SERIES, latest_since(versions)), SERIES, "day", "value")
-    return publish(repaired, f"{output_dir}/history")
+    with temporary_folder(spark):
+        repaired, left_out = repair_history(read_table(spark, data_dir, "fx_history"), now)
+        publish(left_out, f"{output_dir}/quarantine")
+        return publish(repaired, f"{output_dir}/history")
