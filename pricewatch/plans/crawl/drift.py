@@ -1,120 +1,173 @@
-"""Finding responses whose structure departs from what their source usually sends.
+"""Finding responses whose structure departs from what their source used to send.
 
-A response's structure is its set of markers: tags, ``tag.class`` and ``tag#id`` for markup, member names
-and brackets for JSON, and keys for ``key=value`` lines. Text and numbers play no part. A source is a rate
-layout or a kind of portal page, since those are what share one set of selectors.
+A source is one rate feed, or one kind of page of one portal. Its baseline is learnt from its earliest runs, and
+only from responses that gave rows, so a redesign is seen however many pages it takes and however long it lasts.
+Sources with the same selectors are a family. The family tells which markers come and go with the content, which
+a feed with one response a day could not tell alone.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewatch.functions.dates import utc_time
 from pricewatch.functions.status import fetch_succeeded
-from pricewatch.operators.joins import lacking_key, lookup
-from pricewatch.plans.crawl.pages import page_errors
+from pricewatch.functions.structure import ROW_WIDTH, structure_markers
+from pricewatch.operators.joins import having_key, lacking_key, lookup
+from pricewatch.plans.crawl.pages import parse_forms, parse_home_pages, parse_price_lists, parse_trees
 from pricewatch.plans.rates.extraction import read_quotes
 from pricewatch.plans.rates.layouts import BUILT_IN_LAYOUTS
 from pricewatch.sources.tables import read_documents, read_table
-from pricewatch.sources.workspace import materialize
-
-SOURCE = ("origin", "source")
-SHAPE = (*SOURCE, "shape")
-
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
-_TAG = r"<([A-Za-z][\w-]*+)"
-_CLASSED_TAG = rf"""(?i){_TAG}[^<>]*?\sclass\s*=\s*("[^"]*+|'[^']*+|[^\s>]++)"""
-_IDENTIFIED_TAG = rf"""(?i){_TAG}[^<>]*?\sid\s*=\s*["']?([^\s"'>]++)"""
-_JSON_MEMBER = r'("[^"\\]*+")\s*+:'
-_LINE_KEY = r"(?m)^[ \t]*+([\w.-]++)[ \t]*+="
-
-
-def structure_markers(body: Column) -> Column:
-    """The sorted set of a body's markers."""
-    markup = F.regexp_replace(body, _HIDDEN, "")
-
-    def found(text: Column, pattern: str, group: int) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), group))
-
-    def qualified(pattern: str, mark: str) -> Column:
-        def markers(tag: Column) -> Column:
-            name = F.lower(F.regexp_extract(tag, pattern, 1))
-            values = found(F.regexp_extract(tag, pattern, 2), r"""[^\s"']+""", 0)
-            # Some selectors match a whole class attribute, so the order of its words counts too.
-            with_whole = F.array_append(values, F.array_join(values, mark))
-            return F.transform(with_whole, lambda value: F.concat(name, F.lit(mark), value))
-
-        return F.flatten(F.transform(found(markup, pattern, 0), markers))
-
-    # How a body ends is a marker too, which exposes the ones that were cut short.
-    tags = F.concat(found(markup, _TAG, 1), found(markup, r"(</[A-Za-z]\w*+>)\s*+\z", 1))
-    of_markup = F.concat(F.transform(tags, F.lower), qualified(_CLASSED_TAG, "."), qualified(_IDENTIFIED_TAG, "#"))
-    brackets = F.concat(found(body, r"\A\s*+([\[{])", 1), found(body, r"([\]}])\s*+\z", 1))
-    markers = (
-        F.when(body.rlike(r"\A\s*+[\[{]"), F.concat(brackets, found(body, _JSON_MEMBER, 1)))
-        .when(body.rlike(_TAG), of_markup)
-        .otherwise(F.transform(found(body, _LINE_KEY, 1), lambda key: F.concat(key, F.lit("="))))
+from pricewatch.sources.workspace import materialize, self_cleaning
+
+SOURCE = ("family", "source")
+BASELINE_RUNS = 3
+
+_SHAPE = (*SOURCE, "markers")
+_RESPONSE = (*_SHAPE, "payload_id", "fetched_at", "run", "page", "is_unreadable", "gives_rows")
+# A marker is steady if this share of the responses have it whose source has it in another response.
+_STEADY_SHARE = 0.99
+
+
+def rate_responses(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
+    """What ``drift_groups`` needs to know of rate responses. One of a layout without an extractor passes as read."""
+    quotes = read_quotes(_with_markers(payloads).join(feeds.select("feed_id", "layout"), "feed_id"), BUILT_IN_LAYOUTS)
+    facts = {
+        "family": F.col("layout"),
+        "source": F.format_string("feed %d", "feed_id"),
+        "run": F.col("run_date").cast("string"),
+        "page": F.lit(""),
+        "is_unreadable": F.expr("error <=> 'content'"),
+        "gives_rows": F.expr("NOT error <=> 'content'"),
+    }
+    return quotes.withColumns(facts).select(*_RESPONSE)
+
+
+def portal_responses(pages: DataFrame) -> DataFrame:
+    """What ``drift_groups`` needs to know of portal pages."""
+
+    def described(parse: Callable[[DataFrame], DataFrame], gives_rows: str) -> DataFrame:
+        facts = {
+            "family": F.col("kind"),
+            "source": F.regexp_extract("url", "://([^/?#]*)", 1),
+            "run": F.col("run_id"),
+            "page": F.concat_ws("/", "city_code", "category_code"),
+            "is_unreadable": F.col("error").isNotNull(),
+            "gives_rows": F.expr(f"error IS NULL AND {gives_rows}"),
+        }
+        return parse(_with_markers(pages)).withColumns(facts).select(*_RESPONSE)
+
+    kinds = [
+        described(parse_home_pages, "size(cities) > 0"),
+        described(lambda forms: parse_forms(forms, ["city_form"]), "true"),
+        described(parse_trees, "size(categories) > 0"),
+        described(parse_price_lists, "size(prices) > 0"),
+    ]
+    return reduce(DataFrame.union, kinds).dropDuplicates(["run", "payload_id"])
+
+
+def _with_markers(fetches: DataFrame) -> DataFrame:
+    answered = fetches.where(fetch_succeeded() & F.col("body").isNotNull())
+    return answered.withColumn("markers", structure_markers(F.col("body")))
+
+
+@self_cleaning
+def drift_groups(responses: DataFrame, baseline_runs: int = BASELINE_RUNS) -> DataFrame:
+    """The responses that have ``novel`` markers or have usual ones ``missing``; a group shares both and its family.
+
+    The baseline of a source is the earlier half of its runs, at most ``baseline_runs``. A response ``is_harmful`` if
+    it gives no rows, or if rows changed their width, which shifts the cells that are picked by position. A list
+    that never had rows lacks their markers by nature, and is no departure.
+    """
+    responses = materialize(responses)
+    usual, known, optional = _learn(_baseline(responses, baseline_runs))
+    shapes = materialize(responses.select(*_SHAPE).distinct())
+    found = lacking_key(shapes.withColumn("marker", F.explode("markers")), known, [*SOURCE, "marker"])
+    novel = lacking_key(found, optional, ["family", "marker"]).groupBy(*_SHAPE).agg(_listed_markers().alias("novel"))
+    compared = lookup(lookup(shapes, usual, SOURCE, "inner"), novel, _SHAPE).selectExpr(
+        *_SHAPE, "concat_ws(' ', array_except(usual, markers)) AS missing", "concat_ws(' ', novel) AS novel"
     )
-    return F.sort_array(F.array_distinct(markers))
+    departing = lookup(responses, compared.where("missing != '' OR novel != ''"), _SHAPE, "inner")
 
+    first_rows = responses.where("gives_rows").groupBy(*SOURCE, "page").agg(F.min("run").alias("first_rows"))
+    drifted = lookup(departing, first_rows, [*SOURCE, "page"]).where(
+        "novel != '' OR gives_rows OR is_unreadable OR first_rows <= run"
+    )
+    verdicts = {
+        "group_id": F.hex(F.xxhash64("family", "missing", "novel")),
+        "is_harmful": ~F.col("gives_rows") | F.col("novel").contains(ROW_WIDTH),
+    }
+    drifted = materialize(drifted.withColumns(verdicts))
+    groups = drifted.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("fetched_at").alias("first_seen"))
+    return lookup(drifted, groups, ["group_id"]).select(
+        *SOURCE, "run", "payload_id", *groups.columns, "missing", "novel", "is_unreadable", "is_harmful"
+    )
 
-def drift_groups(responses: DataFrame, usual_share: float) -> DataFrame:
-    """One row per response ``(origin, source, payload_id, fetched_at, body)`` that has drifted.
 
-    A marker is usual if at least ``usual_share`` of the source's responses have it, and a response has
-    drifted if it lacks one. Its ``novel`` markers are those that no conforming response of the source has;
-    they are the likely replacements. Responses with the same ``missing`` and ``novel`` form one group.
-    """
-    marked = responses.withColumn("markers", structure_markers(F.col("body"))).drop("body")
-    shaped = materialize(marked.dropDuplicates(["origin", "payload_id"]).withColumn("shape", F.xxhash64("markers")))
-    shapes = shaped.groupBy(*SHAPE, "markers").agg(F.count("*").alias("n"), F.min("fetched_at").alias("seen"))
-    departures = materialize(_departures(materialize(shapes), usual_share))
-    groups = departures.groupBy("group_id").agg(F.sum("n").alias("group_size"), F.min("seen").alias("first_seen"))
-    return lookup(shaped, lookup(departures, groups, ["group_id"]), SHAPE, "inner").select(
-        *SOURCE, "payload_id", "group_id", "group_size", "first_seen", "missing", "novel"
-    )
+def _baseline(responses: DataFrame, baseline_runs: int) -> DataFrame:
+    """The shapes of the baseline, each with its number ``n`` of responses. A source has about one run a day."""
+    good, own = responses.where("gives_rows"), Window.partitionBy(*SOURCE)
+    wanted = F.greatest(F.least(F.count("*").over(own) / 2, F.lit(baseline_runs)), F.lit(1))
+    runs = good.select(*SOURCE, "run").distinct().withColumn("is_early", F.rank().over(own.orderBy("run")) <= wanted)
+    early = having_key(good, runs.where("is_early"), [*SOURCE, "run"])
+    return materialize(early.groupBy(*_SHAPE).agg(F.count("*").cast("double").alias("n")))
 
 
-def _departures(shapes: DataFrame, usual_share: float) -> DataFrame:
-    """The shapes that lack a usual marker. Responses of one shape are checked once, however many they are."""
-    by_marker = shapes.withColumn("marker", F.explode("markers"))
-    totals = shapes.groupBy(*SOURCE).agg(F.sum("n").alias("total"))
-    shares = lookup(by_marker.groupBy(*SOURCE, "marker").agg(F.sum("n").alias("n")), totals, SOURCE)
+def _learn(baseline: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each source's list of ``usual`` markers, the markers known to each source, and those optional in each family."""
+    totals = baseline.groupBy(*SOURCE).agg(F.sum("n").alias("total"))
+    counts = baseline.withColumn("marker", F.explode("markers")).groupBy(*SOURCE, "marker").agg(F.sum("n").alias("n"))
+    known = materialize(lookup(counts, totals, SOURCE))
+    is_optional = F.sum(F.expr("n * (n - 1)")) < _STEADY_SHARE * F.sum(F.expr("n * (total - 1)"))
+    optional = materialize(known.groupBy("family", "marker").agg(is_optional.alias("is_optional")).where("is_optional"))
+    steady = lacking_key(known.where(F.col("n") >= _STEADY_SHARE * F.col("total")), optional, ["family", "marker"])
     # A source cannot have many more usual markers than one of its responses has markers.
-    usual = (
-        shares.where(F.col("n") >= usual_share * F.col("total"))
-        .groupBy(*SOURCE)
-        .agg(F.sort_array(F.collect_list("marker")).alias("usual"))
-    )
-    checked = lookup(shapes, usual, SOURCE, "inner").withColumn("missing", F.array_except("usual", "markers"))
-    checked = materialize(checked.drop("usual"))
-
-    drifted, checked_markers = F.size("missing") > 0, checked.withColumn("marker", F.explode("markers"))
-    unheard_of = lacking_key(checked_markers.where(drifted), checked_markers.where(~drifted), [*SOURCE, "marker"])
-    novel = unheard_of.groupBy(*SHAPE).agg(F.sort_array(F.collect_list("marker")).alias("novel"))
-    described = (
-        checked.where(drifted)
-        .join(novel, list(SHAPE), "left")
-        .selectExpr(*SHAPE, "n", "seen", "concat_ws(' ', missing) AS missing", "concat_ws(' ', novel) AS novel")
+    usual = steady.groupBy(*SOURCE).agg(_listed_markers().alias("usual"))
+    return totals.join(usual, list(SOURCE), "left"), known, optional
+
+
+def _listed_markers() -> Column:
+    return F.sort_array(F.collect_list("marker"))
+
+
+def layout_drift_groups(
+    spark: SparkSession, data_dir: str, baseline_runs: int = BASELINE_RUNS, since: datetime = datetime.min
+) -> DataFrame:
+    """Group the responses that depart from their source's earlier structure, so that one repair fixes each group.
+
+    Repair the groups that are harmful first. Afterwards, move ``since`` past the redesign to make it the baseline.
+    """
+    payloads, pages = (
+        read_documents(spark, data_dir, table).where(F.col("fetched_at") >= utc_time(since))
+        for table in ("fx_payloads", "price_pages")
     )
-    return described.withColumn("group_id", F.hex(F.xxhash64(*SOURCE, "missing", "novel")))
+    rates = rate_responses(payloads, read_table(spark, data_dir, "fx_feeds"))
+    return drift_groups(rates.union(portal_responses(pages)), baseline_runs)
 
 
-def layout_drift_groups(spark: SparkSession, data_dir: str, usual_share: float = 0.85) -> DataFrame:
-    """Group the responses that depart from their source's usual structure, so one repair fixes each group.
+def portal_redesigns(spark: SparkSession, data_dir: str, baseline_runs: int = BASELINE_RUNS) -> DataFrame:
+    """List the redesigns that the daily probe finds: departures of a portal's pages that last for consecutive runs.
 
-    ``is_unreadable`` tells whether extraction fails on a response, and so which groups to repair first.
+    The crawls supply the baseline. A redesign ``is_ongoing`` if the latest probe still saw it. A maintenance page
+    that turns up now and then is none.
     """
-    answered = fetch_succeeded() & F.col("body").isNotNull()
-    response = ["payload_id", "fetched_at", "body"]
-    feeds = read_table(spark, data_dir, "fx_feeds").select("feed_id", "layout")
-    rates = read_documents(spark, data_dir, "fx_payloads").where(answered).join(feeds, "feed_id")
-    rates = rates.withColumns({"origin": F.lit("fx_payloads"), "source": F.col("layout")})
-    portal = read_documents(spark, data_dir, "price_pages").where(answered)
-    portal = portal.withColumns({"origin": F.lit("price_pages"), "source": F.col("kind")})
-    responses = rates.select(*SOURCE, *response).union(portal.select(*SOURCE, *response))
-    drifted = materialize(drift_groups(responses, usual_share))
-
-    key = ["origin", "payload_id"]
-    rate_errors = read_quotes(rates.join(drifted, key, "left_semi"), BUILT_IN_LAYOUTS).select(*key, "error")
-    errors = rate_errors.union(page_errors(materialize(portal.join(drifted, key, "left_semi")), key))
-    verdicts = errors.groupBy(key).agg(F.expr("count(error) > 0 AS is_unreadable"))
-    return drifted.join(verdicts, key).select(*drifted.columns, "is_unreadable")
+    probes = read_documents(spark, data_dir, "probe_pages")
+    responses = materialize(portal_responses(read_documents(spark, data_dir, "price_pages").union(probes)))
+    probed = having_key(responses, probes.selectExpr("run_id AS run"), ["run"]).select(*SOURCE, "run").distinct()
+    runs = probed.withColumn("age", F.rank().over(Window.partitionBy(*SOURCE).orderBy(F.desc("run"))))
+    episodes = (
+        lookup(drift_groups(responses, baseline_runs), runs, [*SOURCE, "run"], "inner")
+        .groupBy(*SOURCE, "group_id", "missing", "novel")
+        .agg(
+            F.min("run").alias("first_run"),
+            F.max("run").alias("last_run"),
+            F.count("*").alias("n_pages"),
+            F.bool_or("is_harmful").alias("is_harmful"),
+            F.expr("min(age) = 1 AS is_ongoing"),
+            F.expr("arrays_overlap(collect_set(age), collect_set(age + 1)) AS has_lasted"),
+        )
+    )
+    return episodes.where("has_lasted").drop("has_lasted")
