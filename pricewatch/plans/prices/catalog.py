@@ -1,10 +1,10 @@
-"""One product catalogue for listings that are worded differently across cities and countries.
+"""One product catalogue for listings that are worded differently across cities, shops and countries.
 
-Names read ``description, brand, packaging and size``. Two spellings of a category are the same product if
+Two names of a category are the same product if
 
-* they have the same size and the same set of words, whatever their case, accents, order, punctuation,
-  packaging word or unit (``1 L`` is ``1000 ml``); or
-* one is a typing slip of the other: at most two edits away, with the same digits and less familiar words.
+* they have the same size and the same set of words, whatever their case, accents, order, punctuation, packaging
+  word or unit (``1,5 L`` is ``1500 ml``); or
+* one is a typing slip of the other: at most two edits away, with the same digits, and clearly less used.
 
 A slip is tied to its one best correction only, so it cannot bridge two real products. Products are
 equivalent if they differ in nothing but the brand.
@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.functions.products import PACK_SIZE, fold_name, pack_size
+from pricewatch.functions.arrays import evaluated_once
+from pricewatch.functions.products import fold_name, pack_size
 from pricewatch.functions.text import digits, words
 from pricewatch.operators.components import with_components
 from pricewatch.operators.conform import all_present
@@ -23,102 +24,126 @@ from pricewatch.operators.edit_distance import shared_patterns
 from pricewatch.operators.joins import lookup
 from pricewatch.schemas import NATIONAL_PRODUCT, PRODUCT
 from pricewatch.sources.tables import read_table, spread
-from pricewatch.sources.workspace import materialize
+from pricewatch.sources.workspace import materialize, self_cleaning
+
+# Spanish and Portuguese words for packaging and offers, and connectives; none tells one product from another.
+FILLER_WORDS = (
+    "bolsa bot botella caja envase frasco granel lata paq paquete saco caixa embalagem garrafa pacote sacola "
+    "oferta promo de del en la el y"
+).split()
+# Other spellings of the units that ``pack_size`` knows.
+UNIT_SPELLINGS = {"gr": "g", "lt": "l", "piezas": "pzas", "un": "pzas", "unidades": "pzas"}
+WORDING = ("category_code", "size", "terms")
+
+_SIZE = rf"(?<!\w|\d[.,])(?:(\d++) ?x ?)?(\d++(?:[.,]\d++)?) ?(g|kg|ml|l|pzas|{'|'.join(UNIT_SPELLINGS)})\b"
+# A correction is used at least this many times as widely as its slip.
+_SLIP_RARITY = 3
 
-# Spanish words for packaging, and connectives; neither tells one product from another.
-FILLER_WORDS = "bolsa botella caja envase frasco granel lata paquete saco de del en la el y".split()
 
-# A name is taken for a slip of a near one if it differs by a word that at most this many wordings use, or by
-# words that are this many times rarer. Two established brands that look alike stay apart.
-_RARE_WORD_WORDINGS = 3
-_SLIP_RARITY = 3
+def with_wording(names: DataFrame) -> DataFrame:
+    """Add to each ``name`` its ``folded`` text, its pack ``size`` wherever that stands, and its other ``terms``."""
+    folded = materialize(names.withColumn("folded", fold_name(F.col("name"))))
+    size = evaluated_once(F.regexp_extract("folded", _SIZE, 0), _read_size)
+    rest = F.array_join(F.split("folded", _SIZE, 2), " ")
+    return folded.withColumns({"size": size, "terms": _terms(rest)})
+
+
+def _read_size(text: Column) -> Column:
+    count, amount, unit = (F.regexp_extract(text, _SIZE, group) for group in (1, 2, 3))
+    spellings = F.map_from_arrays(F.lit(list(UNIT_SPELLINGS)), F.lit(list(UNIT_SPELLINGS.values())))
+    known_unit = F.coalesce(spellings[unit], unit)
+    parts = [F.when(count == "", "1").otherwise(count), F.translate(amount, ",", "."), known_unit]
+    size = pack_size(F.format_string(" %s x %s %s", *parts))
+    return F.concat_ws(" ", F.round(size["quantity"], 6), size["base_unit"])
+
+
+def _terms(text: Column) -> Column:
+    return F.sort_array(F.array_except(words(text), F.lit(FILLER_WORDS)))
 
 
-def wording(folded: Column) -> Column:
-    """A key for folded text that ignores word order, filler words and the unit of the pack size."""
-    size = pack_size(folded)
-    terms = F.array_except(words(F.regexp_replace(folded, PACK_SIZE, "")), F.lit(FILLER_WORDS))
-    return F.concat_ws(" ", F.sort_array(terms), F.round(size["quantity"], 6), size["base_unit"])
+def _brand(folded: Column) -> Column:
+    """The terms of the last comma-separated field after the first that has words and no number."""
+    fields = F.slice(F.split(F.regexp_replace(folded, _SIZE, " "), ","), 2, F.length(folded))
+    candidates = F.transform(F.filter(fields, lambda field: ~field.rlike(r"\d")), _terms)
+    return F.coalesce(F.try_element_at(F.filter(candidates, lambda terms: F.size(terms) > 0), F.lit(-1)), F.array())
 
 
+@self_cleaning
 def match_products(products: DataFrame) -> DataFrame:
-    """Add ``catalog_id``, ``catalog_name``, ``equivalent_id`` and ``matched_by`` to distinct products.
+    """``catalog_id``, ``catalog_name``, ``equivalent_id`` and ``matched_by`` for distinct products ``with_wording``.
 
-    ``products`` needs ``n_rows``. The catalogue name is the spelling with the most familiar words, then the
-    most used one. ``matched_by`` says how a name relates to it: ``'exact'``, ``'wording'`` or ``'slip'``.
+    ``products`` needs ``usage``: in how many cities or shops a name is listed. The catalogue name is the most used
+    spelling of the most familiar wording. ``matched_by`` says how a name relates to it: ``'exact'``, ``'wording'``
+    or ``'slip'``.
     """
-    folded = products.withColumns({"folded": fold_name(F.col("name")), "node": F.monotonically_increasing_id()})
-    text = F.col("folded")
-    worded = folded.withColumns({"wording": wording(text), "words": F.array_distinct(words(text))})
-    spellings = materialize(_with_familiarity(materialize(worded)))
-    members = with_components(spellings, _same_wording(spellings).union(_corrections(spellings)))
+    products = materialize(products)
+    wordings = products.groupBy(*WORDING).agg(F.sum("usage").alias("usage"))
+    wordings = materialize(_with_familiarity(materialize(wordings.withColumn("node", F.monotonically_increasing_id()))))
+    spellings = materialize(lookup(products, wordings.drop("usage"), WORDING))
+    members = with_components(spellings, _corrections(spellings, wordings))
 
-    best = "min_by(struct(name, folded, wording), struct(-familiarity, -n_rows, name)) AS best"
+    best = "min_by(struct(name, folded, node, size, terms), struct(-familiarity, -usage, name)) AS best"
     entries = members.groupBy("component").agg(F.expr(best))
-    unbranded = wording(F.regexp_replace("best.folded", ",.*,", " "))
     return lookup(members, entries, ["component"], "inner").select(
         *PRODUCT,
-        _stable_id(F.col("best.wording")).alias("catalog_id"),
+        _stable_id(F.col("best.terms")).alias("catalog_id"),
         F.col("best.name").alias("catalog_name"),
-        _stable_id(unbranded).alias("equivalent_id"),
-        F.expr(
-            "CASE WHEN name = best.name THEN 'exact' WHEN wording = best.wording THEN 'wording' ELSE 'slip' END"
-        ).alias("matched_by"),
+        _stable_id(F.array_except("best.terms", _brand(F.col("best.folded")))).alias("equivalent_id"),
+        F.expr("if(name = best.name, 'exact', if(node = best.node, 'wording', 'slip')) AS matched_by"),
     )
 
 
-def _stable_id(key: Column) -> Column:
-    return F.md5(F.concat_ws("/", "category_code", key))
+def _stable_id(terms: Column) -> Column:
+    return F.md5(F.concat_ws(" ", "category_code", "best.size", terms))
 
 
-def _with_familiarity(spellings: DataFrame) -> DataFrame:
-    """Add a name's ``rare_words`` and its ``familiarity``: the summed logarithms of how many wordings use each word.
+def _with_familiarity(wordings: DataFrame) -> DataFrame:
+    """Add ``familiarity``: the summed logarithms of how widely each term is used.
 
-    Between two near names, the difference says how much more common the words are in which they differ. It
-    is a decimal so that equal words give exactly equal sums.
+    Between two near wordings, the difference says how much more common the terms are in which they differ. It
+    is a decimal so that equal terms give exactly equal sums.
     """
-    terms = spellings.select("node", "wording", F.explode_outer("words").alias("word"))
-    usage = terms.groupBy("word").agg(F.count_distinct("wording").alias("n_wordings"))
-    rare_word = F.when(F.col("n_wordings") <= _RARE_WORD_WORDINGS, F.col("word"))
-    familiarity = F.sum(F.log("n_wordings").cast("decimal(8, 4)"))
-    scores = (
-        lookup(terms, usage, ["word"])
-        .groupBy("node")
-        .agg(familiarity.alias("familiarity"), F.collect_list(rare_word).alias("rare_words"))
-    )
-    return spellings.join(scores, "node")
-
-
-def _same_wording(spellings: DataFrame) -> DataFrame:
-    key = ["category_code", "wording"]
-    hubs = spellings.groupBy(key).agg(F.min("node").alias("hub"))
-    return lookup(spellings, hubs, key, "inner").selectExpr("node AS a", "hub AS b")
-
-
-def _corrections(spellings: DataFrame) -> DataFrame:
-    """Link each slip to the most familiar name within two edits of it."""
-    block = F.struct("category_code", digits(F.col("folded"))).alias("block")
-    texts = spread(spellings).select(F.col("node").alias("id"), block, F.col("folded").alias("text"))
-    patterns = materialize(shared_patterns(texts))
-    merits = spellings.selectExpr("node AS id", "struct(familiarity, n_rows, xxhash64(name), node) AS merit")
-    best = lookup(patterns, merits, ["id"]).groupBy("pattern").agg(F.max("merit").alias("best"))
-    nearest = (
-        lookup(patterns, best, ["pattern"])
-        .groupBy(F.col("id").alias("node"))
-        .agg(F.max("best")["node"].alias("b"))
-    )
+    terms = wordings.select("node", "usage", F.explode_outer("terms").alias("term"))
+    logs = terms.groupBy("term").agg(F.log(F.sum("usage")).cast("decimal(8, 4)").alias("log"))
+    return wordings.join(lookup(terms, logs, ["term"]).groupBy("node").agg(F.sum("log").alias("familiarity")), "node")
+
 
-    corrections = spellings.selectExpr("node AS b", "struct(words, familiarity) AS correction")
-    has_own_rare_word = F.expr("size(array_except(rare_words, correction.words)) > 0")
-    is_much_rarer = F.expr("correction.familiarity - familiarity") >= math.log(_SLIP_RARITY)
-    slips = lookup(nearest.join(spellings, "node"), corrections, ["b"]).where(has_own_rare_word | is_much_rarer)
-    return slips.selectExpr("node AS a", "b")
+def _corrections(spellings: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Link each wording that is a slip to its correction within two edits, as written or with its terms in order.
+
+    Of several, the one that changes the fewest terms wins, and then the most used.
+    """
+    as_written = spellings.select("node", F.concat_ws(" ", "category_code", digits(F.col("folded"))), "folded")
+    joined = F.array_join("terms", " ")
+    in_order = wordings.select("node", F.concat_ws("/", "category_code", "size", digits(joined)), joined)
+    texts = materialize(as_written.union(in_order).toDF("node", "block", "text").distinct())
+    texts = materialize(spread(texts).withColumn("id", F.monotonically_increasing_id()))
+    merits = wordings.selectExpr("node", "struct(usage, familiarity, terms, size, node) AS merit")
+    patterns = materialize(lookup(shared_patterns(texts), texts.select("id", "node").join(merits, "node"), ["id"]))
+    best = patterns.groupBy("pattern").agg(F.max("merit").alias("best"))
+    nearest = lookup(patterns, best, ["pattern"]).select("merit", "best").distinct()
+
+    is_less_listed = F.col("best.usage") >= _SLIP_RARITY * F.col("merit.usage")
+    has_rarer_terms = F.expr("best.familiarity - merit.familiarity") >= math.log(_SLIP_RARITY)
+    has_more_terms = F.size("merit.terms") > F.size("best.terms")
+    is_slip = (is_less_listed | (F.col("merit.usage") == 1)) & (has_rarer_terms | has_more_terms)
+    slips = nearest.where(is_slip & ~_is_another_word(F.col("merit.terms"), F.col("best.terms")))
+    choice = F.expr("max_by(best.node, struct(-size(array_except(merit.terms, best.terms)), best)) AS b")
+    return slips.groupBy(F.col("merit.node").alias("a")).agg(choice)
+
+
+def _is_another_word(terms: Column, corrected: Column) -> Column:
+    """Two edits turn a short word into any other, as ``con`` into ``sin``, unless they only swap its letters."""
+    wrong = F.array_join(F.array_except(terms, corrected), "")
+    right = F.array_join(F.array_except(corrected, terms), "")
+    same_letters = F.sort_array(F.split(wrong, "")) == F.sort_array(F.split(right, ""))
+    return F.length(right).between(1, 4) & (F.levenshtein(wrong, right) > 1) & ~same_letters
 
 
 def product_catalog_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match differently worded listings into one catalogue: one row per country and spelling of a product."""
     staging = read_table(spark, data_dir, "price_staging").where(all_present(PRODUCT))
-    usage = [F.count_distinct("city_code").alias("n_cities"), F.count("*").alias("n_rows")]
-    listings = materialize(staging.groupBy(*NATIONAL_PRODUCT).agg(*usage))
-    catalog = match_products(listings.groupBy(*PRODUCT).agg(F.sum("n_rows").alias("n_rows")))
-    return lookup(listings, catalog, PRODUCT, "inner")
+    counts = [F.count_distinct("city_code").alias("n_cities"), F.count("*").alias("n_rows")]
+    listings = materialize(staging.groupBy(*NATIONAL_PRODUCT).agg(*counts))
+    products = listings.groupBy(*PRODUCT).agg(F.expr("greatest(sum(n_cities), 1) AS usage"))
+    return lookup(listings, match_products(with_wording(products)), PRODUCT, "inner")
