@@ -13,7 +13,7 @@ from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
 
 
-def _rates_for(needed: DataFrame, history: DataFrame) -> DataFrame:
+def rates_for(needed: DataFrame, history: DataFrame) -> DataFrame:
     """Add the ``rate`` to those rows ``(country, day, ...)`` that have one. Only their countries are expanded."""
     versions = having_key(history, needed, ["country"])
     rates = official_dollar_rates(versions, "country", needed.agg(F.max("day")).scalar())
@@ -23,7 +23,7 @@ def _rates_for(needed: DataFrame, history: DataFrame) -> DataFrame:
 def convert_prices(staging: DataFrame, history: DataFrame) -> DataFrame:
     """Every clean price with the rate in force on its day; no rate is carried over a gap."""
     days = materialize(staging.selectExpr("country", "run_date AS day").distinct())
-    rates = materialize(_rates_for(days, history).withColumnRenamed("day", "run_date"))
+    rates = materialize(rates_for(days, history).withColumnRenamed("day", "run_date"))
     converted = lookup(clean_prices(staging), rates, ["country", "run_date"])
     return converted.selectExpr("run_date", *ITEM, "price", "rate", "price / rate AS price_usd")
 
@@ -45,7 +45,7 @@ def value_versions(table: DataFrame, history: DataFrame) -> DataFrame:
     days = F.explode(days_from(F.col("first_day"), F.col("last_day")))
     span_days = materialize(versions.select(span_key).distinct()).withColumn("day", days)
     summaries = (
-        _rates_for(span_days, history)
+        rates_for(span_days, history)
         .groupBy(span_key)
         .agg(
             F.count("*").cast("int").alias("n_days"),

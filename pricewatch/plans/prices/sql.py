@@ -27,7 +27,28 @@ city_runs AS (
 )
 """
 
-SYNCED_PRICES_SQL = f"""
+SNAPSHOT_VOLUMES_SQL = f"""
+WITH sizes AS (
+    SELECT country, city_code, run_date, count(DISTINCT (category_code, name)) FILTER ({_WHOLE_ITEM}) AS n
+    FROM price_staging WHERE city_code IS NOT NULL GROUP BY ALL
+),
+grid AS (
+    SELECT country, city_code, run_date
+    FROM (SELECT country, city_code, min(run_date) AS first_run FROM sizes GROUP BY ALL)
+    JOIN (SELECT DISTINCT run_date FROM price_staging) ON run_date >= first_run
+),
+volumes AS (
+    SELECT country, city_code, run_date, coalesce(n, 0) AS n_items,
+        max(coalesce(n, 0)) OVER (
+            PARTITION BY country, city_code ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        ) AS baseline
+    FROM grid LEFT JOIN sizes USING (country, city_code, run_date)
+)
+SELECT *, CASE WHEN n_items = 0 THEN 'missing' WHEN 2 * n_items < baseline THEN 'short' ELSE 'ok' END AS verdict
+FROM volumes
+"""
+
+_SYNC_IN_SCOPE = f"""
 WITH last_runs AS (
     FROM price_staging WHERE {_WHOLE_ITEM} QUALIFY run_date = max(run_date) OVER (PARTITION BY country, city_code)
 ),
@@ -37,7 +58,7 @@ newest AS (
 ),
 stale AS (
     SELECT country, city_code, city, category_code, category, name, price
-    FROM price_table WHERE deleted_at IS NULL AND country = 'MEX'
+    FROM price_table {{scope}} WHERE deleted_at IS NULL AND country = 'MEX'
     EXCEPT FROM newest
 ),
 doomed AS (
@@ -52,6 +73,12 @@ SELECT * FROM pruned
 UNION ALL
 SELECT *, {_NOW}, {_NOW}, NULL FROM newest ANTI JOIN (FROM pruned WHERE deleted_at IS NULL) live USING ({_ITEM})
 """
+SYNCED_PRICES_SQL = _SYNC_IN_SCOPE.format(scope="")
+
+_PASSING_CITIES = f"""
+FROM ({SNAPSHOT_VOLUMES_SQL}) volumes SEMI JOIN last_runs USING (country, city_code, run_date) WHERE verdict = 'ok'
+"""
+GUARDED_PRICES_SQL = _SYNC_IN_SCOPE.format(scope=f"SEMI JOIN ({_PASSING_CITIES}) passing USING (country, city_code)")
 
 WAREHOUSE_COUNTS_SQL = f"""
 WITH checked AS (
@@ -99,27 +126,6 @@ FROM later FULL JOIN earlier USING (run_date, {_ITEM}, previous_run)
 WHERE old_price IS DISTINCT FROM new_price
 """
 
-SNAPSHOT_VOLUMES_SQL = f"""
-WITH sizes AS (
-    SELECT country, city_code, run_date, count(DISTINCT (category_code, name)) FILTER ({_WHOLE_ITEM}) AS n
-    FROM price_staging WHERE city_code IS NOT NULL GROUP BY ALL
-),
-grid AS (
-    SELECT country, city_code, run_date
-    FROM (SELECT country, city_code, min(run_date) AS first_run FROM sizes GROUP BY ALL)
-    JOIN (SELECT DISTINCT run_date FROM price_staging) ON run_date >= first_run
-),
-volumes AS (
-    SELECT country, city_code, run_date, coalesce(n, 0) AS n_items,
-        max(coalesce(n, 0)) OVER (
-            PARTITION BY country, city_code ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
-        ) AS baseline
-    FROM grid LEFT JOIN sizes USING (country, city_code, run_date)
-)
-SELECT *, CASE WHEN n_items = 0 THEN 'missing' WHEN 2 * n_items < baseline THEN 'short' ELSE 'ok' END AS verdict
-FROM volumes
-"""
-
 PRICES_AS_OF_SQL = f"""
 SELECT as_of, {_ITEM}, price_id, price, count(*) OVER (PARTITION BY as_of, {_ITEM}) AS n_live,
     deleted_at IS NULL AS still_live
@@ -330,3 +336,15 @@ SELECT country, city_code,
     count(*) FILTER (created_at = {_NOW}) AS n_inserted
 FROM ({SYNCED_PRICES_SQL}) WHERE coalesce(deleted_at, {_NOW}) = {_NOW} GROUP BY ALL
 """
+
+PARITIES_SQL = f"""
+WITH national AS (
+    SELECT run_date, country, category_code, name, median(price) AS price, max(rate) AS rate
+    FROM ({DOLLAR_PRICES_SQL}) GROUP BY ALL
+)
+SELECT run_date, own.country, count(*) AS n_products, geomean(own.price / home.price) AS parity,
+    max(own.rate / home.rate) AS market_rate, parity / market_rate AS price_level
+FROM national own JOIN national home USING (run_date, category_code, name)
+WHERE own.country != 'MEX' AND home.country = 'MEX'
+GROUP BY run_date, own.country
+"""

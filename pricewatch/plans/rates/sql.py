@@ -245,3 +245,21 @@ SELECT * EXCLUDE (tried, fixed), if(fixed / usual_value BETWEEN 0.8 AND 1.25, tr
 FROM attempts
 QUALIFY row_number() OVER (PARTITION BY {_SERIES}, source_date ORDER BY abs(ln(fixed / usual_value)), tried) = 1
 """
+
+_FOLDED_SERIES = rf"[lower(regexp_replace(key, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) FOR key IN [{_SERIES}]]"
+REPAIRED_KEYS_SQL = f"""
+WITH configured AS (
+    SELECT {_FOLDED_SERIES} AS folded, list(DISTINCT [{_SERIES}]) AS candidates FROM fx_feeds GROUP BY folded
+),
+judged AS (
+    SELECT *,
+        CASE WHEN NOT ({_WHOLE_SERIES}) THEN 'incomplete' WHEN list_contains(candidates, [{_SERIES}]) THEN 'exact'
+            WHEN len(candidates) = 1 THEN 'repaired' WHEN len(candidates) > 1 THEN 'ambiguous' ELSE 'unknown'
+        END AS state,
+        if(state = 'repaired', candidates[1], [{_SERIES}]) AS series
+    FROM (SELECT DISTINCT *, {_FOLDED_SERIES} AS folded FROM fx_observations) LEFT JOIN configured USING (folded)
+)
+SELECT obs_id, run_date, staged_at, source_date, value, series[2] AS unit, series[3] AS reference_currency,
+    series[4] AS source, series[1] AS country, state
+FROM judged
+"""
