@@ -86,6 +86,14 @@ class Crawl:
                 ]
         return complete
 
+    def home_errors(self) -> dict[str, str | None]:
+        """The error of each run's latest home page, for all runs with a page."""
+        errors = {run: page["error"] for (run,), page in last_per(self.pages("home"), ["run_id"]).items()}
+        return {page["run_id"]: errors.get(page["run_id"], "missing") for page in self._tables["price_pages"]}
+
+    def failed_runs(self) -> set[tuple]:
+        return {(run, None) for run, error in self.home_errors().items() if error}
+
     def _noted(self, state: str) -> set[tuple]:
         return {key_of(note, CITY_RUN) for note in self._tables["crawl_log"] if note["state"] == state}
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
@@ -71,6 +72,30 @@ def table_after_pages(tables) -> list[dict]:
     return table + [{**row, "created_at": NOW, "updated_at": NOW, "deleted_at": None} for row in snapshot.values()]
 
 
+def sync_run_by_run(stored: list[dict], staging: list[dict]) -> tuple[list[dict], list[dict]]:
+    """The table after syncing each run's cities in turn, and the log of its deletes and inserts."""
+
+    def content(row: dict) -> tuple:
+        return row["city"], row["category"], row["price"] if row["price"] == row["price"] else "NaN"
+
+    table, log = [dict(row) for row in stored], []
+    whole = [row for row in staging if None not in key_of(row, ITEM)]
+    for (run,), rows in sorted(grouped(whole, ["run_date"]).items()):
+        now, snapshot = datetime(run.year, run.month, run.day), last_per(rows, ITEM, ["row_id"])
+        cities = {item[:2] for item in snapshot}
+        live = grouped((row for row in table if not row["deleted_at"] and None not in key_of(row, ITEM)), ITEM)
+        for item, copies in list(live.items()):
+            is_confirmed = item in snapshot and all(content(snapshot[item]) == content(row) for row in copies)
+            if item[:2] in cities and not is_confirmed:
+                for row in live.pop(item):
+                    row.update(updated_at=now, deleted_at=now)
+                    log.append({**row, "run_date": run, "action": "delete"})
+        for item in snapshot.keys() - live.keys():
+            table.append({**snapshot[item], "created_at": now, "updated_at": now, "deleted_at": None})
+            log.append({**table[-1], "action": "insert"})
+    return table, log
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     while a and b and a[0] == b[0]:
         a, b = a[1:], b[1:]

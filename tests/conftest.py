@@ -21,6 +21,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.buffer.pageSize": "1m",
+        # Tests run thousands of tiny plans, for which thorough compiling costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -33,6 +37,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.001.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -276,6 +276,7 @@ def _odd_rows() -> dict[str, list[dict]]:
     rows["price_files"] = _snapshot_files()
     bodies = [None, "", "<p><b><A>x</a>", "<style><a href=1></style><a href='?a=1&amp;b=2'>x</a><a href=/x/>y</a><a"]
     rows["pages"] = [{"page_id": -at, "html": body} for at, body in enumerate(bodies, 1)]
+    rows["probe_pages"], rows["shop_listings"] = [], []
     return rows
 
 

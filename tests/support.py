@@ -10,7 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from pricewatch.plans.prices.sql import CLEAN_PRICES_SQL
 from pricewatch.schemas import INPUT_TABLES, column_types
@@ -86,15 +86,29 @@ def _close(a: object, b: object, tolerance: float) -> bool:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Give settings that the test session leaves unset a value for the length of a block."""
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
+def tables_opened() -> Iterator[set[str]]:
+    """Collect the Parquet paths that are opened for reading within the block."""
+    paths, read = set(), DataFrameReader.parquet
+
+    def note_and_read(reader: DataFrameReader, *opened: str) -> DataFrame:
+        paths.update(opened)
+        return read(reader, *opened)
+
+    with mock.patch.object(DataFrameReader, "parquet", note_and_read):
+        yield paths
+
+
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """Collect the plans of the frames that are written within the block."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def note_and_start(writer: DataFrameWriter, frame: DataFrame) -> None:
+        plans.append(frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+        start(writer, frame)
+
+    with mock.patch.object(DataFrameWriter, "__init__", note_and_start):
+        yield plans
 
 
 def final_plan(frame: DataFrame) -> str:

@@ -8,7 +8,8 @@ from pricewatch.plans.crawl import sql as crawl_sql
 from pricewatch.plans.prices import sql as prices_sql
 from pricewatch.plans.rates import sql as rates_sql
 from pricewatch.plans.transfers import sql as transfers_sql
-from tests.support import assert_rows, final_plan, settings
+from pricewatch.sources.workspace import settings
+from tests.support import assert_rows, final_plan
 
 JOBS = find_jobs()
 STATEMENTS = {
@@ -57,7 +58,9 @@ STATEMENTS = {
     "similar_city_assortments": prices_sql.SIMILAR_ASSORTMENTS_SQL,
     "daily_clean_prices": prices_sql.CLEAN_PRICES_SQL,
     "fx_suspect_quotes": rates_sql.SUSPECT_QUOTES_SQL,
-    "fx_history_repair": rates_sql.REPAIRED_HISTORY_SQL,
+    "price_guarded_sync": prices_sql.GUARDED_PRICES_SQL,
+    "fx_series_key_repair": rates_sql.REPAIRED_KEYS_SQL,
+    "purchasing_power_parity": prices_sql.PARITIES_SQL,
     "price_table_audit": prices_sql.PRICE_PROBLEMS_SQL,
     "price_sync_preview": prices_sql.SYNC_EFFECTS_SQL,
     "transfer_repeated_rows": transfers_sql.REPEATED_TRANSFERS_SQL,

@@ -1,20 +1,22 @@
 """Page extraction and snapshot jobs against one-page-at-a-time versions."""
 
-from datetime import date, datetime
-
 import pytest
+from pyspark.sql import functions as F
 
 from pricewatch.operators.conform import RejectedRowsError
-from pricewatch.plans.crawl import extraction, snapshot
+from pricewatch.operators.markup import select_html
+from pricewatch.plans.crawl import extraction
 from pricewatch.plans.crawl.discovery import build_requests, city_discovery
-from pricewatch.plans.crawl.drift import layout_drift_groups
 from pricewatch.plans.crawl.monitoring import crawl_completeness
+from pricewatch.plans.crawl.outcomes import crawl_run_outcomes
 from pricewatch.plans.crawl.snapshot import city_price_snapshot, price_snapshot_resume
 from pricewatch.sources.snapshot_store import CSV_COLUMNS, SnapshotStore
-from tests.brute_force.common import grouped, part
+from pricewatch.sources.versioned import SnapshotTable
+from pricewatch.sources.workspace import settings
+from tests.brute_force.common import part
 from tests.brute_force.crawl import link_picks, listed, selected_elements
-from tests.samples import page, price_page
-from tests.support import assert_rows, final_plan, rows_of, written_snapshots
+from tests.samples import home_page, page, price_page, tree_page
+from tests.support import assert_rows, final_plan, plans_written, rows_of, written_snapshots
 
 
 def test_form_fields(spark, tables, crawl):
@@ -60,7 +62,7 @@ def test_snapshot_job_writes_one_file_per_complete_discovered_city(spark, tables
     sizes = [(*city, len(rows)) for city, rows in complete.items()]
     assert_rows(store.manifest().select("run_id", "city_code", "n_rows"), sizes)
     failures = {(row["run_id"], row["city_code"]): row["error"] for row in rows_of(store.failures())}
-    assert failures.keys() == crawl.cities().keys() - complete.keys()
+    assert failures.keys() == crawl.cities().keys() - complete.keys() | crawl.failed_runs()
     assert {"tree: missing", "tree: content", "category 012: missing", "category 007: content"} <= {*failures.values()}
 
 
@@ -81,29 +83,76 @@ def test_restart_skips_written_cities_and_a_second_one_writes_nothing(spark, tab
     assert written_snapshots(output) == files
 
 
-def test_restart_with_too_many_pending_cities_to_broadcast(spark, tables, crawl, monkeypatch):
-    monkeypatch.setattr(snapshot, "_MAX_BROADCAST_CITIES", 0)
-    assert_rows(price_snapshot_resume(spark, tables.path), crawl.resumed())
-
-
-def test_drift_groups_each_kind_of_departure(spark, inbox):
-    # The redesigned and cut-off responses are made up for the test.
-    usual = [price_page((f"Sal {n}", str(n))) for n in range(60)]
-    renamed = [body.replace("textos_tablas", "fila") for body in usual[:3]]
-    pages = [page("r", "prices", body) for body in [*usual, *renamed, *["<h1>Volvemos pronto</h1>"] * 2, None]]
-    inbox.add("price_pages", [*pages, pages[60], page("r", "prices", "<h1>Error</h1>", status=500)])
-    quote = '[{"valor":"1","vigenciadesde":"2024-03-01"}]'
-    fetch = {"run_date": date(2024, 4, 1), "fetched_at": datetime(2024, 4, 1), "feed_id": 1, "status": 200}
-    bodies = [quote] * 30 + [quote.replace("valor", "tasa")] * 2 + [quote[:-5]]
-    inbox.add("fx_payloads", [{**fetch, "payload_id": at, "body": body} for at, body in enumerate(bodies)])
-    inbox.add("fx_feeds", [{"feed_id": 1, "layout": "json_array"}])
-
-    groups = grouped(rows_of(layout_drift_groups(spark, inbox.path)), ["group_id"]).values()
-    assert all(len(rows) == rows[0]["group_size"] for rows in groups)
-    found = {(rows[0]["source"], len(rows)): (rows[0]["novel"], rows[0]["is_unreadable"]) for rows in groups}
-    assert found == {
-        ("prices", 3): ("tr.fila tr.par.fila", False),
-        ("prices", 2): ("</h1> h1", False),
-        ("json_array", 2): ('"tasa"', True),
-        ("json_array", 1): ("", True),
-    }
+def test_restart_with_too_many_pending_cities_to_broadcast(spark, tables, crawl):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(price_snapshot_resume(spark, tables.path), crawl.resumed())
+
+
+def city_pages(run, city, name, price):
+    tree = page(run, "tree", tree_page(("007", name)), city)
+    return [tree, page(run, "prices", price_page((name, price)), city, "007")]
+
+
+@pytest.fixture
+def forbid_parsing(monkeypatch):
+    """From the call on, a job fails if it parses a page that has the word in it."""
+
+    def forbid(word):
+        def guarded(body, **selections):
+            return select_html(F.when(body.contains(word), F.raise_error("parsed again")).otherwise(body), **selections)
+
+        monkeypatch.setattr("pricewatch.plans.crawl.pages.select_html", guarded)
+
+    return forbid
+
+
+def test_rerun_parses_only_what_is_new(spark, inbox, output, forbid_parsing):
+    cities = [("01", "old"), ("02", "old"), ("03", "old")]
+    inbox.add("price_pages", [page("r1", "home", home_page(*cities)), *city_pages("r1", "01", "old", "1")])
+    inbox.add("price_pages", [*city_pages("r1", "02", "old", "?"), *city_pages("r1", "03", "retried", "?")])
+    assert city_price_snapshot(spark, inbox.path, output).count() == 1
+
+    forbid_parsing("old")
+    inbox.add("price_pages", [page("r2", "home", home_page(("01", "Sur"))), *city_pages("r2", "01", "new", "2")])
+    with plans_written() as plans:
+        city_price_snapshot(spark, inbox.path, output)
+    scans = [step for plan in plans for step in plan.split("\n\n") if "ReadSchema" in step and "body:string" in step]
+    assert scans and all("EqualTo(run_id,r2)" in scan for scan in scans)
+
+    inbox.add("price_pages", city_pages("r1", "03", "retried", "3"))
+    prices = city_price_snapshot(spark, inbox.path, output).select("run_id", "city_code", "price")
+    assert_rows(prices, [("r1", "01", 1.0), ("r2", "01", 2.0), ("r1", "03", 3.0)])
+
+
+def test_failed_home_page_is_reported_and_fails_strict_mode_until_it_is_fetched_again(spark, inbox, output):
+    inbox.add("price_pages", [page("r1", "home", home_page(), status=500), page("r2", "tree", tree_page(), "01")])
+    with pytest.raises(RejectedRowsError, match="home: "):
+        city_price_snapshot(spark, inbox.path, output, strict=True)
+    assert_rows(SnapshotStore(spark, output).failures(), [("r1", None, "home: status"), ("r2", None, "home: missing")])
+    inbox.add("price_pages", [page(run, "home", home_page(), minute=1) for run in ("r1", "r2")])
+    assert_rows(city_price_snapshot(spark, inbox.path, output, strict=True), [])
+
+
+def test_every_run_gets_one_outcome(spark, inbox, output, forbid_parsing):
+    two_cities = home_page(("01", "Sur"), ("02", "Norte"))
+    homes = [page(run, "home", two_cities) for run in ("good", "half", "none", "relapse")]
+    homes += [page("relapse", "home", None, minute=1), page("deserted", "home", home_page()), homes[0]]
+    cities = [("good", "01", "stored", "?"), ("good", "02", "Sal", "1"), ("half", "01", "Sal", "1")]
+    cities += [("half", "09", "Sal", "1"), ("none", "01", "Sal", "?"), ("homeless", "01", "Sal", "1")]
+    inbox.add("price_pages", [*homes, *(one for city in cities for one in city_pages(*city))])
+    notes = [("good", "01", "written")] * 2 + [("half", "02", "fetched"), ("noted", "01", "written")]
+    inbox.add("crawl_log", [dict(zip(["run_id", "city_code", "state"], note)) for note in notes])
+
+    forbid_parsing("stored")
+    with pytest.raises(RejectedRowsError, match="'run_id': 'half'"):
+        crawl_run_outcomes(spark, inbox.path, output, strict=True)
+    expected = [
+        ("good", None, 2, 1, 1, 0, "ok"),
+        ("half", None, 2, 0, 1, 1, "partial"),
+        ("none", None, 2, 0, 0, 2, "failed"),
+        ("deserted", None, 0, 0, 0, 0, "empty"),
+        ("relapse", "content", 0, 0, 0, 0, "failed"),
+        ("homeless", "missing", 0, 0, 0, 0, "failed"),
+        ("noted", "missing", 0, 0, 0, 0, "failed"),
+    ]
+    assert_rows(SnapshotTable(spark, f"{output}/run_outcomes").read(), expected)

@@ -38,6 +38,18 @@ def test_attributes_take_any_quoting_and_case():
     assert page.attributes(0) == {"href": "/x/", "title": 'a "b"', "id": "1&2", "hidden": ""}
 
 
+@pytest.mark.parametrize(
+    ("written", "value"),
+    [
+        ("/s?q=1&region=mx&currency=MXN&section=2&copy=3", "/s?q=1&region=mx&currency=MXN&section=2&copy=3"),
+        ("&amp;&copy;&#38;&#x26;&amp;lt;", "&©&&&lt;"),
+        ("&copy &amp&notit;&unknown;&copy", "© &&notit;&unknown;©"),
+    ],
+)
+def test_attribute_references_without_a_semicolon_do_not_break_query_strings(written, value):
+    assert Page(f'<a href="{written}">').attributes(0) == {"href": value}
+
+
 @pytest.mark.parametrize("piece", ["<b>", "<a ", "<!--", '<a b="', "</x>", "<script>", "<table><td>", "<b></i>"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()

@@ -9,7 +9,6 @@ import pytest
 from pricewatch.operators.components import with_components
 from pricewatch.operators.edit_distance import shared_patterns
 from pricewatch.operators.set_similarity import similar_sets
-from pricewatch.plans.prices.catalog import product_catalog_matching
 from pricewatch.plans.prices.cities import price_levels
 from pricewatch.plans.rates.chains import fx_usd_chains
 from tests.brute_force import prices, rates
@@ -90,23 +89,3 @@ def test_dollar_chains_follow_long_chains_and_survive_loops(spark, inbox):
         versions.append({**versions[0], "version_id": -at, "reference_currency": "USD", **unusable})
     inbox.add("fx_history", versions)
     assert_rows(fx_usd_chains(spark, inbox.path), rates.dollar_chains(inbox))
-
-
-def test_catalog_unites_wordings_and_slips_but_not_brands_or_sizes(spark, inbox):
-    same = ["Leche entera, Lolaso, envase 1 L", "LECHE  ENTERA, Lólaso, botella 1000 ml", "Lolaso: leche entera 1l"]
-    same += ["Lehce entera, Lolaso, envase 1 L", "Lehce entra, Lolso, envase 1 L"]
-    other_brand, other_size = "Leche entera, Lolasa, envase 1 L", "Leche entera, Lolaso, envase 2 L"
-    brands = ("Lolaso", "Lolasa")
-    shelves = [f"{kind} entera, {brand}, lata 1 kg" for kind in ("Crema", "Nata", "Yogur") for brand in brands]
-    names = [same[0], *same, other_brand, other_size, *shelves, "", None]
-    listings = [{"country": "MEX", "city_code": "01", "category_code": "005", "name": name} for name in names]
-    inbox.add("price_staging", [*listings, {**listings[0], "country": "COL"}])
-
-    rows = rows_of(product_catalog_matching(spark, inbox.path))
-    by_name = {row["name"]: row for row in rows}
-    united = [row for row in rows if row["catalog_id"] == by_name[same[0]]["catalog_id"]]
-    assert {(row["country"], row["name"]) for row in united} == {("COL", same[0]), *(("MEX", name) for name in same)}
-    assert {row["catalog_name"] for row in united} == {same[0]}
-    assert [by_name[name]["matched_by"] for name in same] == ["exact", "wording", "wording", "slip", "slip"]
-    assert len({row["catalog_id"] for row in rows}) == len(shelves) + 4
-    assert by_name[other_brand]["equivalent_id"] == united[0]["equivalent_id"] != by_name[other_size]["equivalent_id"]

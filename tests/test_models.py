@@ -7,11 +7,12 @@ import zlib
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pricewatch.plans.models import categories, forecast, imputation, propensity, segments
 from pricewatch.plans.models.artifacts import load_model, read_scores
-from pricewatch.schemas import CATEGORY
+from pricewatch.schemas import CATEGORY, CITY, NATIONAL_PRODUCT
 from pricewatch.sources.versioned import SnapshotTable
 from tests.brute_force.common import grouped, key_of
 from tests.samples import january
@@ -140,6 +141,44 @@ def test_segments_recover_planted_zones(spark, inbox, output):
     assert np.allclose(dearest, 0.8 * math.log(2), atol=0.02)
 
 
+def median_log_error(rows, column):
+    return statistics.median(abs(math.log(row[column] / row["actual"])) for row in rows)
+
+
+def test_price_models_reach_their_bars_on_the_sample_tables(spark, data_root):
+    given = str(data_root / "sf0.01")
+    labelled = [row for row in rows_of(categories.category_from_name(spark, given)) if row["label"]]
+    assert statistics.mean(row["predicted"] == row["label"] for row in labelled) >= 0.5
+    imputed = rows_of(imputation.price_imputation(spark, given))
+    assert median_log_error(imputed, "predicted") <= 0.8 * median_log_error(imputed, "baseline")
+    chances = rows_of(propensity.price_change_propensity(spark, given))
+    hits, misses = (np.array([row["probability"] for row in chances if row["changed"] is one]) for one in (True, False))
+    assert np.mean(np.sign(hits[:, None] - misses) + 1) / 2 >= 0.58
+    assert 0.5 <= (hits.sum() + misses.sum()) / len(hits) <= 2
+
+
+def test_forecast_reaches_its_bars_on_the_sample_tables(spark, data_root):
+    def capped_error(column):
+        return statistics.mean(min(0.05, abs(math.log(row[column] / row["actual"]))) for row in rows)
+
+    rows = rows_of(forecast.fx_next_rate_forecast(spark, str(data_root / "sf0.01")))
+    assert statistics.mean(row["low"] <= row["actual"] <= row["high"] for row in rows) >= 0.8
+    assert statistics.median(math.log(row["high"] / row["low"]) for row in rows) <= 0.05
+    assert capped_error("predicted") <= 1.25 * capped_error("previous")
+
+
+def test_segments_reach_their_bars_on_the_sample_tables(spark, data_root):
+    given = Tables(data_root / "sf0.01")
+    items = pd.DataFrame(typical_prices(given)).assign(log=lambda items: np.log(items["price"]))
+    items["gap"] = items["log"] - items.groupby(list(NATIONAL_PRODUCT))["log"].transform("mean")
+    profiles = items.pivot_table("gap", list(CITY), "category_code", fill_value=0)
+    zones = pd.DataFrame(rows_of(segments.city_price_segments(spark, given.path))).set_index(list(CITY))["segment"]
+    own, means = zones[profiles.index].to_numpy(), profiles.groupby(zones).mean().to_numpy()
+    distances = ((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2)
+    assert len(means) == 5 and np.mean(distances.argmin(axis=1) == own) >= 0.95
+    assert distances[np.arange(len(own)), own].sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+
+
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [

@@ -8,11 +8,12 @@ import pytest
 
 from pricewatch.operators.sync import EmptySnapshotError
 from pricewatch.plans.prices import sql, summaries
+from pricewatch.plans.prices.change_log import price_sync_change_log
 from pricewatch.plans.prices.cities import city_price_levels
 from pricewatch.plans.prices.end_to_end import price_pages_to_table
 from pricewatch.plans.prices.load import price_warehouse_load, snapshot_csv_load
 from pricewatch.plans.prices.names import product_name_clusters
-from pricewatch.plans.prices.sync import price_snapshot_sync
+from pricewatch.plans.prices.sync import price_guarded_sync, price_snapshot_sync, price_table
 from pricewatch.schemas import CATEGORY, CITY, ITEM, PRODUCT
 from pricewatch.sources.versioned import SnapshotTable
 from tests.brute_force import prices
@@ -49,18 +50,33 @@ def test_syncing_the_same_snapshot_again_changes_nothing(spark, tables, output):
     assert_rows(SnapshotTable(spark, f"{output}/quarantine").read(), incomplete)
 
 
-def test_guarded_sync_spares_cities_whose_snapshot_is_short_or_missing(spark, inbox):
-    def item(city, name):
-        return {"country": "MEX", "city_code": city, "category_code": "007", "name": name, "price": 1.0, "row_id": 1}
+def test_guarded_sync_spares_and_reports_cities_whose_snapshot_is_short_or_missing(spark, inbox, output):
+    def items(names_by_city, **more):
+        listing = {"country": "MEX", "category_code": "007", "price": 1.0, "row_id": 1, **more}
+        return [{**listing, "city_code": city, "name": name} for city, names in names_by_city.items() for name in names]
 
-    names_on_second_day = {"whole": "abcd", "short": "a", "missing": ""}
-    stored = [item(city, name) for city in names_on_second_day for name in "abcde"]
-    listed_again = [row for row in stored if row["name"] in names_on_second_day[row["city_code"]]]
-    inbox.add("price_table", stored)
-    for day, rows in [(1, stored), (2, listed_again)]:
-        inbox.add("price_staging", [{**row, "run_date": january(day)} for row in rows])
-    synced = price_snapshot_sync(spark, inbox.path, guarded=True)
-    assert_rows(synced.where("deleted_at IS NOT NULL").select("city_code", "name"), [("whole", "e")])
+    inbox.add("price_table", items(dict.fromkeys(["whole", "short", "paused", "missing"], "abcde")))
+    inbox.add("price_staging", items({"whole": "abcde", "short": "abcde", "paused": "abce"}, run_date=january(1)))
+    inbox.add("price_staging", items({"whole": "abcd", "short": "af"}, run_date=january(2)))
+    price_guarded_sync(spark, inbox.path, output)
+    changed = price_guarded_sync(spark, inbox.path, output).where("updated_at IS NOT NULL")
+    expected = [("whole", "e", False), ("paused", "d", False), ("short", "f", True)]
+    assert_rows(changed.selectExpr("city_code", "name", "deleted_at IS NULL"), expected)
+    held_back = SnapshotTable(spark, f"{output}/held_back").read().select("city_code", "verdict", "n_items", "baseline")
+    assert_rows(held_back, [("short", "short", 2, 5), ("missing", "missing", None, None)])
+
+
+def test_change_log_equals_syncing_run_by_run_and_resumes_after_a_stop(spark, tables, output):
+    with stop_at_commit("prices", tag="2024-01-13"), pytest.raises(Stopped):
+        price_sync_change_log(spark, tables.path, output)
+    first_runs = [row for row in tables["price_staging"] if row["run_date"] < january(13)]
+    assert_rows(price_table(spark, output).read(), prices.sync_run_by_run(tables["price_table"], first_runs)[0])
+
+    table, log = prices.sync_run_by_run(tables["price_table"], tables["price_staging"])
+    assert_rows(price_sync_change_log(spark, tables.path, output), log)
+    assert_rows(price_table(spark, output).read(), table)
+    last = price_table(spark, output).commits()[-1]
+    assert spark.read.parquet(last.path).count() == sum(row["run_date"].isoformat() == last.tag for row in log)
 
 
 def test_price_sync_refuses_an_empty_snapshot(spark, inbox):
@@ -77,7 +93,8 @@ def test_chain_gives_the_same_table_when_restarted_at_each_stage(spark, tables,
     assert_rows(price_pages_to_table(spark, tables.path, output), prices.table_after_pages(tables))
     assert len(written_snapshots(output)) == len(crawl.snapshots())
     usable = {city for city, rows in crawl.snapshots().items() if all(map(prices.fits, rows))}
-    assert_rows(SnapshotTable(spark, f"{output}/left_out").read().drop("error"), crawl.cities().keys() - usable)
+    left_out = crawl.cities().keys() - usable | crawl.failed_runs()
+    assert_rows(SnapshotTable(spark, f"{output}/left_out").read().drop("error"), left_out)
 
 
 def test_chain_takes_new_runs_day_by_day_and_ignores_a_late_older_one(spark, inbox, output):

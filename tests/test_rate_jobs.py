@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from pricewatch.operators.conform import RejectedRowsError
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
-from pricewatch.plans.rates import extraction
+from pricewatch.plans.rates import extraction, sql
 from pricewatch.plans.rates.audit import audit_history, fx_late_observations
 from pricewatch.plans.rates.layouts import BUILT_IN_LAYOUTS
 from pricewatch.plans.rates.merge import fx_history_extend, fx_history_replay
@@ -17,10 +17,11 @@ from pricewatch.plans.rates.rebuild import fx_history_repair
 from pricewatch.plans.rates.refresh import fx_daily_refresh
 from pricewatch.plans.rates.saved_responses import ingest_saved_responses
 from pricewatch.plans.rates.text_lines import fx_extract_added_layout
-from pricewatch.schemas import ARRIVAL_ORDER, FETCH_ORDER
+from pricewatch.schemas import ARRIVAL_ORDER, FETCH_ORDER, INPUT_TABLES, column_types
 from pricewatch.sources.versioned import KeyedTable, SnapshotTable
+from pricewatch.sources.workspace import settings
 from tests.brute_force import rates
-from tests.support import Stopped, assert_rows, final_plan, settings, stop_at_commit
+from tests.support import Stopped, assert_rows, final_plan, stop_at_commit
 
 
 @pytest.mark.parametrize("layout", BUILT_IN_LAYOUTS)
@@ -85,18 +86,23 @@ def test_extend_equals_merging_row_by_row(spark, tables, output, rows_per_slice)
     assert_rows(SnapshotTable(spark, f"{output}/quarantine").read().select("obs_id"), invalid)
 
 
-def test_repaired_history_passes_the_audit(spark, tables):
+def test_repaired_history_has_the_stored_columns_and_the_calendar_s_rates_and_passes_the_audit(spark, tables):
     repaired = fx_history_repair(spark, tables.path)
-    assert_rows(audit_history(repaired.selectExpr("*", "xxhash64(*) AS version_id", "NULL AS deleted_at")), [])
+    assert repaired.dtypes == list(column_types(INPUT_TABLES["fx_history"]).items())
+    assert_rows(repaired.drop("version_id", "updated_at", "deleted_at"), tables.sql(sql.REPAIRED_HISTORY_SQL))
+    assert_rows(audit_history(repaired), [])
 
 
 def test_saved_responses_come_back_exactly_and_once(spark, tmp_path, output):
-    bodies = {1: " línea\r\n\r\nfin\n", 2: "\N{ZERO WIDTH NO-BREAK SPACE}[]", 3: "same", 4: "same"}
+    bodies = {1: " línea\r\n\r\nfin\n", 2: "\N{ZERO WIDTH NO-BREAK SPACE}[]", 3: "same", 4: "same", 5: ""}
     folder = tmp_path / "saved responses" / "2024-04-01"
     folder.mkdir(parents=True)
     for payload_id, body in bodies.items():
         (folder / f"7_{payload_id}.txt").write_bytes(body.encode())
     ingest_saved_responses(spark, str(folder.parent), output)
+    # A file that was ingested is not read again, so this change of equal size goes unseen.
+    (folder / "7_3.txt").write_text("SAME")
+    (folder / "7_6.txt").write_text(bodies.setdefault(6, "new"))
     expected = [(payload_id, date(2024, 4, 1), 7, body, len(body.encode())) for payload_id, body in bodies.items()]
     assert_rows(ingest_saved_responses(spark, str(folder.parent), output), expected)
 

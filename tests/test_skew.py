@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from pricewatch.operators import sequences
 from pricewatch.operators.dedup import latest_by, most_frequent, top_by
-from pricewatch.operators.joins import lacking_key, lookup
+from pricewatch.operators.joins import lacking_key, lookup, rows_for, salted_lookup
 from pricewatch.operators.quantiles import exact_quantiles
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING, GroupOrder
+from pricewatch.sources.workspace import materialize, settings
 from tests.brute_force.common import grouped
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,8 @@ def one_third_hot(spark):
 
 
 @pytest.mark.parametrize("rows_per_slice", [1, 30, 100_000])
-def test_scan_equals_a_plain_window_however_it_is_sliced(spark, skewed, skewed_rows, rows_per_slice):
+def test_scan_equals_a_plain_window_however_it_is_sliced(spark, skewed, skewed_rows, rows_per_slice, monkeypatch):
+    monkeypatch.setattr(sequences, "_BRANCHES", 8)
     with settings(spark, {ROWS_PER_SLICE_SETTING: str(rows_per_slice)}):
         order = GroupOrder(skewed, ["key"], ["day", "id"])
     value = F.col("value")
@@ -91,6 +93,22 @@ def test_join_to_a_large_summary_splits_the_hot_key(spark, one_third_hot, join):
         assert "skew=true" in final_plan(joined)
 
 
+def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, one_third_hot):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(one_third_hot, one_third_hot.groupBy("key").count().where("key < 1"), ["key"], ["id"])
+        assert dict(joined.groupBy("count").agg(F.count("*")).collect()) == {20_000: 20_000, 40: 40, None: 39_960}
+        hot = joined.withColumn("task", F.spark_partition_id()).where("key = -1")
+        loads = hot.groupBy("task").agg(F.count("count"))
+        assert max(load for _, load in loads.collect()) < 11_000
+
+
+@pytest.mark.parametrize(("n_wanted", "pushed"), [(3, "In(id"), (1500, "GreaterThanOrEqual(id,0)")])
+def test_rows_for_some_keys_are_picked_at_the_scan(spark, one_third_hot, n_wanted, pushed):
+    picked = rows_for(materialize(one_third_hot), spark.range(0, 2 * n_wanted, 2), ["id"]).select("id")
+    assert_rows(picked, [(2 * n,) for n in range(n_wanted)])
+    assert pushed in final_plan(picked)
+
+
 def test_one_row_per_key_is_chosen_before_the_shuffle(skewed):
     assert "partial_max_by" in final_plan(latest_by(skewed, ["key"], ["day", "id"]))
     assert "2, Partial" in final_plan(top_by(skewed, ["key"], ["id"], 2, "place"))

@@ -16,7 +16,7 @@ from pricewatch.sources.snapshot_store import CSV_COLUMNS, SnapshotStore
 from pricewatch.sources.staging import STAGED_RATE, CountryStaging
 from pricewatch.sources.versioned import KeyedTable, LedgerTable, LogTable, SnapshotTable
 from pricewatch.sources.warehouse import insert_over_jdbc
-from pricewatch.sources.workspace import materialize, shared_folder, temporary_folder
+from pricewatch.sources.workspace import materialize, self_cleaning, settings, shared_folder, temporary_folder
 from tests.support import assert_rows
 
 ENTRY = "key string, n int"
@@ -54,30 +54,23 @@ def test_failed_write_leaves_the_old_rows(spark, entries, output):
     assert_rows(table.read().union(before), [("a", 2), ("a", 1)])
 
 
-def test_ledger_writes_settled_rows_once(spark, entries, output):
-    ledger = LedgerTable(spark, output, ENTRY, F.col("n") > 0)
-    ledger.seed(entries(("a", 0), ("b", 1), ("c", 2)))
+@pytest.mark.parametrize("full_every", [2, 64])
+def test_ledger_stores_only_changes_and_settles_all_open_rows_of_a_key(spark, entries, output, full_every):
+    ledger = LedgerTable(spark, output, ENTRY, ["key"], F.col("n") > 0)
+    ledger.full_every = full_every
+    ledger.seed(entries(("a", -1), ("a", 2), ("b", 1), ("b", 1), ("c", 1)))
     ledger.seed(entries(("ignored", 1)))
-    for _ in range(2):
-        ledger.replace_open(ledger.open_rows().withColumn("n", F.col("n") - 1))
-    assert_rows(ledger.read(), [("a", 0), ("b", 0), ("c", 0)])
-    assert_rows(ledger.open_rows(), [])
-    assert spark.read.parquet(*map(str, Path(output).glob("*/part=settled"))).count() == 3
-
-
-def test_ledger_appends_beside_its_open_rows(spark, entries, output):
-    ledger = LedgerTable(spark, output, ENTRY, F.col("n") > 0)
-    ledger.seed(entries(("a", 1)))
-    ledger.append(entries(("b", 2), ("c", 0)))
-    ledger.append(entries())
-    assert_rows(ledger.open_rows(), [("a", 1), ("b", 2)])
-    ledger.replace_open(ledger.open_rows().withColumn("n", F.col("n") - 1))
-    assert_rows(ledger.read(), [("a", 0), ("b", 1), ("c", 0)])
+    changes = [[("b", -1), ("b", -1), ("b", 2), (None, 1)], [], [("b", -2), ("c", 2)]]
+    for number, rows in enumerate(changes):
+        ledger.apply(entries(*rows), f"run-{number}")
+    ledger.apply(entries(("retried", 1)), "run-0")
+    assert_rows(ledger.open_rows(), [("a", 2), ("c", 1), ("c", 2), (None, 1)])
+    assert_rows(ledger.read().where("n < 0"), [("a", -1), ("b", -1), ("b", -1), ("b", -2)])
+    assert_rows(ledger.changes(), [row for rows in changes for row in rows])
 
 
 def test_keyed_table_replaces_and_deletes_keys_across_a_full_commit(spark, entries, output):
-    table = KeyedTable(spark, output, ["key"], ENTRY)
-    table.full_every = 3
+    table = KeyedTable(spark, output, ["key"], ENTRY, full_every=3)
     table.upsert(entries(("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 1), ("kept", 1)))
     table.upsert(entries(("a", 9), (None, 3)))
     table.upsert(entries(("a", 3)), delete=entries(("a", 0), ("b", 0)))
@@ -89,10 +82,10 @@ def test_keyed_table_replaces_and_deletes_keys_across_a_full_commit(spark, entri
 
 def test_superseded_files_are_exactly_those_that_no_read_needs(spark, entries, tmp_path):
     snapshot = SnapshotTable(spark, f"{tmp_path}/snapshot", ENTRY)
-    ledger = LedgerTable(spark, f"{tmp_path}/ledger", ENTRY, F.col("n") > 0)
+    ledger = LedgerTable(spark, f"{tmp_path}/ledger", ENTRY, ["key"], F.col("n") > 0)
     keyed = KeyedTable(spark, f"{tmp_path}/keyed", ["key"], ENTRY)
-    keyed.full_every = 2
-    for table, write in [(snapshot, snapshot.replace), (ledger, ledger.replace_open), (keyed, keyed.upsert)]:
+    keyed.full_every = ledger.full_every = 2
+    for table, write in [(snapshot, snapshot.replace), (ledger, ledger.apply), (keyed, keyed.upsert)]:
         for key in "abc":
             write(entries((key, 0), (key, 1)))
         superseded = {file for pattern in table.superseded_files() for file in glob(pattern)}
@@ -127,24 +120,26 @@ def test_jdbc_insert_declares_widths_and_bounds_connections(entries):
 
 
 @pytest.fixture
-def large_city(spark):
+def one_city(spark):
     city = ["'r' AS run_id", "'01' AS city_code", "'Sur' AS city"]
     outcome = spark.range(1).selectExpr(*city, "100L AS n_rows", "100D AS price_sum", "string(NULL) AS error")
+    outcome = outcome.withColumn("n_pages", F.lit(2).cast("bigint"))
     listing = ["string(id) AS name", "1D AS price", "'007' AS category_code", "'A' AS category", "id AS line"]
     return outcome, spark.range(100).selectExpr(*city, *listing)
 
 
-def test_large_city_is_written_as_several_headed_files(spark, large_city, output):
-    SnapshotStore(spark, output, rows_per_file=25).write(*large_city)
-    files = [list(csv.reader(path.read_text().splitlines())) for path in Path(output).rglob("*.csv")]
-    assert [tuple(file[0]) for file in files] == [CSV_COLUMNS] * 4
-    assert sorted(int(record[2]) for file in files for record in file[1:]) == list(range(100))
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_city_is_one_ordered_file_under_any_partitioning(spark, one_city, output, partitions):
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.files.maxRecordsPerFile": "10"}):
+        SnapshotStore(spark, output).write(*one_city)
+    ((header, *records),) = (csv.reader(path.read_text().splitlines()) for path in Path(output).rglob("*.csv"))
+    assert tuple(header) == CSV_COLUMNS and [int(record[2]) for record in records] == list(range(100))
 
 
-def test_files_without_a_manifest_row_count_only_after_recovery(spark, large_city, output):
+def test_files_without_a_manifest_row_count_only_after_recovery(spark, one_city, output):
     store = SnapshotStore(spark, output)
     with mock.patch.object(SnapshotStore, "recover"):
-        store.write(*large_city)
+        store.write(*one_city)
     assert store.read_files(store.manifest()).count() == 0
     store.recover()
     store.recover()
@@ -160,6 +155,17 @@ def test_temporary_folder_takes_only_its_own_tables_with_it(spark):
     assert lasting.count() == 3
 
 
+def test_self_cleaning_operator_leaves_only_its_result(spark):
+    @self_cleaning
+    def doubled_twice(rows):
+        return materialize(materialize(rows.union(rows)).withColumn("id", F.col("id") * 2))
+
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("pricewatch/*"))
+    assert_rows(doubled_twice(spark.range(1, 2)), [(2,), (2,)])
+    assert len(set(shared.glob("pricewatch/*")) - before) == 1
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

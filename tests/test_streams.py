@@ -3,14 +3,19 @@
 import random
 from datetime import datetime
 from functools import partial
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricewatch.plans.prices.sync import price_table
 from pricewatch.plans.rates.observations import series_rules
 from pricewatch.schemas import FETCH_ORDER, RATE_ROW
+from pricewatch.sources.snapshot_store import CSV_COLUMNS, SnapshotStore
 from pricewatch.sources.tables import read_table, stream_table
-from pricewatch.sources.versioned import LogTable
+from pricewatch.sources.versioned import KeyedTable, LogTable
+from pricewatch.sources.workspace import settings
 from pricewatch.streaming import sql
 from pricewatch.streaming.crawl import fetch_health_stream, overdue_pages_stream, price_snapshot_stream
 from pricewatch.streaming.prices import latest_price_stream, price_files_sync_stream
@@ -18,7 +23,8 @@ from pricewatch.streaming.rates import StreamedHistory, fx_history_stream, fx_ju
 from pricewatch.streaming.runner import TRIGGER_INTERVAL_SETTING, process_arrivals
 from tests.brute_force import prices, rates
 from tests.brute_force.common import NOW
-from tests.support import Stopped, assert_rows, rows_of, settings, stop_at_commit, written_snapshots
+from tests.samples import january, page, snapshot_file, tree_page
+from tests.support import Stopped, assert_rows, rows_of, stop_at_commit, tables_opened, written_snapshots
 
 
 @pytest.fixture
@@ -51,7 +57,7 @@ def test_rate_history(spark, rough_ride, tables, output):
     observations = rates.extracted_observations(tables)
     assert_rows(history, rates.merge_row_by_row(tables["fx_history"], observations, FETCH_ORDER))
     failures = [row for row in rates.extract(tables) if row["error"]]
-    assert_rows(LogTable(spark, f"{output}/quarantine").read().distinct(), failures)
+    assert_rows(KeyedTable(spark, f"{output}/quarantine", ["payload_id"]).read(), failures)
 
 
 @pytest.mark.parametrize("in_order", [True, False])
@@ -103,6 +109,86 @@ def test_overdue_pages(spark, rough_ride, crawl, inbox, output):
     assert_rows(overdue_pages_stream(spark, inbox.path, output, as_of=as_of), due)
 
 
+@pytest.fixture
+def deliver(spark, inbox, output):
+    """Land rows and run a stream. Gives the commits, as ``table/number``, that the batch opened of earlier batches."""
+
+    def run(job, table, rows):
+        earlier, in_batch = set(Path(output).glob("*/*")), set()
+
+        def watched(*arguments):
+            with tables_opened() as opened:
+                process_arrivals(*arguments)
+            in_batch.update(opened)
+
+        inbox.add(table, rows)
+        with mock.patch(f"{job.__module__}.process_arrivals", watched):
+            result = job(spark, inbox.path, output)
+        return result, {f"{path.parent.name}/{int(path.name[:8])}" for path in earlier if str(path) in in_batch}
+
+    return run
+
+
+def test_rate_history_reads_its_past_only_for_a_late_row(deliver, inbox):
+    def fetch(day, value):
+        body = f'[{{"valor":{value},"vigenciadesde":"{january(day)}"}}]'
+        when = {"run_date": january(day), "fetched_at": datetime(2024, 1, day)}
+        return [{"payload_id": day, "feed_id": 1, "status": 200, "body": body, **when}]
+
+    series = {"country": "MEX", "unit": "MXN", "reference_currency": "USD", "source": "bank"}
+    inbox.add("fx_feeds", [{"feed_id": 1, "layout": "json_array", **series}])
+    inbox.add("fx_history", [])
+    deliver(fx_history_stream, "fx_payloads", fetch(1, 17))
+    _, opened = deliver(fx_history_stream, "fx_payloads", fetch(3, 17))
+    assert not any(commit.startswith(("observations/", "history/")) for commit in opened)
+    history, opened = deliver(fx_history_stream, "fx_payloads", fetch(2, 18))
+    assert "observations/1" in opened and "observations/0" not in opened
+    versions = [(17.0, january(1), january(2)), (18.0, january(2), january(3)), (17.0, january(3), None)]
+    assert_rows(history.select("value", "since", "until"), versions)
+
+
+def test_jump_alerts_read_their_past_only_for_a_late_row(deliver):
+    def staged(day, value):
+        series = {"country": "MEX", "unit": "MXN", "reference_currency": "USD", "source": "bank"}
+        when = {"staged_at": datetime(2024, 1, day), "source_date": january(day)}
+        return [{**series, **when, "obs_id": day, "value": value}]
+
+    deliver(fx_jump_alert_stream, "fx_observations", staged(1, 100.0))
+    alerts, opened = deliver(fx_jump_alert_stream, "fx_observations", staged(30, 104.0) + staged(31, 52.0))
+    assert opened == {"last_observations/0"}
+    assert_rows(alerts.select("obs_id", "previous_value", "ratio"), [(30, 100.0, 1.04), (31, 104.0, 0.5)])
+    alerts, _ = deliver(fx_jump_alert_stream, "fx_observations", staged(20, 102.0))
+    assert_rows(alerts.select("obs_id"), [(31,)])
+
+
+def test_overdue_pages_leave_earlier_days_alone(spark, deliver, output):
+    def tree(day):
+        return page(f"day {day}", "tree", tree_page(("007", "A")), "01", minute=day * 1440)
+
+    deliver(overdue_pages_stream, "price_pages", [tree(0), page("day 0", "prices", "", "01", "999")])
+    overdue, opened = deliver(overdue_pages_stream, "price_pages", [tree(1)])
+    assert opened == set() and overdue.count() == 2
+    assert spark.read.parquet(*map(str, Path(output).glob("awaited/00000001-*"))).count() == 1
+
+
+def test_a_very_large_city_arrives_whole_and_a_small_file_stores_only_its_own_changes(spark, inbox, tmp_path, output):
+    city, size = ["'r1' AS run_id", "'0901' AS city_code", "'Centro' AS city"], 250_001
+    summary = [f"{size}L AS n_rows", f"{size}D AS price_sum", "string(NULL) AS error", "2L AS n_pages"]
+    outcome = spark.range(1).selectExpr(*city, *summary)
+    listing = ["string(id) AS name", "1D AS price", "'007' AS category_code", "'A' AS category", "id AS line"]
+    SnapshotStore(spark, f"{tmp_path}/snapshots").write(outcome, spark.range(size).selectExpr(*city, *listing))
+    (file,) = tmp_path.rglob("*.csv")
+    inbox.add("price_table", [])
+    inbox.add("price_files", [snapshot_file("r1", "Centro", file.read_text())])
+    assert price_files_sync_stream(spark, inbox.path, output).count() == size
+
+    for run in ("r2", "r0"):
+        inbox.add("price_files", [snapshot_file(run, "Sur", f"{','.join(CSV_COLUMNS)}\n01,Sur,{run},3,007,A")])
+        assert price_files_sync_stream(spark, inbox.path, output).count() == size + 1
+    _, _, last = price_table(spark, output).commits()
+    assert_rows(spark.read.parquet(last.path).select("city_code", "name"), [("01", "r2")])
+
+
 def test_stream_keeps_running_with_a_trigger_interval(spark, tables, inbox, output):
     sizes = []
 
