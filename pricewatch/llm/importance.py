@@ -76,7 +76,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, resampling: Resampling
 
 
 def importance_weights(rows: DataFrame, resampling: Resampling = Resampling()) -> DataFrame:
-    """``(doc_id, n_words, log_weight, score)`` for ``(doc_id, text, in_target)``, in two scans and no shuffle of texts."""
+    """``(doc_id, n_words, log_weight, score)`` for ``(doc_id, text, in_target)``, in two scans of the texts."""
     buckets = resampling.buckets
 
     def count_features(portions: Batches) -> np.ndarray:
@@ -107,7 +107,7 @@ def importance_weights(rows: DataFrame, resampling: Resampling = Resampling()) -
 
 
 def gumbel_top_k(scored: DataFrame, count: int, temperature: float = 1.0, seed: int = 0) -> DataFrame:
-    """Add ``kept``: a draw of ``count`` rows without replacement, with chances in proportion to exp(score / temperature).
+    """Add ``kept``: a draw of ``count`` rows without replacement, each weighing exp(score / temperature).
 
     The noise is a hash of ``doc_id``, so a repeated task draws the same. Equal keys go to the smaller id.
     """

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pricewatch.llm.arrays import ranges, run_starts, sum_over_texts
+from pricewatch.llm.arrays import ranges, sum_over_texts
 from pricewatch.llm.corpus import Batches, utf8
 from pricewatch.llm.words import Words, byte_table, split_words
 
@@ -95,7 +95,7 @@ def term_vectors(weighted: DataFrame, idf: np.ndarray, rank: int, power_steps: i
     """What each term adds to a passage's latent vector, from the texts ``(text, weight)``.
 
     These are the IDF times the leading right singular vectors of the matrix A that has a row per passage, of unit
-    length times the root of its weight. A stays on the executors; the driver holds matrices of terms by rank.
+    length times the root of its weight. A stays on the executors; only matrices of terms by rank leave them.
     """
     basis = np.random.default_rng(seed).standard_normal((NO_TERM + 1, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps + 1):

@@ -127,7 +127,13 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], sizes: S
     listed = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*literals)).alias("template", "row"))
     grams = _grams(listed.select("template", "row.*"), sizes)
     return grams.where(f"size = least(n_words, {sizes[-1]}) AND position + size <= n_words").selectExpr(
-        "hash", "slice(gram, 1, size) AS wording", "template", "label", "base", "n_words AS length", "position AS offset"
+        "hash",
+        "slice(gram, 1, size) AS wording",
+        "template",
+        "label",
+        "base",
+        "n_words AS length",
+        "position AS offset",
     )
 
 

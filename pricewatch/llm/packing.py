@@ -25,7 +25,7 @@ _ISLANDS = "shard bigint, island bigint, sizes array<bigint>, population array<a
 
 
 class Evolution(NamedTuple):
-    """Each island breeds ``children`` per epoch. A shard wastes half a sequence on average, so larger ones pack better."""
+    """Each island breeds ``children`` per epoch. A shard wastes about one sequence, so larger ones pack better."""
 
     shard_pieces: int = 16384
     islands: int = 3
@@ -85,7 +85,8 @@ def _best_packings(shards: DataFrame, capacity: int, evolution: Evolution) -> Da
     islands = shards.withColumn("island", island)
     for epoch in range(evolution.epochs):
         islands = map_groups(islands, ["shard", "island"], partial(_run_epoch, capacity, evolution, epoch), _ISLANDS)
-    elites = islands.selectExpr("shard", "struct(array_max(population[0]) AS last_bin, population[0] AS packing) AS elite")
+    elite = "struct(array_max(population[0]) AS last_bin, population[0] AS packing) AS elite"
+    elites = islands.selectExpr("shard", elite)
     return elites.groupBy("shard").agg(F.min("elite")["packing"].alias("packing"))
 
 

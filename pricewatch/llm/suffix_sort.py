@@ -27,7 +27,7 @@ _SHIFTS = np.array(
 
 
 def sorted_buckets(text: bytes, suffixes: np.ndarray, bucket_size: int = 1 << 16) -> Iterator[np.ndarray]:
-    """The suffix array of the given start positions, in buckets that never part suffixes with the same first 8 bytes."""
+    """The suffix array of the given starts, in buckets that never part suffixes with the same first 8 bytes."""
     padded = text + bytes(3 * PERIOD)
     quads = overlapping(padded, ">u4")
     ranks = _rank_sample(quads, len(text) + PERIOD)

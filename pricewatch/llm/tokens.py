@@ -42,7 +42,7 @@ def default_tokenizer() -> str:
 def encode(rows: DataFrame, tokenizer_file: str, end_id: int = END_ID, as_bytes: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for rows of ``corpus.texts``, in their order: the ids of the whole text, then ``end_id``.
 
-    ``ids`` is an array or, with ``as_bytes``, a string of little-endian 32-bit integers. Only the driver reads the file.
+    ``ids`` is an array or, with ``as_bytes``, little-endian 32-bit integers. Executors do not need the file.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words that this knows.
     shared = rows.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
