@@ -26,6 +26,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def smallest_connected(count: int, ends: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest that the edges from ``ends[0]`` to ``ends[1]`` connect it with."""
+    roots = np.arange(count)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return roots
+
+
 def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each address with the places where it occurs."""
     order = np.argsort(addresses, kind="stable")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from pricewatch.llm.arrays import run_starts
+from pricewatch.llm.arrays import run_starts, smallest_connected
 from pricewatch.llm.words import WHITE_SPACE, byte_table, mix, rolling, split_words
 
 _WORD_BYTES = byte_table(WHITE_SPACE, lower=True)
@@ -87,20 +87,13 @@ def estimate(left: np.ndarray, right: np.ndarray, similarity: Similarity) -> np.
 
 def plausible_leaders(signatures: np.ndarray, bucket_ends: np.ndarray, similarity: Similarity) -> np.ndarray:
     """For signatures that lie bucket by bucket: the first that each one reaches through estimates above the cut-off."""
-    cutoff, leaders = similarity.cutoff(), np.arange(len(signatures))
-    pairs, rows, distance = [np.zeros((2, 0), np.int64)], leaders, 1
+    cutoff, rows = similarity.cutoff(), np.arange(len(signatures))
+    pairs, distance = [np.zeros((2, 0), np.int64)], 1
     while len(rows := rows[rows + distance < bucket_ends[rows]]):
         close = rows[estimate(signatures[rows], signatures[rows + distance], similarity) >= cutoff]
         pairs.append(np.stack([close, close + distance]))
         distance += 1
-    ends = np.concatenate(pairs, axis=1)
-    while ends.size:
-        np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(higher := leaders[leaders], leaders):
-            leaders = higher
-        ends = leaders[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return leaders
+    return smallest_connected(len(signatures), np.concatenate(pairs, axis=1))
 
 
 def confirm(texts: list[bytes], signatures: np.ndarray, labels: np.ndarray, similarity: Similarity) -> np.ndarray:

@@ -10,6 +10,7 @@
 """
 
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewatch.llm.arrays import by_address
+from pricewatch.llm.arrays import by_address, smallest_connected
 from pricewatch.llm.corpus import (
     Batches,
     cut_by_weight,
@@ -64,13 +65,13 @@ def near_copy_classes(
     contents = materialize(only(rows, members).join(sketches.select("doc_id", "signature"), "doc_id"))
     blocked = _with_blocks(members, block_bytes)
     links = materialize(_confirmed_links(_ring_tiles(blocked), contents, similarity))
-    unfinished = blocked.where("n_blocks > 3").select(*members.columns)
     if not _block_counts(members, block_bytes).where("n_blocks > 3").isEmpty():
+        unfinished = materialize(blocked.where("n_blocks > 3").select(*members.columns))
         linkable = only(unfinished, _with_enough_shared(only(contents, unfinished), similarity))
-        labelled = materialize(with_components(linkable.withColumn("node", F.col("doc_id")), links))
-        links = links.unionByName(_confirmed_links(_stray_tiles(labelled, block_bytes), contents, similarity))
+        labelled = materialize(with_components(linkable.withColumn("node", F.col("doc_id")), _contracted(links)))
+        links = links.union(materialize(_confirmed_links(_stray_tiles(labelled, block_bytes), contents, similarity)))
 
-    classes = with_components(nodes.where("doc_id = node").select("node"), links)
+    classes = with_components(nodes.where("doc_id = node").select("node"), _contracted(links))
     return salted_lookup(nodes, classes, ["node"], ["doc_id"]).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept"
     )
@@ -180,6 +181,25 @@ def _confirmed_links(tiles: DataFrame, contents: DataFrame, similarity: Similari
     return map_groups(tiles.join(contents, "doc_id"), ["leader", "tile"], link, "a bigint, b bigint")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Stored links as stars that connect the same, which spares the search for components most of its rounds.
+
+    Each task works on a bounded number of links at a time.
+    """
+
+    def contract(batches: Batches) -> Batches:
+        waiting = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(np.stack([batch["a"], batch["b"]]))
+            if waiting and (batch is None or sum(ends.shape[1] for ends in waiting) >= _PAIRS_AT_ONCE):
+                nodes, ends = np.unique(np.concatenate(waiting, axis=1), return_inverse=True)
+                yield pa.record_batch({"a": nodes, "b": nodes[smallest_connected(len(nodes), ends.reshape(2, -1))]})
+                waiting = []
+
+    return links.coalesce(links.count() // _PAIRS_AT_ONCE + 1).mapInArrow(contract, links.schema)
+
+
 def _with_enough_shared(contents: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that share enough of their shingles, with all the others together, to reach the threshold."""
     contents = materialize(contents.select("doc_id", "text"))
