@@ -10,6 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -22,15 +23,23 @@ Job = Callable[..., DataFrame]
 _VALUE_READERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that start with ``(spark, data_dir)``, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` that start with ``(spark, data_dir)``, by name."""
+    """The jobs of ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_public = function.__module__ == module.name and not name.startswith("_")
-                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(module.name))
     return jobs
 
 
@@ -63,8 +72,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     name, destination = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

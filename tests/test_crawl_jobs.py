@@ -15,45 +15,46 @@ from pricewatch.sources.versioned import SnapshotTable
 from pricewatch.sources.workspace import settings
 from tests.brute_force.common import part
 from tests.brute_force.crawl import link_picks, listed, selected_elements
+from tests.columns import typed
 from tests.samples import home_page, page, price_page, tree_page
 from tests.support import assert_rows, final_plan, plans_written, rows_of, written_snapshots
 
 
 def test_form_fields(spark, tables, crawl):
-    assert_rows(extraction.extract_form_fields(spark, tables.path), crawl.forms())
+    assert_rows(typed(extraction.extract_form_fields)(spark, tables.path), crawl.forms())
 
 
 def test_categories(spark, tables, crawl):
     expected = listed(crawl.pages("tree"), "category_code", "category")
-    assert_rows(extraction.extract_categories(spark, tables.path), expected)
+    assert_rows(typed(extraction.extract_categories)(spark, tables.path), expected)
 
 
 def test_prices_are_parsed_once_from_a_filtered_scan(spark, tables, crawl):
-    prices = extraction.extract_prices(spark, tables.path)
+    prices = typed(extraction.extract_prices)(spark, tables.path)
     assert_rows(prices, listed(crawl.pages("prices"), "name", "price"))
     assert final_plan(prices).count("find_elements(") == 1 and "EqualTo(kind,prices)" in final_plan(prices)
 
 
 def test_selectors(spark, tables):
-    assert_rows(extraction.html_select(spark, tables.path), selected_elements(tables))
+    assert_rows(typed(extraction.html_select)(spark, tables.path), selected_elements(tables))
 
 
 def test_link_picks(spark, tables):
-    assert_rows(extraction.positional_link_picks(spark, tables.path), link_picks(tables))
+    assert_rows(typed(extraction.positional_link_picks)(spark, tables.path), link_picks(tables))
 
 
 def test_requests(spark, tables, crawl):
-    assert_rows(build_requests(spark, tables.path), crawl.requests())
+    assert_rows(typed(build_requests)(spark, tables.path), crawl.requests())
 
 
 def test_completeness(spark, tables, crawl):
-    assert_rows(crawl_completeness(spark, tables.path), crawl.completeness())
+    assert_rows(typed(crawl_completeness)(spark, tables.path), crawl.completeness())
 
 
 def test_snapshot_job_writes_one_file_per_complete_discovered_city(spark, tables, crawl, tmp_path, output):
     discovery_dir, complete = str(tmp_path / "discovery"), crawl.snapshots()
-    assert_rows(city_discovery(spark, tables.path, discovery_dir), crawl.discovery())
-    prices = city_price_snapshot(spark, tables.path, output, discovery_dir)
+    assert_rows(typed(city_discovery)(spark, tables.path, discovery_dir), crawl.discovery())
+    prices = typed(city_price_snapshot)(spark, tables.path, output, discovery_dir)
     assert_rows(prices, [row for rows in complete.values() for row in rows])
 
     files = [[part(row, CSV_COLUMNS) for row in rows] for rows in complete.values()]
@@ -74,7 +75,7 @@ def test_strict_snapshot_job_fails_after_writing_the_complete_cities(spark, tabl
 
 def test_restart_skips_written_cities_and_a_second_one_writes_nothing(spark, tables, crawl, output):
     expected = crawl.resumed()
-    assert_rows(price_snapshot_resume(spark, tables.path, output), expected)
+    assert_rows(typed(price_snapshot_resume)(spark, tables.path, output), expected)
     files = written_snapshots(output)
     assert len(files) == sum(city["state"] == "written" for city in expected)
 
@@ -145,7 +146,7 @@ def test_every_run_gets_one_outcome(spark, inbox, output, forbid_parsing):
 
     forbid_parsing("stored")
     with pytest.raises(RejectedRowsError, match="'run_id': 'half'"):
-        crawl_run_outcomes(spark, inbox.path, output, strict=True)
+        typed(crawl_run_outcomes)(spark, inbox.path, output, strict=True)
     expected = [
         ("good", None, 2, 1, 1, 0, "ok"),
         ("half", None, 2, 0, 1, 1, "partial"),

@@ -13,6 +13,7 @@ import pytest
 from pricewatch.cli import find_jobs
 from pricewatch.schemas import INPUT_TABLES, column_types
 from pricewatch.sources.versioned import SnapshotTable
+from tests.columns import typed
 from tests.support import Tables, assert_rows
 
 JOBS = find_jobs()
@@ -607,8 +608,7 @@ def test_cities_with_half_of_their_products_in_common_are_similar(spark, inbox):
     shelves = {"a": range(12), "b": range(4, 16), "c": range(9, 21), "too small": range(9)}
     listed = [{**SHELF, "city_code": city, "name": str(n)} for city, names in shelves.items() for n in names]
     inbox.add("price_table", listed)
-    similar = JOBS["similar_city_assortments"](spark, inbox.path)
-    assert similar.columns == ["country", "city_a", "city_b", "n_shared", "similarity"]
+    similar = typed(JOBS["similar_city_assortments"])(spark, inbox.path)
     assert_rows(similar, [("MEX", "a", "b", 8, 0.5)])
 
 

@@ -13,6 +13,7 @@ from pricewatch.plans.prices.cities import price_levels
 from pricewatch.plans.rates.chains import fx_usd_chains
 from tests.brute_force import prices, rates
 from tests.brute_force.common import grouped
+from tests.columns import typed
 from tests.support import assert_rows, rows_of
 
 
@@ -88,4 +89,4 @@ def test_dollar_chains_follow_long_chains_and_survive_loops(spark, inbox):
     for at, unusable in enumerate(shortcuts, 1):
         versions.append({**versions[0], "version_id": -at, "reference_currency": "USD", **unusable})
     inbox.add("fx_history", versions)
-    assert_rows(fx_usd_chains(spark, inbox.path), rates.dollar_chains(inbox))
+    assert_rows(typed(fx_usd_chains)(spark, inbox.path), rates.dollar_chains(inbox))

@@ -15,6 +15,7 @@ from pricewatch.plans.models.artifacts import load_model, read_scores
 from pricewatch.schemas import CATEGORY, CITY, NATIONAL_PRODUCT
 from pricewatch.sources.versioned import SnapshotTable
 from tests.brute_force.common import grouped, key_of
+from tests.columns import typed
 from tests.samples import january
 from tests.support import Tables, assert_rows, rows_of, typical_prices
 
@@ -133,7 +134,7 @@ def test_segments_recover_planted_zones(spark, inbox, output):
         for category in range(5)
     ]
     inbox.add("price_staging", rows + UNUSABLE)
-    found = rows_of(segments.city_price_segments(spark, inbox.path, output))
+    found = rows_of(typed(segments.city_price_segments)(spark, inbox.path, output))
     zones = {(int(row["city_code"]) % 5, row["segment"], row["n_items"]) for row in found}
     assert len(found) == 60 and sorted(zone[1:] for zone in zones) == [(segment, 5) for segment in range(5)]
     profiles = grouped(rows_of(SnapshotTable(spark, f"{output}/segment_profiles").read()), ["segment"])
@@ -147,11 +148,11 @@ def median_log_error(rows, column):
 
 def test_price_models_reach_their_bars_on_the_sample_tables(spark, data_root):
     given = str(data_root / "sf0.01")
-    labelled = [row for row in rows_of(categories.category_from_name(spark, given)) if row["label"]]
+    labelled = [row for row in rows_of(typed(categories.category_from_name)(spark, given)) if row["label"]]
     assert statistics.mean(row["predicted"] == row["label"] for row in labelled) >= 0.5
-    imputed = rows_of(imputation.price_imputation(spark, given))
+    imputed = rows_of(typed(imputation.price_imputation)(spark, given))
     assert median_log_error(imputed, "predicted") <= 0.8 * median_log_error(imputed, "baseline")
-    chances = rows_of(propensity.price_change_propensity(spark, given))
+    chances = rows_of(typed(propensity.price_change_propensity)(spark, given))
     hits, misses = (np.array([row["probability"] for row in chances if row["changed"] is one]) for one in (True, False))
     assert np.mean(np.sign(hits[:, None] - misses) + 1) / 2 >= 0.58
     assert 0.5 <= (hits.sum() + misses.sum()) / len(hits) <= 2
@@ -161,7 +162,7 @@ def test_forecast_reaches_its_bars_on_the_sample_tables(spark, data_root):
     def capped_error(column):
         return statistics.mean(min(0.05, abs(math.log(row[column] / row["actual"]))) for row in rows)
 
-    rows = rows_of(forecast.fx_next_rate_forecast(spark, str(data_root / "sf0.01")))
+    rows = rows_of(typed(forecast.fx_next_rate_forecast)(spark, str(data_root / "sf0.01")))
     assert statistics.mean(row["low"] <= row["actual"] <= row["high"] for row in rows) >= 0.8
     assert statistics.median(math.log(row["high"] / row["low"]) for row in rows) <= 0.05
     assert capped_error("predicted") <= 1.25 * capped_error("previous")

@@ -18,6 +18,7 @@ from pricewatch.schemas import CATEGORY, CITY, ITEM, PRODUCT
 from pricewatch.sources.versioned import SnapshotTable
 from tests.brute_force import prices
 from tests.brute_force.common import grouped, key_of
+from tests.columns import typed
 from tests.samples import ODD_ROWS, home_page, january, page, price_page, tree_page
 from tests.support import Stopped, assert_rows, rows_of, stop_at_commit, typical_prices, written_snapshots
 
@@ -25,7 +26,7 @@ from tests.support import Stopped, assert_rows, rows_of, stop_at_commit, typical
 def test_csv_load_stages_good_records_and_quarantines_the_rest(spark, tables, output):
     expected = [record for file in tables["price_files"] for record in prices.load_file(file)]
     assert {record["error"] for record in expected} == {None, "header", "fields", "price", "width"}
-    assert_rows(snapshot_csv_load(spark, tables.path, output), expected)
+    assert_rows(typed(snapshot_csv_load)(spark, tables.path, output), expected)
     assert_rows(SnapshotTable(spark, f"{output}/staging").read(), [row for row in expected if not row["error"]])
     assert_rows(SnapshotTable(spark, f"{output}/quarantine").read(), [row for row in expected if row["error"]])
 
@@ -58,7 +59,7 @@ def test_guarded_sync_spares_and_reports_cities_whose_snapshot_is_short_or_missi
     inbox.add("price_table", items(dict.fromkeys(["whole", "short", "paused", "missing"], "abcde")))
     inbox.add("price_staging", items({"whole": "abcde", "short": "abcde", "paused": "abce"}, run_date=january(1)))
     inbox.add("price_staging", items({"whole": "abcd", "short": "af"}, run_date=january(2)))
-    price_guarded_sync(spark, inbox.path, output)
+    typed(price_guarded_sync)(spark, inbox.path, output)
     changed = price_guarded_sync(spark, inbox.path, output).where("updated_at IS NOT NULL")
     expected = [("whole", "e", False), ("paused", "d", False), ("short", "f", True)]
     assert_rows(changed.selectExpr("city_code", "name", "deleted_at IS NULL"), expected)
@@ -89,7 +90,7 @@ def test_price_sync_refuses_an_empty_snapshot(spark, inbox):
 def test_chain_gives_the_same_table_when_restarted_at_each_stage(spark, tables, crawl, output):
     for stage in ("manifest", "loaded"):
         with stop_at_commit(stage), pytest.raises(Stopped):
-            price_pages_to_table(spark, tables.path, output)
+            typed(price_pages_to_table)(spark, tables.path, output)
     assert_rows(price_pages_to_table(spark, tables.path, output), prices.table_after_pages(tables))
     assert len(written_snapshots(output)) == len(crawl.snapshots())
     usable = {city for city, rows in crawl.snapshots().items() if all(map(prices.fits, rows))}
@@ -113,18 +114,19 @@ def test_chain_without_any_page_deletes_nothing(spark, inbox):
 
 
 def test_name_clusters_equal_comparing_all_pairs(spark, tables):
-    assert_rows(product_name_clusters(spark, tables.path), prices.name_clusters(tables))
+    assert_rows(typed(product_name_clusters)(spark, tables.path), prices.name_clusters(tables))
 
 
 def test_city_price_levels(spark, tables):
-    assert_rows(city_price_levels(spark, tables.path), prices.price_levels(typical_prices(tables)), tolerance=1e-5)
+    expected = prices.price_levels(typical_prices(tables))
+    assert_rows(typed(city_price_levels)(spark, tables.path), expected, tolerance=1e-5)
 
 
 def test_distinct_counts_combine_sketches_of_separate_runs(spark, tables, inbox, output):
     staged = [row for row in tables["price_staging"] if None not in key_of(row, ITEM)]
     later = [{**row, "run_date": row["run_date"] + timedelta(days=22), "name": "New"} for row in staged[:500]]
     inbox.add("price_staging", later)
-    summaries.approx_distinct_products(spark, tables.path, output)
+    typed(summaries.approx_distinct_products)(spark, tables.path, output)
     estimates = rows_of(summaries.approx_distinct_products(spark, inbox.path, output))
 
     def in_periods(row):
@@ -143,7 +145,7 @@ def test_distinct_counts_combine_sketches_of_separate_runs(spark, tables, inbox,
 
 def test_estimated_quantiles_hold_their_ranks(spark, tables):
     categories = grouped(tables.sql(sql.CLEAN_PRICES_SQL), CATEGORY)
-    estimates = rows_of(summaries.approx_price_quantiles(spark, tables.path))
+    estimates = rows_of(typed(summaries.approx_price_quantiles)(spark, tables.path))
     assert len(estimates) == len(categories)
     for estimate in estimates:
         ranked = sorted(row["price"] for row in categories[key_of(estimate, CATEGORY)])
@@ -156,7 +158,7 @@ def test_estimated_quantiles_hold_their_ranks(spark, tables):
 
 def test_audit_sample_draws_live_rows_of_every_city(spark, tables):
     cities = grouped((row for row in tables["price_table"] if row["city_code"] and not row["deleted_at"]), CITY)
-    samples = grouped(rows_of(summaries.price_audit_sample(spark, tables.path)), CITY)
+    samples = grouped(rows_of(typed(summaries.price_audit_sample)(spark, tables.path)), CITY)
     assert samples.keys() == cities.keys()
     for city, draws in samples.items():
         population = {row["price_id"] for row in cities[city]}

@@ -21,6 +21,7 @@ from pricewatch.schemas import ARRIVAL_ORDER, FETCH_ORDER, INPUT_TABLES, column_
 from pricewatch.sources.versioned import KeyedTable, SnapshotTable
 from pricewatch.sources.workspace import settings
 from tests.brute_force import rates
+from tests.columns import typed
 from tests.support import Stopped, assert_rows, final_plan, stop_at_commit
 
 
@@ -28,13 +29,13 @@ from tests.support import Stopped, assert_rows, final_plan, stop_at_commit
 def test_each_layout_is_read(spark, tables, layout):
     expected = [row for row in rates.extract(tables, [layout], max_bytes=99) if row["layout"] == layout]
     assert {row["error"] for row in expected} == {None, "status", "content"}
-    assert_rows(getattr(extraction, f"fx_{layout}")(spark, tables.path), expected)
+    assert_rows(typed(getattr(extraction, f"fx_{layout}"))(spark, tables.path), expected)
 
 
 def test_extraction_stores_observations_and_quarantines_the_rest(spark, tables, output):
     expected = rates.extract(tables)
     assert {row["error"] for row in expected} == {None, "status", "feed", "content", "width"}
-    assert_rows(extraction.fx_extract_all(spark, tables.path, output), expected)
+    assert_rows(typed(extraction.fx_extract_all)(spark, tables.path, output), expected)
     assert_rows(SnapshotTable(spark, f"{output}/observations").read(), [row for row in expected if not row["error"]])
     assert_rows(SnapshotTable(spark, f"{output}/quarantine").read(), [row for row in expected if row["error"]])
 
@@ -48,18 +49,18 @@ def test_strict_modes_fail_and_store_nothing(spark, tables, output):
 
 
 def test_added_layout_runs_beside_the_built_in_ones_in_one_pass(spark, tables):
-    result = fx_extract_added_layout(spark, tables.path)
+    result = typed(fx_extract_added_layout)(spark, tables.path)
     assert_rows(result, rates.extract(tables, [*BUILT_IN_LAYOUTS, "text_lines"]))
     assert final_plan(result).count("ArrowEvalPython") == 1 and final_plan(result).count("find_elements(") == 2
 
 
 def test_feed_health(spark, tables):
-    assert_rows(extraction.fx_feed_health(spark, tables.path), rates.feed_health(tables))
+    assert_rows(typed(extraction.fx_feed_health)(spark, tables.path), rates.feed_health(tables))
 
 
 def test_daily_refresh_resumes_after_a_stop_and_applies_each_run_once(spark, tables, output):
     with stop_at_commit("history", tag="2024-04-03"), pytest.raises(Stopped):
-        fx_daily_refresh(spark, tables.path, output)
+        typed(fx_daily_refresh)(spark, tables.path, output)
     before = history_table(spark, output).commits()
     assert [commit.tag for commit in before] == ["", "2024-04-01", "2024-04-02"]
 
@@ -73,14 +74,14 @@ def test_daily_refresh_resumes_after_a_stop_and_applies_each_run_once(spark, tab
 
 def test_replay_equals_merging_run_by_run(spark, tables):
     expected = rates.merge_run_by_run(tables["fx_history"], rates.valid_observations(tables), ARRIVAL_ORDER)
-    assert_rows(fx_history_replay(spark, tables.path), expected)
+    assert_rows(typed(fx_history_replay)(spark, tables.path), expected)
 
 
 @pytest.mark.parametrize("rows_per_slice", [3, 100_000])
 def test_extend_equals_merging_row_by_row(spark, tables, output, rows_per_slice):
     valid = rates.valid_observations(tables)
     with settings(spark, {ROWS_PER_SLICE_SETTING: str(rows_per_slice)}):
-        extended = fx_history_extend(spark, tables.path, output)
+        extended = typed(fx_history_extend)(spark, tables.path, output)
     assert_rows(extended, rates.merge_row_by_row(tables["fx_history"], valid, ARRIVAL_ORDER))
     invalid = {(row["obs_id"],) for row in tables["fx_observations"]} - {(row["obs_id"],) for row in valid}
     assert_rows(SnapshotTable(spark, f"{output}/quarantine").read().select("obs_id"), invalid)

@@ -23,6 +23,7 @@ from pricewatch.streaming.rates import StreamedHistory, fx_history_stream, fx_ju
 from pricewatch.streaming.runner import TRIGGER_INTERVAL_SETTING, process_arrivals
 from tests.brute_force import prices, rates
 from tests.brute_force.common import NOW
+from tests.columns import typed
 from tests.samples import january, page, snapshot_file, tree_page
 from tests.support import Stopped, assert_rows, rows_of, stop_at_commit, tables_opened, written_snapshots
 
@@ -40,7 +41,7 @@ def rough_ride(spark, tables, inbox, output):
             inbox.add(name, tables[name])
         rows = tables[streamed]
         random.Random(9).shuffle(rows)
-        start = partial(job, spark, inbox.path, output, files_per_batch=1)
+        start = partial(typed(job), spark, inbox.path, output, files_per_batch=1)
         for batch, delivery in enumerate([rows[0::3], rows[1::3] + rows[0::9]]):
             inbox.add(streamed, delivery)
             stop = stop_at_commit(last_table, tag.format(batch), after=batch == 0)
