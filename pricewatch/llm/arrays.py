@@ -60,7 +60,7 @@ def sum_over_texts(
 ) -> np.ndarray:
     """The sum of the arrays that ``add_up`` makes from each task's portions of text.
 
-    Executors add them slice by slice as they arrive, so the driver receives one array however many tasks ran.
+    Executors add them slice by slice as they arrive, so only one array is collected however many tasks ran.
     """
     schema = "slice bigint, part binary"
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -15,6 +15,11 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
 
+def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table with all the columns that it has, so that filters can hand them on."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """One row ``(doc_id, text)`` per document.
 

@@ -112,7 +112,8 @@ def _plausible_groups(
     shared = materialize(entries.join(totals.where("size > 1"), ["bucket", "salt"]))
 
     small = shared.where(F.col("size") <= bucket_size).join(sketches.select("doc_id", "signature"), "doc_id")
-    buckets = small.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("doc_id", "signature"))).alias("entries"))
+    listed = F.sort_array(F.collect_list(F.struct("doc_id", "signature")))
+    buckets = small.groupBy("bucket").agg(listed.alias("entries"))
     sorted_out = buckets.select("entries").mapInArrow(partial(_sort_out, similarity), "leader bigint, doc_id bigint")
     large = shared.where(F.col("size") > bucket_size).select("leader", "doc_id")
     return sorted_out.unionByName(large).distinct().join(sketches.select("doc_id", "weight"), "doc_id")

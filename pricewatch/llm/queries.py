@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.llm.corpus import read
 from pricewatch.llm.exact_copies import exact_copy_groups
 from pricewatch.llm.importance import select_by_quality
 from pricewatch.llm.leaks import find_leaks, flag_contaminated
@@ -28,10 +29,6 @@ URL_RULES = (
 )
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without menus, adverts, comments and markup."""
     return extract_main_text(spread(read(spark, data_dir, "pages")))

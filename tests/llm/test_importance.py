@@ -5,8 +5,8 @@ import random
 
 import pytest
 
+from pricewatch.llm.corpus import read
 from pricewatch.llm.importance import gumbel_top_k, select_by_quality
-from pricewatch.llm.queries import read
 from tests.llm.samples import by_id, documents, frame, prose, with_odd_rows
 from tests.support import assert_rows, rows_of
 
