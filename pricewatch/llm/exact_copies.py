@@ -11,8 +11,9 @@ from pricewatch.operators.joins import lookup
 from pricewatch.sources.workspace import materialize
 
 COUNTERS = 512
-# How many summaries are left after each round of merging.
-_MERGE_ROUNDS = (1024, 1)
+# A first summary covers this many consecutive rows. So many summaries are left after each round of merging.
+_SUMMARY_ROWS = 4096
+_MERGE_ROUNDS = (131_071, 509, 1)
 
 
 def exact_copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -46,7 +47,8 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     It has at most ``counters`` rows. Of n rows, a count is too low by at most n / (counters + 1), so every digest
     that is more frequent than that is there.
     """
-    summaries = _decrement(digests.groupBy(F.spark_partition_id().alias("summary"), "digest").count(), counters)
+    stretches = digests.withColumn("summary", F.expr(f"monotonically_increasing_id() DIV {_SUMMARY_ROWS}"))
+    summaries = _decrement(stretches.groupBy("summary", "digest").count(), counters)
     for left in _MERGE_ROUNDS:
         merged = summaries.groupBy((F.col("summary") % left).alias("summary"), "digest")
         summaries = _decrement(merged.agg(F.sum("count").alias("count")), counters)
