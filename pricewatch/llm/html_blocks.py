@@ -35,11 +35,11 @@ UNMARKED, CONTENT, ARTICLE = range(3)
 
 
 class Place(NamedTuple):
-    """Where a piece of text stands. ``element`` is the innermost block element and ``parent`` the one around it."""
+    """Where a piece of text stands: in the block ``element``, inside ``parent``. Each is the range of its tags."""
 
     tag: str = "body"
-    element: int = -1
-    parent: int = -1
+    element: range = range(0)
+    parent: range = range(0)
     mark: int = UNMARKED
     furniture: bool = False
     article_header: bool = False
@@ -67,7 +67,7 @@ def page_blocks(html: str) -> list[Block]:
         while open_places[-1][0] <= at:
             open_places.pop()
         if end is not None and end > at:
-            open_places.append((end, _enter(page, at, tag, open_places[-1][1])))
+            open_places.append((end, _enter(page, range(at, end), tag, open_places[-1][1])))
         if runs[-1] and (tag in _BLOCK_TAGS or (tag == "br" and after_break)):
             runs.append([])
         after_break = (after_break or tag == "br") and not text.strip()
@@ -85,9 +85,9 @@ def _join(run: list[tuple[str, Place]]) -> Block | None:
     return Block(text, linked / len(text), next(place for piece, place in run if not piece.isspace()))
 
 
-def _enter(page: Page, element: int, tag: str, outer: Place) -> Place:
+def _enter(page: Page, element: range, tag: str, outer: Place) -> Place:
     """The place inside an element."""
-    attributes = page.attributes(element)
+    attributes = page.attributes(element.start)
     if tag in _UNSEEN_TAGS or "hidden" in attributes or _UNSEEN_STYLE.search(attributes.get("style", "")):
         return outer._replace(unseen=True)
     if tag not in _BLOCK_TAGS or tag == "body":
@@ -95,7 +95,7 @@ def _enter(page: Page, element: int, tag: str, outer: Place) -> Place:
 
     words = _name_words(attributes, with_id=tag not in _HEADINGS) if attributes else frozenset()
     is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-    if is_furniture and _wraps_page(page, element, tag):
+    if is_furniture and _wraps_page(page, element.start, tag):
         is_furniture = False
     mark = ARTICLE if tag == "article" else CONTENT if tag == "main" or words & _CONTENT_WORDS else UNMARKED
     opens_header = (tag == "header" or "header" in words) and outer.mark == ARTICLE and not outer.furniture

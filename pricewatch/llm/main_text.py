@@ -61,7 +61,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = page_blocks(html)
     mark = _article_mark(blocks)
     if mark == UNMARKED:
-        labels = _inherit(_classify_unmarked(blocks, rules), edge=BAD)
+        blocks, headline = _around_headline(blocks)
+        labels = _inherit(_classify_unmarked(blocks, headline, rules), edge=BAD)
     else:
         blocks = [block for block in blocks if block.place.mark >= mark and not block.place.furniture]
         labels = _inherit([_classify(block, rules, in_article=True) for block in blocks], edge=GOOD)
@@ -78,6 +79,15 @@ def _article_mark(blocks: list[Block]) -> int:
     return UNMARKED
 
 
+def _around_headline(blocks: list[Block]) -> tuple[list[Block], Block | None]:
+    """The blocks in the element that has a headline beside paragraphs, if they are much of the page; else all."""
+    candidates = [block for block in blocks if not block.place.furniture]
+    parents = {block.place.parent for block in candidates if block.place.tag == "p"}
+    headline = next((block for block in candidates if block.place.tag == "h1" and block.place.parent in parents), None)
+    inside = [block for block in blocks if headline and block.place.element.start in headline.place.parent]
+    return (inside, headline) if 5 * _unlinked(inside) > _unlinked(candidates) else (blocks, None)
+
+
 def _unlinked(blocks: list[Block]) -> float:
     return sum(len(block.text) * (1 - block.link_density) for block in blocks)
 
@@ -97,16 +107,17 @@ def _classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
     return NEAR_GOOD if in_article or stop_density >= rules.low_stop_density else BAD
 
 
-def _classify_unmarked(blocks: list[Block], rules: BlockRules) -> list[str]:
+def _classify_unmarked(blocks: list[Block], headline: Block | None, rules: BlockRules) -> list[str]:
     """The first pass where no article is marked: it is taken to lie where the good paragraphs do.
 
     Furniture that interrupts it there is no neighbour to inherit from.
     """
-    labels = [_classify(block, rules) for block in blocks]
+    labels = [GOOD if block is headline else _classify(block, rules) for block in blocks]
     near_good = [at for at, label in enumerate(labels) if label == NEAR_GOOD]
     if near_good and GOOD not in labels:
         labels[max(near_good, key=lambda at: len(blocks[at].text))] = GOOD
-    homes = {block.place.parent for block, label in zip(blocks, labels) if label == GOOD and block.place.tag == "p"}
+    good = [block.place for block, label in zip(blocks, labels) if label == GOOD]
+    homes = {place.parent for place in good if place.tag in ("p", "h1")}
     for at, block in enumerate(blocks):
         is_sibling = block.place.parent in homes and (block.place.tag == "p" or block.is_heading)
         if block.place.furniture and block.place.parent in homes:
