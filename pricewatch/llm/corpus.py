@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -38,6 +38,11 @@ def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
 
 
+def uniform_by_id(purpose: str) -> Column:
+    """A number strictly between 0 and 1 that is a hash of ``doc_id``, so that a repeated task draws the same."""
+    return (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(purpose)), 12) + 0.5) / 2.0**52
+
+
 def text_size(rows: DataFrame) -> int:
     """The bytes of all texts together."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

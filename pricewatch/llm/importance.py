@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.llm.arrays import sum_over_texts
-from pricewatch.llm.corpus import Batches, map_texts, only, texts, utf8
+from pricewatch.llm.corpus import Batches, map_texts, only, texts, uniform_by_id, utf8
 from pricewatch.llm.ordering import with_total_before
 from pricewatch.llm.words import WHITE_SPACE, byte_table, mix, split_words
 from pricewatch.sources.tables import spread
@@ -58,9 +58,10 @@ def select_by_quality(
     never drawn; texts of any length are scored whole. Nulls and repeated rows are read as ``corpus.texts`` says.
     """
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    order = F.xxhash64("doc_id", F.lit(resampling.seed))
-    sample = known.withColumn("in_target", F.col("good") & (order % 4 != 0)).orderBy(order).limit(resampling.max_labels)
-    sample = F.broadcast(materialize(sample))
+    chance = uniform_by_id(f"labels {resampling.seed}")
+    drawn = known.where(chance < resampling.max_labels / max(known.count(), 1)).orderBy(chance)
+    in_target = F.col("good") & (F.xxhash64("doc_id", F.lit(resampling.seed)) % 4 != 0)
+    sample = F.broadcast(materialize(drawn.limit(resampling.max_labels).withColumn("in_target", in_target)))
 
     weights = materialize(importance_weights(spread(texts(docs)).join(sample, "doc_id", "left"), resampling))
     if count is None:
@@ -111,8 +112,8 @@ def gumbel_top_k(scored: DataFrame, count: int, temperature: float = 1.0, seed:
 
     The noise is a hash of ``doc_id``, so a repeated task draws the same. Equal keys go to the smaller id.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(f"gumbel {seed}")), 12) + 0.5) / 2.0**52
-    keyed = scored.withColumn("_key", F.col("score") / temperature - F.log(-F.log(uniform)))
+    noise = -F.log(-F.log(uniform_by_id(f"gumbel {seed}")))
+    keyed = scored.withColumn("_key", F.col("score") / temperature + noise)
     ranked = with_total_before(keyed, "_rank", F.lit(1), [F.desc_nulls_last("_key"), "doc_id"])
     return ranked.withColumn("kept", (F.col("_rank") < count) & F.col("_key").isNotNull()).drop("_key", "_rank")
 

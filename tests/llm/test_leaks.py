@@ -40,14 +40,14 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, retriev
     assert_rows(flags, [(n, n in found, [n] * (n in found)) for n in by_id(with_odd_rows(texts))])
 
 
-def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
+def test_half_an_item_counts_only_with_its_answer_or_as_a_long_quotation(spark):
     rng = random.Random(13)
     question = [f"term{n}" for n in range(24)]
     loose = " ".join(word if n % 2 == 0 or n == 1 else "other" for n, word in enumerate(question))
     texts = [f"{loose} it is forty two", f"{loose} it is forty one", "it is forty two"]
-    texts += [prose(rng, 99) for _ in range(9)]
+    texts += [" ".join(question[2:15]), " ".join(question[2:14]), *(prose(rng, 99) for _ in range(9))]
     leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, [(7, " ".join(question), "Forty-two.")], ITEMS))
-    assert_rows(leaks.drop("cosine"), [(0, 7, 13 / 24, True)])
+    assert_rows(leaks.drop("cosine"), [(0, 7, 13 / 24, True), (3, 7, 13 / 24, False)])
 
 
 def test_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
