@@ -15,8 +15,9 @@ from pricewatch.operators.joins import having_key, lacking_key, lookup, salted_l
 from pricewatch.operators.sync import mark_created, mark_deleted, stale_rows
 from pricewatch.plans.prices.cleaning import item_timeline
 from pricewatch.plans.prices.load import PRICE_COLUMNS
-from pricewatch.plans.prices.sync import PRICE_RULES, open_sync
+from pricewatch.plans.prices.sync import PRICE_RULES, prepare_sync
 from pricewatch.schemas import CITY, ITEM, PRODUCT
+from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize, materialize_by, new_folder, temporary_folder
 
 
@@ -62,7 +63,9 @@ def price_sync_change_log(spark: SparkSession, data_dir: str, output_dir: str |
 
     A run is one commit that holds only its changes, so the table's commits are the log for downstream copies.
     """
-    staging, table = open_sync(spark, data_dir, output_dir or new_folder(spark, "price-change-log"))
+    output_dir = output_dir or new_folder(spark, "price-change-log")
+    staging = read_table(spark, data_dir, "price_staging")
+    table = prepare_sync(staging, read_table(spark, data_dir, "price_table"), output_dir)
     applied = [date.fromisoformat(tag) for tag in table.tags()]
     with temporary_folder(spark):
         pending = staging.where(all_present(ITEM) & ~F.col("run_date").isin(applied)).drop("loaded_at")

@@ -54,7 +54,8 @@ def price_snapshot_sync(
     allow_empty: bool = False,
 ) -> DataFrame:
     """Soft-delete the country's changed and missing prices, then insert the new prices of all countries."""
-    staging, table = open_sync(spark, data_dir, output_dir or new_folder(spark, "price-sync"))
+    staging = read_table(spark, data_dir, "price_staging")
+    table = prepare_sync(staging, read_table(spark, data_dir, "price_table"), output_dir or new_folder(spark, "sync"))
     with temporary_folder(spark):
         sync_prices(materialize(newest_snapshot(staging)), table, F.col("country") == country, now, allow_empty)
     return table.read()
@@ -72,7 +73,8 @@ def price_guarded_sync(
     The table ``held_back`` lists the country's other cities, with the guard's verdict and figures.
     """
     output_dir = output_dir or new_folder(spark, "guarded-sync")
-    staging, table = open_sync(spark, data_dir, output_dir)
+    staging = read_table(spark, data_dir, "price_staging")
+    table = prepare_sync(staging, read_table(spark, data_dir, "price_table"), output_dir)
     with temporary_folder(spark):
         snapshot = materialize(newest_snapshot(staging))
         verdicts = materialize(guard_verdicts(staging, snapshot, table.open_rows()).where(F.col("country") == country))
@@ -81,10 +83,9 @@ def price_guarded_sync(
     return table.read()
 
 
-def open_sync(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, LedgerTable]:
-    """The staging and the price table, which a first call seeds. Staged rows without a whole item are quarantined."""
-    table = price_table(spark, output_dir)
-    table.seed(read_table(spark, data_dir, "price_table"))
-    staging = read_table(spark, data_dir, "price_staging")
+def prepare_sync(staging: DataFrame, seed: DataFrame, output_dir: str) -> LedgerTable:
+    """Quarantine the staged rows without a whole item, and open the price table, which a first call seeds."""
     publish(staging.where(~all_present(ITEM)).withColumn("error", F.lit("item")), f"{output_dir}/quarantine")
-    return staging, table
+    table = price_table(staging.sparkSession, output_dir)
+    table.seed(seed)
+    return table
