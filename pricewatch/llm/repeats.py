@@ -30,8 +30,9 @@ from pricewatch.llm.corpus import grouped, map_groups, shuffle_partitions, text_
 from pricewatch.llm.suffix_sort import share_prefix, sorted_buckets
 
 _ANCHOR = np.dtype([("key", "<i8"), ("count", "<u4")])
-# ``start`` is an offset in the sender's block, and ``count`` the number of suffixes from there on.
-_FRAGMENT = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("count", "<i4")])
+# ``start`` is an offset in the sender's block, and ``count`` the number of suffixes from there on. A fragment
+# comes with its bytes if it ``is_new``, and otherwise has those of the one before.
+_FRAGMENT = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("count", "<i4"), ("is_new", "?")])
 _SPAN = np.dtype([("start", "<i4"), ("length", "<i4")])
 _PARCELS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "records": pa.binary(), "bytes": pa.binary()})
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -84,8 +85,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20
 
 
 def _announce_anchors(layout: _Layout, block: _Block) -> pa.Table:
-    keys, counts = np.unique(anchor_runs(block.data, block.bounds, layout.length).keys, return_counts=True)
-    anchors = _records(_ANCHOR, keys, counts)
+    """Name each anchor with its number of occurrences. The long runs of periodic text count as many."""
+    runs = anchor_runs(block.data, block.bounds, layout.length)
+    keys, numbers = np.unique(runs.keys, return_inverse=True)
+    anchors = _records(_ANCHOR, keys, np.bincount(numbers, runs.counts // layout.length + 1))
     return _parcels((block.number, shard, pack(anchors[at]), None) for shard, at in by_address(keys % layout.shards))
 
 
@@ -99,7 +102,7 @@ def _repeated_anchors(layout: _Layout, parcels: pa.Table) -> pa.Table:
 
 
 def _send_fragments(layout: _Layout, block: _Block, replies: pa.Table) -> pa.Table:
-    """Send the fragments under repeated anchors. Spans that the block settles itself pass through without bytes."""
+    """Send the fragments under repeated anchors; those under frequent ones go window by window."""
     if not len(replies):
         return _PARCELS.empty_table()
     anchors = _open(replies, _ANCHOR)[0]
@@ -108,32 +111,39 @@ def _send_fragments(layout: _Layout, block: _Block, replies: pa.Table) -> pa.Tab
     answers = anchors.take(np.searchsorted(anchors["key"].copy(), keys), mode="clip")
     starts, counts, answers = (column[answers["key"] == keys] for column in (starts, counts, answers))
 
-    tail = layout.length - 1
-    fragments = _slices(block.data, starts, counts + tail)
-    copies = _in_earlier_document(fragments, block.documents_at(starts))
-    hot = answers["count"] >= layout.hot_count
-    window_starts = ranges(starts[hot & ~copies], counts[hot & ~copies])
-    windows = _slices(block.data, window_starts, layout.length)
-    window_shards = np.fromiter((xxhash.xxh3_64_intdigest(window) % layout.shards for window in windows), np.int64)
-
-    copies = np.concatenate([copies, _in_earlier_document(windows, block.documents_at(window_starts))])
-    sent = np.flatnonzero(~copies & ~np.concatenate([hot, np.zeros(len(windows), bool)]))
-    starts, counts = np.concatenate([starts, window_starts]), np.concatenate([counts, np.ones_like(window_starts)])
-    shards = np.concatenate([answers["key"] % layout.shards, window_shards])
-    records = _records(_FRAGMENT, block.doc_ids[block.documents_at(starts)], starts, counts)[sent]
-    contents = np.array(fragments + windows, object)[sent]
-    settled = _records(_SPAN, starts[copies], counts[copies] + tail)
-    addressed = (
-        (block.number, shard, pack(records[at]), zstandard.compress(b"".join(contents[at]), 1))
-        for shard, at in by_address(shards[sent])
-    )
-    return _parcels([*addressed, (block.number, block.number, pack(settled), None)])
-
-
-def _in_earlier_document(strings: list[bytes], documents: np.ndarray) -> np.ndarray:
-    """Whether a smaller one of the documents, which ascend, has the same string."""
-    earliest = dict(zip(reversed(strings), documents[::-1].tolist()))
-    return np.fromiter(map(earliest.get, strings), np.int64, len(strings)) < documents
+    tail, hot = layout.length - 1, answers["count"] >= layout.hot_count
+    firsts = _first_occurrences(block.data, starts, counts + tail)
+    split = hot & (block.documents_at(firsts) == block.documents_at(starts))
+    window_starts = ranges(starts[split], counts[split])
+    window_firsts = _first_occurrences(block.data, window_starts, layout.length)
+    distinct, numbers = np.unique(window_firsts, return_inverse=True)
+    digests = np.fromiter(map(xxhash.xxh32_intdigest, _slices(block.data, distinct, layout.length)), np.int64)
+
+    whole = np.stack([starts, counts, firsts, answers["key"]])[:, ~split]
+    windows = np.stack([window_starts, np.ones_like(window_starts), window_firsts, digests[numbers]])
+    return _address_fragments(layout, block, *np.concatenate([whole, windows], axis=1))
+
+
+def _address_fragments(
+    layout: _Layout, block: _Block, starts: np.ndarray, counts: np.ndarray, firsts: np.ndarray, keys: np.ndarray
+) -> pa.Table:
+    """A fragment that first occurs in an earlier document of the block is settled, and passes through as a span."""
+    sizes, documents = counts + layout.length - 1, block.documents_at(starts)
+    settled = firsts < block.bounds[documents]
+    parcels = [(block.number, block.number, pack(_records(_SPAN, starts[settled], sizes[settled])), None)]
+    sent = np.flatnonzero(~settled)
+    sent = sent[np.argsort(firsts[sent], kind="stable")]
+    records = _records(_FRAGMENT, block.doc_ids[documents[sent]], starts[sent], counts[sent], (firsts == starts)[sent])
+    for shard, at in by_address(keys[sent] % layout.shards):
+        new = sent[at[records["is_new"][at]]]
+        contents = zstandard.compress(b"".join(_slices(block.data, starts[new], sizes[new])), 1)
+        parcels.append((block.number, shard, pack(records[at]), contents))
+    return _parcels(parcels)
+
+
+def _first_occurrences(data: bytes, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """For each string, the first of the starts at which there is an equal one."""
+    return np.fromiter(map({}.setdefault, _slices(data, starts, sizes), memoryview(starts)), np.int64, len(starts))
 
 
 def _repeated_spans(layout: _Layout, parcels: pa.Table) -> pa.Table:
@@ -143,10 +153,10 @@ def _repeated_spans(layout: _Layout, parcels: pa.Table) -> pa.Table:
         return settled
     fragments, senders = _open(parcels, _FRAGMENT)
     tail = layout.length - 1
-    sizes = fragments["count"].astype(np.int64) + tail
+    sizes = fragments["count"][fragments["is_new"]].astype(np.int64) + tail
     received = _slices(b"".join(map(zstandard.decompress, utf8(parcels["bytes"]))), np.cumsum(sizes) - sizes, sizes)
     encoded = pa.array(received, pa.binary()).dictionary_encode()
-    distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
+    distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()[np.cumsum(fragments["is_new"]) - 1]
     bounds = np.frombuffer(distinct.buffers()[1], np.int32, len(distinct) + 1).astype(np.int64)
     owners = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(owners, numbers, fragments["doc_id"])
@@ -201,8 +211,8 @@ def _read_block(rows: pa.Table) -> _Block:
     return _Block(rows["block"][0].as_py(), rows["doc_id"].to_numpy(), bounds, b"".join(contents))
 
 
-def _slices(data: bytes, starts: np.ndarray, sizes: np.ndarray | int) -> list[bytes]:
-    return [data[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())]
+def _slices(data: bytes, starts: np.ndarray, sizes: np.ndarray | int) -> Iterable[bytes]:
+    return (data[start:end] for start, end in zip(memoryview(starts), memoryview(starts + sizes)))
 
 
 def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
