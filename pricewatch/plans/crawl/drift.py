@@ -98,7 +98,7 @@ def drift_groups(responses: DataFrame, baseline_runs: int = BASELINE_RUNS) -> Da
     )
     verdicts = {
         "group_id": F.hex(F.xxhash64("family", "missing", "novel")),
-        "is_harmful": ~F.col("gives_rows") | F.col("novel").contains(ROW_WIDTH),
+        "is_harmful": ~F.col("gives_rows") | F.concat("missing", "novel").contains(ROW_WIDTH),
     }
     drifted = materialize(drifted.withColumns(verdicts))
     groups = drifted.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("fetched_at").alias("first_seen"))
@@ -121,8 +121,11 @@ def _learn(baseline: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     totals = baseline.groupBy(*SOURCE).agg(F.sum("n").alias("total"))
     counts = baseline.withColumn("marker", F.explode("markers")).groupBy(*SOURCE, "marker").agg(F.sum("n").alias("n"))
     known = materialize(lookup(counts, totals, SOURCE))
-    is_optional = F.sum(F.expr("n * (n - 1)")) < _STEADY_SHARE * F.sum(F.expr("n * (total - 1)"))
-    optional = materialize(known.groupBy("family", "marker").agg(is_optional.alias("is_optional")).where("is_optional"))
+    families = totals.groupBy("family").agg(F.count("*").alias("n_sources"))
+    # Where no source has two responses to compare, a marker is steady only if the whole family has it.
+    steadiness = F.expr("coalesce(try_divide(sum(n * (n - 1)), sum(n * (total - 1))), count(*) / max(n_sources))")
+    markers = lookup(known, families, ["family"]).groupBy("family", "marker").agg(steadiness.alias("steadiness"))
+    optional = materialize(markers.where(F.col("steadiness") < _STEADY_SHARE))
     steady = lacking_key(known.where(F.col("n") >= _STEADY_SHARE * F.col("total")), optional, ["family", "marker"])
     # A source cannot have many more usual markers than one of its responses has markers.
     usual = steady.groupBy(*SOURCE).agg(_listed_markers().alias("usual"))
