@@ -17,7 +17,7 @@ from pricewatch.llm.words import Words, byte_table, split_words
 
 STRIDE = 16
 PASSAGE = 2 * STRIDE
-_TERM_BITS = 15
+_TERM_BITS = 14
 NO_TERM = 1 << _TERM_BITS
 
 _WORD_BYTES = byte_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower=True)
