@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -66,8 +67,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20
     Nulls and repeated rows are read as ``corpus.texts`` says. A task holds about ``block_bytes`` of text, or one
     longer text; an anchor is frequent from ``hot_count`` occurrences on. Neither changes the result.
     """
-    if length < 8:
-        raise ValueError("Passages must have at least 8 bytes.")
+    if length < 8 or hot_count < 2:
+        raise ValueError("A passage must have at least 8 bytes, and a frequent anchor at least 2 occurrences.")
     rows = texts(docs)
     n_blocks = max(-(-text_size(rows) // block_bytes), shuffle_partitions(rows))
     layout, parcels = _Layout(length, 2 * n_blocks, hot_count), from_arrow_schema(_PARCELS)
@@ -89,7 +90,8 @@ def _announce_anchors(layout: _Layout, block: _Block) -> pa.Table:
     runs = anchor_runs(block.data, block.bounds, layout.length)
     keys, numbers = np.unique(runs.keys, return_inverse=True)
     anchors = _records(_ANCHOR, keys, np.bincount(numbers, runs.counts // layout.length + 1))
-    return _parcels((block.number, shard, pack(anchors[at]), None) for shard, at in by_address(keys % layout.shards))
+    addressed = by_address(keys % layout.shards)
+    return _parcels((block.number, shard, pack(anchors.take(at)), None) for shard, at in addressed)
 
 
 def _repeated_anchors(layout: _Layout, parcels: pa.Table) -> pa.Table:
@@ -106,10 +108,10 @@ def _send_fragments(layout: _Layout, block: _Block, replies: pa.Table) -> pa.Tab
     if not len(replies):
         return _PARCELS.empty_table()
     anchors = _open(replies, _ANCHOR)[0]
-    anchors = anchors[np.argsort(anchors["key"])]
     starts, counts, keys = anchor_runs(block.data, block.bounds, layout.length)
-    answers = anchors.take(np.searchsorted(anchors["key"].copy(), keys), mode="clip")
-    starts, counts, answers = (column[answers["key"] == keys] for column in (starts, counts, answers))
+    places = pc.index_in(pa.array(keys), pa.array(anchors["key"].copy())).fill_null(-1).to_numpy()
+    repeated = np.flatnonzero(places >= 0)
+    starts, counts, answers = starts[repeated], counts[repeated], anchors.take(places[repeated])
 
     tail, hot = layout.length - 1, answers["count"] >= layout.hot_count
     firsts = _first_occurrences(block.data, starts, counts + tail)
@@ -137,7 +139,7 @@ def _address_fragments(
     for shard, at in by_address(keys[sent] % layout.shards):
         new = sent[at[records["is_new"][at]]]
         contents = zstandard.compress(b"".join(_slices(block.data, starts[new], sizes[new])), 1)
-        parcels.append((block.number, shard, pack(records[at]), contents))
+        parcels.append((block.number, shard, pack(records.take(at)), contents))
     return _parcels(parcels)
 
 
@@ -197,7 +199,8 @@ def _cut_out(block: _Block, replies: pa.Table) -> pa.Table:
     starts, ends = starts[opens].tolist(), reach[np.roll(opens, -1)].tolist()
 
     listed, kept = [], []
-    for (begin, end), (first, last) in zip(pairwise(block.bounds.tolist()), pairwise(np.searchsorted(starts, block.bounds))):
+    span_bounds = np.searchsorted(starts, block.bounds)
+    for (begin, end), (first, last) in zip(pairwise(block.bounds.tolist()), pairwise(span_bounds)):
         own_starts, own_ends = starts[first:last], ends[first:last]
         listed.append([(start - begin, stop - begin) for start, stop in zip(own_starts, own_ends)])
         kept.append(b"".join(block.data[left:right] for left, right in zip([begin, *own_ends], [*own_starts, end])))

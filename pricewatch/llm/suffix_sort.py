@@ -16,6 +16,7 @@ from pricewatch.llm.words import overlapping
 PERIOD = 32
 COVER = (0, 1, 2, 3, 7, 11, 19)
 
+_REMAINDER = PERIOD - 1
 _SLOTS = np.array([COVER.index(rest) if rest in COVER else -1 for rest in range(PERIOD)])
 # For two remainders, a shift that takes both into the cover.
 _SHIFTS = np.array(
@@ -29,81 +30,80 @@ _SHIFTS = np.array(
 def sorted_buckets(text: bytes, suffixes: np.ndarray, bucket_size: int = 1 << 16) -> Iterator[np.ndarray]:
     """The suffix array of the given starts, in buckets that never part suffixes with the same first 8 bytes."""
     padded = text + bytes(3 * PERIOD)
-    quads = overlapping(padded, ">u4")
-    ranks = _rank_sample(quads, len(text) + PERIOD)
+    ranks = _rank_sample(padded, len(text) + PERIOD)
     prefixes = overlapping(padded, ">u8")[suffixes].astype(np.uint64)
     splitters = np.unique(np.sort(prefixes)[::bucket_size])
     for low, high in zip(splitters, np.append(splitters[1:] - 1, np.uint64(2**64 - 1))):
-        bucket = _sort_by_prefix(quads, suffixes[(prefixes >= low) & (prefixes <= high)])
+        bucket = _sort_by_prefix(padded, suffixes[(prefixes >= low) & (prefixes <= high)])
         _break_ties(bucket, ranks)
         yield bucket.positions
 
 
 def share_prefix(text: bytes, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Whether each suffix begins with the same ``length`` bytes, at least 8, as the one before it."""
-    limbs = overlapping(text, "<u8")
-    equal = np.arange(1, len(suffixes))
-    for offset in (length - 8, *range(0, length - 8, 8)):
-        equal = equal[limbs[suffixes[equal] + offset] == limbs[suffixes[equal - 1] + offset]]
-    shared = np.zeros(len(suffixes), bool)
-    shared[equal] = True
-    return shared
+    """Whether each suffix begins with the same ``length`` bytes as the one before it."""
+    prefixes = overlapping(text, f"S{length}")[suffixes]
+    return np.concatenate([[False], prefixes[1:] == prefixes[:-1]])
 
 
 class _Order:
-    """Positions in the order known so far. Each place has the first place of its group of ties as its rank."""
+    """Positions on their way into order. Those that are still ``tied`` have the first place of their group as rank."""
 
     def __init__(self, positions: np.ndarray):
-        self.positions = positions.copy()
-        self.ranks = np.zeros(len(positions), np.int64)
-        self.tied = np.arange(len(positions))
-
-    def refine(self, keys: np.ndarray) -> None:
-        """Order the tied positions within their groups by keys of 32 bits."""
-        combined = self.ranks[self.tied] << 32 | keys
-        order = np.argsort(combined)
-        combined = combined[order]
-        self.positions[self.tied] = self.positions[self.tied[order]]
+        self.positions = np.empty_like(positions)
+        self.tied, self.ranks = positions, np.zeros(len(positions), np.int64)
+        self._places = np.arange(len(positions))
+
+    def refine(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Order the tied positions within their groups by keys of 32 bits, and return them with their new ranks."""
+        return self.arrange(self.ranks << 32 | keys)
+
+    def arrange(self, keys: np.ndarray, nearly_sorted: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The same for keys of any kind that keep the groups apart and in their order."""
+        order = np.argsort(keys, stable=nearly_sorted)
+        keys, positions = keys.take(order), self.tied[order]
         differs = np.ones(len(order) + 1, bool)
-        differs[1:-1] = combined[1:] != combined[:-1]
-        self.ranks[self.tied] = np.maximum.accumulate(self.tied * differs[:-1])
-        self.tied = self.tied[~(differs[:-1] & differs[1:])]
+        differs[1:-1] = keys[1:] != keys[:-1]
+        ranks = np.maximum.accumulate(self._places * differs[:-1])
+        self.positions[self._places] = positions
+        rest = np.flatnonzero(~(differs[:-1] & differs[1:]))
+        self.tied, self.ranks, self._places = positions[rest], ranks[rest], self._places[rest]
+        return positions, ranks
 
 
-def _sort_by_prefix(quads: np.ndarray, positions: np.ndarray) -> _Order:
+def _sort_by_prefix(text: bytes, positions: np.ndarray) -> _Order:
+    """Order by the first 8 bytes as numbers, which settles most, and then by the whole period."""
     order = _Order(positions)
-    for offset in range(0, PERIOD, 4):
-        order.refine(quads[order.positions[order.tied] + offset])
+    order.arrange(overlapping(text, ">u8")[positions].astype(np.uint64), nearly_sorted=False)
+    order.arrange(overlapping(text, f"S{PERIOD}")[order.tied])
     return order
 
 
-def _rank_sample(quads: np.ndarray, end: int) -> np.ndarray:
+def _rank_sample(text: bytes, end: int) -> np.ndarray:
     """The rank of every cover suffix, by prefix doubling: a multiple of the period leads to the sample again."""
     sample = (np.arange(0, end, PERIOD)[:, None] + COVER).ravel()
-    order = _sort_by_prefix(quads, sample[sample < end])
+    order, reach = _sort_by_prefix(text, sample[sample < end]), PERIOD
     ranks = np.empty(len(order.positions), np.int32)
-    ranks[_slot(order.positions)] = order.ranks
-    reach = PERIOD
-    while len(changed := order.tied):
-        ahead = order.positions[changed] + reach
+    ranks[_slot(order.positions)] = np.arange(len(ranks))
+    ranks[_slot(order.tied)] = order.ranks
+    while len(ahead := order.tied + reach):
         # A suffix that ends within reach comes before all that go on, the shortest first.
-        order.refine(np.where(ahead < end, ranks.take(_slot(ahead), mode="clip"), end - 1 - ahead) + reach)
-        ranks[_slot(order.positions[changed])] = order.ranks[changed]
+        keys = np.where(ahead < end, ranks.take(_slot(ahead), mode="clip"), end - 1 - ahead) + reach
+        positions, new_ranks = order.refine(keys)
+        ranks[_slot(positions)] = new_ranks
         reach *= 2
     return ranks
 
 
 def _break_ties(order: _Order, ranks: np.ndarray) -> None:
     """Quicksort all groups of ties at once, comparing each suffix with its group's pivot by their cover ranks."""
-    while len(order.tied):
-        positions = order.positions[order.tied]
-        firsts = run_starts(order.ranks[order.tied])
+    while len(positions := order.tied):
+        firsts = run_starts(order.ranks)
         sizes = np.diff(firsts, append=len(positions))
         pivots = np.repeat(positions[firsts + sizes // 2], sizes)
-        shifts = _SHIFTS[positions % PERIOD, pivots % PERIOD]
+        shifts = _SHIFTS.take((positions & _REMAINDER) * PERIOD + (pivots & _REMAINDER))
         order.refine(np.sign(ranks[_slot(positions + shifts)] - ranks[_slot(pivots + shifts)]) + 1)
 
 
 def _slot(positions: np.ndarray) -> np.ndarray:
     """The number of a cover position in the sample."""
-    return positions // PERIOD * len(COVER) + _SLOTS[positions % PERIOD]
+    return positions // PERIOD * len(COVER) + _SLOTS.take(positions & _REMAINDER)
