@@ -19,6 +19,7 @@ from pricewatch.operators.history import (
     apply_changes,
     close_versions,
     compare_with_current,
+    is_current,
     open_versions,
 )
 from pricewatch.operators.joins import lookup
@@ -32,18 +33,32 @@ def replay_runs(history: DataFrame, batches: DataFrame, rules: HistoryRules, now
 
     The batches hold at most one observation per key and run, with a value, a date and no null in the key.
     """
-    group_run = [*rules.closing_key, "run"]
+    first_ends, opened = _ends_and_openings(history, batches, rules)
+    closed_later = close_versions(opened, F.when(~rules.is_protected(), F.col("next_end")), now)
+    return apply_changes(history, first_ends, closed_later, rules, now)
+
+
+def replay_changes(history: DataFrame, batches: DataFrame, rules: HistoryRules, now: datetime) -> DataFrame:
+    """The ``merge_changes`` of every run that ``replay_runs`` applies, each with its ``run_date``."""
+    first_ends, opened = _ends_and_openings(history, batches, rules)
+    stored = lookup(history.where(is_current()), first_ends, rules.closing_key, "inner")
+    ending = stored.select(*history.columns, "run", "new_until").union(
+        opened.where("next_end IS NOT NULL").select(*history.columns, "next_close", "next_end")
+    )
+    closed = close_versions(ending.where(~rules.is_protected()), F.col("new_until"), now).drop("new_until")
+    changes = closed.union(opened.select(closed.columns))
+    return changes.select(*history.columns, F.date_from_unix_date("run").alias("run_date"))
+
+
+def _ends_and_openings(history: DataFrame, batches: DataFrame, rules: HistoryRules) -> tuple[DataFrame, DataFrame]:
+    """The ``run`` and ``new_until`` of each group's first close, and all versions as they are opened."""
     steps = materialize(_steps(history, batches, rules))
     timeline = materialize(_timeline(steps, rules))
-
     lost_version = F.col("last_close") > F.coalesce("previous_run", F.lit(_BEFORE_ALL_RUNS))
     opens = F.col("is_new") | (lost_version & ~rules.is_protected())
-    opening = lookup(steps, timeline, group_run, "inner").where(opens)
-    opened = close_versions(open_versions(opening), F.when(~rules.is_protected(), F.col("next_end")), now)
-
+    opening = lookup(steps, timeline, [*rules.closing_key, "run"], "inner").where(opens)
     ends = timeline.where("end IS NOT NULL").groupBy(*rules.closing_key)
-    first_ends = ends.agg(F.min_by("end", "run").alias("new_until"))
-    return apply_changes(history, first_ends, opened, rules, now)
+    return ends.agg(F.min("run").alias("run"), F.min_by("end", "run").alias("new_until")), open_versions(opening)
 
 
 def _steps(history: DataFrame, batches: DataFrame, rules: HistoryRules) -> DataFrame:
@@ -106,7 +121,7 @@ def _closing_runs(steps: DataFrame, rules: HistoryRules) -> DataFrame:
 
 
 def _timeline(steps: DataFrame, rules: HistoryRules) -> DataFrame:
-    """One row per group and run: the date at which it ends versions, the last close so far, the next end."""
+    """One row per group and run: the date at which it ends versions, the last close so far, the next and its end."""
     group_run = [*rules.closing_key, "run"]
     changes = _is_change(F.col("closed_at"), F.col("change_up_to"), F.col("needs_close"))
     runs = (
@@ -116,9 +131,11 @@ def _timeline(steps: DataFrame, rules: HistoryRules) -> DataFrame:
     )
     group = Window.partitionBy(*rules.closing_key)
     later_runs = group.orderBy(F.desc("run")).rowsBetween(Window.unboundedPreceding, -1)
+    closing_run = F.when(F.col("end").isNotNull(), F.col("run"))
     return runs.withColumns(
         {
-            "last_close": F.max(F.when(F.col("end").isNotNull(), F.col("run"))).over(group.orderBy("run")),
+            "last_close": F.max(closing_run).over(group.orderBy("run")),
+            "next_close": F.min(closing_run).over(later_runs),
             "next_end": F.last("end", ignorenulls=True).over(later_runs),
         }
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pricewatch.defaults import AUDIT_TIME, PROTECTED_SOURCES
 from pricewatch.operators.conform import accepted, rejected
 from pricewatch.operators.dedup import latest_by
-from pricewatch.operators.history import HistoryRules, merge_changes
+from pricewatch.operators.history import HistoryRules
+from pricewatch.operators.replay import replay_changes
 from pricewatch.plans.rates.extraction import extract_rates
 from pricewatch.plans.rates.layouts import BUILT_IN_LAYOUTS, Layout
 from pricewatch.plans.rates.observations import history_table, pair_rules
@@ -33,8 +34,8 @@ def refresh_history(
     """Apply the runs that the stored history lacks, oldest first, and return their dates.
 
     Each run is one commit that is tagged with its date, so a restart goes on where the job stopped. The last
-    observation of each series is staged once, in a folder per run that is ordered by country, and each merge reads
-    only its own. The staging is dropped when the merges are done.
+    observation of each run and series is staged by country, and the staging is dropped when the job is done. The
+    changes of all runs come from one plan, so catching up reads the current versions once, not once per run.
     """
     spark = payloads.sparkSession
     history = history_table(spark, output_dir)
@@ -43,13 +44,14 @@ def refresh_history(
         extracted = materialize(extract_rates(payloads.where(~F.col("run_date").isin(applied)), feeds, layouts))
         # At most one run per calendar day.
         runs = sorted(extracted.agg(F.collect_set("run_date")).first()[0])
-        if runs:
-            KeyedTable(spark, f"{output_dir}/quarantine", ["run_date"]).upsert(rejected(extracted))
+        if not runs:
+            return runs
+        KeyedTable(spark, f"{output_dir}/quarantine", ["run_date"]).upsert(rejected(extracted))
         batches = latest_by(accepted(extracted), ["run_date", *rules.key], FETCH_ORDER)
-        staging = materialize_by(batches, "run_date", "country")
+        staging = materialize(batches.sortWithinPartitions("country", "run_date"))
+        changes = materialize_by(replay_changes(history.open_rows(), staging, rules, now), "run_date")
         for run in runs:
-            batch = staging.where(F.col("run_date") == run)
-            history.apply(merge_changes(materialize(history.open_rows()), batch, rules, now), run.isoformat())
+            history.apply(changes.where(F.col("run_date") == run), run.isoformat())
             log.info("Merged the rates of %s", run)
     return runs
 

@@ -59,10 +59,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, spark or rows.sparkSession, _temporary_folder.get())
 
 
-def materialize_by(rows: DataFrame, column: str, *order: str) -> DataFrame:
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """``materialize`` with one folder per value of a column, so that a filter on it reads just that part."""
-    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *order)
-    return _store(arranged, rows.sparkSession, _temporary_folder.get(), column)
+    return _store(rows.hint("rebalance", column), rows.sparkSession, _temporary_folder.get(), column)
 
 
 def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
