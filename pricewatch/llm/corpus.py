@@ -1,5 +1,7 @@
 """What all operators mean by a document, and how texts reach their tasks in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -69,7 +71,19 @@ def map_texts(
             for first, end in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), portion_bytes):
                 yield batch.slice(first, end - first)
 
-    return rows.mapInArrow(lambda batches: work(portions(batches)), schema)
+    def run(batches: Batches) -> Batches:
+        _release_memory()
+        yield from work(portions(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many operators, and would keep the peaks of them all."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
