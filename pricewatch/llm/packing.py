@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.corpus import map_groups, texts
 from pricewatch.llm.genetic import Island
-from pricewatch.llm.tokens import END_ID, encode
+from pricewatch.llm.tokens import END_ID, map_encoded, with_id_bytes
 from pricewatch.sources.tables import spread
 from pricewatch.sources.workspace import materialize
 
@@ -43,7 +43,7 @@ def cut_documents(
     Only a document longer than ``capacity`` is cut, and only its first piece may be shorter. An empty text is
     ``end_id`` alone. Nulls and repeated rows are read as ``corpus.texts`` says.
     """
-    encoded = encode(spread(texts(docs)), tokenizer_file, end_id, as_bytes=True)
+    encoded = map_encoded(spread(texts(docs)), with_id_bytes, "doc_id bigint, ids binary", tokenizer_file, end_id)
     total = F.expr("octet_length(ids) DIV 4")
     ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
     pieces = encoded.select("*", F.posexplode(ends).alias("piece", "end"))

@@ -13,7 +13,7 @@ from pricewatch.llm.minhash import Similarity
 from pricewatch.llm.near_copies import near_copy_classes
 from pricewatch.llm.packing import cut_documents, pack_pieces
 from pricewatch.llm.repeats import remove_repeats
-from pricewatch.llm.token_store import ids_crc32, read_tokens, with_starts, write_tokens
+from pricewatch.llm.token_store import scan_stripes, with_starts, write_tokens
 from pricewatch.llm.tokens import default_tokenizer
 from pricewatch.llm.url_filter import Rule, filter_urls
 from pricewatch.operators.joins import lookup
@@ -76,7 +76,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the token ids of all documents to ORC, and give each document's place and checksum from the files."""
     folder = output_dir or new_folder(spark, "tokens")
     write_tokens(read(spark, data_dir, "documents"), folder, default_tokenizer())
-    checked = read_tokens(spark, folder).select("doc_id", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
+    checked = scan_stripes(spark, folder).select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return with_starts(checked).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

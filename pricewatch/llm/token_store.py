@@ -6,14 +6,20 @@ indexed group of rows prune nearly everything in a search, and a Bloom filter on
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyarrow import orc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.corpus import texts
+from pricewatch.llm.corpus import Batches, shuffle_partitions, texts
 from pricewatch.llm.ordering import with_total_before
-from pricewatch.llm.tokens import END_ID, encode, id_bytes
+from pricewatch.llm.tokens import END_ID, map_encoded, with_id_bytes
+from pricewatch.sources.loose_files import FileTree, storage_of
+from pricewatch.sources.workspace import exists, qualified
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 
@@ -31,34 +37,76 @@ def write_tokens(
     An empty text is ``end_id`` alone, and a text of any length is one row. Nulls and repeated rows are read as
     ``corpus.texts`` says. Texts are put in order before they are encoded, because they are smaller than their ids.
     """
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = encode(ordered, tokenizer_file, end_id).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
+    if exists(docs.sparkSession, folder):
+        raise FileExistsError(folder)
+    uri = qualified(docs.sparkSession, folder)
     options = {
-        "orc.stripe.size": stripe_bytes,
-        "orc.rows.between.memory.checks": index_rows,
-        "orc.row.index.stride": index_rows,
-        "orc.bloom.filter.columns": "doc_id",
-        "orc.bloom.filter.fpp": 0.01,
+        "compression": "zstd",
+        "stripe_size": stripe_bytes,
+        # The time that Arrow takes to convert a batch of lists grows with the square of its rows.
+        "batch_size": 25,
+        "row_index_stride": index_rows,
+        # ORC numbers the whole row 0 and its first column 1.
+        "bloom_filter_columns": [1],
+        "bloom_filter_fpp": 0.01,
     }
-    encoded.write.options(**options).orc(folder, compression="zstd")
+
+    def write_file(batches: Batches) -> Batches:
+        """Write a hidden draft and then give it its name, so that a repeated task replaces it by an equal file."""
+        if (first := next(batches, None)) is None:
+            return
+        (storage, root), task = storage_of(uri), TaskContext.get()
+        draft, path = f"{root}/.attempt-{task.taskAttemptId()}", f"{root}/part-{task.partitionId():08d}.orc"
+        with storage.open_output_stream(draft) as file, orc.ORCWriter(file, **options) as writer:
+            for batch in chain([first], batches):
+                sizes = pc.list_value_length(batch["ids"]).cast(pa.int64())
+                writer.write(pa.Table.from_batches([batch.add_column(1, "n_tokens", sizes)]))
+        storage.move(draft, path)
+        yield pa.record_batch({"path": [path]})
+
+    storage, root = storage_of(uri)
+    storage.create_dir(root)
+    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    map_encoded(ordered, write_file, "path string", tokenizer_file, end_id).count()
+    storage.open_output_stream(f"{root}/_SUCCESS").close()
 
 
 def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` of all stored documents or of some; the choice is pushed into the ORC reader."""
+    _require_complete(spark, folder)
     stored = spark.read.schema(SCHEMA).orc(folder)
     return stored if doc_ids is None else stored.where(F.col("doc_id").isin(list(doc_ids)))
 
 
+def scan_stripes(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored documents with their ``ids`` as little-endian 32-bit integers; stripes are dealt over all tasks."""
+    _require_complete(spark, folder)
+    uri = qualified(spark, folder)
+
+    def list_stripes(batches: Batches) -> Batches:
+        storage, _ = storage_of(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with storage.open_input_file(path) as file:
+                count = orc.ORCFile(file).nstripes
+            yield pa.record_batch({"path": [path] * count, "stripe": range(count)})
+
+    def read_stripes(batches: Batches) -> Batches:
+        storage, _ = storage_of(uri)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with storage.open_input_file(row["path"]) as file:
+                yield orc.ORCFile(file).read_stripe(row["stripe"])
+
+    tasks = shuffle_partitions(files := FileTree(spark, folder).files(".orc"))
+    stripes = files.repartition(tasks).mapInArrow(list_stripes, "path string, stripe bigint").repartition(tasks)
+    schema = "doc_id bigint, n_tokens bigint, ids binary"
+    return stripes.mapInArrow(lambda batches: with_id_bytes(read_stripes(batches)), schema)
+
+
 def with_starts(stored: DataFrame) -> DataFrame:
     """Add ``start``, the number of ids before each document. The rows are shuffled, so drop ``ids`` first."""
     return with_total_before(stored, "start", F.col("n_tokens"), ["doc_id"])
 
 
-def ids_crc32(ids: Column) -> Column:
-    """The CRC-32 of an array of ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        return id_bytes(lists)
-
-    return F.crc32(as_bytes(ids))
+def _require_complete(spark: SparkSession, folder: str) -> None:
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        raise FileNotFoundError(f"No finished token files in {folder}")

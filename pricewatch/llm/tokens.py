@@ -7,6 +7,7 @@ that of encoding each text whole, which is what happens with any other kind of t
 
 import json
 import os
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
@@ -24,7 +25,8 @@ END_ID = 0
 _MEMO_BYTES = 48 << 20
 _PORTION_BYTES = 1 << 22
 _CALL_BYTES = 1 << 10
-_LETTER, _PRINTABLE, _TWO_BYTE_LEAD, _GAP, _PAUSE = 1, 2, 4, 8, 16
+# Shifted right by two bits per byte of distance, a kind becomes the gap or pause that may end a word after it.
+_GAP, _PAUSE, _PRINTABLE, _LETTER, _TWO_BYTE_LEAD = 1, 2, 4, 8, 16
 _BYTE_KINDS = bytes(
     _LETTER * (chr(byte) in ascii_letters)
     | _PRINTABLE * (0x21 <= byte <= 0x7E)
@@ -39,29 +41,32 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encode(rows: DataFrame, tokenizer_file: str, end_id: int = END_ID, as_bytes: bool = False) -> DataFrame:
-    """``(doc_id, ids)`` for rows of ``corpus.texts``, in their order: the ids of the whole text, then ``end_id``.
+def map_encoded(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: str, tokenizer_file: str, end_id: int = END_ID
+) -> DataFrame:
+    """Hand ``work`` the batches ``(doc_id, ids)`` for rows of ``corpus.texts``, in their order.
 
-    ``ids`` is an array or, with ``as_bytes``, little-endian 32-bit integers. Executors do not need the file.
+    The ids are those of the whole text, then ``end_id``. Executors do not need the tokenizer's file.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words that this knows.
     shared = rows.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
-    def encode_portions(portions: Batches) -> Batches:
+    def encoded(portions: Batches) -> Batches:
         state = shared.value
         for portion in portions:
             if "encoder" not in state:
                 state["encoder"] = Encoder(state["definition"], end_id)
-            ids = state["encoder"].encode(utf8(portion["text"]))
-            yield pa.record_batch({"doc_id": portion["doc_id"], "ids": id_bytes(ids) if as_bytes else ids})
+            yield pa.record_batch({"doc_id": portion["doc_id"], "ids": state["encoder"].encode(utf8(portion["text"]))})
 
-    schema = f"doc_id bigint, ids {'binary' if as_bytes else 'array<int>'}"
-    return map_texts(rows, encode_portions, schema, _PORTION_BYTES)
+    return map_texts(rows, lambda portions: work(encoded(portions)), schema, _PORTION_BYTES)
 
 
-def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
-    """Each list of ids as little-endian 32-bit integers."""
-    return _strings(ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy() * 4)
+def with_id_bytes(batches: Batches) -> Batches:
+    """Turn each list in the column ``ids`` into little-endian 32-bit integers, which Spark handles as one value."""
+    for batch in batches:
+        ids = batch["ids"]
+        joined = _strings(ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy() * 4)
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", joined)
 
 
 class Encoder:
@@ -138,9 +143,13 @@ def _splits_at_words(definition: dict) -> bool:
 def _word_ends(data: bytes) -> np.ndarray:
     """Per offset, the end included: whether a gap follows a visible character there, or a pause a letter."""
     kinds = np.frombuffer(b"".join([b"\0\0", data, b"\0"]).translate(_BYTE_KINDS), np.uint8)
-    second_last, last, following = kinds[:-2], kinds[1:-1], kinds[2:]
-    visible = (last & _PRINTABLE != 0) | (second_last == _TWO_BYTE_LEAD)
-    return (visible & (following == _GAP)) | ((last & _LETTER != 0) & (following & _PAUSE != 0))
+    allowed = kinds[:-2] >> 2
+    allowed &= _PRINTABLE
+    allowed |= kinds[1:-1]
+    allowed >>= 2
+    allowed &= _GAP | _PAUSE
+    allowed &= kinds[2:]
+    return allowed != 0
 
 
 def _strings(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

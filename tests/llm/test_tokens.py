@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricewatch.llm import tokens
-from pricewatch.llm.token_store import ids_crc32, read_tokens, with_starts, write_tokens
+from pricewatch.llm.token_store import read_tokens, scan_stripes, with_starts, write_tokens
 from pricewatch.llm.tokens import Encoder, default_tokenizer
 from pricewatch.sources.workspace import settings
 from tests.llm.samples import by_id, documents, prose, with_odd_rows
@@ -42,7 +42,7 @@ def test_round_trip_keeps_every_id_in_document_order(spark, output, plain_ids):
     expected = {doc_id: plain_ids(text) for doc_id, text in by_id(rows).items()}
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_tokens(documents(spark, rows), output, default_tokenizer())
-        summary = with_starts(read_tokens(spark, output).withColumn("ids", ids_crc32(F.col("ids"))))
+        summary = with_starts(scan_stripes(spark, output).withColumn("ids", F.crc32("ids")))
 
     files = sorted(Path(output).glob("*.orc"))
     stored = [(row["doc_id"], row["ids"]) for file in files for row in orc.read_table(file).to_pylist()]
@@ -66,10 +66,18 @@ def test_stripes_are_read_in_parallel_and_searches_skip_by_index_and_bloom_filte
     (file,) = map(orc.ORCFile, Path(output).glob("*.orc"))
     assert file.nstripes > 3 and (file.row_index_stride, file.file_version) == (1000, "0.12")
     assert (rows_scanned([5000]), rows_scanned([5001])) == (1000, 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
-        assert read_tokens(spark, output).groupBy(F.spark_partition_id()).count().count() > 3
+    loads = [load for _, load in scan_stripes(spark, output).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) > 3 and sum(loads) == 10_000
 
 
 def test_empty_table(spark, output):
     write_tokens(documents(spark, []), output, default_tokenizer())
-    assert_rows(with_starts(read_tokens(spark, output).drop("ids")), [])
+    assert_rows(with_starts(scan_stripes(spark, output).drop("ids")), [])
+    assert_rows(read_tokens(spark, output), [])
+
+
+def test_a_folder_is_never_written_over_and_an_unfinished_one_is_not_read(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_tokens(documents(spark, []), str(tmp_path), default_tokenizer())
+    with pytest.raises(FileNotFoundError):
+        read_tokens(spark, str(tmp_path))
