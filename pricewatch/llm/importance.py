@@ -3,24 +3,30 @@
 Two generative models over hashed n-grams are counted, one on a target of good documents and one on the whole raw
 corpus. A document's weight is the ratio of its probabilities under the two, and Gumbel top-k draws documents by weight
 without replacement.
+
+A few insults hardly move the weight of a well-written text. So a second ratio of hashed models, of toxic over harmless
+examples, decides which documents may be drawn at all.
 """
 
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.arrays import sum_over_texts
+from pricewatch.llm.arrays import run_starts, sum_over_texts
 from pricewatch.llm.corpus import Batches, map_texts, only, texts, uniform_by_id, utf8
 from pricewatch.llm.ordering import with_total_before
-from pricewatch.llm.words import WHITE_SPACE, byte_table, mix, split_words
+from pricewatch.llm.words import WHITE_SPACE, byte_table, mix, split_words, stems
 from pricewatch.sources.tables import spread
 from pricewatch.sources.workspace import materialize, self_cleaning
 
 _WORD_BYTES = byte_table(WHITE_SPACE, lower=False)
+_TERM_BYTES = byte_table(WHITE_SPACE + punctuation.encode(), lower=True)
+_STEM_BYTES = 6
 # The shape of a byte: all small letters look alike, as do capitals and digits. Other scripts count as small letters.
 _SHAPES = np.frombuffer(
     bytes.maketrans(
@@ -36,6 +42,10 @@ class Resampling(NamedTuple):
 
     A score is the log weight per word, with ``neutral_words`` added so that a few words cannot condemn a text. The
     draw uses scores over ``temperature``. At most ``max_labels`` labelled documents are used, chosen by hash.
+
+    Toxicity adds the log ratios that reach ``min_toxic_ratio`` and divides by the root of the length, so that chance
+    hits do not condemn a long text. These ratios are smoothed with one document and ``toxic_smoothing`` of the toxic
+    examples, which keeps the rare words of a much copied example from counting.
     """
 
     buckets: int = 1 << 18
@@ -43,6 +53,8 @@ class Resampling(NamedTuple):
     neutral_words: int = 10
     temperature: float = 0.02
     max_labels: int = 100_000
+    min_toxic_ratio: float = 1.5
+    toxic_smoothing: float = 0.002
     seed: int = 0
 
 
@@ -50,25 +62,26 @@ class Resampling(NamedTuple):
 def select_by_quality(
     docs: DataFrame, labels: DataFrame, count: int | None = None, resampling: Resampling = Resampling()
 ) -> DataFrame:
-    """``(doc_id, n_words, log_weight, score, kept)`` per document, for ``labels`` ``(doc_id, quality)`` of 0 or 1.
+    """``(doc_id, n_words, log_weight, score, toxicity, is_toxic, kept)`` per document.
 
-    Three quarters of the good labelled documents are the target. ``count`` documents are drawn; by default as many
-    as score above the boundary that best separates the held-out labels, or all if these are not of both kinds.
-    Null labels are ignored, and of contradicting ones the lower counts. A text without words has no score and is
+    ``labels`` has ``doc_id``, ``quality`` and, if it likes, ``toxic``, both 0 or 1. The models learn from three
+    quarters of them, and the rest set the boundaries; a label that has only one value among these rejects nothing.
+    ``count`` documents are drawn from those that are not toxic; by default as many as score above the boundary.
+    Null labels are ignored, and of contradicting ones the worse counts. A text without words has no score and is
     never drawn; texts of any length are scored whole. Nulls and repeated rows are read as ``corpus.texts`` says.
     """
-    known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    chance = uniform_by_id(f"labels {resampling.seed}")
-    drawn = known.where(chance < resampling.max_labels / max(known.count(), 1)).orderBy(chance)
-    in_target = F.col("good") & (F.xxhash64("doc_id", F.lit(resampling.seed)) % 4 != 0)
-    sample = F.broadcast(materialize(drawn.limit(resampling.max_labels).withColumn("in_target", in_target)))
-
-    weights = materialize(importance_weights(spread(texts(docs)).join(sample, "doc_id", "left"), resampling))
+    sample = F.broadcast(materialize(_label_sample(labels, resampling)))
+    roles = sample.selectExpr("doc_id", "good AND fitted AS in_target", "if(fitted, toxic, NULL) AS toxic")
+    weights = materialize(importance_weights(spread(texts(docs)).join(roles, "doc_id", "left"), resampling))
+    labelled = weights.where("score IS NOT NULL").join(sample, "doc_id")
+
+    most_toxicity = -_boundary(labelled.where("NOT fitted").selectExpr("-toxicity", "NOT toxic"))
+    weights = weights.withColumn("is_toxic", F.col("toxicity") > most_toxicity)
+    eligible = ~F.col("is_toxic")
     if count is None:
-        held_out = weights.join(sample, "doc_id").where("NOT in_target AND score IS NOT NULL").select("score", "good")
-        scores, good = (column.to_numpy() for column in held_out.toArrow().columns)
-        count = weights.where(F.col("score") > _boundary(scores, good)).count()
-    return gumbel_top_k(weights, count, resampling.temperature, resampling.seed)
+        least_score = _boundary(labelled.where("NOT (good AND fitted)").select("score", "good"))
+        count = weights.where(eligible & (F.col("score") > least_score)).count()
+    return gumbel_top_k(weights, count, resampling.temperature, resampling.seed, eligible)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, resampling: Resampling = Resampling()) -> DataFrame:
@@ -77,47 +90,68 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, resampling: Resampling
 
 
 def importance_weights(rows: DataFrame, resampling: Resampling = Resampling()) -> DataFrame:
-    """``(doc_id, n_words, log_weight, score)`` for ``(doc_id, text, in_target)``, in two scans of the texts."""
+    """``(doc_id, n_words, log_weight, score, toxicity)`` for ``(doc_id, text, in_target, toxic)``, in two scans.
+
+    ``toxic`` is null for a document that is no example of either kind.
+    """
     buckets = resampling.buckets
 
     def count_features(portions: Batches) -> np.ndarray:
-        counts = np.zeros((2, buckets), np.int64)
+        counts = np.zeros((4, buckets + 1), np.int64)
         for portion in portions:
             features, n_words = _features(portion["text"], buckets)
-            features += buckets * np.repeat(portion["in_target"].to_numpy(zero_copy_only=False), n_words)
+            features += (buckets + 1) * np.repeat(portion["in_target"].to_numpy(zero_copy_only=False), n_words)
             np.add.at(counts.ravel(), features.ravel(), 1)
+            for frequencies, toxic in zip(counts[2:], (False, True)):
+                _count_documents(frequencies, portion["text"].filter(pc.equal(portion["toxic"], toxic)))
         return counts
 
-    marked = rows.selectExpr("text", "in_target IS TRUE AS in_target")
-    rest, target = sum_over_texts(marked, count_features, (2, buckets), np.int64)
-    raw = rest + target
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios = np.log((target + resampling.smoothing) / (expected + resampling.smoothing))
-    shared = rows.sparkSession.sparkContext.broadcast(log_ratios)
+    marked = rows.selectExpr("text", "in_target IS TRUE AS in_target", "toxic")
+    rest, target, harmless, toxic = sum_over_texts(marked, count_features, (4, buckets + 1), np.int64)
+    ratios = _log_ratios(target, rest + target, resampling.smoothing), _toxic_ratios(toxic, harmless, resampling)
+    shared = rows.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(portions: Batches) -> Batches:
+        target_ratios, toxic_ratios = shared.value
         for portion in portions:
             features, n_words = _features(portion["text"], buckets)
-            owners = np.repeat(np.arange(len(portion)), n_words)
-            weights = np.bincount(owners, shared.value[features].sum(axis=0), len(portion)).astype(float)
-            yield pa.record_batch({"doc_id": portion["doc_id"], "n_words": n_words, "log_weight": weights})
+            terms, n_terms = _terms(portion["text"], buckets)
+            weights = _sum_by_text(target_ratios[features], n_words)
+            toxicity = _sum_by_text(toxic_ratios[terms], n_terms) / np.sqrt(n_terms + resampling.neutral_words).clip(1)
+            yield pa.record_batch(
+                {"doc_id": portion["doc_id"], "n_words": n_words, "log_weight": weights, "toxicity": toxicity}
+            )
 
-    weighed = map_texts(rows.select("doc_id", "text"), weigh, "doc_id bigint, n_words bigint, log_weight double")
-    per_word = F.col("log_weight") / (F.col("n_words") + resampling.neutral_words)
-    return weighed.withColumn("score", F.when(F.col("n_words") > 0, per_word))
+    schema = "doc_id bigint, n_words bigint, log_weight double, toxicity double"
+    weighed = map_texts(rows.select("doc_id", "text"), weigh, schema)
+    per_word = F.when(F.col("n_words") > 0, F.col("log_weight") / (F.col("n_words") + resampling.neutral_words))
+    return weighed.select("doc_id", "n_words", "log_weight", per_word.alias("score"), "toxicity")
 
 
-def gumbel_top_k(scored: DataFrame, count: int, temperature: float = 1.0, seed: int = 0) -> DataFrame:
-    """Add ``kept``: a draw of ``count`` rows without replacement, each weighing exp(score / temperature).
+def gumbel_top_k(
+    scored: DataFrame, count: int, temperature: float = 1.0, seed: int = 0, eligible: Column | bool = True
+) -> DataFrame:
+    """Add ``kept``: a draw of ``count`` eligible rows without replacement, each weighing exp(score / temperature).
 
     The noise is a hash of ``doc_id``, so a repeated task draws the same. Equal keys go to the smaller id.
     """
     noise = -F.log(-F.log(uniform_by_id(f"gumbel {seed}")))
-    keyed = scored.withColumn("_key", F.col("score") / temperature + noise)
+    keyed = scored.withColumn("_key", F.when(F.lit(eligible), F.col("score") / temperature + noise))
     ranked = with_total_before(keyed, "_rank", F.lit(1), [F.desc_nulls_last("_key"), "doc_id"])
     return ranked.withColumn("kept", (F.col("_rank") < count) & F.col("_key").isNotNull()).drop("_key", "_rank")
 
 
+def _label_sample(labels: DataFrame, resampling: Resampling) -> DataFrame:
+    """At most ``max_labels`` rows ``(doc_id, good, toxic, fitted)``; those that are not fitted on are held out."""
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
+    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"), (F.max(toxic) > 0).alias("toxic"))
+    known = verdicts.where("doc_id IS NOT NULL AND coalesce(good, toxic) IS NOT NULL")
+    chance = uniform_by_id(f"labels {resampling.seed}")
+    drawn = known.where(chance < resampling.max_labels / max(known.count(), 1)).orderBy(chance)
+    fitted = F.xxhash64("doc_id", F.lit(resampling.seed)) % 4 != 0
+    return drawn.limit(resampling.max_labels).withColumn("fitted", fitted)
+
+
 def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Three buckets per word, and the number of words per text.
 
@@ -131,12 +165,50 @@ def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     firsts = words.bounds[:-1][n_words > 0]
     previous[firsts] = previous_shapes[firsts] = 0
     shape_pairs = previous_shapes << 17 | shapes << 1 | (previous == words.hashes)
-    hashes = mix(np.stack([words.hashes, mix(previous + 1) + words.hashes, shape_pairs]))
-    return ((hashes >> 32) * buckets >> 32).view(np.int64), n_words
+    return _to_buckets([words.hashes, mix(previous + 1) + words.hashes, shape_pairs], buckets), n_words
+
+
+def _terms(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two buckets per word, whatever its case and punctuation, and the number of words per text.
+
+    They stand for the word and for its stem, which carries what was learnt over to other endings.
+    """
+    words = split_words(utf8(column), _TERM_BYTES)
+    return _to_buckets([words.hashes, stems(words, _STEM_BYTES)], buckets), np.diff(words.bounds)
+
+
+def _to_buckets(hashes: list[np.ndarray], buckets: int) -> np.ndarray:
+    return ((mix(np.stack(hashes)) >> 32) * buckets >> 32).view(np.int64)
+
+
+def _count_documents(frequencies: np.ndarray, column: pa.Array) -> None:
+    """Count each text once in every bucket of its terms, and in the place after the last bucket."""
+    buckets = len(frequencies) - 1
+    terms, n_terms = _terms(column, buckets)
+    pairs = np.sort(terms + np.repeat(np.arange(len(column)) * buckets, n_terms), axis=None)
+    np.add.at(frequencies, pairs[run_starts(pairs)] % buckets, 1)
+    frequencies[-1] += len(column)
+
+
+def _log_ratios(counts: np.ndarray, background: np.ndarray, smoothing: float) -> np.ndarray:
+    expected = background * (counts.sum() / max(background.sum(), 1))
+    return np.log((counts + smoothing) / (expected + smoothing))
+
+
+def _toxic_ratios(toxic: np.ndarray, harmless: np.ndarray, resampling: Resampling) -> np.ndarray:
+    """The log ratios of the buckets that mark toxic text and 0 for all others, from ``_count_documents``."""
+    ratios = _log_ratios(toxic[:-1], harmless[:-1], 1 + resampling.toxic_smoothing * toxic[-1])
+    return np.where(ratios >= resampling.min_toxic_ratio, ratios, 0)
+
+
+def _sum_by_text(values: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    owners = np.repeat(np.arange(len(n_words)), n_words)
+    return np.bincount(owners, values.sum(axis=0), len(n_words)).astype(float)
 
 
-def _boundary(scores: np.ndarray, good: np.ndarray) -> float:
-    """The middle of the widest gap between scores at which the fewest labels lie on the wrong side."""
+def _boundary(held_out: DataFrame) -> float:
+    """The middle of the widest gap at which the fewest of a bounded sample ``(score, good)`` lie on the wrong side."""
+    scores, good = (column.to_numpy() for column in held_out.toDF("score", "good").dropna().toArrow().columns)
     if good.all() or not good.any():
         return -np.inf
     order = np.lexsort([~good, scores])

@@ -50,7 +50,13 @@ def split_words(texts: Sequence[bytes], table: bytes) -> Words:
     return Words(hashes, bounds, data, starts, ends)
 
 
-def overlapping(data: bytes, dtype: str) -> np.ndarray:
+def stems(words: Words, n_bytes: int) -> np.ndarray:
+    """The first bytes of each word, eight at most, as one integer."""
+    heads = overlapping(words.data.data, "<u8")[words.starts]
+    return heads & _LOW_BYTES[np.minimum(words.ends - words.starts, n_bytes)]
+
+
+def overlapping(data: bytes | memoryview, dtype: str) -> np.ndarray:
     """A view with the integer that starts at each byte."""
     return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=1)
 

@@ -1,4 +1,4 @@
-"""Importance resampling: accuracy on held-out labels, and the law of the draw. The junk is made up for the tests."""
+"""Importance resampling: accuracy on held-out labels, and the law of the draw. Junk and insults are made up."""
 
 import math
 import random
@@ -27,18 +27,41 @@ def rows():
 
 
 def test_accuracy_on_labels_that_the_model_never_saw(spark, data_root):
-    docs, labels = (read(spark, str(data_root / "sf0.01"), table) for table in ("documents", "labels"))
+    docs, labels = (read(spark, str(data_root / "sf0.01"), table).drop("toxic") for table in ("documents", "labels"))
     unseen = select_by_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     shares = dict(unseen.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert shares[1] >= 0.99 and shares[0] <= 0.1
 
 
+def test_toxic_documents_that_the_model_never_saw_go_and_clean_ones_stay(spark, data_root):
+    docs, labels = (read(spark, str(data_root / "sf0.1"), table) for table in ("documents", "labels"))
+    unseen = select_by_quality(docs, labels.where("doc_id % 5 > 0")).join(labels.where("doc_id % 5 = 0"), "doc_id")
+    kinds = unseen.selectExpr("if(toxic = 1, 'toxic', if(quality = 1, 'clean', 'junk')) AS kind", "int(kept) AS kept")
+    shares = dict(kinds.groupBy("kind").avg("kept").collect())
+    assert shares["clean"] >= 0.99 and shares["junk"] <= 0.1 and shares["toxic"] <= 0.1
+
+
+def test_insults_are_learnt_with_any_ending_case_and_punctuation(spark):
+    def insulting(ending):
+        words = [*prose(rng, 100).split(), *(rng.choice(["grumbl", "snarfl"]) + ending for _ in range(4))]
+        return " ".join(rng.sample(words, len(words)))
+
+    rng = random.Random(12)
+    texts = [*(prose(rng, 100) for _ in range(200)), *(insulting(rng.choice("aeiouy")) for _ in range(40))]
+    texts += [insulting("ers!").replace(" grumbl", " Grumbl"), prose(rng, 60_000), prose(rng, 100)]
+    labels = [*((n, 1 if n % 2 else None, int(n >= 200)) for n in range(240)), (201, 1, 0), (3, 1, None), (None, 1, 1)]
+    docs, labels = documents(spark, with_odd_rows(texts)), frame(spark, labels, LABELS | {"toxic": "int64"})
+    selection = select_by_quality(docs, labels, count=1000)
+    assert_rows(selection.where("is_toxic").select("doc_id"), [(n,) for n in range(200, 241)])
+    assert kept_ids(selection) == {-4, *range(200), 241, 242}
+
+
 def test_unlabelled_prose_stays_and_junk_and_empty_texts_go(spark, rows):
     labels = [*((n, int(n < 200)) for n in range(2, 260, 2)), (2, 1), (None, 1), (5, None), (200, 1), (999, 0)]
     selection = select_by_quality(documents(spark, rows), frame(spark, labels, LABELS))
     assert sorted(row["doc_id"] for row in rows_of(selection)) == list(by_id(rows))
     assert kept_ids(selection) == {-4, *range(200)}
-    assert_rows(selection.where("score IS NULL"), [(doc_id, 0, 0.0, None, False) for doc_id in (-1, -2, -3)])
+    assert_rows(selection.where("score IS NULL"), [(n, 0, 0.0, None, 0.0, False, False) for n in (-1, -2, -3)])
 
 
 def test_without_labels_every_text_with_words_stays_unless_a_count_is_given(spark, rows):
