@@ -41,6 +41,9 @@ def write_tokens(
         raise FileExistsError(folder)
     uri = qualified(docs.sparkSession, folder)
     options = {
+        # This version has the first run-length encoding. Token ids hardly form the patterns that the second looks
+        # for, so they are written twice as fast, and their whole bytes compress better.
+        "file_version": "0.11",
         "compression": "zstd",
         "stripe_size": stripe_bytes,
         # The time that Arrow takes to convert a batch of lists grows with the square of its rows.

@@ -64,8 +64,11 @@ def test_stripes_are_read_in_parallel_and_searches_skip_by_index_and_bloom_filte
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         write_tokens(even, output, default_tokenizer(), stripe_bytes=50_000, index_rows=1000)
     (file,) = map(orc.ORCFile, Path(output).glob("*.orc"))
-    assert file.nstripes > 3 and (file.row_index_stride, file.file_version) == (1000, "0.12")
-    assert (rows_scanned([5000]), rows_scanned([5001])) == (1000, 0)
+    assert file.nstripes > 3 and (file.row_index_stride, file.file_version) == (1000, "0.11")
+    stripes = [file.read_stripe(number)["doc_id"].to_pylist() for number in range(file.nstripes)]
+    groups = [doc_ids[first : first + 1000] for doc_ids in stripes for first in range(0, len(doc_ids), 1000)]
+    (holding,) = (group for group in groups if 5000 in group)
+    assert (rows_scanned([500]), rows_scanned([5000]), rows_scanned([5001])) == (1000, len(holding), 0)
     loads = [load for _, load in scan_stripes(spark, output).groupBy(F.spark_partition_id()).count().collect()]
     assert len(loads) > 3 and sum(loads) == 10_000
 
