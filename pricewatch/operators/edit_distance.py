@@ -8,25 +8,68 @@ by linking its members to one of them.
 Trying every place for the two gaps would take quadratically many patterns per text. But X can be taken as
 the longest common prefix, so the first gap lies where the text forks from some other text of its block;
 the same holds for Z from the end. A text has few forks, however long it is.
+
+That still makes hundreds of patterns per text, nearly all of them its own. So the texts of a block are brought
+together, and only the patterns that they share leave the task. The patterns themselves are shuffled just for
+blocks that are too large for one task.
 """
 
+import sys
+from collections import defaultdict
+from collections.abc import Iterable
+from itertools import pairwise, product
+from os.path import commonprefix
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.joins import lookup
 from pricewatch.sources.workspace import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Small blocks are searched in bundles of about this many characters, and larger ones alone up to the second size.
+_BUNDLE_CHARS = 1 << 20
+_MAX_BLOCK_CHARS = 16 << 20
+_TEXTS_AT_ONCE = 4096
+_MEMBERS = pa.struct(dict.fromkeys(("id", "low", "high", "first_id"), pa.int64()))
+
+
+class _Text(NamedTuple):
+    """Bit i of ``heads`` (``tails``) is set if texts of the block part ways after its first (last) i characters."""
+
+    id: int
+    block: int
+    text: str
+    heads: int
+    tails: int
+
 
 def shared_patterns(texts: DataFrame) -> DataFrame:
     """For rows ``(id, block, text)`` with unique ids, the patterns that each id has in common with another.
 
     Two texts share a pattern exactly if they have the same block and are at most two edits apart. An edit
     inserts, deletes or replaces one code point. Rows are ``(id, pattern, first_id)``, the last being the
-    smallest id with that pattern.
+    smallest id with that pattern. One pattern may stand for all that have the same ids.
     """
-    patterns = materialize(_patterns(texts))
-    shared = patterns.groupBy("low", "high").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    members = lookup(patterns, materialize(shared.where("first_id < last_id")), ["low", "high"], "inner")
+    texts = texts.where("text IS NOT NULL")
+    sizes = texts.groupBy("block").agg(
+        F.min("id").alias("block_id"), F.count("*").alias("n_texts"), F.sum(F.length("text") + 1).alias("n_chars")
+    )
+    sizes, fits = materialize(sizes.where("n_texts > 1")), F.col("n_chars") <= _MAX_BLOCK_CHARS
+    n_chars, n_too_large = sizes.agg(F.sum(F.when(fits, F.col("n_chars"))), F.count_if(~fits)).first()
+    sized = lookup(texts, sizes, ["block"], "inner")
+
+    tasks = max((n_chars or 0) // _BUNDLE_CHARS, texts.sparkSession.sparkContext.defaultParallelism)
+    bundle = f"if(n_chars > {_BUNDLE_CHARS}, block_id, pmod(xxhash64(block_id), {4 * tasks})) AS bundle"
+    bundles = sized.where(fits).selectExpr("id", "block_id", "text", bundle).repartition(tasks, "bundle")
+    members = bundles.groupBy("bundle").applyInArrow(_search_bundle, "id long, low long, high long, first_id long")
+    if n_too_large:
+        members = members.unionByName(_search_by_shuffle(sized.where(~fits).select("id", "block", "text")))
     return members.selectExpr("id", "struct(low, high) AS pattern", "first_id")
 
 
@@ -35,6 +78,95 @@ def edit_links(texts: DataFrame) -> DataFrame:
     return shared_patterns(texts).selectExpr("first_id AS a", "id AS b").where("a != b").distinct()
 
 
+def _search_bundle(bundle: pa.Table) -> pa.Table:
+    """The distinct sets of ids that share a pattern, each named by its smallest id and a number."""
+    texts = bundle["text"].to_pylist()
+    blocks = np.unique(bundle["block_id"].to_numpy(), return_inverse=True)[1].tolist()
+    forks = _fork_bits(blocks, texts), _fork_bits(blocks, [text[::-1] for text in texts])
+    by_length = defaultdict(list)
+    for one in map(_Text, bundle["id"].to_pylist(), blocks, texts, *forks):
+        by_length[len(one.text)].append(one)
+
+    found = set()
+    for length in {length - gaps for length in by_length for gaps in range(min(length, 2) + 1)}:
+        near = [one for gaps in range(3) for one in by_length.get(length + gaps, ())]
+        if len({one.block for one in near}) < len(near):
+            found.update(_sharers(near, length))
+    rows = [(member, ids[0], number, ids[0]) for number, ids in enumerate(sorted(found)) for member in ids]
+    return pa.table(pa.RecordBatch.from_struct_array(pa.array(rows, _MEMBERS)))
+
+
+def _fork_bits(blocks: list[int], texts: list[str]) -> list[int]:
+    """In sorted order, a text forks where it leaves a neighbour, and wherever that one forks before."""
+    neighbours = [
+        (a, b, len(commonprefix((text, other))), text != other)
+        for (block, text, a), (other_block, other, b) in pairwise(sorted(zip(blocks, texts, range(len(texts)))))
+        if block == other_block
+    ]
+    forks = [0] * len(texts)
+    for a, b, depth, differ in neighbours:
+        forks[b] = forks[a] & (2 << depth) - 1 | differ << depth
+    for a, b, depth, _ in reversed(neighbours):
+        forks[a] |= forks[b] & (2 << depth) - 1
+    return forks
+
+
+def _sharers(near: list[_Text], length: int) -> Iterable[tuple[int, ...]]:
+    """The sorted ids for each shared pattern of ``length`` characters. Hashes only pick the patterns to compare."""
+    _, blocks, texts, head_bits, tail_bits = zip(*near)
+    blocks, sizes, width = np.array(blocks), np.array([len(text) for text in texts]), length + 3
+    is_head, is_tail = _bit_rows(head_bits, width), _bit_rows(tail_bits, width)
+    # Heads and tails that are no forks are added for the reasons given in ``_patterns``.
+    is_head[np.arange(len(near)), sizes] = True
+
+    # A character weighs by its place in the pattern; sums[n] adds up the characters that stand behind n gaps.
+    weights = np.random.default_rng(0).integers(-(2**63), 2**63, width + 5)
+    codes = np.array(texts, f"U{width}").view(np.int32).reshape(-1, width)
+    sums = np.zeros((3, len(near), width + 1), np.int64)
+    for gaps in range(3):
+        np.cumsum(codes * weights[5 - gaps :][:width], axis=1, out=sums[gaps, :, 1:])
+
+    passes = min(-(-len(near) // _TEXTS_AT_ONCE), length + 1)
+    for offset in range(passes):
+        row, head = np.nonzero(is_head[:, offset : length + 1 : passes])
+        gaps = sizes[row] - length
+        first_gap, at = np.nonzero([gaps < 2, gaps > 0])
+        row, head, gaps = row[at], head[at] * passes + offset, gaps[at]
+        fixed = sums[0, row, head] - sums[first_gap, row, head + first_gap] + sums[gaps, row, length + gaps]
+        fixed += blocks[row] * weights[0] + head * weights[1]
+
+        depths, room = np.arange(width), (length - head)[:, None]
+        at, tail = np.nonzero((is_tail[row] | (depths >= room + gaps[:, None] - 2)) & (depths <= room))
+        row, head, first_gap, gaps = row[at], head[at], first_gap[at], gaps[at]
+        end = length - tail
+        hashes = fixed[at] + sums[first_gap, row, end + first_gap] - sums[gaps, row, end + gaps] + tail * weights[2]
+        order = np.argsort(hashes)
+        repeats = np.flatnonzero(np.diff(hashes[order]) == 0)
+        picked = order[np.union1d(repeats, repeats + 1)]
+        yield from _equal_patterns(near, length, zip(*(part[picked].tolist() for part in (row, head, first_gap, tail))))
+
+
+def _equal_patterns(near: list[_Text], length: int, cuts: Iterable[tuple[int, ...]]) -> Iterable[tuple[int, ...]]:
+    sharers = defaultdict(set)
+    for row, head, gap, tail in cuts:
+        member, block, text, _, _ = near[row]
+        sharers[block, text[:head], text[head + gap : length - tail + gap], text[len(text) - tail :]].add(member)
+    return (tuple(sorted(ids)) for ids in sharers.values() if len(ids) > 1)
+
+
+def _bit_rows(numbers: Iterable[int], width: int) -> np.ndarray:
+    n_bytes = width // 8 + 1
+    packed = np.frombuffer(b"".join(number.to_bytes(n_bytes, "little") for number in numbers), np.uint8)
+    return np.unpackbits(packed.reshape(-1, n_bytes), axis=1, count=width, bitorder="little").view(bool)
+
+
+def _search_by_shuffle(texts: DataFrame) -> DataFrame:
+    """``(id, low, high, first_id)`` for the shared patterns of blocks of any size."""
+    patterns = materialize(_patterns(texts))
+    shared = patterns.groupBy("low", "high").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return lookup(patterns, materialize(shared.where("first_id < last_id").drop("last_id")), ["low", "high"], "inner")
+
+
 def _patterns(texts: DataFrame) -> DataFrame:
     """Each text's patterns as two hashes, since 64 bits would collide among the patterns of a billion texts."""
     size = F.length("text")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import most_frequent
 from pricewatch.operators.joins import lookup
-from pricewatch.plans.prices.catalog import match_products, with_wording
+from pricewatch.plans.prices.catalog import WORDING, match_products, with_wording
 from pricewatch.schemas import PRODUCT
 from pricewatch.sources.tables import read_table, spread
 from pricewatch.sources.workspace import materialize, self_cleaning
@@ -51,13 +51,19 @@ def match_listings(listings: DataFrame) -> DataFrame:
     """
     named = listings.where(all_present(PRODUCT))
     names = materialize(named.groupBy(*PRODUCT).agg(F.count_distinct("shop").alias("usage")))
-    products = materialize(with_wording(spread(names))).where("size(terms) > 0")
-    barcodes = named.where("barcode IS NOT NULL").select(*PRODUCT, "barcode")
+    products = with_wording(spread(names)).withColumn("wording", F.monotonically_increasing_id())
+    products = materialize(products).where("size(terms) > 0")
+    # The names are long and play no part in learning, so a number stands in for them until it is over.
+    wordings = products.select("wording", *WORDING)
+    barcodes = lookup(named.where("barcode IS NOT NULL"), products.select(*PRODUCT, "wording"), PRODUCT, "inner")
+    barcodes = materialize(barcodes.select("wording", "barcode"))
     for _ in range(_ROUNDS):
-        synonyms = learn_synonyms(materialize(lookup(barcodes, products, PRODUCT, "inner")))
-        products = materialize(_translated(products, synonyms))
+        coded = materialize(lookup(barcodes, wordings, ["wording"], "inner").drop("wording"))
+        wordings = materialize(_translated(wordings, materialize(learn_synonyms(coded))))
+    products = products.drop("terms").join(wordings.select("wording", "terms"), "wording").drop("wording")
 
-    matched = materialize(lookup(listings, match_products(products), PRODUCT))
+    matched = lookup(listings, match_products(products), PRODUCT)
+    matched = materialize(matched.select("listing_id", "barcode", "catalog_id", "catalog_name"))
     usual = most_frequent(matched.where("catalog_id IS NOT NULL"), ["catalog_id"], "barcode")
     return lookup(matched, usual.toDF("catalog_id", "catalog_barcode"), ["catalog_id"]).selectExpr(
         "listing_id", "catalog_id", "catalog_name", "catalog_barcode", "barcode != catalog_barcode AS barcode_conflict"
