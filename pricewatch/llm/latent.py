@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pricewatch.llm.arrays import ranges, sum_over_texts
+from pricewatch.llm.arrays import by_address, ranges, sum_over_texts
 from pricewatch.llm.corpus import Batches, utf8
 from pricewatch.llm.words import Words, byte_table, split_words
 
@@ -39,6 +39,20 @@ class Passages(NamedTuple):
         sums = sum_terms(self.strides, table)
         return sums[self.firsts] + sums[self.firsts + 1]
 
+    def add_to_terms(self, table: np.ndarray, values: np.ndarray) -> None:
+        """Add each passage's values to the table's entries for its terms: the transpose of ``total``."""
+        by_stride = np.zeros((len(self.strides), values.shape[1]), values.dtype)
+        by_stride[self.firsts] = values
+        by_stride[1:] += by_stride[:-1]
+        terms = self.strides.ravel().astype(np.uint16)
+        holders = np.argsort(terms, kind="stable") // STRIDE
+        counts = np.bincount(terms, minlength=NO_TERM)[:NO_TERM]
+        starts = np.cumsum(counts) - counts
+        # The strides of equally frequent terms make a matrix, and are added up together.
+        for count, alike in by_address(counts):
+            if count:
+                table[alike] += sum_terms(holders[starts[alike, None] + np.arange(count)], by_stride)
+
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The lengths of the TF-IDF vectors, taking the two strides as orthogonal."""
         return np.sqrt(self.total(idf * idf))
@@ -96,12 +110,14 @@ def term_vectors(weighted: DataFrame, idf: np.ndarray, rank: int, power_steps: i
 
     These are the IDF times the leading right singular vectors of the matrix A that has a row per passage, of unit
     length times the root of its weight. A stays on the executors; only matrices of terms by rank leave them.
+    The texts are read once per power step and once more, for AᵀQ, where Q is an orthonormal basis of A's sketch.
     """
     basis = np.random.default_rng(seed).standard_normal((NO_TERM + 1, rank + _OVERSAMPLING), np.float32)
-    for _ in range(power_steps + 1):
+    for _ in range(power_steps):
         basis = _orthonormal(_times_gram(weighted, idf, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _times_gram(weighted, idf, basis))
-    return idf[:, None] * (basis @ rotation[:, ::-1][:, :rank].copy())
+    product = _times_gram(weighted, idf, basis)
+    projected = product @ _whitening(basis.T @ product)
+    return idf[:, None] * _orthonormal(projected)[:, ::-1][:, :rank]
 
 
 def _times_gram(weighted: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -113,12 +129,9 @@ def _times_gram(weighted: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.n
         for portion in portions:
             passages = cut_passages(plain_words(portion["text"]))
             scales = portion["weight"].to_numpy()[passages.owners] / passages.norms(idf) ** 2
-            images = passages.total(shared.value) * scales[:, None].astype(np.float32)
-            by_stride = np.zeros((len(passages.strides), images.shape[1]), np.float32)
-            by_stride[passages.firsts] = images
-            by_stride[passages.firsts + 1] += images
-            for terms, image in zip(passages.strides, by_stride):
-                product[terms] += image
+            images = passages.total(shared.value)
+            images *= scales[:, None].astype(np.float32)
+            passages.add_to_terms(product, images)
         return product
 
     product = sum_over_texts(weighted, multiply, basis.shape, np.float32)
@@ -128,8 +141,13 @@ def _times_gram(weighted: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.n
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:
-    """Orthonormal columns with the same span; directions that the matrix lacks become zero."""
-    strengths, directions = np.linalg.eigh((matrix.T @ matrix).astype(float))
+    """The left singular vectors, weakest first; directions that the matrix lacks become zero."""
+    return matrix @ _whitening(matrix.T @ matrix)
+
+
+def _whitening(gram: np.ndarray) -> np.ndarray:
+    """The matrix that makes columns with these inner products orthonormal."""
+    strengths, directions = np.linalg.eigh(gram.astype(float))
     present = strengths > strengths[-1] * 1e-6
     scales = np.where(present, strengths, np.inf) ** -0.5
-    return matrix @ (directions * scales).astype(np.float32)
+    return (directions * scales).astype(np.float32)

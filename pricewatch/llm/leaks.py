@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewatch.llm.arrays import ranges
-from pricewatch.llm.corpus import Batches, map_texts, only, text_size, texts, uniform_by_id
+from pricewatch.llm.corpus import Batches, map_texts, only, text_size, texts
 from pricewatch.llm.latent import (
     PASSAGE,
     Passages,
@@ -35,7 +35,7 @@ from pricewatch.sources.workspace import materialize, self_cleaning
 EXCERPT = 24
 # An item without an answer of its own is taken to end in it.
 _ANSWER_WORDS = 4
-_FIT_TASK_BYTES = 4 << 20
+_MIN_FIT_BYTES = 4 << 20
 _COSINES_AT_ONCE = 1 << 21
 _LEAKS = pa.schema(
     {"doc_id": "int64", "item_id": "int64", "overlap": "double", "cosine": "double", "has_answer": "bool"}
@@ -43,8 +43,8 @@ _LEAKS = pa.schema(
 
 
 class Retrieval(NamedTuple):
-    """The IDF and the search cover all texts. The SVD is fitted on about ``fit_bytes`` of them, chosen by hash, and on
-    the items, which weigh as much together. Items are searched for in blocks of about ``block_bytes``.
+    """The IDF, the SVD and the search cover all texts. The SVD also covers the items, which weigh as much together,
+    and each of its tasks adds up about ``fit_bytes``. Items are searched for in blocks of about ``block_bytes``.
 
     A candidate reaches ``min_cosine`` times the cosine that a verbatim copy of the excerpt would have.
     """
@@ -52,7 +52,7 @@ class Retrieval(NamedTuple):
     rank: int = 128
     power_steps: int = 1
     min_cosine: float = 0.4
-    fit_bytes: int = 16 << 20
+    fit_bytes: int = 32 << 20
     block_bytes: int = 4 << 20
     seed: int = 0
 
@@ -100,14 +100,12 @@ def find_leaks(
     items = materialize(items.distinct())
     n_blocks = max(-(-text_size(items) // retrieval.block_bytes), 1)
 
-    idf = inverse_frequencies(rows)
-    share = retrieval.fit_bytes / max(text_size(rows), 1)
-    sample = materialize(rows.where(uniform_by_id(f"fit {retrieval.seed}") < share).select("text"))
+    idf, n_bytes = inverse_frequencies(rows), text_size(rows)
 
     context, found = docs.sparkSession.sparkContext, []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        fitted_on = _equally_weighted(sample, block)
+        fitted_on = _equally_weighted(rows, n_bytes, block, retrieval.fit_bytes)
         vectors = term_vectors(fitted_on, idf, retrieval.rank, retrieval.power_steps, retrieval.seed)
         index = context.broadcast(tuple(_index(block.toArrow(), idf, vectors, retrieval, evidence)))
         search = partial(_search, index, evidence)
@@ -145,13 +143,14 @@ def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
-def _equally_weighted(sample: DataFrame, items: DataFrame) -> DataFrame:
+def _equally_weighted(rows: DataFrame, n_bytes: int, items: DataFrame, task_bytes: int) -> DataFrame:
     """``(text, weight)`` in as many partitions as their size deserves; each task adds a whole matrix to the shuffle."""
-    sample_bytes, item_bytes = text_size(sample), text_size(items)
-    weighted = sample.withColumn("weight", F.lit(1.0)).union(
-        items.select("text", F.lit(max(sample_bytes, 1) / max(item_bytes, 1)))
+    item_bytes = text_size(items)
+    weighted = rows.select("text", F.lit(1.0).alias("weight")).union(
+        items.select("text", F.lit(max(n_bytes, 1) / max(item_bytes, 1)))
     )
-    return weighted.repartition((sample_bytes + item_bytes) // _FIT_TASK_BYTES + 1)
+    total, cores = n_bytes + item_bytes, rows.sparkSession.sparkContext.defaultParallelism
+    return weighted.coalesce(max(total // task_bytes + 1, min(total // _MIN_FIT_BYTES + 1, cores)))
 
 
 def _index(items: pa.Table, idf: np.ndarray, vectors: np.ndarray, retrieval: Retrieval, evidence: Evidence) -> _Index:

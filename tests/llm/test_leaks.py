@@ -63,6 +63,19 @@ def test_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     assert (projected**2).sum() == pytest.approx(np.linalg.eigvalsh(matrix @ matrix.T)[-5:].sum(), rel=0.01)
 
 
+def test_the_latent_space_is_fitted_on_every_text(spark, monkeypatch):
+    rng, fitted = random.Random(17), []
+    item, *texts = (prose(rng, 40) for _ in range(60))
+
+    def note_and_fit(weighted, *arguments):
+        fitted.extend(row["text"] for row in rows_of(weighted))
+        return latent.term_vectors(weighted, *arguments)
+
+    monkeypatch.setattr("pricewatch.llm.leaks.term_vectors", note_and_fit)
+    find_leaks(documents(spark, enumerate(texts)), frame(spark, [(1, item)], ITEMS), Retrieval(fit_bytes=4000))
+    assert sorted(fitted) == sorted([item, *texts])
+
+
 def test_bit_parallel_subsequence_equals_the_table_method():
     rng = random.Random(15)
     for _ in range(300):
