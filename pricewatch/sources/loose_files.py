@@ -1,12 +1,16 @@
-"""Folder trees of small files, listed and read by the executors.
+"""Folder trees of small files, listed, read and written by the executors.
 
 Spark's own readers keep the whole listing in one process and pass over files of zero bytes. Here the listing is a
-table, built level by level, so a job can join it with what it already has and read just the rest.
+table, built level by level, so a job can join it with what it already has and read just the rest. Spark's own
+writer moves its files into place from one process; here each task puts them there itself.
 """
 
 import sys
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +23,7 @@ from pricewatch.sources.workspace import materialize, qualified
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 16 << 20
+_BUFFER_BYTES = 64 << 10
 
 
 def storage_of(uri: str) -> tuple[fs.FileSystem, str]:
@@ -26,6 +31,16 @@ def storage_of(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def is_reachable(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow can use the storage of a folder, as a ``FileTree`` must."""
+    try:
+        storage, path = storage_of(qualified(spark, folder))
+        storage.get_file_info(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 class FileTree:
     """The files below a folder. Names that start with ``_`` or ``.`` are hidden, as they are from Spark."""
 
@@ -69,3 +84,27 @@ class FileTree:
 
         schema = files.withColumn("content", F.lit(None).cast("binary")).schema
         return files.repartition(self._tasks).mapInArrow(read, schema).withColumn("content", F.expr("string(content)"))
+
+    def write(self, lines: DataFrame, name: str) -> None:
+        """Write rows ``(folder, text)`` as one file of that name per folder, and then mark the tree with ``_SUCCESS``.
+
+        The rows of a folder must follow each other in one partition. A file gets its name only once it is whole, so
+        a task that runs twice leaves the same files.
+        """
+        uri = self._uri
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = storage_of(uri)
+            draft = f".{uuid4().hex}"
+            rows = (row for batch in batches for row in zip(batch["folder"].to_pylist(), batch["text"].to_pylist()))
+            for folder, group in groupby(rows, itemgetter(0)):
+                storage.create_dir(f"{root}/{folder}")
+                with storage.open_output_stream(f"{root}/{folder}/{draft}", None, _BUFFER_BYTES) as file:
+                    file.writelines(map(itemgetter(1), group))
+                storage.move(f"{root}/{folder}/{draft}", f"{root}/{folder}/{name}")
+            yield from ()
+
+        storage, root = storage_of(uri)
+        storage.create_dir(root)
+        lines.selectExpr("folder", "binary(text) AS text").mapInArrow(write_files, "folder string").collect()
+        storage.open_output_stream(f"{root}/_SUCCESS").close()

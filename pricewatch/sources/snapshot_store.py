@@ -12,14 +12,16 @@ holds what each run's home page said. Like the outcomes it records in ``n_pages`
 so that nothing is parsed again until a new one arrives.
 """
 
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators.conform import accepted, rejected
 from pricewatch.operators.joins import lacking_key, salted_lookup
 from pricewatch.schemas import CITY_RUN
+from pricewatch.sources.loose_files import FileTree, is_reachable
 from pricewatch.sources.tables import read_whole_files
 from pricewatch.sources.versioned import CommitFolder, KeyedTable, LogTable
 
@@ -28,6 +30,7 @@ CSV_COLUMNS = ("city_code", "city", "name", "price", "category_code", "category"
 # RFC 4180 quoting; by default Spark trims values and escapes with backslashes.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MAX_FOLDER_NAME = 200
+_LINES_PER_TASK = 500_000
 _CITY_SUMMARY = "run_id string, city_code string, city string, n_rows bigint, price_sum double"
 _PRICE = (
     "run_id string, city_code string, city string, name string, price double, category_code string, "
@@ -53,7 +56,7 @@ class SnapshotStore:
         attempt = uuid4().hex[:12]
         complete = accepted(self._outcomes.append(outcomes, attempt))
         prices = self._prices.append(salted_lookup(prices, complete, CITY_RUN, ["line"], "left_semi"), attempt)
-        self._files.write(_csv_writer(complete, prices), attempt)
+        self._files.write(partial(_write_csv, complete, prices), attempt)
         self.recover()
 
     def recover(self) -> None:
@@ -98,15 +101,17 @@ class SnapshotStore:
         return located.join(entries, "location").select(*CITY_RUN, "path", "content")
 
 
-def _csv_writer(cities: DataFrame, prices: DataFrame) -> DataFrameWriter:
+def _write_csv(cities: DataFrame, prices: DataFrame, folder: str) -> None:
     """Headers are written as rows, so that a city without prices gets its file too.
 
     One task streams a whole city into its file, whatever its size. Neighbouring cities go to the same task, which
-    then creates a run's folder only once.
+    then creates a run's folder only once. Spark's writer costs far more per file, and is used just for storage that
+    Arrow cannot reach.
     """
     headers = cities.select(F.struct(*CITY_RUN).alias("place"), F.lit(-1).alias("line"), *map(F.lit, CSV_COLUMNS))
     records = prices.select(F.struct(*CITY_RUN), "line", *(F.col(column).cast("string") for column in CSV_COLUMNS))
-    tasks = int(cities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = cities.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), prices.count() // _LINES_PER_TASK)
     lines = (
         headers.union(records)
         .repartitionByRange(tasks, "place")
@@ -114,7 +119,13 @@ def _csv_writer(cities: DataFrame, prices: DataFrame) -> DataFrameWriter:
         .sortWithinPartitions("run", "code", "line")
         .drop("place", "line")
     )
-    return lines.write.format("csv").options(**_CSV_OPTIONS, maxRecordsPerFile=0).partitionBy("run", "code")
+    if is_reachable(spark, folder):
+        place = F.concat(F.lit("run="), "run", F.lit("/code="), "code").alias("folder")
+        text = F.concat(F.to_csv(F.struct(*lines.columns[:-2]), _CSV_OPTIONS), F.lit("\n")).alias("text")
+        FileTree(spark, folder).write(lines.select(place, text), "part-00000.csv")
+    else:
+        writer = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).partitionBy("run", "code")
+        writer.format("csv").options(**_CSV_OPTIONS, maxRecordsPerFile=0).save(folder)
 
 
 def _folder_name(column: str) -> Column:

@@ -13,7 +13,7 @@ They leave the ``_SUCCESS`` markers alone, since those remember the tags.
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -58,8 +58,11 @@ class CommitFolder:
     def tags(self) -> set[str]:
         return {commit.tag for commit in self.commits() if commit.tag}
 
-    def write(self, writer: DataFrameWriter, tag: str = "") -> Commit:
-        """Run the writer into the next folder, unless its tag is already committed."""
+    def write(self, writer: DataFrameWriter | Callable[[str], None], tag: str = "") -> Commit:
+        """Run the writer into the next folder, unless its tag is already committed.
+
+        A function is given the folder, and must end by marking it with ``_SUCCESS``.
+        """
         commits = self.commits()
         for commit in commits:
             if tag and commit.tag == tag:
@@ -68,7 +71,10 @@ class CommitFolder:
         name = f"{number:08d}-{self.kind}-{uuid4().hex[:8]}-{tag}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/{name}")
+        if callable(writer):
+            writer(f"{self.path}/{name}")
+        else:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/{name}")
         return Commit(number, tag, f"{self.path}/{name}")
 
 
