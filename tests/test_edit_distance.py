@@ -5,6 +5,7 @@ import random
 import pytest
 
 from pricewatch.operators import edit_distance
+from pricewatch.plans.prices.names import product_name_clusters
 from pricewatch.plans.prices.shops import match_listings
 from tests.brute_force.common import grouped
 from tests.support import plans_written, rows_of
@@ -16,6 +17,13 @@ def stores_all_patterns(plans):
     return any("first_gap" in plan for plan in plans)
 
 
+@pytest.fixture
+def staged(inbox):
+    listing = {"country": "MEX", "category_code": "005"}
+    inbox.add("price_staging", [{**listing, "city_code": str(at), "name": name} for at, name in enumerate(NAMES)])
+    return inbox.path
+
+
 @pytest.mark.parametrize("limits", [{"_TEXTS_AT_ONCE": 16, "_BUNDLE_CHARS": 300}, {"_MAX_BLOCK_CHARS": 300}])
 def test_the_same_texts_share_patterns_however_their_block_is_searched(spark, monkeypatch, limits):
     rng = random.Random(21)
@@ -39,3 +47,10 @@ def test_listings_are_matched_without_storing_all_patterns(spark):
         matched = rows_of(match_listings(spark.createDataFrame(rows, schema)).orderBy("listing_id"))
     assert [row["catalog_name"] for row in matched] == [NAMES[0]] * 5 + [NAMES[5]]
     assert not stores_all_patterns(plans)
+
+
+def test_names_are_clustered_without_storing_all_patterns(spark, staged):
+    with plans_written() as plans:
+        clusters = rows_of(product_name_clusters(spark, staged).orderBy("name"))
+    assert [row["cluster_size"] for row in clusters] == [1, 2, 2]
+    assert not stores_all_patterns(plans)
