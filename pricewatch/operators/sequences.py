@@ -20,6 +20,7 @@ from pricewatch.sources.workspace import materialize
 ROWS_PER_SLICE_SETTING = "spark.pricewatch.rowsPerSlice"
 _ROWS_PER_SLICE = 100_000
 _PROBES_PER_SLICE = 16
+_SLICES_PER_TASK = 8
 # Cuts are searched in a tree with this many branches per node, so a row never meets more cuts at once.
 _BRANCHES = 64
 
@@ -87,6 +88,39 @@ def _whole(inside: Column, outside: Column) -> Column:
     return F.coalesce(outside, inside, F.lit(0))
 
 
+class Groups(NamedTuple):
+    """The rows of ``short`` groups, those of ``long`` ones or None, and how many ``tasks`` all of them deserve."""
+
+    short: DataFrame
+    long: DataFrame | None
+    tasks: int
+
+
+def split_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
+    """Set apart the groups that are longer than a slice, so that the others can be shuffled whole.
+
+    Aggregating before a shuffle holds every key of an input split in memory, and gains little where groups are
+    short. Dealt over ``tasks`` first, they need the same memory per task however large the table is. Sizes are
+    judged by random probes, which decide only which way a group takes. ``rows`` is read more than once.
+    """
+    rows_per_slice, probes_per_slice = _slice_size(rows)
+    share = probes_per_slice / rows_per_slice
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
+    n_probes, largest = (value or 0 for value in sizes.agg(F.sum("_size"), F.max("_size")).first())
+    rows_per_task = _SLICES_PER_TASK * _ROWS_PER_SLICE
+    tasks = max(int(n_probes / share / rows_per_task) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    if largest <= probes_per_slice:
+        return Groups(rows, None, tasks)
+    long = materialize(sizes.where(F.col("_size") > probes_per_slice).drop("_size"))
+    return Groups(lookup(rows, long, keys, "left_anti"), lookup(rows, long, keys, "left_semi"), tasks)
+
+
+def _slice_size(rows: DataFrame) -> tuple[int, int]:
+    """The rows and the probes per slice."""
+    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))
+    return rows_per_slice, min(_PROBES_PER_SLICE, rows_per_slice)
+
+
 class GroupOrder:
     """The order of rows within their groups. The order columns must not tie within a group."""
 
@@ -131,8 +165,7 @@ class GroupOrder:
         Like Spark's range partitioner this probes the rows at random. The probes decide only how evenly
         the work is spread: any cuts give the same result.
         """
-        rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))
-        probes_per_slice = min(_PROBES_PER_SLICE, rows_per_slice)
+        rows_per_slice, probes_per_slice = _slice_size(rows)
         positions = rows.select(*self._keys, F.struct(*self._order).alias("_position"))
         probes = positions.sample(probes_per_slice / rows_per_slice, seed=0)
         sizes = probes.groupBy(self._keys).agg(F.count("*").alias("_size"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.numeric import is_finite_positive
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by
-from pricewatch.operators.sequences import GroupOrder, count_before
+from pricewatch.operators.sequences import GroupOrder, count_before, split_groups
 from pricewatch.schemas import CITY, ITEM, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize
@@ -78,12 +78,19 @@ def typical_prices(staging: DataFrame) -> DataFrame:
 
 def dedup_last_wins(staging: DataFrame) -> DataFrame:
     """One row per run and item with its last values; ``pos`` orders a category's items by first appearance."""
-    listing = ["run_date", *CITY, "category_code"]
-    items = latest_by(
-        staging.drop("loaded_at"), [*listing, "name"], ["row_id"], first_row=F.min("row_id"), n_copies=F.count("*")
-    )
-    items = materialize(items.drop("row_id"))
-    placed = GroupOrder(items, listing, ["first_row"]).scan(items, pos=count_before())
+    listing = ["city_code", "category_code", "run_date", "country"]
+
+    def last_rows(rows: DataFrame) -> DataFrame:
+        counts = {"first_row": F.min("row_id"), "n_copies": F.count("*")}
+        return latest_by(rows, [*listing, "name"], ["row_id"], **counts).drop("row_id")
+
+    # One shuffle serves both the deduplication and the numbering of all listings that fit a task.
+    short, long, tasks = split_groups(staging.drop("loaded_at"), listing)
+    place = F.row_number().over(Window.partitionBy(*listing).orderBy("first_row"))
+    placed = last_rows(short.repartition(tasks, *listing)).withColumn("pos", place - 1)
+    if long is not None:
+        items = materialize(last_rows(long))
+        placed = placed.unionByName(GroupOrder(items, listing, ["first_row"]).scan(items, pos=count_before()))
     return placed.selectExpr(
         "run_date", *CITY, "city", "category_code", "category", "name", "price", "int(pos) AS pos", "n_copies"
     )
