@@ -29,9 +29,14 @@ def price_weeks(staging: DataFrame) -> DataFrame:
     """The clean prices as one row per item and ``week``, with arrays of its seven ``prices`` and ``row_ids``.
 
     An item's key is far longer than its price, so this form is several times cheaper to group and to shuffle.
+    Each item's weeks lie in one partition. A much repeated item is cut down to a row per day before it is sent there.
     """
     ids_on = [f"if(weekday = {weekday}, row_id, NULL)" for weekday in range(7)]
-    usable = staging.where(has_usable_price()).withColumn("weekday", F.weekday("run_date"))
+    usable = staging.where(has_usable_price()).select(*ITEM, "run_date", "price", "row_id")
+    usable, repeated, tasks = split_groups(usable, ITEM)
+    if repeated is not None:
+        usable = usable.unionByName(latest_by(repeated, [*ITEM, "run_date"], ["row_id"]))
+    usable = usable.repartition(tasks, *ITEM).withColumn("weekday", F.weekday("run_date"))
     return usable.groupBy(*ITEM, week_of_run()).agg(
         F.array(*(F.expr(f"max_by(price, {row_id})") for row_id in ids_on)).alias("prices"),
         F.array(*(F.expr(f"max({row_id})") for row_id in ids_on)).alias("row_ids"),
@@ -52,7 +57,7 @@ def clean_prices(staging: DataFrame) -> DataFrame:
 
 def clean_timelines(staging: DataFrame) -> DataFrame:
     """``clean_prices`` with each item's rows brought together, so that ``item_timeline`` needs no shuffle."""
-    return unpack_days(price_weeks(staging).repartition(*ITEM))
+    return unpack_days(price_weeks(staging))
 
 
 def per_item() -> WindowSpec:

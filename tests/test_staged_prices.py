@@ -37,3 +37,12 @@ def test_last_values_and_first_positions_take_one_shuffle(spark, staged):
     assert_rows(items, expected)
     with settings(spark, ONE_LONG_GROUP):
         assert_rows(cleaning.price_dedup_last_wins(spark, staged.path), expected)
+
+
+@pytest.mark.parametrize("values", [{ROWS_PER_SLICE_SETTING: "200"}, ONE_LONG_GROUP])
+def test_more_rows_are_cleaned_by_more_tasks(spark, staged, monkeypatch, values):
+    monkeypatch.setattr("pricewatch.operators.sequences._ROWS_PER_SLICE", 1)
+    with settings(spark, values):
+        clean = cleaning.daily_clean_prices(spark, staged.path)
+    assert clean.rdd.getNumPartitions() > 10
+    assert_rows(clean, staged.sql(sql.CLEAN_PRICES_SQL))
