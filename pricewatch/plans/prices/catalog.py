@@ -104,7 +104,7 @@ def _with_familiarity(wordings: DataFrame) -> DataFrame:
     is a decimal so that equal terms give exactly equal sums.
     """
     terms = wordings.select("node", "usage", F.explode_outer("terms").alias("term"))
-    logs = terms.groupBy("term").agg(F.log(F.sum("usage")).cast("decimal(8, 4)").alias("log"))
+    logs = materialize(terms.groupBy("term").agg(F.log(F.sum("usage")).cast("decimal(8, 4)").alias("log")))
     return wordings.join(lookup(terms, logs, ["term"]).groupBy("node").agg(F.sum("log").alias("familiarity")), "node")
 
 
@@ -116,10 +116,11 @@ def _corrections(spellings: DataFrame, wordings: DataFrame) -> DataFrame:
     as_written = spellings.select("node", F.concat_ws(" ", "category_code", digits(F.col("folded"))), "folded")
     joined = F.array_join("terms", " ")
     in_order = wordings.select("node", F.concat_ws("/", "category_code", "size", digits(joined)), joined)
-    texts = materialize(as_written.union(in_order).toDF("node", "block", "text").distinct())
-    texts = materialize(spread(texts).withColumn("id", F.monotonically_increasing_id()))
+    texts = as_written.union(in_order).toDF("node", "block", "text").distinct()
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
     merits = wordings.selectExpr("node", "struct(usage, familiarity, terms, size, node) AS merit")
-    patterns = materialize(lookup(shared_patterns(texts), texts.select("id", "node").join(merits, "node"), ["id"]))
+    sharers = lookup(shared_patterns(texts), texts.select("id", "node"), ["id"]).select("pattern", "node")
+    patterns = materialize(lookup(sharers, merits, ["node"]).drop("node"))
     best = patterns.groupBy("pattern").agg(F.max("merit").alias("best"))
     nearest = lookup(patterns, best, ["pattern"]).select("merit", "best").distinct()
 

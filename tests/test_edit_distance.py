@@ -5,6 +5,7 @@ import random
 import pytest
 
 from pricewatch.operators import edit_distance
+from pricewatch.plans.prices.catalog import product_catalog_matching
 from pricewatch.plans.prices.names import product_name_clusters
 from pricewatch.plans.prices.shops import match_listings
 from tests.brute_force.common import grouped
@@ -54,3 +55,10 @@ def test_names_are_clustered_without_storing_all_patterns(spark, staged):
         clusters = rows_of(product_name_clusters(spark, staged).orderBy("name"))
     assert [row["cluster_size"] for row in clusters] == [1, 2, 2]
     assert not stores_all_patterns(plans)
+
+
+def test_the_catalogue_is_built_without_storing_all_patterns(spark, staged):
+    with plans_written() as plans:
+        catalog = rows_of(product_catalog_matching(spark, staged).orderBy("name"))
+    assert [row["matched_by"] for row in catalog] == ["exact", "slip", "exact"]
+    assert not stores_all_patterns(plans)
