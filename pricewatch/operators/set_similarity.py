@@ -3,6 +3,9 @@
 With every set's members ordered from rarest to most common, two similar sets must share a member near the
 front of both. Only those members are joined, so a member that nearly every set has brings no candidates.
 Equal sets are searched for once, through one representative. Sets stay rows and are never collected.
+
+Sets of common members still meet many others by chance. Each set therefore carries a small bitmap of its members
+(Sandes et al., 2020), which rules out such pairs inside the join, before any pair is shuffled.
 """
 
 from collections.abc import Sequence
@@ -16,6 +19,7 @@ from pricewatch.operators.sequences import GroupOrder, count_before, group_sum
 from pricewatch.sources.workspace import materialize
 
 _SETS_PER_SALT = 1024
+_BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
 
 
 def similar_sets(members: DataFrame, block: Sequence[str], threshold: float, min_size: int = 1) -> DataFrame:
@@ -56,27 +60,43 @@ def _rank_members(members: DataFrame, block: Sequence[str]) -> DataFrame:
     return placed.withColumn("remaining", F.expr("n_shareable - place")).drop("place", "n_shareable")
 
 
+def _with_bitmaps(ranked: DataFrame, block: Sequence[str], needed: str) -> DataFrame:
+    """The needed rows with their set's ``n_shareable`` members and its bitmap, in which each of those flips one bit."""
+    set_key = [*block, "set_id"]
+    placed = ranked.withColumn("bit", F.pmod(F.xxhash64("member"), F.lit(64 * len(_BITMAP_WORDS))).cast("int"))
+    words = [
+        F.expr(f"bit_xor(if(bit DIV 64 = {at}, shiftleft(1L, bit % 64), 0L)) AS {word}")
+        for at, word in enumerate(_BITMAP_WORDS)
+    ]
+    bitmaps = placed.groupBy(set_key).agg(F.count("*").alias("n_shareable"), *words)
+    return lookup(ranked.where(needed), bitmaps, set_key, "inner")
+
+
 def _candidates(ranked: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
     """Pairs that have enough members left, from a shared one on, to reach the threshold.
 
     At threshold t two sets must share t / (1 + t) of their summed sizes: at least t of the larger set and
     2t / (1 + t) of the smaller. The bounds are compared in whole numbers so that rounding loses no pair.
+    Every bit in which two bitmaps differ stands for at least one member that the sets do not share.
     """
     top, bottom = threshold.numerator, threshold.denominator
     member_key = [*block, "member"]
-    as_smaller = ranked.where(f"remaining * {top + bottom} >= size * {2 * top}")
-    as_larger = ranked.where(f"remaining * {bottom} >= size * {top}")
+    as_larger = materialize(_with_bitmaps(ranked, block, f"remaining * {bottom} >= size * {top}"))
+    as_smaller = as_larger.where(f"remaining * {top + bottom} >= size * {2 * top}")
+    summary = f"struct(size, set_id, remaining, n_shareable, {', '.join(_BITMAP_WORDS)})"
     salts = as_smaller.groupBy(member_key).agg(F.ceil(F.count("*") / _SETS_PER_SALT).alias("n_salts"))
     small = lookup(as_smaller, salts, member_key, "inner").selectExpr(
-        *member_key, "pmod(xxhash64(set_id), n_salts) AS salt", "struct(size, set_id, remaining) AS s"
+        *member_key, "pmod(xxhash64(set_id), n_salts) AS salt", f"{summary} AS s"
     )
     large = lookup(as_larger, salts, member_key, "inner").selectExpr(
-        *member_key, "explode(sequence(0, n_salts - 1)) AS salt", "struct(size, set_id, remaining) AS l"
+        *member_key, "explode(sequence(0, n_salts - 1)) AS salt", f"{summary} AS l"
     )
-    can_reach = f"least(s.remaining, l.remaining) * {top + bottom} >= (s.size + l.size) * {top}"
+    unshared = " + ".join(f"bit_count(s.{word} ^ l.{word})" for word in _BITMAP_WORDS)
+    most_shared = f"least(s.remaining, l.remaining, shiftright(s.n_shareable + l.n_shareable - ({unshared}), 1))"
+    can_reach = f"{most_shared} * {top + bottom} >= (s.size + l.size) * {top}"
     return (
         small.join(large, [*member_key, "salt"])
-        .where(f"s < l AND {can_reach}")
+        .where(f"{can_reach} AND s < l")
         .selectExpr(*block, "s.set_id AS small", "l.set_id AS large", "s.size + l.size AS both_sizes")
         .distinct()
     )

@@ -3,9 +3,11 @@
 import math
 import random
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
+from pricewatch.operators import set_similarity
 from pricewatch.operators.components import with_components
 from pricewatch.operators.edit_distance import shared_patterns
 from pricewatch.operators.set_similarity import similar_sets
@@ -62,6 +64,16 @@ def test_similar_sets_misses_no_pair(spark, threshold, monkeypatch):
     assert_rows(found, expected)
 
 
+def test_sets_that_meet_by_chance_are_not_compared_member_by_member(spark):
+    rng = random.Random(9)
+    sets = [rng.sample(range(200), 20) for _ in range(300)]
+    members = [(0, at, member) for at, own in enumerate([*sets, sets[0][:15]]) for member in own]
+    with mock.patch.object(set_similarity, "_overlaps", wraps=set_similarity._overlaps) as overlaps:
+        found = similar_sets(spark.createDataFrame(members, "block int, set_id int, member int"), ["block"], 0.5)
+    assert_rows(found, [(0, 0, 300, 15, 0.75)])
+    assert overlaps.call_args.args[0].count() < 10
+
+
 def test_price_levels_equal_dense_least_squares(spark):
     rng = random.Random(6)
     listed = {("MEX", f"well {rng.randrange(6)}", f"staple {rng.randrange(12)}") for _ in range(50)}
