@@ -6,56 +6,75 @@ Catching up therefore reads the staging and the live prices once, not once per r
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by
 from pricewatch.operators.joins import having_key, lacking_key, lookup, salted_lookup
+from pricewatch.operators.sequences import split_groups
 from pricewatch.operators.sync import mark_created, mark_deleted, stale_rows
-from pricewatch.plans.prices.cleaning import item_timeline
 from pricewatch.plans.prices.load import PRICE_COLUMNS
 from pricewatch.plans.prices.sync import PRICE_RULES, prepare_sync
 from pricewatch.schemas import CITY, ITEM, PRODUCT
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.workspace import materialize, materialize_by, new_folder, temporary_folder
 
+_SHARE = ["city_code", "country", "share"]
 
-def changes_by_run(snapshots: DataFrame, live: DataFrame) -> DataFrame:
+
+def changes_by_run(staged: DataFrame, live: DataFrame) -> DataFrame:
     """The rows that syncing each run's cities in turn deletes and inserts; ``updated_at`` is the start of that run.
 
-    ``snapshots`` has one row per ``run_date`` and whole item.
+    ``staged`` has whole items; a run's snapshot is its highest ``row_id`` of each.
     """
-    by_run = Window.partitionBy(*CITY).orderBy("run_date")
-    around = {"previous_run": F.lag("run_date").over(by_run), "next_run": F.lead("run_date").over(by_run)}
-    city_runs = materialize(snapshots.select(*CITY, "run_date").distinct().withColumns(around))
-    versions = materialize(_versions(salted_lookup(snapshots, city_runs, [*CITY, "run_date"], PRODUCT)))
-
-    first_runs = city_runs.where("previous_run IS NULL").select(*CITY, "run_date")
+    versions = materialize(_versions(staged))
+    first_runs = materialize(versions.groupBy(*CITY).agg(F.min("since").alias("run_date")))
     stored = materialize(salted_lookup(live.where(all_present(ITEM)), first_runs, CITY, PRODUCT, "inner"))
     # Stored rows that all equal their city's first snapshot stand for that version: they last as long as it does.
     opening = versions.where("is_first")
     confirmed = lacking_key(having_key(opening, stored, ITEM), stale_rows(stored, opening, PRICE_RULES), ITEM)
     confirmed = materialize(confirmed.select(*ITEM, "since", "until"))
     old = lookup(stored, confirmed, ITEM).withColumn("until", F.expr("nvl2(since, until, run_date)"))
-    new = mark_created(lacking_key(versions, confirmed, [*ITEM, "since"]), F.col("since").cast("timestamp_ntz"))
+    unstored = lookup(opening, confirmed.select(*ITEM), ITEM, "left_anti").union(versions.where("NOT is_first"))
+    new = mark_created(unstored, F.col("since").cast("timestamp_ntz"))
 
     ending = old.select(*live.columns, "until").union(new.select(*live.columns, "until")).where("until IS NOT NULL")
     return mark_deleted(ending, F.col("until").cast("timestamp_ntz")).drop("until").union(new.select(live.columns))
 
 
-def _versions(listings: DataFrame) -> DataFrame:
+def _snapshots(staged: DataFrame) -> DataFrame:
+    """The last row per run and item with the ``runs`` of its city, partitioned by ``_SHARE``.
+
+    Rows are shuffled once, and by city, in which order they compress best. Only a large city has several shares.
+    """
+    key = [*_SHARE, *PRODUCT, "run_date"]
+    small, large, tasks = split_groups(staged.select("run_date", "row_id", *PRICE_COLUMNS), CITY)
+    every_row = rows = small.withColumn("share", F.lit(0))
+    if large is not None:
+        large = large.withColumn("share", F.pmod(F.hash(*PRODUCT), F.lit(tasks)))
+        every_row, rows = rows.unionByName(large), rows.unionByName(latest_by(large, key, ["row_id"]))
+    # At most one run per calendar day, and one share per task.
+    cities = every_row.select(*_SHARE, "run_date").distinct().groupBy(*CITY)
+    calendars = cities.agg(F.sort_array(F.collect_set("run_date")).alias("runs"), F.collect_set("share").alias("share"))
+    calendars = calendars.withColumn("share", F.explode("share")).repartition(tasks, *_SHARE)
+    return latest_by(rows.repartition(tasks, *_SHARE), key, ["row_id"]).join(calendars.hint("merge"), _SHARE)
+
+
+def _versions(staged: DataFrame) -> DataFrame:
     """One row per longest stretch of a city's consecutive runs in which an item was listed alike."""
-    timeline, content = item_timeline(), F.struct(*PRICE_RULES.compared)
-    goes_on = (F.lag("run_date").over(timeline) == F.col("previous_run")) & (F.lag(content).over(timeline) == content)
-    numbered = listings.withColumn("starts", ~goes_on.eqNullSafe(True))
-    stretches = numbered.withColumn("version", F.count_if("starts").over(timeline)).groupBy(*ITEM, "version")
-    return stretches.agg(
-        F.min_by(content, "run_date").alias("content"),
-        F.min("run_date").alias("since"),
-        F.max_by("next_run", "run_date").alias("until"),
-        F.expr("bool_or(previous_run IS NULL) AS is_first"),
-    ).select(*ITEM, "content.*", "since", "until", "is_first")
+    timeline, content = Window.partitionBy(*_SHARE, *PRODUCT).orderBy("run_date"), F.col("content")
+    listings = _snapshots(staged).withColumn("run", F.array_position("runs", F.col("run_date")).cast("int"))
+    listings = listings.withColumns({"content": F.struct(*PRICE_RULES.compared), "next_run": F.get("runs", "run")})
+
+    def differs(step: int) -> Column:
+        run, other = (F.lead(column, step).over(timeline) for column in ("run", "content"))
+        return ~((run == F.col("run") + step) & (other == content)).eqNullSafe(True)
+
+    edges = listings.withColumns({"starts": differs(-1), "ends": differs(1)}).where("starts OR ends")
+    until = F.when(F.col("ends"), F.col("next_run")).otherwise(F.lead("next_run").over(timeline))
+    stretches = edges.withColumn("until", until).where("starts")
+    return stretches.selectExpr(*ITEM, "content.*", "run_date AS since", "until", "run = 1 AS is_first")
 
 
 def price_sync_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,10 +88,9 @@ def price_sync_change_log(spark: SparkSession, data_dir: str, output_dir: str |
     applied = [date.fromisoformat(tag) for tag in table.tags()]
     with temporary_folder(spark):
         pending = staging.where(all_present(ITEM) & ~F.col("run_date").isin(applied)).drop("loaded_at")
-        snapshots = materialize(latest_by(pending, ["run_date", *ITEM], ["row_id"]))
         # At most one run per calendar day.
-        runs = sorted(snapshots.agg(F.collect_set("run_date")).first()[0])
-        changes = changes_by_run(snapshots, table.open_rows()).withColumn("run_date", F.to_date("updated_at"))
+        runs = sorted(pending.agg(F.collect_set("run_date")).first()[0])
+        changes = changes_by_run(pending, table.open_rows()).withColumn("run_date", F.to_date("updated_at"))
         changes = materialize_by(changes, "run_date")
         for run in runs:
             table.apply(changes.where(F.col("run_date") == run), run.isoformat())

@@ -7,8 +7,9 @@ from datetime import date
 import pytest
 
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
-from pricewatch.plans.prices import cleaning, sql
+from pricewatch.plans.prices import change_log, cleaning, sql
 from pricewatch.sources.workspace import settings
+from tests.brute_force import prices
 from tests.support import assert_rows, final_plan, plans_written
 
 ONE_LONG_GROUP = {ROWS_PER_SLICE_SETTING: "16"}
@@ -46,3 +47,12 @@ def test_more_rows_are_cleaned_by_more_tasks(spark, staged, monkeypatch, values)
         clean = cleaning.daily_clean_prices(spark, staged.path)
     assert clean.rdd.getNumPartitions() > 10
     assert_rows(clean, staged.sql(sql.CLEAN_PRICES_SQL))
+
+
+@pytest.mark.parametrize("values", [{}, ONE_LONG_GROUP])
+def test_changes_are_derived_without_storing_the_snapshots(spark, staged, values):
+    with settings(spark, values), plans_written() as plans:
+        changes = change_log.price_sync_change_log(spark, staged.path)
+    assert_rows(changes, prices.sync_run_by_run([], staged["price_staging"])[1])
+    deduplicating = [plan for plan in plans if "_latest" in plan]
+    assert deduplicating and all("is_first" in plan for plan in deduplicating)
