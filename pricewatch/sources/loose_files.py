@@ -48,8 +48,11 @@ class FileTree:
         self._spark, self._uri = spark, qualified(spark, folder)
         self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def files(self, suffix: str) -> DataFrame:
-        """One row ``(path, n_bytes)`` per file whose name ends so."""
+    def files(self, suffix: str, below: DataFrame | None = None) -> DataFrame:
+        """One row ``(path, n_bytes)`` per file whose name ends so, in the whole tree or ``below`` some folders.
+
+        These are given as one column of distinct paths, relative to the tree.
+        """
         uri = self._uri
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +64,10 @@ class FileTree:
                 yield pa.record_batch({"path": pa.array(paths, pa.string()), "n_bytes": pa.array(sizes, pa.int64())})
 
         levels, folders = [], self._spark.sql("SELECT string(NULL) AS path")
-        while not folders.isEmpty():
+        if below is not None:
+            path = F.concat(F.lit(f"{storage_of(uri)[1]}/"), below[0])
+            folders = below.select(path.alias("path")).repartition(self._tasks)
+        while not (levels and folders.isEmpty()):
             levels.append(materialize(folders.mapInArrow(list_folders, "path string, n_bytes bigint")))
             folders = levels[-1].where("n_bytes IS NULL").repartition(self._tasks)
         return reduce(DataFrame.union, levels).where(F.col("n_bytes").isNotNull() & F.col("path").endswith(suffix))

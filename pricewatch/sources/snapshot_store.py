@@ -93,12 +93,22 @@ class SnapshotStore:
     def read_files(self, entries: DataFrame) -> DataFrame:
         """Rows ``(run_id, city_code, path, content)`` for the files of some rows of the manifest.
 
-        Only the attempts that wrote them are listed and read.
+        The executors list and read just those files. Where Arrow cannot reach the storage, Spark reads the attempts
+        that wrote them.
         """
-        attempts = entries.agg(F.collect_set(F.substring_index("location", "/", 1))).first()[0]
-        files = read_whole_files(self._spark, [f"{self._files.path}/{attempt}" for attempt in attempts], "*.csv")
-        located = files.withColumn("location", F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)/[^/]+\z", 1))
-        return located.join(entries, "location").select(*CITY_RUN, "path", "content")
+
+        def of_entries(files: DataFrame) -> DataFrame:
+            located = files.withColumn("location", F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)/[^/]+\z", 1))
+            return located.join(entries.select(*CITY_RUN, "location"), "location")
+
+        if is_reachable(self._spark, self._files.path):
+            tree = FileTree(self._spark, self._files.path)
+            files = tree.with_content(of_entries(tree.files(".csv", entries.select("location").distinct())))
+        else:
+            attempts = entries.agg(F.collect_set(F.substring_index("location", "/", 1))).first()[0]
+            folders = [f"{self._files.path}/{attempt}" for attempt in attempts]
+            files = of_entries(read_whole_files(self._spark, folders, "*.csv"))
+        return files.select(*CITY_RUN, "path", "content")
 
 
 def _write_csv(cities: DataFrame, prices: DataFrame, folder: str) -> None:
