@@ -87,10 +87,12 @@ def basket_costs(clean: DataFrame, basket_size: int) -> DataFrame:
     """
     popularity = clean.groupBy(*NATIONAL_PRODUCT).count()
     basket = top_by(popularity, ["country"], [F.desc("count"), *PRODUCT], basket_size, "slot").drop("count")
-    slotted = lookup(clean, materialize(basket), NATIONAL_PRODUCT)
-    # Both maps have at most one entry per basket product.
-    local = F.expr("map_from_entries(collect_list(struct(slot, price)) FILTER (WHERE slot IS NOT NULL)) AS local")
-    cities = materialize(slotted.groupBy(*COUNTRY_DAY, "city_code").agg(local))
+    slotted = lookup(clean, materialize(basket), NATIONAL_PRODUCT, "inner")
+    # Both maps have at most one entry per basket product. Collecting sorts its input, so other prices stay out.
+    local = F.expr("map_from_entries(collect_list(struct(slot, price))) AS local")
+    city_day = [*COUNTRY_DAY, "city_code"]
+    cities = lookup(clean.select(city_day).distinct(), slotted.groupBy(city_day).agg(local), city_day)
+    cities = materialize(cities.withColumn("local", F.coalesce("local", F.create_map())))
     prices = cities.select(*COUNTRY_DAY, F.explode("local").alias("slot", "price"))
     medians = (
         exact_quantiles(prices, [*COUNTRY_DAY, "slot"], "price", {"median": 0.5})

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
-from pricewatch.plans.prices import change_log, cleaning, sql
+from pricewatch.plans.prices import change_log, cleaning, comparison, sql
 from pricewatch.sources.workspace import settings
 from tests.brute_force import prices
 from tests.support import assert_rows, final_plan, plans_written
@@ -56,3 +56,10 @@ def test_changes_are_derived_without_storing_the_snapshots(spark, staged, values
     assert_rows(changes, prices.sync_run_by_run([], staged["price_staging"])[1])
     deduplicating = [plan for plan in plans if "_latest" in plan]
     assert deduplicating and all("is_first" in plan for plan in deduplicating)
+
+
+def test_only_prices_of_the_basket_are_collected(spark, staged):
+    with plans_written() as plans:
+        costs = comparison.city_basket_cost(spark, staged.path)
+    assert_rows(costs, staged.sql(sql.BASKET_COSTS_SQL))
+    assert not any("FILTER (WHERE isnotnull(slot" in plan for plan in plans)
