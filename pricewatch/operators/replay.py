@@ -56,7 +56,8 @@ def _ends_and_openings(history: DataFrame, batches: DataFrame, rules: HistoryRul
     timeline = materialize(_timeline(steps, rules))
     lost_version = F.col("last_close") > F.coalesce("previous_run", F.lit(_BEFORE_ALL_RUNS))
     opens = F.col("is_new") | (lost_version & ~rules.is_protected())
-    opening = lookup(steps, timeline, [*rules.closing_key, "run"], "inner").where(opens)
+    # The stored timeline compresses so well that Spark would broadcast it, although it is nearly as long as the steps.
+    opening = lookup(steps, timeline.hint("merge"), [*rules.closing_key, "run"], "inner").where(opens)
     ends = timeline.where("end IS NOT NULL").groupBy(*rules.closing_key)
     return ends.agg(F.min("run").alias("run"), F.min_by("end", "run").alias("new_until")), open_versions(opening)
 
@@ -125,7 +126,7 @@ def _timeline(steps: DataFrame, rules: HistoryRules) -> DataFrame:
     group_run = [*rules.closing_key, "run"]
     changes = _is_change(F.col("closed_at"), F.col("change_up_to"), F.col("needs_close"))
     runs = (
-        lookup(steps, _closing_runs(steps, rules), group_run)
+        lookup(steps, _closing_runs(steps, rules).hint("merge"), group_run)
         .groupBy(group_run)
         .agg(F.min(F.when(changes, F.col("source_date"))).alias("end"))
     )

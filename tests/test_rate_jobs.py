@@ -22,7 +22,7 @@ from pricewatch.sources.versioned import KeyedTable, SnapshotTable
 from pricewatch.sources.workspace import settings
 from tests.brute_force import rates
 from tests.columns import typed
-from tests.support import Stopped, assert_rows, final_plan, stop_at_commit
+from tests.support import Stopped, assert_rows, final_plan, plans_written, stop_at_commit
 
 
 @pytest.mark.parametrize("layout", BUILT_IN_LAYOUTS)
@@ -110,3 +110,10 @@ def test_saved_responses_come_back_exactly_and_once(spark, tmp_path, output):
     (folder / "notes.txt").write_text("no response")
     with pytest.raises(PySparkException, match="Not the name of a saved response"):
         ingest_saved_responses(spark, str(folder.parent), output)
+
+
+def test_replay_broadcasts_nothing_that_has_a_row_per_run(spark, tables):
+    with plans_written() as plans:
+        fx_history_replay(spark, tables.path)
+    joins = [step for plan in plans for step in plan.split("\n\n") if "Left keys" in step and "(run#" in step]
+    assert joins and all("SortMergeJoin" in join for join in joins)
