@@ -7,12 +7,15 @@ from datetime import date
 import pytest
 
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
-from pricewatch.plans.prices import change_log, cleaning, comparison, sql
+from pricewatch.plans.prices import change_log, cleaning, comparison, dynamics, sql
 from pricewatch.sources.workspace import settings
 from tests.brute_force import prices
 from tests.support import assert_rows, final_plan, plans_written
 
 ONE_LONG_GROUP = {ROWS_PER_SLICE_SETTING: "16"}
+REPORTS = [
+    dynamics.price_outliers,
+]
 
 
 @pytest.fixture
@@ -63,3 +66,11 @@ def test_only_prices_of_the_basket_are_collected(spark, staged):
         costs = comparison.city_basket_cost(spark, staged.path)
     assert_rows(costs, staged.sql(sql.BASKET_COSTS_SQL))
     assert not any("FILTER (WHERE isnotnull(slot" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_deal_items_over_tasks_before_aggregating_them(spark, staged, report):
+    with plans_written() as plans:
+        plans.append(final_plan(report(spark, staged.path)))
+    by_item = r"hashpartitioning\(country#\d+, city_code#\d+, category_code#\d+, name#\d+, \d+\), REPARTITION_BY_NUM"
+    assert any(re.search(by_item, plan) for plan in plans)
