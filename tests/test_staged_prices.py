@@ -9,12 +9,14 @@ import pytest
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
 from pricewatch.plans.prices import change_log, cleaning, comparison, dynamics, sql
 from pricewatch.sources.workspace import settings
+from pricewatch.streaming.prices import latest_price_stream
 from tests.brute_force import prices
 from tests.support import assert_rows, final_plan, plans_written
 
 ONE_LONG_GROUP = {ROWS_PER_SLICE_SETTING: "16"}
 REPORTS = [
     dynamics.price_outliers,
+    latest_price_stream,
 ]
 
 
