@@ -18,6 +18,7 @@ REPORTS = [
     dynamics.price_outliers,
     latest_price_stream,
     summaries.approx_price_quantiles,
+    comparison.category_price_rollup,
 ]
 
 
