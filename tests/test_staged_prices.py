@@ -19,6 +19,7 @@ REPORTS = [
     latest_price_stream,
     summaries.approx_price_quantiles,
     comparison.category_price_rollup,
+    dynamics.chained_price_index,
 ]
 
 
