@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
-from pricewatch.plans.prices import change_log, cleaning, comparison, dynamics, sql, summaries
+from pricewatch.plans.prices import change_log, cities, cleaning, comparison, dynamics, sql, summaries
 from pricewatch.sources.workspace import settings
 from pricewatch.streaming.prices import latest_price_stream
 from tests.brute_force import prices
@@ -20,6 +20,7 @@ REPORTS = [
     summaries.approx_price_quantiles,
     comparison.category_price_rollup,
     dynamics.chained_price_index,
+    cities.city_price_levels,
 ]
 
 
