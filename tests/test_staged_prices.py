@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
+from pricewatch.plans.models.segments import city_price_segments
 from pricewatch.plans.prices import change_log, cities, cleaning, comparison, dynamics, sql, summaries
 from pricewatch.sources.workspace import settings
 from pricewatch.streaming.prices import latest_price_stream
@@ -21,6 +22,7 @@ REPORTS = [
     comparison.category_price_rollup,
     dynamics.chained_price_index,
     cities.city_price_levels,
+    city_price_segments,
 ]
 
 
