@@ -23,6 +23,7 @@ REPORTS = [
     dynamics.chained_price_index,
     cities.city_price_levels,
     city_price_segments,
+    dynamics.price_change_frequency,
 ]
 
 
