@@ -21,12 +21,15 @@ from pricewatch.llm.arrays import run_starts, sum_over_texts
 from pricewatch.llm.corpus import Batches, map_texts, only, texts, uniform_by_id, utf8
 from pricewatch.llm.ordering import with_total_before
 from pricewatch.llm.words import WHITE_SPACE, byte_table, mix, split_words, stems
+from pricewatch.operators.sequences import GroupOrder, following, sum_before
 from pricewatch.sources.tables import spread
 from pricewatch.sources.workspace import materialize, self_cleaning
 
 _WORD_BYTES = byte_table(WHITE_SPACE, lower=False)
 _TERM_BYTES = byte_table(WHITE_SPACE + punctuation.encode(), lower=True)
 _STEM_BYTES = 6
+# Up to this many labels are sent to the texts; more are joined with them by a shuffle.
+_BROADCAST_LABELS = 1_000_000
 # The shape of a byte: all small letters look alike, as do capitals and digits. Other scripts count as small letters.
 _SHAPES = np.frombuffer(
     bytes.maketrans(
@@ -41,7 +44,7 @@ class Resampling(NamedTuple):
     """``smoothing`` pulls the target model towards the raw one, so that a rare n-gram says little.
 
     A score is the log weight per word, with ``neutral_words`` added so that a few words cannot condemn a text. The
-    draw uses scores over ``temperature``. At most ``max_labels`` labelled documents are used, chosen by hash.
+    draw uses scores over ``temperature``.
 
     Toxicity adds the log ratios that reach ``min_toxic_ratio`` and divides by the root of the length, so that chance
     hits do not condemn a long text. These ratios are smoothed with one document and ``toxic_smoothing`` of the toxic
@@ -52,7 +55,6 @@ class Resampling(NamedTuple):
     smoothing: float = 5.0
     neutral_words: int = 10
     temperature: float = 0.02
-    max_labels: int = 100_000
     min_toxic_ratio: float = 1.5
     toxic_smoothing: float = 0.002
     seed: int = 0
@@ -70,10 +72,12 @@ def select_by_quality(
     Null labels are ignored, and of contradicting ones the worse counts. A text without words has no score and is
     never drawn; texts of any length are scored whole. Nulls and repeated rows are read as ``corpus.texts`` says.
     """
-    sample = F.broadcast(materialize(_label_sample(labels, resampling)))
-    roles = sample.selectExpr("doc_id", "good AND fitted AS in_target", "if(fitted, toxic, NULL) AS toxic")
+    verdicts = _verdicts(labels, resampling.seed)
+    if verdicts.count() <= _BROADCAST_LABELS:
+        verdicts = F.broadcast(verdicts)
+    roles = verdicts.selectExpr("doc_id", "good AND fitted AS in_target", "if(fitted, toxic, NULL) AS toxic")
     weights = materialize(importance_weights(spread(texts(docs)).join(roles, "doc_id", "left"), resampling))
-    labelled = weights.where("score IS NOT NULL").join(sample, "doc_id")
+    labelled = weights.where("score IS NOT NULL").join(verdicts, "doc_id")
 
     most_toxicity = -_boundary(labelled.where("NOT fitted").selectExpr("-toxicity", "NOT toxic"))
     weights = weights.withColumn("is_toxic", F.col("toxicity") > most_toxicity)
@@ -141,15 +145,15 @@ def gumbel_top_k(
     return ranked.withColumn("kept", (F.col("_rank") < count) & F.col("_key").isNotNull()).drop("_key", "_rank")
 
 
-def _label_sample(labels: DataFrame, resampling: Resampling) -> DataFrame:
-    """At most ``max_labels`` rows ``(doc_id, good, toxic, fitted)``; those that are not fitted on are held out."""
+def _verdicts(labels: DataFrame, seed: int) -> DataFrame:
+    """``(doc_id, good, toxic, fitted)`` for every labelled document; those that are not fitted on are held out.
+
+    The rows are not materialized: Spark then knows that ids are unique, and skips a left join whose columns go unused.
+    """
     toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"), (F.max(toxic) > 0).alias("toxic"))
     known = verdicts.where("doc_id IS NOT NULL AND coalesce(good, toxic) IS NOT NULL")
-    chance = uniform_by_id(f"labels {resampling.seed}")
-    drawn = known.where(chance < resampling.max_labels / max(known.count(), 1)).orderBy(chance)
-    fitted = F.xxhash64("doc_id", F.lit(resampling.seed)) % 4 != 0
-    return drawn.limit(resampling.max_labels).withColumn("fitted", fitted)
+    return known.withColumn("fitted", F.xxhash64("doc_id", F.lit(seed)) % 4 != 0)
 
 
 def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,12 +211,16 @@ def _sum_by_text(values: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 
 def _boundary(held_out: DataFrame) -> float:
-    """The middle of the widest gap at which the fewest of a bounded sample ``(score, good)`` lie on the wrong side."""
-    scores, good = (column.to_numpy() for column in held_out.toDF("score", "good").dropna().toArrow().columns)
-    if good.all() or not good.any():
-        return -np.inf
-    order = np.lexsort([~good, scores])
-    scores, good = scores[order], good[order]
-    gains = np.cumsum(np.where(good, -1, 1))[:-1]
-    best = np.lexsort([np.diff(scores), gains])[-1]
-    return float(scores[best : best + 2].mean()) if gains[best] > 0 else -np.inf
+    """The middle of the widest gap at which the fewest rows ``(score, good)`` lie on the wrong side."""
+    by_score = held_out.toDF("score", "good").dropna().groupBy("score")
+    counts = by_score.agg(F.count_if("good").alias("n_good"), F.expr("sum(if(good, -1, 1)) AS gain"))
+    counts = materialize(counts.withColumn("group", F.lit(0)))
+    ranked = GroupOrder(counts, ["group"], ["score"]).scan(
+        counts, before=sum_before(F.col("gain")), above=following("score")
+    )
+    # A boundary lies between two rows, so the very last one is never below it.
+    cuts = ranked.selectExpr(
+        "n_good", "before + gain - int(above IS NULL) AS gain", "score", "coalesce(above, score) AS above"
+    )
+    n_good, best = cuts.selectExpr("sum(n_good)", "max((gain, above - score, (score + above) / 2 AS middle))").first()
+    return best["middle"] if n_good and best["gain"] > 0 else -np.inf

@@ -2,13 +2,18 @@
 
 import math
 import random
+from itertools import accumulate, pairwise
+from unittest import mock
 
 import pytest
 
+from pricewatch.llm import importance
 from pricewatch.llm.corpus import read
 from pricewatch.llm.importance import gumbel_top_k, select_by_quality
+from pricewatch.operators.sequences import ROWS_PER_SLICE_SETTING
+from pricewatch.sources.workspace import settings
 from tests.llm.samples import by_id, documents, frame, prose, with_odd_rows
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plans_written, rows_of
 
 LABELS = {"doc_id": "int64", "quality": "int64"}
 
@@ -79,3 +84,34 @@ def test_draw_is_exact_in_size_proportional_to_weight_and_repeatable(spark):
 
 def test_empty_table(spark):
     assert_rows(select_by_quality(documents(spark, []), frame(spark, [(1, 1)], LABELS)), [])
+
+
+def test_every_label_of_a_large_table_is_learnt_from_or_sets_the_boundary(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "if(id % 2 = 1, 'plain words', '$$$ !!!') AS text")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality", "0 AS toxic")
+    with mock.patch.object(importance, "importance_weights", wraps=importance.importance_weights) as weigh:
+        held_out, boundary = [], importance._boundary
+        with mock.patch.object(importance, "_boundary", lambda rows: held_out.append(rows.count()) or boundary(rows)):
+            selection = select_by_quality(docs, labels)
+    assert weigh.call_args.args[0].where("toxic IS NOT NULL").count() + held_out[0] == 120_000
+    assert_rows(selection.where("kept").selectExpr("count(*)", "min(doc_id % 2)"), [(60_000, 1)])
+
+
+def test_labels_too_many_to_broadcast_select_the_same_and_are_not_joined_for_scoring(spark, rows, monkeypatch):
+    monkeypatch.setattr(importance, "_BROADCAST_LABELS", 10)
+    labels = frame(spark, [(n, int(n < 200)) for n in range(2, 260, 2)], LABELS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_written() as plans:
+        selection = select_by_quality(documents(spark, rows), labels)
+    assert kept_ids(selection) == {-4, *range(200)}
+    assert ["Join" in plan for plan in plans if "MapInArrow" in plan] == [False]
+
+
+@pytest.mark.parametrize("top", [[(99.0, True)], [(99.0, False)] * 200])
+def test_the_boundary_is_the_best_cut_across_slices(spark, top):
+    rng = random.Random(13)
+    scores = [float(rng.randrange(80)) for _ in range(150)]
+    held_out = sorted([*((at, rng.random() < at / 80) for at in scores), *top], key=lambda row: (row[0], not row[1]))
+    gains = accumulate(-1 if good else 1 for _, good in held_out)
+    cuts = [(gain, high - low, (low + high) / 2) for gain, ((low, _), (high, _)) in zip(gains, pairwise(held_out))]
+    with settings(spark, {ROWS_PER_SLICE_SETTING: "16"}):
+        assert importance._boundary(frame(spark, held_out, {"score": "double", "good": "bool"})) == max(cuts)[2]
