@@ -37,4 +37,5 @@ def last_wins(entries: Column, key: str) -> Column:
     placed = F.transform(
         entries, lambda entry, at: F.struct(entry[key].alias("key"), at.alias("place"), entry.alias("entry"))
     )
-    return evaluated_once(F.sort_array(placed), collapse)
+    has_repeats = F.array_size(F.array_distinct(entries[key])) < F.array_size(entries)
+    return F.when(has_repeats, evaluated_once(F.sort_array(placed), collapse)).otherwise(entries)

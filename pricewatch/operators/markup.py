@@ -44,7 +44,9 @@ def select_html(body: Column, **selections: Select) -> Column:
     result_type = pa.struct([(name, _matches_type(one)) for name, one in selections.items()])
 
     def describe(page: Page, element: int, fields: tuple[str, ...]) -> tuple:
-        attributes = {} if fields == ("text",) else page.attributes(element)
+        if fields == ("text",):
+            return (page.text(element),)
+        attributes = page.attributes(element)
         return tuple(page.text(element) if field == "text" else attributes.get(field) for field in fields)
 
     def search(page: Page, tag: str, word: str, attribute: str, value: str, fields: tuple, inner: str) -> list:
