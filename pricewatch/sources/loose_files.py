@@ -13,6 +13,7 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,6 @@ from pricewatch.sources.workspace import materialize, qualified
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 16 << 20
-_BUFFER_BYTES = 64 << 10
 
 
 def storage_of(uri: str) -> tuple[fs.FileSystem, str]:
@@ -102,10 +102,10 @@ class FileTree:
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = storage_of(uri)
             draft = f".{uuid4().hex}"
-            rows = (row for batch in batches for row in zip(batch["folder"].to_pylist(), batch["text"].to_pylist()))
-            for folder, group in groupby(rows, itemgetter(0)):
+            pieces = (piece for batch in batches for piece in _joined_by_folder(batch))
+            for folder, group in groupby(pieces, itemgetter(0)):
                 storage.create_dir(f"{root}/{folder}")
-                with storage.open_output_stream(f"{root}/{folder}/{draft}", None, _BUFFER_BYTES) as file:
+                with storage.open_output_stream(f"{root}/{folder}/{draft}", compression=None) as file:
                     file.writelines(map(itemgetter(1), group))
                 storage.move(f"{root}/{folder}/{draft}", f"{root}/{folder}/{name}")
             yield from ()
@@ -114,3 +114,10 @@ class FileTree:
         storage.create_dir(root)
         lines.selectExpr("folder", "binary(text) AS text").mapInArrow(write_files, "folder string").collect()
         storage.open_output_stream(f"{root}/_SUCCESS").close()
+
+
+def _joined_by_folder(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each run of rows with one ``folder``, as that folder and all their ``text``."""
+    runs = pc.run_end_encode(batch["folder"])
+    texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+    return zip(runs.values.to_pylist(), pc.binary_join(texts, pa.scalar(b"", batch["text"].type)).to_pylist())
