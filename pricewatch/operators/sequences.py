@@ -9,13 +9,14 @@ Groups with at most one row per calendar day are short by construction and need
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewatch.operators.joins import lookup
-from pricewatch.sources.workspace import materialize
+from pricewatch.sources.workspace import materialize, settings
 
 ROWS_PER_SLICE_SETTING = "spark.pricewatch.rowsPerSlice"
 _ROWS_PER_SLICE = 100_000
@@ -115,6 +116,17 @@ def split_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
     return Groups(lookup(rows, long, keys, "left_anti"), lookup(rows, long, keys, "left_semi"), tasks)
 
 
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, shuffles have at least as many partitions as these rows deserve tasks.
+
+    Adaptive execution merges small partitions, but never splits those of an aggregation. ``rows`` is counted, so it
+    should be a scan.
+    """
+    spark, name = rows.sparkSession, "spark.sql.shuffle.partitions"
+    tasks = rows.count() // (_SLICES_PER_TASK * _ROWS_PER_SLICE) + 1
+    return settings(spark, {name: str(max(tasks, int(spark.conf.get(name))))})
+
+
 def _slice_size(rows: DataFrame) -> tuple[int, int]:
     """The rows and the probes per slice."""
     rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))

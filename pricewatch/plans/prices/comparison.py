@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewatch.operators.dedup import top_by
 from pricewatch.operators.joins import lookup
 from pricewatch.operators.quantiles import exact_quantiles
+from pricewatch.operators.sequences import shuffles_sized_for
 from pricewatch.operators.sync import is_live
 from pricewatch.plans.prices.cleaning import daily_clean_prices, has_usable_price, price_weeks, unpack_days
 from pricewatch.schemas import ITEM, NATIONAL_PRODUCT, PRODUCT
@@ -49,8 +50,12 @@ def price_rollup(clean: DataFrame) -> DataFrame:
 
 
 def category_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each day's prices by city and category, with subtotals."""
-    return price_rollup(daily_clean_prices(spark, data_dir))
+    """Summarise each day's prices by city and category, with subtotals.
+
+    There is a group for every few prices, so the tasks that add them up must grow in number with the staging.
+    """
+    with shuffles_sized_for(read_table(spark, data_dir, "price_staging")):
+        return materialize(price_rollup(daily_clean_prices(spark, data_dir)))
 
 
 def price_dispersion(clean: DataFrame) -> DataFrame:

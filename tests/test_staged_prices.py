@@ -83,3 +83,13 @@ def test_reports_deal_items_over_tasks_before_aggregating_them(spark, staged, re
         plans.append(final_plan(report(spark, staged.path)))
     by_item = r"hashpartitioning\(country#\d+, city_code#\d+, category_code#\d+, name#\d+, \d+\), REPARTITION_BY_NUM"
     assert any(re.search(by_item, plan) for plan in plans)
+
+
+def test_more_rows_are_rolled_up_by_more_tasks(spark, staged, monkeypatch):
+    monkeypatch.setattr("pricewatch.operators.sequences._ROWS_PER_SLICE", 2)
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, one_task):
+        rollup = comparison.category_price_rollup(spark, staged.path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert len(rollup.inputFiles()) > 10
+    assert_rows(rollup, staged.sql(sql.PRICE_ROLLUP_SQL))
