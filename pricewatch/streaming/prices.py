@@ -105,8 +105,11 @@ def latest_price_stream(
     table = KeyedTable(spark, f"{output_dir}/latest_prices", ITEM, LATEST_PRICE)
 
     def apply_batch(staged: DataFrame, tag: str) -> None:
-        arrived = materialize(latest_prices(staged), spark)
-        table.upsert(combine_latest_prices(having_key(table.read(), arrived, ITEM).unionByName(arrived)), tag)
+        latest = materialize(latest_prices(staged), spark)
+        # The first batch brings the whole backlog, and has nothing to be combined with.
+        if table.commits():
+            latest = combine_latest_prices(having_key(table.read(), latest, ITEM).unionByName(latest))
+        table.upsert(latest, tag)
 
     process_arrivals(stream_table(spark, data_dir, "price_staging", files_per_batch), output_dir, apply_batch)
     return table.read().drop("row_id", "previous_row_id")

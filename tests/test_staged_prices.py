@@ -11,6 +11,7 @@ from pricewatch.plans.models.segments import city_price_segments
 from pricewatch.plans.prices import change_log, cities, cleaning, comparison, dynamics, sql, summaries
 from pricewatch.sources.workspace import settings
 from pricewatch.streaming.prices import latest_price_stream
+from pricewatch.streaming.sql import LATEST_PRICES_SQL
 from tests.brute_force import prices
 from tests.support import assert_rows, final_plan, plans_written
 
@@ -93,3 +94,10 @@ def test_more_rows_are_rolled_up_by_more_tasks(spark, staged, monkeypatch):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
     assert len(rollup.inputFiles()) > 10
     assert_rows(rollup, staged.sql(sql.PRICE_ROLLUP_SQL))
+
+
+def test_the_backlog_of_a_new_stream_is_cleaned_once(spark, staged):
+    with plans_written() as plans:
+        latest = latest_price_stream(spark, staged.path)
+    assert_rows(latest, staged.sql(LATEST_PRICES_SQL))
+    assert sum("max_by" in plan for plan in plans) == 1
