@@ -16,8 +16,9 @@ from pricewatch.sources.workspace import materialize, new_folder
 def city_profiles(items: DataFrame) -> DataFrame:
     """Per city, ``gaps``: for each of its categories, how far its log prices lie above the national means."""
     means = items.groupBy(*NATIONAL_PRODUCT).agg(F.avg(F.log("price")).alias("mean"))
+    # Items compress so well that an inner join would broadcast them, and every task would hold them all.
     shelves = (
-        lookup(items, means, NATIONAL_PRODUCT, "inner")
+        lookup(items, means, NATIONAL_PRODUCT)
         .groupBy(*CITY, "category_code")
         .agg(F.count("*").alias("n_items"), F.expr("avg(ln(price) - mean) AS gap"))
     )
