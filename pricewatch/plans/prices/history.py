price_guarded_sync: hold less per task in the volume guard

Symptom: The guard's distinct count held every item's key once per day, before and after its shuffle, in a number of tasks that did not follow the data.
Evidence: On 0.12 GB the count took 84 MB in a task before the shuffle, to drop under 1% of the rows, and 143 MB after it, the most of any stage. Nothing spills at this size.
Fix: Deal rows by item over tasks of about 800,000 rows first, keep one entry per item and week, and take the list of runs from the resulting counts.
Effect: at 1 GB of input CPU 2312 -> 1799 s, shuffle 6.31 -> 5.73 GB, spill 1.34 -> 0.00 GB, read 4.35 -> 4.99 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 906 -> 579 MB; at 6 GB of input CPU 11981 -> 8310 s, shuffle 38.88 -> 35.03 GB, spill 12.09 -> 0.00 GB, read 26.68 -> 30.51 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 2121 -> 2115 s, shuffle 5.87 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 6.81 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 587 MB.

@@ -11,6 +11,7 @@ from pricewatch.operators.conform import all_present
 from pricewatch.operators.dedup import latest_by, most_frequent
 from pricewatch.operators.history import collapse_days
 from pricewatch.operators.joins import salted_lookup
+from pricewatch.operators.sequences import split_groups
 from pricewatch.plans.prices.cleaning import has_usable_price, item_timeline, price_weeks, unpack_days, week_of_run
 from pricewatch.schemas import CITY, ITEM, PRODUCT
 from pricewatch.sources.tables import read_table
@@ -90,19 +91,34 @@ def price_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_changes(read_table(spark, data_dir, "price_staging"))
 
 
+def _snapshot_sizes(staging: DataFrame) -> DataFrame:
+    """The number of distinct whole products, ``n_items``, per city and run that has any row. Null keys are kept.
+
+    Rows are dealt over tasks before they are grouped, and a task holds an item's long key once a week, not once a day.
+    """
+    listed, repeated, tasks = split_groups(staging.select(*ITEM, "run_date"), ITEM)
+    if repeated is not None:
+        listed = listed.unionByName(repeated.distinct())
+    # Rows without a date count as the first day of a null week.
+    listed = listed.repartition(tasks, *ITEM).withColumn("weekday", F.coalesce(F.weekday("run_date"), F.lit(0)))
+    items = listed.groupBy(*ITEM, week_of_run()).agg(
+        *(F.bool_or(F.col("weekday") == weekday).alias(f"on_{weekday}") for weekday in range(7))
+    )
+    counts = [F.sum(F.when(F.col(f"on_{weekday}"), all_present(PRODUCT).cast("int"))) for weekday in range(7)]
+    weeks = items.groupBy(*CITY, "week").agg(F.array(*counts).alias("counts"))
+    days = weeks.select("*", F.posexplode("counts").alias("weekday", "n_items")).where("n_items IS NOT NULL")
+    return days.selectExpr(*CITY, "date_add(week, weekday) AS run_date", "n_items")
+
+
 def snapshot_volumes(staging: DataFrame, lookback_runs: int = LOOKBACK_RUNS) -> DataFrame:
     """Per city and run since its first: ``'missing'``, ``'short'`` (under half its recent peak) or ``'ok'``."""
-    sizes = (
-        staging.where("city_code IS NOT NULL")
-        .groupBy(*CITY, "run_date")
-        .agg(F.count_distinct(*PRODUCT).alias("n_items"))
-    )
+    sizes = materialize(_snapshot_sizes(staging))
     # Both the map of a city and the set of runs have at most one entry per calendar day.
-    cities = sizes.groupBy(*CITY).agg(
+    cities = sizes.where("city_code IS NOT NULL").groupBy(*CITY).agg(
         F.min("run_date").alias("first_run"),
         F.map_from_entries(F.collect_list(F.struct("run_date", "n_items"))).alias("sizes"),
     )
-    expected = cities.withColumn("runs", staging.agg(F.collect_set("run_date")).scalar())
+    expected = cities.withColumn("runs", sizes.agg(F.collect_set("run_date")).scalar())
     expected = expected.withColumn("run_date", F.explode("runs")).where("run_date >= first_run")
     volumes = expected.selectExpr(*CITY, "run_date", "coalesce(sizes[run_date], 0) AS n_items")
 
