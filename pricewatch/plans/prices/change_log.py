@@ -23,13 +23,16 @@ from pricewatch.sources.workspace import materialize, materialize_by, new_folder
 _SHARE = ["city_code", "country", "share"]
 
 
-def changes_by_run(staged: DataFrame, live: DataFrame) -> DataFrame:
-    """The rows that syncing each run's cities in turn deletes and inserts; ``updated_at`` is the start of that run.
+def changes_by_run(staged: DataFrame, live: DataFrame) -> dict[date, DataFrame]:
+    """Per run, oldest first, the rows that syncing its cities deletes and inserts; ``updated_at`` is the run's start.
 
     ``staged`` has whole items; a run's snapshot is its highest ``row_id`` of each.
     """
-    versions = materialize(_versions(staged))
-    first_runs = materialize(versions.groupBy(*CITY).agg(F.min("since").alias("run_date")))
+    snapshots, calendars = _snapshots(staged)
+    # At most one run per calendar day.
+    runs = sorted(run for (run,) in calendars.select(F.explode("runs")).distinct().collect())
+    versions = materialize(_versions(snapshots))
+    first_runs = materialize(calendars.select(*CITY, F.get("runs", 0).alias("run_date")))
     stored = materialize(salted_lookup(live.where(all_present(ITEM)), first_runs, CITY, PRODUCT, "inner"))
     # Stored rows that all equal their city's first snapshot stand for that version: they last as long as it does.
     opening = versions.where("is_first")
@@ -39,12 +42,17 @@ def changes_by_run(staged: DataFrame, live: DataFrame) -> DataFrame:
     unstored = lookup(opening, confirmed.select(*ITEM), ITEM, "left_anti").union(versions.where("NOT is_first"))
     new = mark_created(unstored, F.col("since").cast("timestamp_ntz"))
 
-    ending = old.select(*live.columns, "until").union(new.select(*live.columns, "until")).where("until IS NOT NULL")
-    return mark_deleted(ending, F.col("until").cast("timestamp_ntz")).drop("until").union(new.select(live.columns))
+    # A new row is logged without an end as its insert and, if it has an end, once more as its delete.
+    logged = new.withColumn("until", F.explode(F.array_distinct(F.array(F.lit(None), "until"))))
+    ending = old.select(*live.columns, "until").where("until IS NOT NULL")
+    changes = mark_deleted(ending.union(logged.select(ending.columns)), F.col("until").cast("timestamp_ntz"))
+    changes = changes.withColumn("updated_at", F.coalesce("deleted_at", "created_at")).drop("until")
+    changes = materialize_by(changes.withColumn("run_date", F.to_date("updated_at")), "run_date")
+    return {run: changes.where(F.col("run_date") == run) for run in runs}
 
 
-def _snapshots(staged: DataFrame) -> DataFrame:
-    """The last row per run and item with the ``runs`` of its city, partitioned by ``_SHARE``.
+def _snapshots(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last row per run and item with the ``runs`` of its city, partitioned by ``_SHARE``; and each city's ``runs``.
 
     Rows are shuffled once, and by city, in which order they compress best. Only a large city has several shares.
     """
@@ -57,14 +65,15 @@ def _snapshots(staged: DataFrame) -> DataFrame:
     # At most one run per calendar day, and one share per task.
     cities = every_row.select(*_SHARE, "run_date").distinct().groupBy(*CITY)
     calendars = cities.agg(F.sort_array(F.collect_set("run_date")).alias("runs"), F.collect_set("share").alias("share"))
-    calendars = calendars.withColumn("share", F.explode("share")).repartition(tasks, *_SHARE)
-    return latest_by(rows.repartition(tasks, *_SHARE), key, ["row_id"]).join(calendars.hint("merge"), _SHARE)
+    calendars = materialize(calendars)
+    shares = calendars.withColumn("share", F.explode("share")).repartition(tasks, *_SHARE)
+    return latest_by(rows.repartition(tasks, *_SHARE), key, ["row_id"]).join(shares.hint("merge"), _SHARE), calendars
 
 
-def _versions(staged: DataFrame) -> DataFrame:
+def _versions(snapshots: DataFrame) -> DataFrame:
     """One row per longest stretch of a city's consecutive runs in which an item was listed alike."""
     timeline, content = Window.partitionBy(*_SHARE, *PRODUCT).orderBy("run_date"), F.col("content")
-    listings = _snapshots(staged).withColumn("run", F.array_position("runs", F.col("run_date")).cast("int"))
+    listings = snapshots.withColumn("run", F.array_position("runs", F.col("run_date")).cast("int"))
     listings = listings.withColumns({"content": F.struct(*PRICE_RULES.compared), "next_run": F.get("runs", "run")})
 
     def differs(step: int) -> Column:
@@ -88,11 +97,7 @@ def price_sync_change_log(spark: SparkSession, data_dir: str, output_dir: str |
     applied = [date.fromisoformat(tag) for tag in table.tags()]
     with temporary_folder(spark):
         pending = staging.where(all_present(ITEM) & ~F.col("run_date").isin(applied)).drop("loaded_at")
-        # At most one run per calendar day.
-        runs = sorted(pending.agg(F.collect_set("run_date")).first()[0])
-        changes = changes_by_run(pending, table.open_rows()).withColumn("run_date", F.to_date("updated_at"))
-        changes = materialize_by(changes, "run_date")
-        for run in runs:
-            table.apply(changes.where(F.col("run_date") == run), run.isoformat())
+        for run, changes in changes_by_run(pending, table.open_rows()).items():
+            table.apply(changes, run.isoformat())
     action = "if(deleted_at IS NULL, 'insert', 'delete') AS action"
     return table.changes().selectExpr("date(updated_at) AS run_date", action, *PRICE_COLUMNS, "created_at")
